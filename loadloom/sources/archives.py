@@ -1,0 +1,63 @@
+"""Restore folders that are archived as tables, so that the jobs that read files can run on them."""
+
+from collections.abc import Iterator
+from posixpath import dirname
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from loadloom.operators.joins import lookup_join
+from loadloom.sources import files
+
+LINES_PER_PART = 1_000_000
+
+
+def restore_exports(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> str:
+    """Write ``(file_name, line_no, line_text)`` rows as CSV exports into a new folder, and return it.
+
+    Exports are written in parts, so a huge one is not left to a single task. A line number that
+    the archive skips becomes an empty line, which keeps the later lines at their numbers.
+    """
+    line_no = F.col("line_no")
+    part = ["file_name", "lines_before"]
+    placed = lines.withColumn("lines_before", F.expr(f"(line_no - 2) div {lines_per_part:d}") * lines_per_part)
+    headers = lines.where(line_no == 1).select("file_name", F.col("line_text").alias("header"))
+    previous = F.lag(line_no).over(Window.partitionBy(*part).orderBy(line_no))
+    with_header = lookup_join(placed.withColumn("previous", previous), headers, ["file_name"], "lines_before", "left")
+
+    is_first = F.col("previous").isNull()
+    skipped = line_no - F.when(is_first, F.col("lines_before") + 1).otherwise(F.col("previous")) - 1
+    text = F.concat(
+        F.when(is_first & (line_no > 1), F.concat(F.coalesce("header", F.lit("")), F.lit("\n"))).otherwise(""),
+        F.repeat(F.lit("\n"), skipped.cast("int")),
+        F.col("line_text"),
+    )
+    named = with_header.withColumn("export", F.url_encode("file_name"))
+    ordered = named.sortWithinPartitions("export", "lines_before", line_no).select("export", "lines_before", text)
+    ordered.write.partitionBy("export", "lines_before").option("maxRecordsPerFile", 0).text(folder)
+    return folder
+
+
+def restore_files(archive: DataFrame, root: str, path_column: str, text_column: str) -> None:
+    """Write one small UTF-8 file per row, at the row's relative path below ``root``.
+
+    Spark's writers choose their own file names, so the tasks write through Arrow's file systems.
+    A row whose path would leave ``root`` is not a file of that folder and is passed over.
+    """
+    root_uri = quote(files.qualified(archive.sparkSession, root), safe=":/@").replace("s3a://", "s3://", 1)
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = FileSystem.from_uri(root_uri)
+        for batch in batches:
+            for path, text in zip(batch["path"].to_pylist(), batch["text"].to_pylist()):
+                file_system.create_dir(dirname(f"{base}/{path}"))
+                with file_system.open_output_stream(f"{base}/{path}", compression=None) as stream:
+                    stream.write(text.encode())
+            yield batch.select(["path"])
+
+    rows = archive.select(F.col(path_column).alias("path"), F.col(text_column).alias("text"))
+    inside = rows.where(~F.col("path").rlike(r"(^|/)\.{0,2}(/|\z)"))
+    inside.mapInArrow(write_files, "path string").write.format("noop").mode("append").save()
