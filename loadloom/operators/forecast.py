@@ -13,6 +13,7 @@ from loadloom.functions.clock import calendar_features, floor_to_hour, hour_of_w
 from loadloom.models.model import DemandModel
 from loadloom.operators.demand import hourly_demand, in_a_series
 from loadloom.operators.features import DAY_ROWS, LAGS, MEAN_WINDOWS, WEEK_ROWS
+from loadloom.operators.projection import with_column_once
 from loadloom.schema import FEATURES, LABEL, PREDICTION
 from loadloom.sources.scratch import materialize
 
@@ -49,9 +50,8 @@ def series_state(sessions: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def next_hour(state: DataFrame, keys: Sequence[str], model: DemandModel) -> DataFrame:
     """Each series' feature vector for the coming hour, with its prediction."""
-    vectors = state.select(
-        *keys, _target_hour(F.lit(1)).alias("target_hour"), *_features_at(F.lit(1), F.col("totals"))
-    )
+    built = with_column_once(state, "instance", F.struct(*_features_at(F.lit(1), F.col("totals"))))
+    vectors = built.select(*keys, _target_hour(F.lit(1)).alias("target_hour"), "instance.*")
     return vectors.withColumn(PREDICTION, model.prediction())
 
 
@@ -64,15 +64,20 @@ def hours_ahead(state: DataFrame, keys: Sequence[str], model: DemandModel, horiz
     if not 1 <= horizon <= WEEK_ROWS:
         raise ValueError(f"The horizon must be between 1 and {WEEK_ROWS} hours; got {horizon}")
 
+    def instance(totals: Column, step: Column) -> Column:
+        return F.array(F.struct(*_features_at(step, totals)))
+
     def extend(totals: Column, step: Column) -> Column:
-        return F.concat(model.predictions(F.array(F.struct(*_features_at(step, totals)))), totals)
+        return F.concat(model.predictions(instance(totals, step)), totals)
 
     steps = F.sequence(F.lit(1), F.lit(horizon))
     if model.runs_as_sql:
         state = state.withColumn("totals", F.aggregate(steps, F.col("totals").cast("array<double>"), extend))
     else:
+        # A model that is scored in Python cannot be called from an array function: one pass per step.
         for step in range(1, horizon + 1):
-            state = materialize(state.withColumn("totals", extend(F.col("totals"), F.lit(step))))
+            state = materialize(state.withColumn("instance", instance(F.col("totals"), F.lit(step))))
+            state = state.withColumn("totals", F.concat(model.predictions(F.col("instance")), "totals"))
     step = F.col("step")
     forecasts = F.arrays_zip(steps.alias("step"), F.reverse(F.slice("totals", 1, horizon)).alias(PREDICTION))
     return state.select(*keys, "latest_hour", F.inline(forecasts)).select(
