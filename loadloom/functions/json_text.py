@@ -3,6 +3,8 @@
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from loadloom.functions.binding import bind
+
 _END_MARK = "end of document 5f0c9e7a"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
@@ -24,7 +26,7 @@ def parse_document(text: Column) -> Column:
         alone = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
         return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
 
-    return F.transform(F.array(wrapped), first_if_alone)[0]
+    return bind(wrapped, first_if_alone)
 
 
 def legalize_non_finite(text: Column) -> Column:

@@ -29,8 +29,8 @@ def result_key(object_key: Column, time: Column) -> Column:
 
 def folder_name(key: Column) -> Column:
     """A short folder name that is valid on any file system and differs for every key."""
-    readable = F.right(F.regexp_replace(key, "[^A-Za-z0-9]+", "-"), F.lit(60))
-    return F.concat(readable, F.lit("-"), F.md5(key))
+    readable = F.translate(F.url_encode(F.substring_index(key, "/", -1)), "%+*._", "-----")
+    return F.concat(F.substring(readable, 1, 60), F.lit("-"), F.md5(key))
 
 
 def decode_uri(text: Column) -> Column:

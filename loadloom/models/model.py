@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loadloom.functions.binding import compiled_in_parts
 from loadloom.functions.numbers import all_finite_sql
 from loadloom.models.tree import LEAF, Tree, as_matrix, sum_of_trees
 from loadloom.schema import FEATURES, quoted
@@ -46,11 +47,7 @@ class DemandModel:
         if not self.runs_as_sql:
             return self._arrow_predictions(F.array(F.struct(*columns)))[0]
         prediction = F.expr(self._sql(columns))
-        if len(self.trees) <= 1:
-            return prediction
-        # Whole-stage codegen would put all trees in one method, too long for the JVM to compile.
-        # An array function opts this projection out, and it is then compiled in parts: ten times faster.
-        return prediction + F.transform(F.array(F.lit(0.0)), lambda zero: zero)[0]
+        return prediction + compiled_in_parts(F.lit(0.0)) if self.trees else prediction
 
     def predictions(self, instances: Column) -> Column:
         """One prediction for each struct of features in an array, in the same order."""

@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.functions import csv_text
+from loadloom.functions.binding import bind, compiled_in_parts
 from loadloom.operators.joins import lookup_join
 from loadloom.operators.projection import with_column_once
 from loadloom.schema import SESSION_TYPES
 
 HEADER, EMPTY, LOADED = "header", "empty", "loaded"
-BAD_HEADER, UNCLOSED_QUOTE, TOO_MANY_FIELDS = REJECTIONS = ("bad_header", "unclosed_quote", "too_many_fields")
-NO_SESSION_ID = "no_session_id"
+REJECTIONS = ("bad_header", "unclosed_quote", "too_many_fields", "no_session_id")
+BAD_HEADER, UNCLOSED_QUOTE, TOO_MANY_FIELDS, NO_ID = REJECTIONS
 
 REQUIRED_IN_HEADER = ("start_plugin", "end_plugout")
 
@@ -65,12 +66,14 @@ def _layouts(lines: DataFrame, file_key: str) -> DataFrame:
     )
 
 
+def _text(name: str) -> Column:
+    """A session column's field as text; null where it is absent or says that it is missing."""
+    return csv_text.null_if_missing(csv_text.unquote(F.get("fields", F.col("positions")[name] - 1)))
+
+
 def _with_field_texts(classified: DataFrame) -> DataFrame:
-    """Add every session column as text; null where the field is absent or says that it is missing."""
-    fields, positions = F.col("fields"), F.col("positions")
-    return classified.withColumns(
-        {name: csv_text.null_if_missing(csv_text.unquote(F.get(fields, positions[name] - 1))) for name in SESSION_TYPES}
-    )
+    texts = {name: _text(name) for name in SESSION_TYPES}
+    return classified.withColumns({**texts, "file_name": compiled_in_parts(F.col("file_name"))})
 
 
 def _typed(name: str) -> Column:
@@ -78,20 +81,23 @@ def _typed(name: str) -> Column:
     return parser(F.col(name)) if parser else F.col(name)
 
 
+def require_session_id(classified: DataFrame) -> DataFrame:
+    """Reject the lines whose session id is missing or unreadable, too."""
+    status = F.col("status")
+    has_no_id = bind(_text("session_id"), csv_text.parse_whole).isNull()
+    return with_column_once(classified, "status", F.when((status == LOADED) & has_no_id, NO_ID).otherwise(status))
+
+
 def loaded_sessions(classified: DataFrame) -> DataFrame:
     """One typed session per loaded line, with its origin. Unreadable numbers and times are null."""
     texts = _with_field_texts(classified.where(F.col("status") == LOADED))
     return texts.select(*ORIGIN_TYPES, *(_typed(name).alias(name) for name in SESSION_TYPES))
 
 
-def rejected_lines(classified: DataFrame, require_id: bool = False) -> DataFrame:
-    """The lines that were not loaded, each with its ``reason``; on request also those without a session id."""
+def rejected_lines(classified: DataFrame) -> DataFrame:
+    """The lines that were refused, each with its ``reason``."""
     status = F.col("status")
-    reason = F.when(status.isin(*REJECTIONS), status)
-    if require_id:
-        classified = _with_field_texts(classified)
-        reason = reason.when((status == LOADED) & _typed("session_id").isNull(), NO_SESSION_ID)
-    return classified.select(*ORIGIN_TYPES, "line_text", reason.alias("reason")).dropna(subset="reason")
+    return classified.where(status.isin(*REJECTIONS)).select(*ORIGIN_TYPES, "line_text", status.alias("reason"))
 
 
 def audit_files(classified: DataFrame) -> DataFrame:
@@ -119,11 +125,11 @@ def audit_files(classified: DataFrame) -> DataFrame:
 
 
 def latest_versions(sessions: DataFrame) -> DataFrame:
-    """The row of each non-null ``session_id`` that has the greatest origin.
+    """The row of each ``session_id`` that has the greatest origin.
 
     Spark applies the limit of one row per id before the shuffle too, so an id sent over and over
     does not pile up in one task.
     """
     newest_first = Window.partitionBy("session_id").orderBy(*map(F.desc, ORIGIN_TYPES))
-    ranked = sessions.where(F.col("session_id").isNotNull()).withColumn("_rank", F.row_number().over(newest_first))
+    ranked = sessions.withColumn("_rank", F.row_number().over(newest_first))
     return ranked.where(F.col("_rank") == 1).drop("_rank")

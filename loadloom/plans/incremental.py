@@ -37,8 +37,9 @@ def merge_delivery(spark: SparkSession, delivery: Sequence[str], table: str, qua
     The version from the greatest file name and line wins, so deliveries may come twice or out of order.
     """
     stored = session_table(spark, table)
-    with classified_lines(read_export_text(spark, delivery)) as lines:
-        rejected = exports.rejected_lines(lines, require_id=True)
+    with classified_lines(read_export_text(spark, delivery)) as classified:
+        lines = exports.require_session_id(classified)
+        rejected = exports.rejected_lines(lines)
         replace_partitions(rejected.withColumn("export", folder_name(F.col("file_name"))), quarantine, "export")
         changes = materialize(_newer_than_stored(exports.latest_versions(exports.loaded_sessions(lines)), stored))
     # A corrected session may move to another month, which changes the month it leaves too.
