@@ -13,9 +13,11 @@ the work can be shared by a wave of trees:
 Only the choice of splits sees older residuals, and the training error can never rise.
 """
 
+import pickle
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -64,43 +66,64 @@ def fit_slow_boosted(
     return DemandModel(mean, trees=fitted, features=data.features)
 
 
+class _Tally(NamedTuple):
+    """Per leaf of one tree: its rows, their summed residual, and the rows it shares with each earlier leaf."""
+
+    rows: np.ndarray
+    residual_sum: np.ndarray
+    shared_rows: np.ndarray
+
+
 def _fit_leaves(residuals: DataFrame, shapes: Sequence[Tree], learning_rate: float) -> list[Tree]:
-    """Give the trees their boosted leaf values. Leaves are numbered through the whole wave."""
-    starts = np.cumsum([0, *(len(tree.leaves) for tree in shapes)])
+    """Give the trees of a wave their boosted leaf values."""
 
     def tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = sum(_tally(as_matrix(batch.columns), shapes, starts) for batch in batches)
-        if isinstance(tally, np.ndarray):
-            yield pa.record_batch({"tally": [tally.tobytes()]})
-
-    tallies = residuals.mapInArrow(tally_partition, "tally binary")
-    total = tallies.rdd.map(lambda row: np.frombuffer(row.tally)).treeReduce(np.add)
-
-    values = np.zeros(starts[-1])
-    wave = []
-    for tree, start, end in zip(shapes, starts, starts[1:]):
-        block, total = np.split(total, [(end - start) * (start + 2)])
-        block = block.reshape(end - start, start + 2)
-        shared_rows, rows, residual_sum = block[:, :-2], block[:, -2], block[:, -1]
-        values[start:end] = learning_rate * (residual_sum - shared_rows @ values[:start]) / rows
-        leaf_values = np.zeros(len(tree.value))
-        leaf_values[tree.leaves] = values[start:end]
-        wave.append(replace(tree, value=leaf_values))
+        total = []
+        for batch in batches:
+            total = _add_tallies(total, _tally(as_matrix(batch.columns), shapes))
+        yield pa.record_batch({"tallies": [pickle.dumps(total)]})
+
+    # A task's tallies take megabytes, so they are added up in a tree and not in one place.
+    partial = residuals.mapInArrow(tally_partition, "tallies binary")
+    tallies = partial.rdd.map(lambda row: pickle.loads(row.tallies)).treeReduce(_add_tallies, depth=3)
+
+    wave, earlier_values = [], np.zeros(0)
+    for tree, tally in zip(shapes, tallies, strict=True):
+        values = np.zeros(len(tree.value))
+        values[tree.leaves] = learning_rate * (tally.residual_sum - tally.shared_rows @ earlier_values) / tally.rows
+        earlier_values = np.r_[earlier_values, values[tree.leaves]]
+        wave.append(replace(tree, value=values))
     return wave
 
 
-def _tally(matrix: np.ndarray, shapes: Sequence[Tree], starts: np.ndarray) -> np.ndarray:
-    """For each leaf in turn: the rows it shares with each earlier tree's leaves, its rows, and their residual."""
+def _tally(matrix: np.ndarray, shapes: Sequence[Tree]) -> list[_Tally]:
+    """Tally rows of features, with the residual in the last column. Leaves are numbered through the wave."""
     leaf_numbers = np.empty((len(shapes), len(matrix)), np.intp)
-    blocks = []
-    for position, (tree, start) in enumerate(zip(shapes, starts)):
+    tallies, earlier = [], 0
+    for position, tree in enumerate(shapes):
         size = len(tree.leaves)
         own = np.searchsorted(tree.leaves, tree.leaf_of(matrix))
-        leaf_numbers[position] = start + own
-        shared_rows = np.bincount((own * start + leaf_numbers[:position]).ravel(), minlength=size * start)
+        shared = np.bincount((own * earlier + leaf_numbers[:position]).ravel(), minlength=size * earlier)
         rows, residual_sum = np.bincount(own, minlength=size), np.bincount(own, matrix[:, -1], size)
-        blocks.append(np.column_stack([shared_rows.reshape(size, start), rows, residual_sum]).ravel())
-    return np.concatenate(blocks)
+        tallies.append(_Tally(rows, residual_sum, shared.reshape(size, earlier).astype(_count_type(rows))))
+        leaf_numbers[position] = earlier + own
+        earlier += size
+    return tallies
+
+
+def _add_tallies(first: list[_Tally], second: list[_Tally]) -> list[_Tally]:
+    if not first or not second:
+        return first or second
+    return [
+        _Tally(rows, a.residual_sum + b.residual_sum, np.add(a.shared_rows, b.shared_rows, dtype=_count_type(rows)))
+        for a, b in zip(first, second)
+        for rows in [a.rows + b.rows]
+    ]
+
+
+def _count_type(rows: np.ndarray) -> np.dtype:
+    """The narrowest type for shared rows, which cannot outnumber the rows of the largest leaf."""
+    return np.min_scalar_type(rows.max())
 
 
 def _subtract(residuals: DataFrame, trees: Sequence[Tree]) -> DataFrame:

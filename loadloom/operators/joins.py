@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from loadloom.sources.scratch import materialize
 
-BROADCAST_LIMIT_BYTES = 128 << 20
+BROADCAST_LIMIT_BYTES = 256 << 20
+ROW_OVERHEAD_BYTES = 96
 SALTS = 256
 
 
@@ -21,7 +22,7 @@ def lookup_join(
     ``spread_by`` may be None where no key can be hot.
     """
     lookup = materialize(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0
+    size = lookup.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES)).first()[0] or 0
     if size <= BROADCAST_LIMIT_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
     if spread_by is None:

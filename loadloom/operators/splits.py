@@ -4,11 +4,12 @@ from collections.abc import Sequence
 from datetime import timedelta
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadloom.errors import NotEnoughHistoryError
 from loadloom.functions.clock import wall_clock
+from loadloom.operators.joins import lookup_join
 from loadloom.schema import LABEL
 
 SIDE, TRAIN, TEST = "side", "train", "test"
@@ -57,11 +58,15 @@ def split_each_series(
     """Hold out the latest ``size`` rows of every series.
 
     A series that would keep fewer than ``min_train_rows`` for training gets a null side throughout.
+    The cutoffs come from a first pass that shuffles only keys and hours, so the table should be stored.
     """
     _require_positive(size)
-    length = F.count("*").over(_newest_first(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    is_test = F.row_number().over(_newest_first(keys)) <= size
-    return table.withColumn(SIDE, F.when(length >= size + min_train_rows, _side(is_test)))
+    aged = table.select(*keys, "hour", F.row_number().over(_newest_first(keys)).alias("age"))
+    first_test_hour = F.min(F.when(F.col("age") <= size, F.col("hour")))
+    cutoffs = aged.groupBy(*keys).agg(F.when(F.count("*") >= size + min_train_rows, first_test_hour).alias("_cutoff"))
+    cutoff = F.col("_cutoff")
+    side = F.when(cutoff.isNotNull(), _side(F.col("hour") >= cutoff))
+    return lookup_join(table, cutoffs, keys, spread_by=None, how="left").withColumn(SIDE, side).drop("_cutoff")
 
 
 def latest_of_each_series(table: DataFrame, keys: Sequence[str], size: int = HOLDOUT_ROWS) -> DataFrame:
@@ -92,7 +97,7 @@ def summarize_split(split: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _newest_first(keys: Sequence[str]):
+def _newest_first(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(F.desc("hour"))
 
 

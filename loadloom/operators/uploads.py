@@ -1,6 +1,6 @@
 """File-created events, and the model that was in production when each happened."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.functions.naming import folder_name, result_key
@@ -69,5 +69,5 @@ def plan_scoring(announcements: DataFrame, uploads: DataFrame, catalog: DataFram
     )
 
 
-def _day(column: str):
+def _day(column: str) -> Column:
     return F.col(column).cast("date")

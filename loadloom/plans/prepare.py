@@ -14,7 +14,6 @@ from loadloom.schema import STATION
 from loadloom.sources import files
 from loadloom.sources.exports import classified_lines, read_export_text
 from loadloom.sources.layout import Layout
-from loadloom.sources.scratch import materialize
 from loadloom.sources.tables import file_manifest, read_parquet_files, write_by_month, write_table
 
 # Where the tables that other teams read go, below the publish location.
@@ -96,7 +95,7 @@ def export_series_holdouts(
     holdout_size: int = splits.HOLDOUT_ROWS,
 ) -> DataFrame:
     """Split each series of a keyed feature table, save both sides and summarise them per series."""
-    split = materialize(splits.split_each_series(spark.read.parquet(feature_table), keys, holdout_size))
+    split = splits.split_each_series(spark.read.parquet(feature_table), keys, holdout_size)
     write_table(splits.train_rows(split), train_output)
     write_table(splits.holdout_rows(split), test_output)
     return splits.summarize_split(split, keys)

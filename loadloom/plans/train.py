@@ -12,6 +12,7 @@ from loadloom.models.families import FAMILIES
 from loadloom.models.model import DemandModel, NamedModel
 from loadloom.operators import metrics, splits
 from loadloom.operators.features import WEEK_ROWS
+from loadloom.operators.joins import lookup_join
 from loadloom.operators.scoring import score
 from loadloom.plans import prepare
 from loadloom.plans.evaluate import DEFAULT_EXPERIMENT, evaluate_and_promote, measure
@@ -20,7 +21,6 @@ from loadloom.sources import files
 from loadloom.sources.layout import Layout
 from loadloom.sources.model_folder import save_model
 from loadloom.sources.run_log import current_time, log_runs
-from loadloom.sources.scratch import materialize
 from loadloom.sources.tables import write_table
 
 
@@ -100,11 +100,12 @@ def train_station_models(
     A station with too little history gets no model and null errors.
     """
     table = spark.read.parquet(feature_table)
-    split = materialize(splits.split_each_series(table, [STATION], holdout_size, min_train_rows))
+    split = splits.split_each_series(table, [STATION], holdout_size, min_train_rows)
     fitted = least_squares.fit_groups(splits.train_rows(split), [STATION])
     models = write_table(fitted.withColumn("features", F.lit(list(FEATURES))).sortWithinPartitions(STATION), model_table)
 
-    tested = splits.holdout_rows(split).join(models.select(STATION, "train_rmse", "intercept", "weights"), STATION)
+    weights = models.select(STATION, "train_rmse", "intercept", "weights")
+    tested = lookup_join(splits.holdout_rows(split), weights, [STATION], spread_by=None)
     errors = metrics.regression_errors(
         tested.withColumn(PREDICTION, least_squares.joined_prediction()), by=[STATION, "train_rmse"]
     )

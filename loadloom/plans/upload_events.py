@@ -57,7 +57,7 @@ def score_upload_events(
         models = load_models(spark, model_folder, names)
         require_columns(rows, {name for model in models.values() for name in model.features})
         wanted = lookup_join(rows, work.where(F.col("file_name").isin(*names)), ["object_key"], spread_by="row_no")
-        scored = materialize(wanted.withColumn(PREDICTION, prediction_by_choice(models, "file_name")))
+        scored = wanted.withColumn(PREDICTION, prediction_by_choice(models, "file_name"))
         replace_partitions(scored.drop("file_name"), _rows_location(output), "result_set")
         totals = totals.union(scored.groupBy("result_set").agg(F.count("*"), F.sum(PREDICTION)))
 

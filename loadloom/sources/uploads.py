@@ -20,10 +20,11 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_upload_keys(scan: DataFrame, folder: str) -> DataFrame:
     """Give each row of a file scan of ``folder`` an ``object_key`` and a ``row_no``, unless it has them."""
-    depth = files.path_depth(scan.sparkSession, folder)
-    parent = rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{max(depth - 1, 0)}}}/"
+    uri = F.col("_metadata.file_path")
+    slashes_above = F.when(uri.contains("://"), 2).otherwise(0) + files.path_depth(scan.sparkSession, folder)
+    parent = F.call_function("substring_index", uri, F.lit("/"), slashes_above)
     derived = {
-        "object_key": decode_uri(F.regexp_replace("_metadata.file_path", parent, "")),
+        "object_key": decode_uri(F.substr(uri, F.length(parent) + 2)),
         "row_no": F.col("_metadata.row_index") + 1,
     }
     return scan.withColumns(

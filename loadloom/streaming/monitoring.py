@@ -1,7 +1,5 @@
 """Live service metrics. Each stream upserts its current values into a table that dashboards read."""
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +8,7 @@ from loadloom.functions.clock import day_label
 from loadloom.operators import monitoring
 from loadloom.schema import CALL_TYPES
 from loadloom.sources.period_table import PeriodTable
-from loadloom.streaming.runner import UNTIL_CAUGHT_UP, Pace, start, watch_parquet
+from loadloom.streaming.runner import UNTIL_CAUGHT_UP, Pace, start_upserts, watch_parquet
 
 _HISTOGRAM_TYPES = {
     "bucket_no": "bigint",
@@ -43,7 +41,7 @@ def track_prediction_counts(
 ) -> StreamingQuery:
     """Keep a running count of successful prediction calls per model."""
     counts = monitoring.prediction_counts(watch_parquet(spark, call_log, CALL_TYPES, pace))
-    return start(counts, _upsert_into(count_table, table, ["model_name"]), checkpoint, pace, mode="update")
+    return start_upserts(counts, count_table(spark, table), ["model_name"], checkpoint, pace)
 
 
 def track_latency(
@@ -51,7 +49,7 @@ def track_latency(
 ) -> StreamingQuery:
     """Keep a running cumulative histogram of prediction latency."""
     histogram = monitoring.latency_histogram(watch_parquet(spark, call_log, CALL_TYPES, pace))
-    return start(histogram, _upsert_into(histogram_table, table, ["bucket_no"]), checkpoint, pace, mode="complete")
+    return start_upserts(histogram, histogram_table(spark, table), ["bucket_no"], checkpoint, pace, mode="complete")
 
 
 def track_request_rates(
@@ -59,10 +57,4 @@ def track_request_rates(
 ) -> StreamingQuery:
     """Keep the request rates over sliding one-minute windows. A late call corrects the windows it belongs to."""
     rates = monitoring.request_rates(watch_parquet(spark, call_log, CALL_TYPES, pace), step_seconds)
-    return start(rates, _upsert_into(rate_table, table, list(_RATE_KEY_TYPES)), checkpoint, pace, mode="update")
-
-
-def _upsert_into(
-    open_table: Callable[[SparkSession, str], PeriodTable], location: str, keys: Sequence[str]
-) -> Callable[[DataFrame, int], None]:
-    return lambda changes, _batch_id: open_table(changes.sparkSession, location).upsert(changes, keys)
+    return start_upserts(rates, rate_table(spark, table), list(_RATE_KEY_TYPES), checkpoint, pace)

@@ -8,7 +8,7 @@ from loadloom.operators.demand import hourly_demand
 from loadloom.plans.incremental import hourly_table
 from loadloom.schema import SESSION_TYPES
 from loadloom.sources.exports import classified_lines, watch_export_text
-from loadloom.streaming.runner import UNTIL_CAUGHT_UP, Pace, append_batch, start, watch_parquet
+from loadloom.streaming.runner import UNTIL_CAUGHT_UP, Pace, append_batch, start, start_upserts, watch_parquet
 
 INGESTED_TYPES = {"file_name": "string", **SESSION_TYPES}
 
@@ -34,9 +34,5 @@ def track_hourly_demand(
     There is no watermark: a session counts however late it comes, and the state is only one row
     per hour. Each batch upserts the new totals of the hours it touches.
     """
-
-    def publish(changed_hours: DataFrame, _batch_id: int) -> None:
-        hourly_table(changed_hours.sparkSession, table).upsert(changed_hours, ["hour"])
-
-    sessions = watch_parquet(spark, session_folder, SESSION_TYPES, pace)
-    return start(hourly_demand(sessions), publish, checkpoint, pace, mode="update")
+    hourly = hourly_demand(watch_parquet(spark, session_folder, SESSION_TYPES, pace))
+    return start_upserts(hourly, hourly_table(spark, table), ["hour"], checkpoint, pace)
