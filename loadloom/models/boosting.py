@@ -1,139 +1,124 @@
-"""Gradient boosting for thousands of trees, in a few passes over the data per wave of trees.
+"""Gradient-boosted squared-error trees in 30 passes over the data, however many trees there are.
 
-MLlib's ``GBTRegressor`` scans the training rows once per level of every tree: 10,000 Spark jobs
-for 2,000 trees. At a low learning rate the residuals change little from one tree to the next, so
-the work can be shared by a wave of trees:
+MLlib's ``GBTRegressor`` runs a Spark job for each level of each tree: 10,000 jobs for 2,000 trees.
+Here many trees share each pass. Every pass starts a new cohort of trees, and gives all growing
+cohorts one more level from histograms of the current residuals. Once a cohort is full-grown, the
+next boosting rounds each take its best tree.
 
-1. An MLlib random forest finds the splits of all the wave's trees at once, on the residuals as
-   they stand when the wave begins.
-2. One more pass counts how many rows each pair of leaves has in common. From those counts follow
-   the leaf values, tree after tree, exactly as ordinary boosting sets them: the learning rate
-   times the mean residual that all earlier trees leave in the leaf.
-
-Only the choice of splits sees older residuals, and the training error can never rise.
+Every split and every leaf is computed from all rows. A leaf is exactly the learning rate times the
+mean residual that all earlier trees leave in it, so the training error can never rise. Only the
+splits are chosen a few rounds ahead of their use, and a tree can be taken in more than one round.
 """
 
-import pickle
+import math
 import sys
 from collections.abc import Iterator, Sequence
-from dataclasses import replace
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.models.mllib import MAX_DEPTH, SEED, TrainingSet, read_trees
+from loadloom.models.blocks import Arrays, Blocks
+from loadloom.models.cohort import BINS, LEAVES, Cohort
 from loadloom.models.model import DemandModel
-from loadloom.models.tree import Tree, as_matrix, sum_of_trees
+from loadloom.models.training_set import TrainingSet
+from loadloom.models.tree import MAX_DEPTH, SEED, as_matrix
 from loadloom.operators.splits import SIDE, TEST, TRAIN
 from loadloom.schema import FEATURES, LABEL
-from loadloom.sources.scratch import materialize
 
-TREES_PER_WAVE = 100
+COHORTS = 25
+
+# Each level of a tree chooses among this share of the features, which makes a cohort's trees differ.
+FEATURE_SHARE = 0.4
+
+# The residuals are checkpointed after this many cohorts; in between, each pass subtracts them anew.
+COHORTS_PER_CHECKPOINT = 6
+
+# A cohort, and what the rounds that took its trees predict together in each of its leaves.
+_Step = tuple[Cohort, np.ndarray]
 
 
-def fit_slow_boosted(
+def fit(
     train: DataFrame,
     features: Sequence[str] = FEATURES,
-    trees: int = 2000,
-    learning_rate: float = 0.05,
-    min_leaf_rows: int = 20,
-    trees_per_wave: int = TREES_PER_WAVE,
+    *,
+    trees: int,
+    learning_rate: float,
+    min_leaf_rows: int = 1,
+    cohort_size: int = 8,
+    cohorts: int = COHORTS,
 ) -> DemandModel:
-    """Boost ``trees`` squared-error trees from the mean label, without early stopping."""
+    """Boost ``trees`` trees from the mean label, without early stopping.
+
+    More ``cohorts`` mean fresher splits, at one more pass each.
+    """
     data = TrainingSet.prepare(train, features)
-    mean = data.rows.agg(F.avg("label")).first()[0]
-    residuals = replace(data, rows=data.rows.withColumn("label", F.col("label") - mean))
-    fitted = []
-    for done in range(0, trees, trees_per_wave):
-        forest = RandomForestRegressor(
-            numTrees=min(trees_per_wave, trees - done),
-            maxDepth=MAX_DEPTH,
-            minInstancesPerNode=min_leaf_rows,
-            maxBins=64,
-            featureSubsetStrategy="onethird",
-            bootstrap=False,
-            seed=SEED + done,
-        )
-        wave = _fit_leaves(residuals.rows, read_trees(forest.fit(residuals.assembled())), learning_rate)
-        fitted += wave
-        if len(fitted) < trees:
-            residuals = replace(data, rows=materialize(_subtract(residuals.rows, wave)))
-    return DemandModel(mean, trees=fitted, features=data.features)
-
-
-class _Tally(NamedTuple):
-    """Per leaf of one tree: its rows, their summed residual, and the rows it shares with each earlier leaf."""
-
-    rows: np.ndarray
-    residual_sum: np.ndarray
-    shared_rows: np.ndarray
-
-
-def _fit_leaves(residuals: DataFrame, shapes: Sequence[Tree], learning_rate: float) -> list[Tree]:
-    """Give the trees of a wave their boosted leaf values."""
-
-    def tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = []
-        for batch in batches:
-            total = _add_tallies(total, _tally(as_matrix(batch.columns), shapes))
-        yield pa.record_batch({"tallies": [pickle.dumps(total)]})
+    blocks, edges, mean = _binned(Blocks.of(data.rows, data.tasks))
+    rounds = math.ceil(trees / cohorts)
+    random = np.random.default_rng(SEED)
+    fitted, growing, steps = [], [], []
+    while len(fitted) < trees:
+        if len(fitted) + rounds * len(growing) < trees:
+            growing.append(Cohort(cohort_size))
+        grown = growing.pop(0) if len(growing[0].levels) == MAX_DEPTH else None
+        offers = [_offer(random, len(features), cohort_size) for _ in growing]
+        if len(steps) == COHORTS_PER_CHECKPOINT:
+            blocks, steps = blocks.map(partial(_after, steps)), []
+
+        totals = iter(blocks.sum(partial(_measure, steps, list(zip(growing, offers)), grown)))
+
+        growing = [
+            cohort.deepen(next(totals), next(totals), offered, min_leaf_rows)
+            for cohort, offered in zip(growing, offers)
+        ]
+        if grown:
+            predicted = np.zeros((cohort_size, LEAVES))
+            for number, values in grown.boost(*totals, min(rounds, trees - len(fitted)), learning_rate):
+                fitted.append(grown.tree(number, values, edges))
+                predicted[number] += values
+            steps.append((grown, predicted.ravel()))
+    return DemandModel(mean, trees=fitted, features=tuple(features))
 
-    # A task's tallies take megabytes, so they are added up in a tree and not in one place.
-    partial = residuals.mapInArrow(tally_partition, "tallies binary")
-    tallies = partial.rdd.map(lambda row: pickle.loads(row.tallies)).treeReduce(_add_tallies, depth=3)
 
-    wave, earlier_values = [], np.zeros(0)
-    for tree, tally in zip(shapes, tallies, strict=True):
-        values = np.zeros(len(tree.value))
-        values[tree.leaves] = learning_rate * (tally.residual_sum - tally.shared_rows @ earlier_values) / tally.rows
-        earlier_values = np.r_[earlier_values, values[tree.leaves]]
-        wave.append(replace(tree, value=values))
-    return wave
+def _binned(rows: Blocks) -> tuple[Blocks, np.ndarray, float]:
+    """The rows as bins and residuals, the upper edges of each feature's bins, and the mean label."""
 
+    def summarize(matrix: np.ndarray) -> Arrays:
+        # Rows were dealt out at random, so the blocks' quantiles average to those of the table.
+        quantiles = np.quantile(matrix[:, :-1], np.arange(1, BINS) / BINS, axis=0, method="lower").T
+        return len(matrix), matrix[:, -1].sum(), quantiles * len(matrix)
 
-def _tally(matrix: np.ndarray, shapes: Sequence[Tree]) -> list[_Tally]:
-    """Tally rows of features, with the residual in the last column. Leaves are numbered through the wave."""
-    leaf_numbers = np.empty((len(shapes), len(matrix)), np.intp)
-    tallies, earlier = [], 0
-    for position, tree in enumerate(shapes):
-        size = len(tree.leaves)
-        own = np.searchsorted(tree.leaves, tree.leaf_of(matrix))
-        shared = np.bincount((own * earlier + leaf_numbers[:position]).ravel(), minlength=size * earlier)
-        rows, residual_sum = np.bincount(own, minlength=size), np.bincount(own, matrix[:, -1], size)
-        tallies.append(_Tally(rows, residual_sum, shared.reshape(size, earlier).astype(_count_type(rows))))
-        leaf_numbers[position] = earlier + own
-        earlier += size
-    return tallies
+    count, label_sum, quantile_sum = rows.sum(summarize)
+    mean, quantiles = label_sum / count, (quantile_sum / count).round(9).astype(np.float32).astype(float)
+    # An edge lies just above its value, so values that differ only by rounding stay in one bin.
+    edges = quantiles + 1e-6 * np.abs(quantiles) + 1e-9
 
+    def to_bins(matrix: np.ndarray) -> Arrays:
+        return np.array(list(map(np.searchsorted, edges, matrix.T)), np.uint8), matrix[:, -1] - mean
 
-def _add_tallies(first: list[_Tally], second: list[_Tally]) -> list[_Tally]:
-    if not first or not second:
-        return first or second
-    return [
-        _Tally(rows, a.residual_sum + b.residual_sum, np.add(a.shared_rows, b.shared_rows, dtype=_count_type(rows)))
-        for a, b in zip(first, second)
-        for rows in [a.rows + b.rows]
-    ]
+    return rows.map(to_bins), edges, mean
 
 
-def _count_type(rows: np.ndarray) -> np.dtype:
-    """The narrowest type for shared rows, which cannot outnumber the rows of the largest leaf."""
-    return np.min_scalar_type(rows.max())
+def _offer(random: np.random.Generator, features: int, trees: int) -> np.ndarray:
+    """A random choice of features for each tree, in the form that :meth:`Cohort.histograms` takes."""
+    return random.random((features, trees)).argsort(axis=0)[: math.ceil(FEATURE_SHARE * features)]
 
 
-def _subtract(residuals: DataFrame, trees: Sequence[Tree]) -> DataFrame:
-    """What is left of ``label`` after the trees' predictions."""
+def _after(steps: Sequence[_Step], bins: np.ndarray, residuals: np.ndarray) -> Arrays:
+    """A block with the predictions of the steps taken off its residuals."""
+    return bins, residuals - sum(predicted[cohort.nodes_of(bins)].sum(axis=0) for cohort, predicted in steps)
 
-    @F.arrow_udf("double")
-    def predicted(*features: pa.Array) -> pa.Array:
-        return pa.array(sum_of_trees(trees, as_matrix(features)))
 
-    return residuals.withColumn("label", F.col("label") - predicted(*residuals.columns[:-1]))
+def _measure(
+    steps: Sequence[_Step], growing: Sequence[tuple[Cohort, np.ndarray]], grown: Cohort | None, *block: np.ndarray
+) -> Arrays:
+    """What one pass needs from a block: two arrays for each growing cohort, then two for the grown one."""
+    block = _after(steps, *block)
+    histograms = [totals for cohort, offered in growing for totals in cohort.histograms(*block, offered)]
+    return histograms + grown.leaf_totals(*block) if grown else histograms
 
 
 def loss_curve(model: DemandModel, split: DataFrame) -> DataFrame:
@@ -144,7 +129,7 @@ def loss_curve(model: DemandModel, split: DataFrame) -> DataFrame:
         totals, rows = np.zeros((len(trees), 2)), np.zeros(2)
         for batch in batches:
             matrix = as_matrix(batch.columns)
-            residual, on_side = matrix[:, -3] - intercept, matrix[:, -2:]
+            residual, on_side = matrix[:, -3] - intercept, matrix[:, -2:].copy()
             rows += on_side.sum(axis=0)
             for position, tree in enumerate(trees):
                 residual -= tree.value[tree.leaf_of(matrix)]
@@ -153,10 +138,10 @@ def loss_curve(model: DemandModel, split: DataFrame) -> DataFrame:
         yield pa.record_batch(columns, names=["round_no", "train", "test", "n_train", "n_test"])
 
     on_side = [(F.col(SIDE) == side).alias(f"in_{side}") for side in (TRAIN, TEST)]
-    partial = split.select(*model.features, LABEL, *on_side).mapInArrow(
+    by_task = split.select(*model.features, LABEL, *on_side).mapInArrow(
         squared_errors, "round_no bigint, train double, test double, n_train double, n_test double"
     )
-    return partial.groupBy("round_no").agg(
+    return by_task.groupBy("round_no").agg(
         *(F.try_divide(F.sum(side), F.sum(f"n_{side}")).alias(f"{side}_mse") for side in (TRAIN, TEST))
     )
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Hashable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -13,8 +14,8 @@ from loadloom.schema import FEATURES, LABEL, require_columns
 _LEARNERS: dict[str, Callable[[DataFrame, Sequence[str]], DemandModel]] = {
     "lr": least_squares.fit,
     "dt": mllib.fit_tree,
-    "xgb": mllib.fit_boosted,
-    "lgb": boosting.fit_slow_boosted,
+    "xgb": partial(boosting.fit, trees=100, learning_rate=0.3),
+    "lgb": partial(boosting.fit, trees=2000, learning_rate=0.05, min_leaf_rows=20, cohort_size=24),
 }
 FAMILIES = tuple(_LEARNERS)
 

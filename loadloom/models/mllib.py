@@ -1,92 +1,35 @@
-"""Regression trees fitted by MLlib."""
+"""A single regression tree, fitted by MLlib."""
 
-import math
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from loadloom.errors import NotEnoughHistoryError
 from loadloom.models.model import DemandModel
-from loadloom.models.tree import Tree
-from loadloom.operators.metrics import require_complete
-from loadloom.schema import FEATURES, LABEL
-from loadloom.sources.scratch import materialize
+from loadloom.models.training_set import TrainingSet, without_noise_sql
+from loadloom.models.tree import MAX_DEPTH, SEED, Tree
+from loadloom.schema import FEATURES, LABEL, quoted
 
-SEED = 42
-MAX_DEPTH = 5
-
-# Trees take hundreds of passes, so a task should have enough rows to be worth scheduling.
-ROWS_PER_TASK = (5_000, 1_000_000)
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Training rows laid out for many passes: the ``features`` columns and ``label``."""
-
-    rows: DataFrame
-    features: tuple[str, ...]
-
-    @classmethod
-    def prepare(cls, train: DataFrame, features: Sequence[str]) -> "TrainingSet":
-        """Check the rows, spread them evenly and checkpoint them.
-
-        A tree magnifies the last-digit noise of distributed sums into different splits. Rounding
-        that noise away and ordering rows by content makes a fit independent of the input's layout.
-        """
-        count = require_complete(train, features)
-        if not count:
-            raise NotEnoughHistoryError("There are no rows to train on")
-        most_tasks, fewest_tasks = (math.ceil(count / rows) for rows in ROWS_PER_TASK)
-        tasks = max(2, fewest_tasks, min(most_tasks, train.sparkSession.sparkContext.defaultParallelism))
-        rounded = train.select(
-            *(F.round(F.col(name).cast("double"), 9).alias(name) for name in features),
-            F.round(F.col(LABEL).cast("double"), 9).alias("label"),
-        )
-        ordered = rounded.repartition(tasks, *rounded.columns).sortWithinPartitions(*rounded.columns)
-        return cls(materialize(ordered), tuple(features))
-
-    def assembled(self) -> DataFrame:
-        """The ``features`` vector and ``label`` that MLlib expects."""
-        assembler = VectorAssembler(inputCols=list(self.features), outputCol="features")
-        return assembler.transform(self.rows).select("features", "label")
+_NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
 def fit_tree(train: DataFrame, features: Sequence[str] = FEATURES) -> DemandModel:
     """One squared-error tree. It is fitted only once, so it can afford fine candidate thresholds."""
-    data = TrainingSet.prepare(train, features)
-    fitted = DecisionTreeRegressor(maxDepth=MAX_DEPTH, maxBins=512, seed=SEED).fit(data.assembled())
-    return DemandModel(trees=read_trees(fitted), features=data.features)
-
-
-def fit_boosted(
-    train: DataFrame, features: Sequence[str] = FEATURES, trees: int = 100, learning_rate: float = 0.3
-) -> DemandModel:
-    """Gradient-boosted squared-error trees, without early stopping."""
-    data = TrainingSet.prepare(train, features)
-    # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
-    booster = GBTRegressor(maxIter=trees, stepSize=learning_rate / 2, maxDepth=MAX_DEPTH, maxBins=128, seed=SEED)
-    fitted = booster.fit(data.assembled())
-    weighted = [replace(tree, value=tree.value * weight) for tree, weight in zip(read_trees(fitted), fitted.treeWeights)]
-    return DemandModel(trees=weighted, features=data.features)
-
-
-_NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
-
-
-def read_trees(fitted) -> list[Tree]:
-    """The trees of a fitted MLlib model, read from its description: the only view of them Python has."""
-    lines = _NODE_LINE.finditer(fitted.toDebugString)
-    trees = []
-    for root in lines:
-        nodes = []
-        _read_subtree(root, lines, nodes)
-        trees.append(Tree.from_nodes(nodes))
-    return trees
+    rows = TrainingSet.prepare(train, features).rows.selectExpr(
+        *(f"{without_noise_sql(name)} AS {quoted(name)}" for name in features), f"rint({LABEL} * 1e9) / 1e9 AS label"
+    )
+    assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+    fitted = DecisionTreeRegressor(maxDepth=MAX_DEPTH, maxBins=512, seed=SEED).fit(assembled)
+    return DemandModel(trees=[read_tree(fitted)], features=tuple(features))
+
+
+def read_tree(fitted: DecisionTreeRegressionModel) -> Tree:
+    """A fitted MLlib tree, read from its description: the only view of it that Python has."""
+    lines, nodes = _NODE_LINE.finditer(fitted.toDebugString), []
+    _read_subtree(next(lines), lines, nodes)
+    return Tree.from_nodes(nodes)
 
 
 def _read_subtree(line: re.Match, following: Iterator[re.Match], nodes: list[dict]) -> int:

@@ -10,6 +10,10 @@ from pyspark import cloudpickle
 
 LEAF = -1
 
+# What the tree families have in common.
+MAX_DEPTH = 5
+SEED = 42
+
 
 @dataclass(frozen=True, eq=False)
 class Tree:
@@ -50,10 +54,11 @@ class Tree:
 
     def leaf_of(self, matrix: np.ndarray) -> np.ndarray:
         """The leaf node that each row of a feature matrix ends in."""
-        rows = np.arange(len(matrix))
+        cells, row_starts = matrix.ravel(), np.arange(0, matrix.size, matrix.shape[1])
+        children = np.column_stack([self.right, self.left]).ravel()
         node = np.zeros(len(matrix), np.intp)
-        while ((feature := self.feature[node]) != LEAF).any():
-            node = np.where(matrix[rows, feature] <= self.threshold[node], self.left[node], self.right[node])
+        while (feature := self.feature[node]).max(initial=LEAF) != LEAF:
+            node = children[2 * node + (cells[row_starts + feature] <= self.threshold[node])]
         return node
 
 
@@ -64,7 +69,7 @@ def sum_of_trees(trees: Sequence[Tree], matrix: np.ndarray) -> np.ndarray:
 
 def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
     """Arrow columns side by side as doubles, with NaN for null."""
-    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns]).astype(np.float64, copy=False)
+    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns]).astype(float, copy=False)
 
 
 # Tasks receive this module's code with their closure, so executors need not install the package.

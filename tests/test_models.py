@@ -4,11 +4,12 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import functions as F
 
 from loadloom.errors import IncompleteDataError, NotEnoughHistoryError, SchemaError
-from loadloom.models import boosting, families, least_squares, mllib, studies
+from loadloom.models import blocks, boosting, families, least_squares, mllib, studies
 from loadloom.models.model import DemandModel
 from loadloom.models.tree import sum_of_trees
 from loadloom.operators import forecast, metrics
@@ -74,13 +75,16 @@ def test_each_group_gets_its_own_least_squares_fit(spark):
     assert fits == {key: pytest.approx(list(brute_force.least_squares(rows, XYZ)[0])) for key, rows in groups.items()}
 
 
-def test_trees_read_from_mllib_predict_as_mllib_does(spark):
+def assembled(spark, rows):
+    return VectorAssembler(inputCols=list(XYZ), outputCol="features").transform(spark.createDataFrame(rows))
+
+
+def test_a_tree_read_from_mllib_predicts_as_mllib_does(spark):
     rows = random_rows(500).assign(x=lambda frame: frame.x * 1e-7, total_kwh=lambda frame: frame.total_kwh * 1e9)
-    assembled = mllib.TrainingSet.prepare(spark.createDataFrame(rows), XYZ).assembled()
-    fitted = GBTRegressor(maxIter=3, stepSize=1).fit(assembled)
-    scored = fitted.transform(assembled).collect()
+    fitted = DecisionTreeRegressor(labelCol="total_kwh").fit(assembled(spark, rows))
+    scored = fitted.transform(assembled(spark, rows)).collect()
     matrix = np.array([row.features.toArray() for row in scored])
-    assert sum_of_trees(mllib.read_trees(fitted), matrix) == pytest.approx([row.prediction for row in scored])
+    assert sum_of_trees([mllib.read_tree(fitted)], matrix) == pytest.approx([row.prediction for row in scored])
 
 
 def test_a_tree_finds_a_planted_step(spark):
@@ -100,34 +104,55 @@ def assert_leaves_are_shrunk_mean_residuals(trees, rows, residual, learning_rate
         residual = residual - tree.value[leaf]
 
 
-def test_boosted_trees_step_by_the_learning_rate(spark):
-    rows = random_rows(600)
-    first, *others = mllib.fit_boosted(spark.createDataFrame(rows), XYZ, trees=4).trees
-    residual = rows.total_kwh.to_numpy() - sum_of_trees([first], rows[list(XYZ)].to_numpy())
-    assert len(others) == 3
-    assert_leaves_are_shrunk_mean_residuals(others, rows, residual, 0.3, min_rows=1)
-
-
-def test_each_tree_of_a_wave_is_fitted_to_what_all_earlier_trees_leave(spark):
+@pytest.mark.parametrize(("trees", "learning_rate", "min_rows"), [(4, 0.3, 1), (25, 0.05, 20)])
+def test_each_boosted_tree_is_fitted_to_what_all_earlier_trees_leave(spark, trees, learning_rate, min_rows):
     rows = random_rows(900)
-    model = boosting.fit_slow_boosted(spark.createDataFrame(rows), XYZ, trees=25, trees_per_wave=10)
-    assert (len(model.trees), model.intercept) == (25, pytest.approx(rows.total_kwh.mean()))
+    model = boosting.fit(
+        spark.createDataFrame(rows), XYZ, trees=trees, learning_rate=learning_rate, min_leaf_rows=min_rows, cohorts=9
+    )
+    assert (len(model.trees), model.intercept) == (trees, pytest.approx(rows.total_kwh.mean()))
     residual = rows.total_kwh.to_numpy() - model.intercept
-    assert_leaves_are_shrunk_mean_residuals(model.trees, rows, residual, 0.05, min_rows=20)
+    assert_leaves_are_shrunk_mean_residuals(model.trees, rows, residual, learning_rate, min_rows)
 
 
 def test_boosting_does_not_depend_on_row_order_or_partitioning(spark):
-    rows = random_rows(400)
+    rows = random_rows(6000)
     first, second = (
-        boosting.fit_slow_boosted(table, XYZ, trees=12, trees_per_wave=6)
+        boosting.fit(table, XYZ, trees=12, learning_rate=0.05, cohorts=2)
         for table in (spark.createDataFrame(rows), spark.createDataFrame(rows[::-1]).repartition(5))
     )
     assert [tree.to_nodes() for tree in first.trees] == [tree.to_nodes() for tree in second.trees]
 
 
+@pytest.mark.parametrize("count", [1, 50])
+def test_boosting_a_constant_label_predicts_it(spark, count):
+    rows = random_rows(count).assign(total_kwh=0.1, z=1.0)
+    model = boosting.fit(spark.createDataFrame(rows), XYZ, trees=3, learning_rate=0.3, cohorts=1)
+    assert [brute_force.predict(model, row) for row in rows.to_dict("records")] == pytest.approx([0.1] * count)
+
+
+@pytest.mark.slow
+def test_boosting_forecasts_as_well_as_mllib_s(spark):
+    train, test = random_rows(4000, 1), random_rows(4000, 2)
+    model = boosting.fit(spark.createDataFrame(train), XYZ, trees=20, learning_rate=0.3)
+    own = [brute_force.predict(model, row) for row in test.to_dict("records")]
+    # MLlib fits each tree to twice the residual, so half the step is the same learning rate.
+    booster = GBTRegressor(labelCol="total_kwh", maxIter=20, stepSize=0.15, maxBins=64)
+    other = booster.fit(assembled(spark, train).coalesce(1)).transform(assembled(spark, test)).collect()
+    other_errors = brute_force.errors([row.total_kwh for row in other], [row.prediction for row in other])
+    assert brute_force.errors(test.total_kwh, own)["rmse"] <= 1.1 * other_errors["rmse"]
+
+
+def test_sums_over_many_tasks_are_merged_in_stages(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "FAN_IN", 3)
+    table = blocks.Blocks.of(spark.range(100, numPartitions=10).where("id >= 30"), tasks=10)
+    count, total = table.map(lambda matrix: [2 * matrix]).sum(lambda matrix: [len(matrix), matrix.sum(axis=0)])
+    assert (count, list(total)) == (70, [2 * sum(range(30, 100))])
+
+
 def test_the_loss_curve_follows_the_model_tree_by_tree(spark):
     rows = random_rows(300).assign(side=["train"] * 200 + ["test"] * 100)
-    model = boosting.fit_slow_boosted(spark.createDataFrame(rows[:200]), XYZ, trees=6)
+    model = boosting.fit(spark.createDataFrame(rows[:200]), XYZ, trees=6, learning_rate=0.05, cohorts=1)
     curve = records(boosting.loss_curve(model, spark.createDataFrame(rows).repartition(9, "side")), "round_no")
     assert [point["round_no"] for point in curve] == [1, 2, 3, 4, 5, 6]
     for point in curve:
