@@ -34,6 +34,7 @@ JOBS = (
     train.train_station_models,
     train.train_and_promote,
     evaluate.evaluate_latest_models,
+    evaluate.rank_models,
     evaluate.promote_best_model,
     evaluate.evaluate_and_promote,
     score.score_uploads,

@@ -26,7 +26,7 @@ def floor_to_hour(time: Column) -> Column:
 
 def hours_between(start: Column, end: Column) -> Column:
     """``end - start`` in hours; negative if the end comes first."""
-    return (end - start).cast("decimal(18,6)").cast("double") / 3600
+    return F.call_function("div", end - start, F.expr("INTERVAL 1 MICROSECOND")) / 1e6 / 3600
 
 
 def add_hours(time: Column, hours: Column) -> Column:

@@ -10,22 +10,22 @@ MISSING_WORDS = ("", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None")
 
 # A quote opens a field only as its first character; anywhere else it is ordinary text.
 _QUOTED = r'"((?:[^"]++|"")*+)"'
-_FIELD = rf'(?:{_QUOTED}|(?!"))[^;]*+'
+_ALL_QUOTES_CLOSED = rf'^(?:[^"]++|(?<=[^;])"|{_QUOTED})*+\z'
+_FIELD = rf"((?:{_QUOTED})?+[^;]*+);"
 
 _NUMBER = r"^ *[+-]?(?:\d+(?:[.,]\d*)?|[.,]\d+) *\z"
+_WHOLE_NUMBER = r"^ *[+-]?(?:\d+(?:[.,]0*)?|[.,]0+) *\z"
 _DAY_FIRST_TIME = r"^\d\d([./])\d\d\1(?!0000)\d{4} \d\d:\d\d(?::\d\d)?\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still quoted; null if a quote is never closed."""
-    plain = ~line.contains('"')
-    well_formed = line.rlike(rf"^{_FIELD}(?:;{_FIELD})*+\z")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(rf"({_FIELD});"), 1)
-    return F.when(plain, F.split(line, SEPARATOR)).when(well_formed, fields)
+    """The text of each field of a line; null if a quote is never closed."""
+    still_quoted = F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(_FIELD), 1)
+    with_quotes = F.when(line.rlike(_ALL_QUOTES_CLOSED), F.transform(still_quoted, _unquote))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, SEPARATOR))
 
 
-def unquote(field: Column) -> Column:
-    """The text of a field: without its enclosing quotes, and with doubled quotes made single."""
+def _unquote(field: Column) -> Column:
     inside = F.replace(F.regexp_replace(field, f"^{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inside).otherwise(field)
 
@@ -37,13 +37,17 @@ def null_if_missing(text: Column) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """A number with a decimal comma or point; null if it is unreadable."""
-    return F.when(text.rlike(_NUMBER), F.replace(text, F.lit(","), F.lit(".")).try_cast("double"))
+    return _with_point(text, _NUMBER).try_cast("double")
 
 
 def parse_whole(text: Column) -> Column:
     """A whole number such as ``5`` or ``5,0``, exact over the full 64-bit range; otherwise null."""
-    digits = F.regexp_replace(text, r"(\d*)[.,]0* *\z", "0$1")
-    return F.when(text.rlike(_NUMBER), F.coalesce(text.try_cast("bigint"), digits.try_cast("bigint")))
+    return _with_point(text, _WHOLE_NUMBER).try_cast("decimal(19)").try_cast("bigint")
+
+
+def _with_point(text: Column, pattern: str) -> Column:
+    """The text with a decimal point if it matches. A cast that fails costs far more than this test."""
+    return F.when(text.rlike(pattern), F.replace(text, F.lit(","), F.lit(".")))
 
 
 def parse_day_first_time(text: Column) -> Column:

@@ -1,11 +1,12 @@
-"""Strict JSON parsing. Values are kept as variants, so a number can be told from a string."""
+"""Strict JSON parsing, which tells a number from a string and refuses anything after the document."""
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions.binding import bind
 
-_END_MARK = "end of document 5f0c9e7a"
+_END_MARK = "end_of_document_5f0c9e7a"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
@@ -29,6 +30,22 @@ def parse_document(text: Column) -> Column:
     return bind(wrapped, first_if_alone)
 
 
+def parse_typed_object(text: Column, fields: str) -> Column:
+    """A struct of ``fields``; null unless the text is exactly one JSON object whose values have those types.
+
+    This is several times faster than going through a variant.
+    """
+    wrapped = F.concat(F.lit('{"pair": ['), text, F.lit(f', {{"{_END_MARK}": true}}]}}'))
+    schema = f"pair array<struct<{fields}, {_END_MARK}: boolean>>, unreadable string"
+
+    def first_if_alone(parsed: Column) -> Column:
+        pair = parsed["pair"]
+        alone = F.get(pair, 1)[_END_MARK]
+        return F.when(alone & parsed["unreadable"].isNull(), F.get(pair, 0).dropFields(_END_MARK))
+
+    return bind(F.from_json(wrapped, schema, _STRICT | {"columnNameOfCorruptRecord": "unreadable"}), first_if_alone)
+
+
 def legalize_non_finite(text: Column) -> Column:
     """Turn the bare words that Python writes for non-finite floats into JSON: NaN becomes null."""
     for word, replacement in (("NaN", "null"), ("Infinity", "1e999")):

@@ -1,6 +1,6 @@
 """The one form that models of every family take once they are fitted."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,8 +13,10 @@ from loadloom.functions.numbers import all_finite_sql
 from loadloom.models.tree import LEAF, Tree, as_matrix, sum_of_trees
 from loadloom.schema import FEATURES, quoted
 
-# Up to this many tree nodes a model runs in the JVM as a SQL expression. Planning a larger
-# expression takes longer than scoring Arrow batches with numpy does.
+# A model runs in the JVM as a SQL expression up to a number of tree nodes; beyond it, preparing the
+# expression costs more than scoring Arrow batches with numpy. Inside an array function an
+# expression is not compiled, so it can be larger.
+MAX_COMPILED_NODES = 1000
 MAX_SQL_NODES = 8000
 
 
@@ -36,16 +38,21 @@ class DemandModel:
         if len(self.weights) not in (0, len(self.features)):
             raise ValueError(f"{len(self.weights)} weights do not fit {len(self.features)} features")
 
+    @property
+    def n_nodes(self) -> int:
+        """The number of nodes in all trees."""
+        return sum(len(tree.value) for tree in self.trees)
+
     @property
     def runs_as_sql(self) -> bool:
-        """Whether predictions are plain expressions, which may also be used inside array functions."""
-        return sum(len(tree.value) for tree in self.trees) <= MAX_SQL_NODES
+        """Whether :meth:`predictions` is a plain expression, which may also be used inside array functions."""
+        return self.n_nodes <= MAX_SQL_NODES
 
     def prediction(self) -> Column:
         """The prediction for each row of a table that has the feature columns."""
         columns = [quoted(name) for name in self.features]
-        if not self.runs_as_sql:
-            return self._arrow_predictions(F.array(F.struct(*columns)))[0]
+        if self.n_nodes > MAX_COMPILED_NODES:
+            return F.arrow_udf(self.batch_scorer(), "double")(F.struct(*columns))
         prediction = F.expr(self._sql(columns))
         return prediction + compiled_in_parts(F.lit(0.0)) if self.trees else prediction
 
@@ -56,6 +63,17 @@ class DemandModel:
         fields = [f"instance.{quoted(name)}" for name in self.features]
         return F.call_function("transform", instances, F.expr(f"instance -> {self._sql(fields)}"))
 
+    def batch_scorer(self) -> Callable[[pa.Array], pa.Array]:
+        """A function from an Arrow array of feature structs to their predictions, which tasks can run."""
+        intercept, weights, trees, features = self.intercept, np.array(self.weights), self.trees, self.features
+
+        def predict(instances: pa.Array) -> pa.Array:
+            matrix = as_matrix([instances.field(name) for name in features])
+            values = intercept + matrix[:, : len(weights)] @ weights + sum_of_trees(trees, matrix)
+            return pa.array(values, mask=~np.isfinite(matrix).all(axis=1))
+
+        return predict
+
     def _sql(self, columns: Sequence[str]) -> str:
         terms = [
             _double_sql(self.intercept),
@@ -65,18 +83,14 @@ class DemandModel:
         return f"IF({all_finite_sql(columns)}, {_balanced_sum_sql(terms)}, NULL)"
 
     def _arrow_predictions(self, instances: Column) -> Column:
-        intercept, weights, trees, features = self.intercept, np.array(self.weights), self.trees, self.features
+        predict = self.batch_scorer()
 
         @F.arrow_udf("array<double>")
-        def predict(lists: pa.Array) -> pa.Array:
-            flat = lists.flatten()
-            matrix = as_matrix([flat.field(name) for name in features])
-            values = intercept + matrix[:, : len(weights)] @ weights + sum_of_trees(trees, matrix)
+        def predict_lists(lists: pa.Array) -> pa.Array:
             offsets = np.r_[0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy())].astype(np.int32)
-            incomplete = ~np.isfinite(matrix).all(axis=1)
-            return pa.ListArray.from_arrays(offsets, pa.array(values, mask=incomplete), mask=lists.is_null())
+            return pa.ListArray.from_arrays(offsets, predict(lists.flatten()), mask=lists.is_null())
 
-        return predict(instances)
+        return predict_lists(instances)
 
 
 @dataclass(frozen=True)
@@ -88,11 +102,6 @@ class NamedModel:
     model: DemandModel
 
 
-def prediction_by_choice(models: Mapping[str, DemandModel], choice: str) -> Column:
-    """Each row's prediction by the model that its ``choice`` column names."""
-    return F.coalesce(*(F.when(F.col(choice) == name, model.prediction()) for name, model in models.items()))
-
-
 def _double_sql(number: float) -> str:
     return f"{float(number)!r}D" if np.isfinite(number) else f"double('{number}')"
 

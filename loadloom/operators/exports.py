@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.functions import csv_text
-from loadloom.functions.binding import bind, compiled_in_parts
+from loadloom.functions.binding import bind
 from loadloom.operators.joins import lookup_join
 from loadloom.operators.projection import with_column_once
 from loadloom.schema import SESSION_TYPES
@@ -30,68 +30,71 @@ _PARSERS = {
 }
 
 
-def classify_lines(lines: DataFrame, file_key: str = "file_name") -> DataFrame:
+def header_layout(header: Column) -> Column:
+    """A header's ``size`` and the ``positions`` of the session columns in it; null if it is unusable.
+
+    Positions count from 0, and an absent column has -1.
+    """
+
+    def layout(names: Column) -> Column:
+        no_repeats = F.size(F.array_distinct(names)) == F.size(names)
+        has_required = F.size(F.array_except(F.lit(list(REQUIRED_IN_HEADER)), names)) == 0
+        positions = F.transform(F.lit(list(SESSION_TYPES)), lambda name: F.array_position(names, name).cast("int") - 1)
+        return F.when(no_repeats & has_required, F.struct(F.size(names).alias("size"), positions.alias("positions")))
+
+    as_written = csv_text.split_fields(F.regexp_replace(header, "^\ufeff", ""))
+    return bind(F.transform(as_written, lambda name: F.translate(F.lower(name), " ", "_")), layout)
+
+
+def with_layouts(lines: DataFrame) -> DataFrame:
+    """Add the ``layout`` of its file's header to each ``(file_name, line_no, line_text)`` row."""
+    headers = lines.where(F.col("line_no") == 1).select("file_name", header_layout(F.col("line_text")).alias("layout"))
+    return lookup_join(lines, headers, ["file_name"], spread_by="line_no", how="left")
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
     """Split each line into ``fields`` and give it a ``status``: header, empty, loaded or a rejection.
 
-    ``lines`` has ``file_name``, ``line_text`` and ``line_no``, which is 1 for the header.
-    ``file_key`` names the column that tells files apart.
+    ``lines`` has ``file_name``, ``line_no``, which is 1 for the header, ``line_text`` and ``layout``.
     """
-    with_layout = lookup_join(lines, _layouts(lines, file_key), [file_key], spread_by="line_no", how="left")
-    fields = F.col("fields")
     status = (
         F.when(F.col("line_no") == 1, HEADER)
         .when(F.col("line_text") == "", EMPTY)
-        .when(F.col("header_size").isNull(), BAD_HEADER)
-        .when(fields.isNull(), UNCLOSED_QUOTE)
-        .when(F.size(fields) > F.col("header_size"), TOO_MANY_FIELDS)
+        .when(F.isnull("layout"), BAD_HEADER)
+        .when(F.isnull("fields"), UNCLOSED_QUOTE)
+        .when(F.size("fields") > F.col("layout.size"), TOO_MANY_FIELDS)
         .otherwise(LOADED)
     )
-    return with_column_once(with_layout, "fields", csv_text.split_fields(F.col("line_text"))).withColumn("status", status)
-
-
-def _layouts(lines: DataFrame, file_key: str) -> DataFrame:
-    """For each file with a usable header: its number of fields and each known column's position, from 1."""
-    header = F.regexp_replace("line_text", "^\ufeff", "")
-    normalized = F.transform(
-        csv_text.split_fields(header), lambda name: F.translate(F.lower(csv_text.unquote(name)), " ", "_")
-    )
-    headers = with_column_once(lines.where(F.col("line_no") == 1), "names", normalized)
-    names = F.col("names")
-    no_repeats = F.size(F.array_distinct(names)) == F.size(names)
-    has_required = F.size(F.array_except(F.lit(list(REQUIRED_IN_HEADER)), names)) == 0
-    return headers.where(no_repeats & has_required).select(
-        file_key,
-        F.size(names).alias("header_size"),
-        F.struct(*(F.array_position(names, name).cast("int").alias(name) for name in SESSION_TYPES)).alias("positions"),
-    )
+    return with_column_once(lines, "fields", csv_text.split_fields(F.col("line_text"))).withColumn("status", status)
 
 
-def _text(name: str) -> Column:
-    """A session column's field as text; null where it is absent or says that it is missing."""
-    return csv_text.null_if_missing(csv_text.unquote(F.get("fields", F.col("positions")[name] - 1)))
+def _field_text(position: Column) -> Column:
+    """The field at a position; null where it is absent or says that it is missing."""
+    return csv_text.null_if_missing(F.get("fields", position))
 
 
 def _with_field_texts(classified: DataFrame) -> DataFrame:
-    texts = {name: _text(name) for name in SESSION_TYPES}
-    return classified.withColumns({**texts, "file_name": compiled_in_parts(F.col("file_name"))})
+    """Add every session column as text."""
+    in_order = classified.withColumn("texts", F.transform("layout.positions", _field_text))
+    return in_order.withColumns({name: F.get("texts", index) for index, name in enumerate(SESSION_TYPES)})
 
 
 def _typed(name: str) -> Column:
-    parser = _PARSERS.get(SESSION_TYPES[name])
-    return parser(F.col(name)) if parser else F.col(name)
+    return _PARSERS[SESSION_TYPES[name]](F.col(name))
 
 
 def require_session_id(classified: DataFrame) -> DataFrame:
     """Reject the lines whose session id is missing or unreadable, too."""
     status = F.col("status")
-    has_no_id = bind(_text("session_id"), csv_text.parse_whole).isNull()
+    text = _field_text(F.get("layout.positions", list(SESSION_TYPES).index("session_id")))
+    has_no_id = F.isnull(bind(text, csv_text.parse_whole))
     return with_column_once(classified, "status", F.when((status == LOADED) & has_no_id, NO_ID).otherwise(status))
 
 
 def loaded_sessions(classified: DataFrame) -> DataFrame:
     """One typed session per loaded line, with its origin. Unreadable numbers and times are null."""
-    texts = _with_field_texts(classified.where(F.col("status") == LOADED))
-    return texts.select(*ORIGIN_TYPES, *(_typed(name).alias(name) for name in SESSION_TYPES))
+    texts = _with_field_texts(classified.where(F.col("status") == LOADED)).select(*ORIGIN_TYPES, *SESSION_TYPES)
+    return texts.withColumns({name: _typed(name) for name, sql_type in SESSION_TYPES.items() if sql_type in _PARSERS})
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
@@ -117,7 +120,7 @@ def audit_files(classified: DataFrame) -> DataFrame:
             F.count_if(status == EMPTY).alias("n_empty"),
             F.count_if(status.isin(*REJECTIONS)).alias("n_rejected"),
             F.count_if(loaded).alias("n_loaded"),
-            F.count_if(loaded & (F.size("fields") < F.col("header_size"))).alias("n_short"),
+            F.count_if(loaded & (F.size("fields") < F.col("layout.size"))).alias("n_short"),
             unreadable("bigint", "double").alias("n_bad_numbers"),
             unreadable("timestamp_ntz").alias("n_bad_times"),
         )

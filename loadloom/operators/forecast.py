@@ -1,7 +1,7 @@
 """Forecasts for hours that have not happened yet.
 
 Each series is reduced to one row that holds all its features can look back on: the last week of
-totals and the mean of each weekly slot. Forecasting is then a projection of that row.
+totals and the means of the coming weekly slots. Forecasting is then a projection of that row.
 """
 
 from collections.abc import Sequence
@@ -18,44 +18,15 @@ from loadloom.schema import FEATURES, LABEL, PREDICTION
 from loadloom.sources.scratch import materialize
 
 
-def series_state(sessions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per series that can be forecast: it has a week of rows, and energy in its latest one.
-
-    ``latest_hour`` is that of the whole table, so all series are forecast for the same hours.
-    ``totals`` runs from the newest row backwards.
-    """
-    latest_start = in_a_series(sessions, keys).agg(F.max("start_plugin")).first()[0]
-    age = F.col("age")
-    aged = hourly_demand(sessions, keys).withColumn(
-        "age", F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("hour")))
-    )
-    slots = aged.groupBy(*keys, hour_of_week(F.col("hour")).alias("slot")).agg(
-        F.avg(LABEL).alias("slot_mean"),
-        F.collect_list(F.when(age <= WEEK_ROWS, F.struct(age, LABEL, "n_sessions", "avg_kwh"))).alias("recent"),
-    )
-    series = slots.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("slot", "slot_mean"))).alias("slot_means"),
-        F.sort_array(F.flatten(F.collect_list("recent"))).alias("recent"),
-    )
-    newest = F.col("recent")[0]
-    return series.where((F.size("recent") == WEEK_ROWS) & newest["avg_kwh"].isNotNull()).select(
-        *keys,
-        floor_to_hour(wall_clock(latest_start)).alias("latest_hour"),
-        newest["n_sessions"].alias("n_sessions"),
-        newest["avg_kwh"].alias("avg_kwh"),
-        F.col("recent")[LABEL].alias("totals"),
-        "slot_means",
-    )
-
-
-def next_hour(state: DataFrame, keys: Sequence[str], model: DemandModel) -> DataFrame:
+def next_hour(sessions: DataFrame, keys: Sequence[str], model: DemandModel) -> DataFrame:
     """Each series' feature vector for the coming hour, with its prediction."""
+    state = _series_state(sessions, keys, horizon=1)
     built = with_column_once(state, "instance", F.struct(*_features_at(F.lit(1), F.col("totals"))))
     vectors = built.select(*keys, _target_hour(F.lit(1)).alias("target_hour"), "instance.*")
     return vectors.withColumn(PREDICTION, model.prediction())
 
 
-def hours_ahead(state: DataFrame, keys: Sequence[str], model: DemandModel, horizon: int = DAY_ROWS) -> DataFrame:
+def hours_ahead(sessions: DataFrame, keys: Sequence[str], model: DemandModel, horizon: int = DAY_ROWS) -> DataFrame:
     """Forecast ``horizon`` hours, feeding each prediction back in as the newest total.
 
     Session count and mean energy stay at their last real values. The horizon ends within a week,
@@ -70,7 +41,7 @@ def hours_ahead(state: DataFrame, keys: Sequence[str], model: DemandModel, horiz
     def extend(totals: Column, step: Column) -> Column:
         return F.concat(model.predictions(instance(totals, step)), totals)
 
-    steps = F.sequence(F.lit(1), F.lit(horizon))
+    state, steps = _series_state(sessions, keys, horizon), F.sequence(F.lit(1), F.lit(horizon))
     if model.runs_as_sql:
         state = state.withColumn("totals", F.aggregate(steps, F.col("totals").cast("array<double>"), extend))
     else:
@@ -85,22 +56,53 @@ def hours_ahead(state: DataFrame, keys: Sequence[str], model: DemandModel, horiz
     )
 
 
+def _series_state(sessions: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
+    """One row per series that can be forecast: it has a week of rows, and energy in its latest one.
+
+    ``latest_hour`` is that of the whole table, so all series are forecast for the same hours.
+    ``totals`` runs from the newest row backwards, and ``slot_means`` has one entry per step.
+    """
+    latest_hour = floor_to_hour(wall_clock(in_a_series(sessions, keys).agg(F.max("start_plugin")).first()[0]))
+    hourly = hourly_demand(sessions, keys).withColumns(
+        {
+            "age": F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("hour"))),
+            "step": F.pmod(hour_of_week(F.col("hour")) - hour_of_week(latest_hour) - 1, WEEK_ROWS) + 1,
+        }
+    )
+    is_recent = F.col("age") <= WEEK_ROWS
+    recent = F.collect_list(F.when(is_recent, F.struct("age", LABEL, "n_sessions", "avg_kwh")))
+    slot_means = (F.expr(f"avg({LABEL}) FILTER (WHERE step = {step})") for step in range(1, horizon + 1))
+    series = (
+        hourly.where(is_recent | (F.col("step") <= horizon))
+        .groupBy(*keys)
+        .agg(F.sort_array(recent).alias("recent"), F.array(*slot_means).alias("slot_means"))
+    )
+    newest = F.col("recent")[0]
+    return series.where((F.size("recent") == WEEK_ROWS) & newest["avg_kwh"].isNotNull()).select(
+        *keys,
+        latest_hour.alias("latest_hour"),
+        newest["n_sessions"].alias("n_sessions"),
+        newest["avg_kwh"].alias("avg_kwh"),
+        F.col("recent")[LABEL].alias("totals"),
+        "slot_means",
+    )
+
+
 def _target_hour(step: Column) -> Column:
     return F.timestamp_add("HOUR", step, F.col("latest_hour"))
 
 
 def _features_at(step: Column, totals: Column) -> list[Column]:
-    target = _target_hour(step)
     features = {
         "n_sessions_lag1": F.col("n_sessions").cast("double"),
         "avg_kwh_lag1": F.col("avg_kwh"),
-        **calendar_features(target),
+        **calendar_features(_target_hour(step)),
         **{f"lag_{rows}": totals[rows - 1] for rows in LAGS},
         "diff_lag1": totals[0] - totals[1],
         **{f"roll_mean_{rows}h": _sum(F.slice(totals, 1, rows)) / rows for rows in MEAN_WINDOWS},
         "roll_std_24h": _sample_deviation(F.slice(totals, 1, DAY_ROWS), DAY_ROWS),
     }
-    slot_mean = F.try_element_at("slot_means", hour_of_week(target))
+    slot_mean = F.element_at("slot_means", step)
     features["hour_dow_mean"] = F.coalesce(slot_mean, features[f"roll_mean_{WEEK_ROWS}h"])
     return [features[name].alias(name) for name in FEATURES]
 

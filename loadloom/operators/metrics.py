@@ -23,6 +23,14 @@ def require_complete(rows: DataFrame, features: Sequence[str] = FEATURES) -> int
     return total
 
 
+def failing_if_incomplete(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """The rows unchanged, with the check of :func:`require_complete` left to the scan that reads them."""
+    names = (LABEL, *features)
+    require_columns(rows, names)
+    check = F.assert_true(F.expr(all_finite_sql(map(quoted, names))), "A row lacks a finite label or feature")
+    return rows.where(check.isNull())
+
+
 def error_measures(actual: Column, predicted: Column) -> dict[str, Column]:
     """The aggregates ``n_rows``, ``mae``, ``mse``, ``rmse`` and ``r2``, over the rows that have an ``actual``.
 

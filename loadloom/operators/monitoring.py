@@ -3,8 +3,10 @@
 Each metric accepts the log as a table or as a stream, and counts a call once.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,20 +18,20 @@ LATENCY_BOUNDS = (0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.
 LATENCY_PERCENTILES = {"p50_seconds": 50, "p95_seconds": 95, "p99_seconds": 99}
 RATE_WINDOW_SECONDS = 60
 
-# A stream first spreads the copies of a call over this many tasks.
-COPY_LANES = 64
-
 
 def distinct_calls(calls: DataFrame) -> DataFrame:
     """Each ``call_id`` once, however often or late it is delivered.
 
     A stream remembers every id, since a watermark would drop late calls. Its deduplication does
-    not combine rows before the shuffle, so a salted first step thins out a flood of copies.
+    not combine rows before the shuffle, so each task first thins out the copies in its own batches.
     """
-    if calls.isStreaming:
-        laned = calls.withColumn("_lane", F.spark_partition_id() % COPY_LANES)
-        calls = laned.dropDuplicates(["call_id", "_lane"]).drop("_lane")
-    return calls.dropDuplicates(["call_id"])
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_copies = np.unique(batch["call_id"], return_index=True)
+            yield batch.take(first_copies)
+
+    return (calls.mapInArrow(thin_out, calls.schema) if calls.isStreaming else calls).dropDuplicates(["call_id"])
 
 
 def successful_predictions(calls: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ bounded number of groups, so it shuffles next to nothing, however often a value
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from contextlib import ExitStack
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 # The first pass needs no range: 64 cells per power of two cover all doubles in under 270,000 cells.
 CELLS_PER_DOUBLING = 64
-CELLS_PER_REFINEMENT = 4096
+CELLS_PER_REFINEMENT = 16_384
 
 # An approximate quantile is at most this share of all values away from its true rank.
 RANK_ERROR = 0.0002
@@ -104,28 +105,24 @@ def exact_quantiles(table: DataFrame, columns: Sequence[str], probabilities: Seq
 
 
 def _narrow_down(values: DataFrame, searches: dict[tuple, _Search]) -> dict[tuple, float]:
-    """Refine all searches together. The few values still in question after one pass are cached."""
-    candidates = None
-    try:
+    """Refine all searches together. The values in question are cached unless one pass will settle them."""
+    with ExitStack() as cleanup:
         while ranges := sorted({search[:2] for search in searches.values() if search.answer is None}):
             range_no = F.coalesce(*(F.when(_within(*bounds), number) for number, bounds in enumerate(ranges)))
-            if candidates is None:
-                candidates = values.where(range_no.isNotNull()).persist()
-            low = F.lit([cell.low for _, cell in ranges])[F.col("range_no")]
-            high = F.lit([cell.high for _, cell in ranges])[F.col("range_no")]
-            finer = _histograms(
-                candidates.withColumn("range_no", range_no).dropna(subset="range_no"),
-                "range_no",
-                F.floor((F.col("value") - low) / (high - low) * CELLS_PER_REFINEMENT),
-            )
+            cell_key = F.col("value")
+            if any(cell.size > CELLS_PER_REFINEMENT for _, cell in ranges):
+                low = F.get(F.lit([cell.low for _, cell in ranges]), "range_no")
+                high = F.get(F.lit([cell.high for _, cell in ranges]), "range_no")
+                cell_key = F.floor((cell_key - low) / (high - low) * CELLS_PER_REFINEMENT)
+                if not values.is_cached:
+                    values = values.where(range_no.isNotNull()).persist()
+                    cleanup.callback(values.unpersist)
+            finer = _histograms(values.withColumn("range_no", range_no).dropna(subset="range_no"), "range_no", cell_key)
             searches = searches | {
                 key: _locate(search.measure, finer[ranges.index(search[:2])], search.offset)
                 for key, search in searches.items()
                 if search.answer is None
             }
-    finally:
-        if candidates is not None:
-            candidates.unpersist()
     return {key: search.answer for key, search in searches.items()}
 
 

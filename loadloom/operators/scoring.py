@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.models.model import DemandModel, NamedModel
-from loadloom.schema import PREDICTION, require_columns
+from loadloom.schema import PREDICTION, quoted, require_columns
 
 
 def score(rows: DataFrame, named: NamedModel) -> DataFrame:
@@ -15,6 +17,26 @@ def score(rows: DataFrame, named: NamedModel) -> DataFrame:
     return rows.withColumns({"model_name": F.lit(named.name).cast("string"), PREDICTION: named.model.prediction()})
 
 
+def score_by_choice(rows: DataFrame, models: Mapping[str, DemandModel], choice: str) -> DataFrame:
+    """Add each row's prediction by the model that its ``choice`` column names.
+
+    Together the models would make too large an expression, so they score Arrow batches.
+    """
+    features = sorted({name for model in models.values() for name in model.features})
+    require_columns(rows, features)
+    scorers = {name: model.batch_scorer() for name, model in models.items()}
+
+    @F.arrow_udf("double")
+    def predict(choices: pa.Array, instances: pa.Array) -> pa.Array:
+        predictions = pa.nulls(len(choices), pa.float64())
+        for name in choices.unique().drop_null().to_pylist():
+            chosen = pc.equal(choices, name)
+            predictions = pc.replace_with_mask(predictions, chosen, scorers[name](instances.filter(chosen)))
+        return predictions
+
+    return rows.withColumn(PREDICTION, predict(choice, F.struct(*map(quoted, features))))
+
+
 def forecast_column(family: str) -> str:
     """The column that holds a family's forecast when several stand side by side."""
     return f"{family}_kwh"

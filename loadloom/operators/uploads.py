@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadloom.functions.naming import folder_name, result_key
+from loadloom.functions.naming import result_key
 from loadloom.operators.joins import lookup_join
+from loadloom.schema import PREDICTION
 
 UPLOAD_PREFIX = "raw/"
 SCORED = "scored"
@@ -16,56 +17,56 @@ def announced_files(events: DataFrame, prefix: str = UPLOAD_PREFIX) -> DataFrame
     return keys.where(F.col("object_key").startswith(prefix)).distinct()
 
 
-def with_version_in_force(announcements: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add ``model_name`` and ``file_name`` of the latest registry version written by ``event_time``.
+def with_model_in_force(announcements: DataFrame, versions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add ``model_name`` of the latest registry version written by ``event_time``, and its ``model_file`` if saved.
 
     This is an as-of join. Each version is listed under every day on which it was in force, so an
-    event meets only the versions of its own day.
+    event meets only the versions of its own day, or of the day of the last promotion.
     """
-    first_day, last_day = announcements.agg(F.min(_day("event_time")), F.max(_day("event_time"))).first()
+    saved = catalog.select(F.col("file_name").alias("model_file")).distinct()
     # The window sorts one short row per promotion; the history does not grow with the data.
-    terms = versions.select(
-        "written_at", "model_name", "file_name", F.lead("written_at").over(Window.orderBy("written_at")).alias("until")
-    )
-    start = F.greatest(_day("written_at"), F.lit(first_day).cast("date"))
-    end = F.least(_day("until"), F.lit(last_day).cast("date"))
+    until = F.coalesce(F.lead("written_at").over(Window.orderBy("written_at")), "written_at")
+    terms = versions.withColumn("until", until).join(saved, F.col("file_name") == F.col("model_file"), "left")
     daily = (
-        terms.select(F.explode(F.when(start <= end, F.sequence(start, end))).alias("day"), F.struct("*").alias("term"))
+        terms.withColumn("day", F.explode(F.sequence(_day("written_at"), _day("until"))))
         .groupBy("day")
-        .agg(F.collect_list("term").alias("terms"))
+        .agg(F.collect_list(F.struct("written_at", "model_name", "model_file")).alias("versions"))
+    )
+    last_day = F.lit(versions.agg(F.max(_day("written_at"))).first()[0]).cast("date")
+    dated = announcements.withColumn("day", F.least(_day("event_time"), last_day))
+    in_force = F.array_max(F.filter("versions", lambda version: version["written_at"] <= F.col("event_time")))
+    return lookup_join(dated, daily, ["day"], spread_by="event_id", how="left").select(
+        *announcements.columns, *(in_force[name].alias(name) for name in ("model_name", "model_file"))
     )
-    joined = lookup_join(announcements.withColumn("day", _day("event_time")), daily, ["day"], "event_id", "left")
-    in_force = F.array_max(F.filter("terms", lambda term: term["written_at"] <= F.col("event_time")))
-    return joined.select(*announcements.columns, *(in_force[name].alias(name) for name in ("model_name", "file_name")))
-
 
-def plan_scoring(announcements: DataFrame, uploads: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Decide the ``status`` of each row of :func:`with_version_in_force` and name its result.
 
-    Events that score the same file with the same model share one ``result_set``, so a large file
-    that is announced many times is still scored and stored once per model.
-    """
-    files_present = uploads.select("object_key").distinct().withColumn("has_file", F.lit(True))
-    models_present = catalog.select("file_name").distinct().withColumn("has_model", F.lit(True))
-    known = lookup_join(announcements, files_present, ["object_key"], "event_id", "left")
-    known = lookup_join(known, models_present, ["file_name"], "event_id", "left")
+def outcomes(announcements: DataFrame, uploads: DataFrame, scored: DataFrame) -> DataFrame:
+    """The ``status`` of each row of :func:`with_model_in_force` and, if it was scored, its result key and totals."""
+    totals = scored.groupBy("object_key", "model_file").agg(
+        F.struct(F.count("*").alias("predictions_written"), F.sum(PREDICTION).alias("predicted_kwh")).alias("totals")
+    )
+    by_model = F.collect_list(F.when(F.isnotnull("totals"), F.struct("model_file", "totals")))
+    present = (
+        uploads.select("object_key")
+        .distinct()
+        .unionByName(totals, allowMissingColumns=True)
+        .groupBy("object_key")
+        .agg(F.map_from_entries(by_model).alias("totals_by_model"))
+    )
     status = (
-        F.when(F.col("has_file").isNull(), "missing_file").when(F.col("has_model").isNull(), "no_model").otherwise(SCORED)
+        F.when(F.isnull("totals_by_model"), "missing_file").when(F.isnull("model_file"), "no_model").otherwise(SCORED)
+    )
+    details = F.struct(
+        "model_name",
+        "model_file",
+        result_key(F.col("object_key"), F.col("event_time")).alias("result_key"),
+        F.try_element_at("totals_by_model", "model_file").alias("totals"),
     )
-    # A later run may find other rows under the same key, so its results get other names.
-    first_event = announcements.agg(F.min("event_id")).first()[0]
-    details = {
-        "model_name": F.col("model_name"),
-        "file_name": F.col("file_name"),
-        "result_key": result_key(F.col("object_key"), F.col("event_time")),
-        "result_set": folder_name(F.concat_ws("/", "object_key", "file_name", F.lit(str(first_event)))),
-    }
-    return known.select(
-        "event_id",
-        "event_time",
-        "object_key",
-        status.alias("status"),
-        *(F.when(status == SCORED, value).alias(name) for name, value in details.items()),
+    return (
+        lookup_join(announcements, present, ["object_key"], spread_by="event_id", how="left")
+        .withColumns({"status": status, "details": F.when(status == SCORED, details)})
+        .select("event_id", "event_time", "object_key", "status", "details.*", "details.totals.*")
+        .drop("totals")
     )
 
 

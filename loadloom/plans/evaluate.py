@@ -1,6 +1,7 @@
 """Evaluate saved models and promote the best one."""
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from typing import NamedTuple
@@ -12,6 +13,7 @@ from loadloom.errors import IncompleteDataError, ModelNotFoundError
 from loadloom.models.families import FAMILIES
 from loadloom.models.model import NamedModel
 from loadloom.operators import metrics, reports
+from loadloom.schema import LABEL, require_columns
 from loadloom.sources import report_folder as report_files
 from loadloom.sources.layout import Layout
 from loadloom.sources.model_folder import latest_models
@@ -38,11 +40,13 @@ def measure(models: Mapping[str, NamedModel], test_rows: DataFrame, test_data: s
     """Each family's errors on the rows stored at ``test_data``. All models are scored in the same scan."""
     if not models:
         return []
-    features = dict.fromkeys(name for named in models.values() for name in named.model.features)
-    if not metrics.require_complete(test_rows, list(features)):
-        raise IncompleteDataError(f"{test_data} has no rows to test on")
-    forecasts = test_rows.withColumns({family: named.model.prediction() for family, named in models.items()})
+    require_columns(test_rows, {LABEL, *(name for named in models.values() for name in named.model.features)})
+    values = {LABEL: F.col(LABEL), **{family: named.model.prediction() for family, named in models.items()}}
+    # An aggregate would skip a null, whereas a NaN spoils its result and so gives the row away.
+    forecasts = test_rows.select(*(F.coalesce(value, F.lit(math.nan)).alias(name) for name, value in values.items()))
     errors = metrics.errors_by_forecast(forecasts, list(models), "family").collect()
+    if not all(row.n_rows and math.isfinite(row.mae) for row in errors):
+        raise IncompleteDataError(f"{test_data} is empty, or has a row that lacks a finite label or feature")
     return [
         Evaluation(
             model_name=models[row.family].name, model_path=models[row.family].path, test_data=test_data, **row.asDict()
@@ -96,6 +100,11 @@ def promote_best_model(spark: SparkSession, report_folder: str, registry: str, t
     )
 
 
+def rank_models(spark: SparkSession, report_folder: str) -> DataFrame:
+    """Rank all usable reports by error, overall and among those on the same test data."""
+    return reports.leaderboard(materialize(report_files.read_reports(spark, report_folder)))
+
+
 def evaluate_and_promote(
     spark: SparkSession,
     test_set: str,

@@ -1,39 +1,41 @@
 """Score uploads as storage events announce them, each with the model in production at the time.
 
-Below the output location, ``predictions/event_index`` records what became of every announcement
-and ``predictions/event_rows`` holds the scored rows. The index is written last: an announcement
-that it lists is done, and any other is handled again by the next run.
+Below the output location, ``predictions/event_rows`` holds the scored rows in one folder per run,
+and ``predictions/event_index`` records what became of every announcement. The index is written
+last: an announcement that it lists is done, and a run that it does not list is overwritten.
 """
 
+from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions.clock import month_label
-from loadloom.models.model import prediction_by_choice
 from loadloom.operators import uploads as announcements
 from loadloom.operators.joins import lookup_join
+from loadloom.operators.scoring import score_by_choice
 from loadloom.plans.score import PREDICTIONS
-from loadloom.schema import PREDICTION, require_columns
+from loadloom.schema import PREDICTION
 from loadloom.sources import files
 from loadloom.sources.model_folder import load_models, read_catalog
 from loadloom.sources.period_table import PeriodTable
 from loadloom.sources.registry import read_versions
 from loadloom.sources.scratch import materialize
-from loadloom.sources.tables import from_records, replace_partitions
+from loadloom.sources.tables import from_records, write_table
 from loadloom.sources.uploads import read_uploads
 
-# The uploads are scanned once for this many models, which bounds what is loaded and sent to tasks.
+# The uploads are scanned once for this many models, which bounds what is sent to a task.
 MODELS_PER_SCAN = 16
 
 _KEY = ("event_id", "object_key")
-_TOTAL_TYPES = {"result_set": "string", "predictions_written": "bigint", "predicted_kwh": "double"}
 _INDEX_TYPES = {
     "event_id": "bigint",
     "event_time": "timestamp_ntz",
-    **dict.fromkeys(("object_key", "status", "model_name", "result_key"), "string"),
-    **_TOTAL_TYPES,
+    **dict.fromkeys(("object_key", "status", "model_name", "model_file", "result_key"), "string"),
+    "predictions_written": "bigint",
+    "predicted_kwh": "double",
+    "run_no": "int",
 }
 
 
@@ -45,32 +47,37 @@ def score_upload_events(
     ``registry`` should be the registry's history; a single registry file is one version.
     """
     index, rows = _event_index(spark, output), read_uploads(spark, uploads)
-    announced = announcements.announced_files(spark.read.parquet(event_table))
-    fresh = materialize(announced.join(index.read(), list(_KEY), "left_anti"))
-    versioned = announcements.with_version_in_force(fresh, read_versions(spark, registry))
-    plan = materialize(announcements.plan_scoring(versioned, rows, read_catalog(spark, model_folder)))
-
-    work = plan.select("object_key", "file_name", "result_set").dropna().distinct()
-    file_names = sorted(name for (name,) in work.select("file_name").distinct().collect())
-    totals = from_records(spark, [], _TOTAL_TYPES)
-    for names in batched(file_names, MODELS_PER_SCAN):
-        models = load_models(spark, model_folder, names)
-        require_columns(rows, {name for model in models.values() for name in model.features})
-        wanted = lookup_join(rows, work.where(F.col("file_name").isin(*names)), ["object_key"], spread_by="row_no")
-        scored = wanted.withColumn(PREDICTION, prediction_by_choice(models, "file_name"))
-        replace_partitions(scored.drop("file_name"), _rows_location(output), "result_set")
-        totals = totals.union(scored.groupBy("result_set").agg(F.count("*"), F.sum(PREDICTION)))
-
-    outcomes = lookup_join(plan, totals, ["result_set"], spread_by="event_id", how="left")
-    index.upsert(outcomes.select(*_INDEX_TYPES), _KEY)
+    done = index.read()
+    run_no = (done.agg(F.max("run_no")).first()[0] or 0) + 1
+    fresh = announcements.announced_files(spark.read.parquet(event_table)).join(done, list(_KEY), "left_anti")
+    versions, catalog = read_versions(spark, registry), read_catalog(spark, model_folder)
+    announced = materialize(announcements.with_model_in_force(fresh, versions, catalog))
+    scored = _write_scores(rows, announced, model_folder, files.join(_rows_location(output), f"run_no={run_no}"))
+    index.upsert(announcements.outcomes(announced, rows, scored).withColumn("run_no", F.lit(run_no)), _KEY)
     return index.read()
 
 
+def _write_scores(rows: DataFrame, announced: DataFrame, model_folder: str, location: str) -> DataFrame:
+    """Score and store each announced file once per model, however many events ask for that."""
+    spark = rows.sparkSession
+    work = announced.select("object_key", "model_file").dropna().distinct()
+    # At most one row per promotion.
+    model_files = sorted(name for (name,) in work.select("model_file").distinct().collect())
+    if not model_files:
+        return from_records(spark, [], {"object_key": "string", "model_file": "string", PREDICTION: "double"})
+    scans = []
+    for names in batched(model_files, MODELS_PER_SCAN):
+        wanted = lookup_join(rows, work.where(F.col("model_file").isin(*names)), ["object_key"], spread_by="row_no")
+        scans.append(score_by_choice(wanted, load_models(spark, model_folder, names), "model_file"))
+    return write_table(reduce(DataFrame.union, scans), location)
+
+
 def read_result(spark: SparkSession, output: str, result_key: str) -> DataFrame:
     """The scored rows behind a result key. Results that share the key differ in ``event_id`` or ``object_key``."""
     results = _event_index(spark, output).read().where(F.col("result_key") == result_key)
-    wanted = results.select("result_set", "event_id", "model_name")
-    return spark.read.parquet(_rows_location(output)).join(wanted, "result_set").drop("result_set")
+    address = ["run_no", "object_key", "model_file"]
+    rows = spark.read.parquet(_rows_location(output), mergeSchema=True)
+    return rows.join(results.select(*address, "event_id", "model_name"), address).drop("run_no", "model_file")
 
 
 def _event_index(spark: SparkSession, output: str) -> PeriodTable:

@@ -1,20 +1,16 @@
-"""Queries that judge the models in ``saved_models`` and the reports in ``metric_files``."""
+"""Queries that judge the models in ``saved_models``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.models.families import FAMILIES
-from loadloom.operators import metrics, reports
+from loadloom.operators import metrics
 from loadloom.operators.features import build_features
 from loadloom.operators.scoring import forecast_column, score, with_family_forecasts
 from loadloom.plans import evaluate
 from loadloom.queries.inputs import production_model, raw_sessions
 from loadloom.schema import LABEL, PREDICTION, STATION
-from loadloom.sources import files
-from loadloom.sources.archives import restore_files
 from loadloom.sources.layout import Layout
 from loadloom.sources.model_folder import latest_models
-from loadloom.sources.report_folder import read_reports
-from loadloom.sources.scratch import materialize, new_folder
 from loadloom.sources.tables import load_table, table_location
 
 _TEST_ROW = ("row_id", STATION, "target_hour")
@@ -28,23 +24,6 @@ def evaluate_latest_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluated.select("family", "model_name", "n_rows", "mae", "mse", "rmse", "r2")
 
 
-def promote_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry entry after promoting the model with the lowest mean absolute error of any report."""
-    return evaluate.promote_best_model(spark, _report_folder(spark, data_dir), Layout.fresh(spark).registry).entry
-
-
-def evaluate_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable report after evaluating the newest models again, and which one is then promoted."""
-    layout = Layout.fresh(spark, models=table_location(data_dir, "saved_models"), reports=_report_folder(spark, data_dir))
-    history = evaluate.evaluate_and_promote(spark, table_location(data_dir, "test_vectors"), layout)
-    return history.select("metrics_path", "model_name", "origin", "mae", "rmse", "r2", "promoted")
-
-
-def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable report ranked by error, overall and among those on the same test data."""
-    return reports.leaderboard(materialize(read_reports(spark, _report_folder(spark, data_dir)))).drop("model_path")
-
-
 def model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual, predicted and residual demand of every test row under the production model."""
     scored = score(_test_vectors(spark, data_dir), production_model(spark, data_dir))
@@ -66,12 +45,4 @@ def station_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _test_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = load_table(spark, data_dir, "test_vectors")
-    metrics.require_complete(rows)
-    return rows
-
-
-def _report_folder(spark: SparkSession, data_dir: str) -> str:
-    root = new_folder(spark, "report-history")
-    restore_files(load_table(spark, data_dir, "metric_files"), root, "metrics_path", "body")
-    return files.join(root, "reports")
+    return metrics.failing_if_incomplete(load_table(spark, data_dir, "test_vectors"))

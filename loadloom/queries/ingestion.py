@@ -3,64 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.operators import exports
-from loadloom.plans import incremental, prepare
-from loadloom.sources import files
-from loadloom.sources.archives import restore_exports
-from loadloom.sources.layout import Layout
-from loadloom.sources.scratch import new_folder
 from loadloom.sources.tables import load_table
-from loadloom.streaming.runner import read_batches
-from loadloom.streaming.sessions import INGESTED_TYPES, ingest_arriving_exports
-
-
-def ingest_session_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All exports as one typed table of sessions, read back from where it was published."""
-    layout = Layout.fresh(spark)
-    folder = _export_folder(spark, data_dir)
-    return prepare.ingest_exports(spark, folder, layout.ingest, layout.quarantine, layout.published)
 
 
 def ingest_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export: how many lines are loaded, empty or rejected, and how many values are unreadable."""
-    return exports.audit_files(exports.classify_lines(load_table(spark, data_dir, "session_lines")))
-
-
-def exports_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published feature table after running every data stage on the exports."""
-    return prepare.exports_to_features(spark, _export_folder(spark, data_dir), Layout.fresh(spark))
-
-
-def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The session table once the ingest stream has caught up with all exports."""
-    layout = Layout.fresh(spark)
-    folder = _export_folder(spark, data_dir)
-    ingest_arriving_exports(spark, folder, layout.ingest, layout.quarantine, layout.checkpoints).awaitTermination()
-    return read_batches(spark, layout.ingest, INGESTED_TYPES)
-
-
-def merge_session_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest version of every session, after merging the exports delivery by delivery."""
-    layout = Layout.fresh(spark)
-    for delivery in _deliveries(spark, data_dir):
-        incremental.merge_delivery(spark, delivery, layout.sessions, layout.quarantine)
-    return incremental.session_table(spark, layout.sessions).read()
-
-
-def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored feature table after refreshing it with each delivery of exports."""
-    layout = Layout.fresh(spark)
-    for delivery in _deliveries(spark, data_dir):
-        incremental.refresh_features(spark, delivery, layout)
-    return spark.read.parquet(layout.features)
-
-
-def _export_folder(spark: SparkSession, data_dir: str) -> str:
-    return restore_exports(load_table(spark, data_dir, "session_lines"), new_folder(spark, "exports"))
-
-
-def _deliveries(spark: SparkSession, data_dir: str) -> list[list[str]]:
-    """The earlier and the later half of the exports, whose names sort in the order of delivery."""
-    folder = _export_folder(spark, data_dir)
-    delivered = files.children(spark, folder)
-    half = len(delivered) // 2
-    return [delivered[:half], delivered[half:]] if half else [[folder]]
+    lines = exports.with_layouts(load_table(spark, data_dir, "session_lines"))
+    return exports.audit_files(exports.classify_lines(lines))

@@ -1,8 +1,6 @@
 """The results of the ingestion queries, in DuckDB SQL."""
 
 from loadloom.functions.csv_text import MISSING_WORDS
-from loadloom.queries.demand_sql import hourly_demand_of
-from loadloom.queries.features_sql import complete_features_of
 from loadloom.schema import SESSION_TYPES
 
 _FIELD = '("(?:[^"]|"")*"|[^";][^;]*|);'
@@ -14,7 +12,7 @@ _FIELD_TEXTS = ", ".join(
     for name in SESSION_TYPES
 )
 
-_CLASSIFIED_LINES = f"""
+CLASSIFIED_LINES = f"""
 WITH split AS (
     SELECT *, CASE WHEN regexp_full_match(line_text || ';', '(?:{_FIELD})*')
         THEN list_transform(regexp_extract_all(line_text || ';', '{_FIELD}', 1),
@@ -33,7 +31,8 @@ FROM split LEFT JOIN headers USING (file_name)
 """
 
 
-def _typed(name: str) -> str:
+def typed_field(name: str) -> str:
+    """A session column's value in a row of :data:`CLASSIFIED_LINES`."""
     text = f"{name}_text"
     number = rf"CASE WHEN regexp_full_match({text}, ' *[+-]?(\d+[.,]?\d*|[.,]\d+) *') THEN replace({text}, ',', '.') END"
     return {
@@ -46,31 +45,17 @@ def _typed(name: str) -> str:
 
 def _unreadable(*kinds: str) -> str:
     return " + ".join(
-        f"count({name}_text) FILTER (status = 'loaded' AND {_typed(name)} IS NULL)"
+        f"count({name}_text) FILTER (status = 'loaded' AND {typed_field(name)} IS NULL)"
         for name, kind in SESSION_TYPES.items()
         if kind in kinds
     )
 
 
-_TYPED_COLUMNS = ", ".join(f"{_typed(name)} AS {name}" for name in SESSION_TYPES)
-
-INGESTED_SESSIONS = f"SELECT file_name, {_TYPED_COLUMNS} FROM ({_CLASSIFIED_LINES}) WHERE status = 'loaded'"
-
 FILE_AUDIT = f"""
 SELECT file_name, count(*) FILTER (status <> 'header') AS n_lines, count(*) FILTER (status = 'empty') AS n_empty,
     count(*) FILTER (status = 'rejected') AS n_rejected, count(*) FILTER (status = 'loaded') AS n_loaded,
     count(*) FILTER (status = 'loaded' AND is_short) AS n_short,
     {_unreadable("bigint", "double")} AS n_bad_numbers, {_unreadable("timestamp_ntz")} AS n_bad_times
-FROM ({_CLASSIFIED_LINES})
+FROM ({CLASSIFIED_LINES})
 GROUP BY file_name
 """
-
-MERGED_SESSIONS = f"""
-SELECT * FROM (SELECT {_TYPED_COLUMNS}, file_name, line_no FROM ({_CLASSIFIED_LINES}) WHERE status = 'loaded')
-WHERE session_id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY file_name DESC, line_no DESC) = 1
-"""
-
-FEATURES_OF_INGESTED_SESSIONS = complete_features_of(hourly_demand_of(INGESTED_SESSIONS))
-
-FEATURES_OF_MERGED_SESSIONS = complete_features_of(hourly_demand_of(MERGED_SESSIONS))

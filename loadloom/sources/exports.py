@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadloom.functions.naming import decode_uri
-from loadloom.operators.exports import classify_lines
+from loadloom.operators.exports import classify_lines, header_layout
 from loadloom.operators.joins import lookup_join
 from loadloom.sources.scratch import temporary_folder
 from loadloom.sources.tables import write_table
@@ -43,26 +43,28 @@ def classified_lines(text: DataFrame) -> Iterator[DataFrame]:
     """
     with temporary_folder(text.sparkSession, "export-lines") as folder:
         landed = write_table(text.withColumn("position", F.monotonically_increasing_id()), folder)
-        placed = lookup_join(landed, _split_offsets(landed), ["file_path", "file_block_start"], spread_by=None)
+        placed = lookup_join(landed, _splits(landed), ["file_path", "file_block_start"], spread_by=None)
         line_in_part = F.col("position") + F.col("shift")
         line_no = F.when(line_in_part == 1, line_in_part).otherwise(line_in_part + F.col("lines_before"))
-        lines = placed.select("file_path", "file_name", line_no.alias("line_no"), "line_text")
-        yield classify_lines(lines, file_key="file_path")
+        yield classify_lines(placed.select("file_name", line_no.alias("line_no"), "line_text", "layout"))
 
 
-def _split_offsets(landed: DataFrame) -> DataFrame:
-    """Per split: its export's name, and the ``shift`` that turns a position into a line of its file."""
+def _splits(landed: DataFrame) -> DataFrame:
+    """Per split: its export's name and ``layout``, and the ``shift`` from a position to a line of its file."""
     splits = landed.groupBy("file_path", "file_block_start").agg(
-        F.count("*").alias("n_lines"), F.min("position").alias("first_position")
+        F.count("*").alias("n_lines"),
+        F.min("position").alias("first_position"),
+        F.min_by("line_text", "position").alias("first_line"),
     )
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    up_to_here = Window.partitionBy("file_path").orderBy("file_block_start")
     path = decode_uri(F.col("file_path"))
     # A folder name is escaped once more by the writer that made it.
     part_of = F.url_decode(decode_uri(F.regexp_extract(path, _PART, 1)))
-    return splits.select(
+    return splits.withColumn("header", F.first("first_line").over(up_to_here)).select(
         "file_path",
         "file_block_start",
         F.when(path.rlike(_PART), part_of).otherwise(F.substring_index(path, "/", -1)).alias("file_name"),
         F.coalesce(F.regexp_extract(path, _PART, 2).try_cast("bigint"), F.lit(0)).alias("lines_before"),
-        (lines_so_far - F.col("n_lines") + 1 - F.col("first_position")).alias("shift"),
+        (F.sum("n_lines").over(up_to_here) - F.expr("n_lines + first_position - 1")).alias("shift"),
+        header_layout(F.col("header")).alias("layout"),
     )

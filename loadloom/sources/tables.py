@@ -46,10 +46,14 @@ def write_by_month(table: DataFrame, location: str, time_column: str) -> DataFra
     return table.sparkSession.read.schema(dated.schema).parquet(location)
 
 
-def replace_partitions(table: DataFrame, location: str, *partition_columns: str) -> None:
-    """Overwrite the partition folders that the table has rows for and leave all others alone."""
-    writer = table.hint("rebalance", *partition_columns).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(location, mode="overwrite", partitionBy=list(partition_columns), compression=COMPRESSION)
+def replace_partitions(table: DataFrame, location: str, *columns: str, rebalance: bool = True) -> None:
+    """Overwrite the partition folders that the table has rows for and leave all others alone.
+
+    Without ``rebalance`` nothing is shuffled, but every task writes a file for each folder it has rows for.
+    """
+    arranged = table.hint("rebalance", *columns) if rebalance else table
+    writer = arranged.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(location, mode="overwrite", partitionBy=list(columns), compression=COMPRESSION)
 
 
 def file_manifest(spark: SparkSession, location: str) -> DataFrame:

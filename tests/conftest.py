@@ -9,7 +9,7 @@ pytest.register_assert_rewrite("tests.support")
 
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", default="sf0.01", help="the folder below TEST_DATA_DIR that the query tests read")
+    parser.addoption("--tables", help="the folder below TEST_DATA_DIR that the query tests read; default: sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -30,7 +30,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir(pytestconfig):
-    return os.path.join(os.environ["TEST_DATA_DIR"], pytestconfig.getoption("--tables"))
+    return os.path.join(os.environ["TEST_DATA_DIR"], pytestconfig.getoption("--tables", None) or "sf0.01")
 
 
 @pytest.fixture
@@ -42,4 +42,5 @@ def layout(tmp_path):
 def either_scorer(request, monkeypatch):
     """Run a test with models scored as SQL, and again as the largest models are scored."""
     if request.param == "arrow":
+        monkeypatch.setattr("loadloom.models.model.MAX_COMPILED_NODES", -1)
         monkeypatch.setattr("loadloom.models.model.MAX_SQL_NODES", -1)

@@ -9,14 +9,12 @@ from loadloom.operators import exports, joins
 from loadloom.operators.features import build_features
 from loadloom.plans import incremental, prepare
 from loadloom.sources import files
-from loadloom.sources.archives import restore_exports
 from loadloom.sources.exports import classified_lines, read_export_text
 from loadloom.sources.period_table import PeriodTable
 from loadloom.sources.tables import from_records
 from tests.support import assert_same_rows, at, records, setting, tuples, write_export
 
 HEADER = "Session_ID;Start_plugin;End_plugout;El_kWh"
-LINE_TYPES = {"file_name": "string", "line_no": "bigint", "line_text": "string"}
 
 
 def line(session_id, hour, energy):
@@ -90,16 +88,11 @@ def test_lines_keep_their_numbers_when_a_file_is_split_over_tasks(spark, tmp_pat
     assert found == [(name, number, text) for name, lines in contents.items() for number, text in enumerate(lines, 1)]
 
 
-def test_an_archive_restored_in_parts_reads_back_line_for_line(spark, tmp_path):
-    archive = [
-        *(("x/å b+=%41*.csv", number, line(number, 0, 1)) for number in (2, 3, 4, 5, 7, 15)),
-        ("x/å b+=%41*.csv", 1, HEADER),
-        ("_header only.csv", 1, HEADER),
-    ]
-    table = from_records(spark, [dict(zip(LINE_TYPES, row)) for row in archive], LINE_TYPES)
-    folder = restore_exports(table.repartition(3), str(tmp_path / "restored"), lines_per_part=3)
-    assert len(read_export_text(spark, folder).inputFiles()) == 4
-    assert {row for row in numbered_lines(spark, folder) if row[2]} == set(archive)
+def test_an_export_in_parts_reads_as_one(spark, tmp_path):
+    write_export(tmp_path / "export=%C3%A5+b.csv/lines_before=0/first.csv", HEADER, "two", "three")
+    write_export(tmp_path / "export=%C3%A5+b.csv/lines_before=2/second.csv", HEADER, "four")
+    expected = [("å b.csv", number, text) for number, text in enumerate([HEADER, "two", "three", "four"], 1)]
+    assert sorted(set(numbered_lines(spark, tmp_path))) == expected
 
 
 def test_the_latest_version_wins_in_any_order_of_deliveries(spark, tmp_path, layout):

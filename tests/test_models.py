@@ -52,7 +52,8 @@ def test_thousands_of_tiny_trees_still_run_as_sql(spark):
     model = DemandModel(trees=[stump("lag_1", n, 0, 1) for n in range(2500)])
     table = from_records(spark, [feature_vector(lag_1=99.5)], dict.fromkeys(FEATURES, "double")).repartition(1)
     assert model.runs_as_sql
-    assert table.select(model.prediction().alias("p")).first().p == 100
+    in_array = model.predictions(F.array(F.struct(*FEATURES)))
+    assert tuple(table.select(model.prediction().alias("p"), in_array.alias("q")).first()) == (100, [100])
 
 
 @pytest.mark.parametrize("count", [1, 2, 5, 3000])
@@ -206,8 +207,7 @@ def test_forecasts_feed_on_their_own_predictions(spark, either_scorer):
     model = linear_model(1, [stump("lag_1", 20, 3, -3)], **dict.fromkeys(FEATURES, 0.04))
     horizon = 30 if model.runs_as_sql else 3
 
-    state = forecast.series_state(sessions, ["garage_id"])
-    found = forecast.hours_ahead(state, ["garage_id"], model, horizon)
+    found = forecast.hours_ahead(sessions, ["garage_id"], model, horizon)
 
     hourly = records(hourly_demand(sessions, ["garage_id"]), "hour")
     expected = [
@@ -218,4 +218,4 @@ def test_forecasts_feed_on_their_own_predictions(spark, either_scorer):
     ]
     assert tuples(found, "garage_id", "step", "predicted_total_kwh") == expected
     first_steps = [(station, value) for station, step, value in expected if step == 1]
-    assert tuples(forecast.next_hour(state, ["garage_id"], model), "garage_id", "predicted_total_kwh") == first_steps
+    assert tuples(forecast.next_hour(sessions, ["garage_id"], model), "garage_id", "predicted_total_kwh") == first_steps

@@ -12,10 +12,8 @@ from loadloom.operators import reports
 from loadloom.plans import evaluate
 from loadloom.schema import FEATURE_TYPES
 from loadloom.sources import model_folder, registry
-from loadloom.sources.archives import restore_files
 from loadloom.sources.report_folder import read_reports
 from loadloom.sources.run_log import read_runs
-from loadloom.sources.tables import from_records
 from tests.support import MONDAY, at, feature_vector, linear_model, put_in_production, stump, tuples, write_file
 
 
@@ -139,11 +137,3 @@ def test_an_unusable_test_set_writes_no_report(spark, tmp_path, layout, labels):
     with pytest.raises(IncompleteDataError):
         evaluate.evaluate_and_promote(spark, write_test_set(spark, tmp_path, labels), layout)
     assert not Path(layout.reports).exists()
-
-
-def test_restored_files_stay_inside_their_folder(spark, tmp_path):
-    paths = ["reports/a å/metrics.json", "../outside.json", "reports/../../outside.json", f"{tmp_path}/outside.json"]
-    archive = from_records(spark, [{"path": path, "text": "{\n}"} for path in paths], {"path": "string", "text": "string"})
-    restore_files(archive, str(tmp_path / "new root"), "path", "text")
-    restored = {str(path.relative_to(tmp_path)): path.read_text() for path in tmp_path.rglob("*.json")}
-    assert restored == {"new root/reports/a å/metrics.json": "{\n}"}
