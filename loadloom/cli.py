@@ -1,19 +1,23 @@
 """Run a job from the command line: ``python -m loadloom <job> --option value ...``.
 
 A job's options are the parameters of its function, and its help is the function's docstring.
+``@<file>`` reads further arguments from a file, and ``query <name>`` runs a ready-made query.
 """
 
 import argparse
 import inspect
 import logging
+import shlex
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from loadloom.plans import evaluate, incremental, prepare, score, train, upload_events
+from loadloom.queries.catalog import QUERIES
 from loadloom.session import build_session
 from loadloom.sources.layout import Layout
+from loadloom.sources.tables import write_table
 from loadloom.streaming import monitoring, scoring, sessions
 from loadloom.streaming.runner import Pace
 
@@ -34,6 +38,7 @@ JOBS = (
     train.train_station_models,
     train.train_and_promote,
     evaluate.evaluate_latest_models,
+    evaluate.write_plot_tables,
     evaluate.rank_models,
     evaluate.promote_best_model,
     evaluate.evaluate_and_promote,
@@ -50,6 +55,7 @@ JOBS = (
     monitoring.track_prediction_counts,
     monitoring.track_latency,
     monitoring.track_request_rates,
+    monitoring.track_route_traffic,
 )
 
 _OPTION_KINDS = {
@@ -60,23 +66,33 @@ _OPTION_KINDS = {
 }
 
 
+class _Parser(argparse.ArgumentParser):
+    def convert_arg_line_to_args(self, arg_line: str) -> list[str]:
+        """Read a line of an argument file as a shell would."""
+        return shlex.split(arg_line, comments=True)
+
+
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job."""
-    parser = argparse.ArgumentParser(prog="loadloom", description="Jobs for charging sessions and their demand.")
-    commands = parser.add_subparsers(required=True, metavar="job")
+    """One subcommand per job, and one per ready-made query below ``query``."""
+    parser = _Parser("loadloom", description="Jobs for charging sessions and their demand.", fromfile_prefix_chars="@")
+    jobs = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:
-        text = inspect.getdoc(job)
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=text.splitlines()[0], description=text)
-        command.set_defaults(job=job)
-        _add_options(command, job)
+        _add_command(jobs.add_parser, job)
+    query_parser = jobs.add_parser("query", help="Run a ready-made query on a data folder.")
+    queries = query_parser.add_subparsers(required=True, metavar="name")
+    for query in QUERIES.values():
+        _add_command(queries.add_parser, query).add_argument("--save-to", help="write the whole result as Parquet")
     return parser
 
 
-def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
+def _add_command(add_parser: Callable[..., argparse.ArgumentParser], job: Callable) -> argparse.ArgumentParser:
+    text = inspect.getdoc(job)
+    command = add_parser(job.__name__.replace("_", "-"), help=text.splitlines()[0], description=text)
+    command.set_defaults(job=job)
     _spark, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
         if parameter.annotation is Pace:
-            command.add_argument("--interval", help="keep running, such as '30 seconds'; by default stop when caught up")
+            command.add_argument("--interval", help="keep running, such as '30 seconds'; default: stop when caught up")
             command.add_argument("--files-per-batch", type=int)
             command.add_argument("--state-partitions", type=int)
             continue
@@ -85,12 +101,13 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         command.add_argument(
             "--" + parameter.name.replace("_", "-"), **presence, **_OPTION_KINDS.get(parameter.annotation, {})
         )
+    return command
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the chosen job and show the start of its result. Any failure ends the process with an error."""
     options = vars(build_parser().parse_args(arguments))
-    job = options.pop("job")
+    job, save_to = options.pop("job"), options.pop("save_to", None)
     if "interval" in options:
         options["pace"] = Pace(*(options.pop(name) for name in ("interval", "files_per_batch", "state_partitions")))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
@@ -102,4 +119,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if isinstance(part, StreamingQuery):
             part.awaitTermination()
         elif isinstance(part, DataFrame):
-            part.show()
+            (write_table(part, save_to) if save_to else part).show()

@@ -1,5 +1,7 @@
 """Fields, numbers and times as operators' session exports write them."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,13 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), inside).otherwise(field)
 
 
+def column_name(field: Column) -> Column:
+    """The column that a header field names: lower-cased, with each space as an underscore."""
+    name = F.translate(field, ascii_uppercase + " ", ascii_lowercase + "_")
+    # On its first use, lower() takes seconds to load Unicode tables that ASCII names do not need.
+    return F.when(F.length(field) == F.octet_length(field), name).otherwise(F.lower(name))
+
+
 def null_if_missing(text: Column) -> Column:
     """Null for an empty field or a word for a missing value."""
     return F.when(~text.isin(*MISSING_WORDS), text)

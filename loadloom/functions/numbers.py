@@ -47,7 +47,7 @@ class Bins:
         """Bins over a column's range. A single value gets a range of width 1 around it."""
         return cls(low, high, count) if low < high else cls(low - 0.5, high + 0.5, count)
 
-    def edge(self, number: int) -> float:
+    def edge(self, number: int | Column) -> float | Column:
         """The lower edge of a bin, which is also the upper edge of the one before."""
         return self.low + number * (self.high - self.low) / self.count
 

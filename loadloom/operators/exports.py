@@ -43,7 +43,7 @@ def header_layout(header: Column) -> Column:
         return F.when(no_repeats & has_required, F.struct(F.size(names).alias("size"), positions.alias("positions")))
 
     as_written = csv_text.split_fields(F.regexp_replace(header, "^\ufeff", ""))
-    return bind(F.transform(as_written, lambda name: F.translate(F.lower(name), " ", "_")), layout)
+    return bind(F.transform(as_written, csv_text.column_name), layout)
 
 
 def with_layouts(lines: DataFrame) -> DataFrame:

@@ -11,10 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.clock import floor_to_hour
+from loadloom.functions.numbers import nan_to_null, sum_or_zero
 
 # The upper bounds of the latency buckets, in seconds. One more bucket has no bound.
 LATENCY_BOUNDS = (0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.5, 5.0, 7.5, 10.0)
 
+# The coarser bounds, in seconds, that calls to every route are counted against.
+ROUTE_BOUNDS = {"n_within_100ms": 0.1, "n_within_500ms": 0.5, "n_within_1s": 1.0}
+
+CALL_LABELS = ("route", "http_method", "status_class")
 LATENCY_PERCENTILES = {"p50_seconds": 50, "p95_seconds": 95, "p99_seconds": 99}
 RATE_WINDOW_SECONDS = 60
 
@@ -60,7 +65,7 @@ def latency_histogram(calls: DataFrame) -> DataFrame:
     totals = _timed_predictions(calls).agg(
         _cumulative_counts().alias("counts"),
         F.count("*").alias("total_calls"),
-        F.coalesce(F.sum("latency_seconds"), F.lit(0.0)).alias("total_seconds"),
+        sum_or_zero(F.col("latency_seconds")).alias("total_seconds"),
     )
     return totals.select("*", F.posexplode("counts").alias("position", "n_calls")).select(
         (F.col("position") + 1).cast("bigint").alias("bucket_no"),
@@ -78,7 +83,8 @@ def hourly_latency_quantiles(calls: DataFrame, percentiles: Mapping[str, int] =
         .groupBy(floor_to_hour(F.col("called_at")).alias("hour"))
         .agg(F.count("*").alias("n_calls"), _cumulative_counts().alias("counts"))
     )
-    return hourly.select("hour", "n_calls", *(_interpolate(percent).alias(name) for name, percent in percentiles.items()))
+    estimates = (_interpolate(percent).alias(name) for name, percent in percentiles.items())
+    return hourly.select("hour", "n_calls", *estimates)
 
 
 def _interpolate(percent: int) -> Column:
@@ -91,21 +97,40 @@ def _interpolate(percent: int) -> Column:
     return edges[bucket + 1] - share_above * (edges[bucket + 1] - edges[bucket])
 
 
-def request_rates(calls: DataFrame, step_seconds: int = 5) -> DataFrame:
-    """Calls per second over the last minute, every ``step_seconds``, by route, method and status class."""
-    window = F.window("called_at", f"{RATE_WINDOW_SECONDS} seconds", f"{step_seconds} seconds")
+def _labelled_calls(calls: DataFrame, value_column: str) -> DataFrame:
+    """Each call once, with its :data:`CALL_LABELS` and one more column."""
     labelled = calls.select(
         "call_id",
-        "called_at",
         F.coalesce("route", F.lit("none")).alias("route"),
         "http_method",
         F.concat(F.expr("status_code div 100").cast("string"), F.lit("xx")).alias("status_class"),
+        value_column,
     )
-    labels = ("route", "http_method", "status_class")
-    counts = distinct_calls(labelled).groupBy(window, *labels).agg(F.count("*").alias("n_calls"))
+    return distinct_calls(labelled)
+
+
+def request_rates(calls: DataFrame, step_seconds: int = 5) -> DataFrame:
+    """Calls per second over the last minute, every ``step_seconds``, by route, method and status class."""
+    window = F.window("called_at", f"{RATE_WINDOW_SECONDS} seconds", f"{step_seconds} seconds")
+    counts = _labelled_calls(calls, "called_at").groupBy(window, *CALL_LABELS).agg(F.count("*").alias("n_calls"))
     return counts.select(
         F.col("window.end").alias("window_end"),
-        *labels,
+        *CALL_LABELS,
         "n_calls",
         (F.col("n_calls") / RATE_WINDOW_SECONDS).alias("per_second"),
     )
+
+
+def route_traffic(calls: DataFrame) -> DataFrame:
+    """Calls by route, method and status class, and of those with a latency their sum and how many were quick."""
+    latency = nan_to_null(F.col("latency_seconds"))
+    return (
+        _labelled_calls(calls, "latency_seconds")
+        .groupBy(*CALL_LABELS)
+        .agg(
+            F.count("*").alias("n_calls"),
+            F.count(latency).alias("n_timed"),
+            *(F.count_if(latency <= bound).alias(name) for name, bound in ROUTE_BOUNDS.items()),
+            sum_or_zero(latency).alias("total_seconds"),
+        )
+    )

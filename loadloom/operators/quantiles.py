@@ -15,6 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadloom.sources.scratch import cached
+
 # The first pass needs no range: 64 cells per power of two cover all doubles in under 270,000 cells.
 CELLS_PER_DOUBLING = 64
 CELLS_PER_REFINEMENT = 16_384
@@ -115,8 +117,7 @@ def _narrow_down(values: DataFrame, searches: dict[tuple, _Search]) -> dict[tupl
                 high = F.get(F.lit([cell.high for _, cell in ranges]), "range_no")
                 cell_key = F.floor((cell_key - low) / (high - low) * CELLS_PER_REFINEMENT)
                 if not values.is_cached:
-                    values = values.where(range_no.isNotNull()).persist()
-                    cleanup.callback(values.unpersist)
+                    values = cleanup.enter_context(cached(values.where(range_no.isNotNull())))
             finer = _histograms(values.withColumn("range_no", range_no).dropna(subset="range_no"), "range_no", cell_key)
             searches = searches | {
                 key: _locate(search.measure, finer[ranges.index(search[:2])], search.offset)

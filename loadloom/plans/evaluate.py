@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from loadloom.errors import IncompleteDataError, ModelNotFoundError
 from loadloom.models.families import FAMILIES
 from loadloom.models.model import NamedModel
-from loadloom.operators import metrics, reports
+from loadloom.operators import diagnostics, metrics, reports
+from loadloom.operators.scoring import forecast_column, with_family_forecasts
 from loadloom.schema import LABEL, require_columns
+from loadloom.sources import files
 from loadloom.sources import report_folder as report_files
 from loadloom.sources.layout import Layout
 from loadloom.sources.model_folder import latest_models
@@ -21,7 +23,7 @@ from loadloom.sources.registry import ENTRY_COLUMNS, read_versions, write_regist
 from loadloom.sources.report_folder import EVALUATION_TYPES, Evaluation
 from loadloom.sources.run_log import log_runs
 from loadloom.sources.scratch import materialize
-from loadloom.sources.tables import from_records
+from loadloom.sources.tables import from_records, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -36,6 +38,13 @@ class Promotion(NamedTuple):
     unusable: DataFrame
 
 
+class PlotTables(NamedTuple):
+    """The data behind the plot of forecasts against actual demand, and behind the residual plot."""
+
+    timeline: DataFrame
+    residuals: DataFrame
+
+
 def measure(models: Mapping[str, NamedModel], test_rows: DataFrame, test_data: str) -> list[Evaluation]:
     """Each family's errors on the rows stored at ``test_data``. All models are scored in the same scan."""
     if not models:
@@ -49,7 +58,11 @@ def measure(models: Mapping[str, NamedModel], test_rows: DataFrame, test_data: s
         raise IncompleteDataError(f"{test_data} is empty, or has a row that lacks a finite label or feature")
     return [
         Evaluation(
-            model_name=models[row.family].name, model_path=models[row.family].path, test_data=test_data, **row.asDict()
+            model_name=models[row.family].name,
+            model_path=models[row.family].path,
+            features=list(models[row.family].model.features),
+            test_data=test_data,
+            **row.asDict(),
         )
         for row in errors
     ]
@@ -79,7 +92,35 @@ def evaluate_latest_models(
     return from_records(spark, written, {**EVALUATION_TYPES, "metrics_path": "string", "origin": "string"})
 
 
-def promote_best_model(spark: SparkSession, report_folder: str, registry: str, test_data: str | None = None) -> Promotion:
+def latest_forecasts(
+    spark: SparkSession, model_folder: str, test_set: str, families: Sequence[str] = FAMILIES
+) -> DataFrame:
+    """Every test row with the forecast of each family's newest model; null for a family without one."""
+    newest = latest_models(spark, model_folder, families)
+    models = {family: newest[family].model if family in newest else None for family in families}
+    return with_family_forecasts(metrics.failing_if_incomplete(spark.read.parquet(test_set)), models)
+
+
+def write_plot_tables(
+    spark: SparkSession,
+    model_folder: str,
+    test_set: str,
+    output: str,
+    time_column: str = "hour",
+    families: Sequence[str] = FAMILIES,
+) -> PlotTables:
+    """Write the tables that show when and how the newest models miss the test set."""
+    forecasts = latest_forecasts(spark, model_folder, test_set, families)
+    scored_once = materialize(forecasts.select(time_column, LABEL, *map(forecast_column, families)))
+    return PlotTables(
+        write_table(diagnostics.forecast_timeline(scored_once, families, time_column), files.join(output, "timeline")),
+        write_table(diagnostics.residual_density(scored_once, families), files.join(output, "residuals")),
+    )
+
+
+def promote_best_model(
+    spark: SparkSession, report_folder: str, registry: str, test_data: str | None = None
+) -> Promotion:
     """Register the model with the lowest mean absolute error in any report.
 
     Errors on different test sets are not strictly comparable; ``test_data`` admits only one set.

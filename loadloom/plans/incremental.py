@@ -55,7 +55,8 @@ def _newer_than_stored(delivered: DataFrame, stored: PeriodTable) -> DataFrame:
     """The delivered sessions that are new or supersede a ``stored`` version. Reads four stored columns."""
     origin = F.struct(*exports.ORIGIN_TYPES)
     known = stored.read().select("session_id", F.struct(origin.alias("origin"), "start_plugin").alias("stored"))
-    return delivered.join(known, "session_id", "left").where(F.col("stored").isNull() | (origin > F.col("stored.origin")))
+    is_newer = F.isnull("stored") | (origin > F.col("stored.origin"))
+    return delivered.join(known, "session_id", "left").where(is_newer)
 
 
 def refresh_features(spark: SparkSession, delivery: Sequence[str], layout: Layout) -> DataFrame:

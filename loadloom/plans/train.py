@@ -101,8 +101,8 @@ def train_station_models(
     """
     table = spark.read.parquet(feature_table)
     split = splits.split_each_series(table, [STATION], holdout_size, min_train_rows)
-    fitted = least_squares.fit_groups(splits.train_rows(split), [STATION])
-    models = write_table(fitted.withColumn("features", F.lit(list(FEATURES))).sortWithinPartitions(STATION), model_table)
+    fitted = least_squares.fit_groups(splits.train_rows(split), [STATION]).withColumn("features", F.lit(list(FEATURES)))
+    models = write_table(fitted.sortWithinPartitions(STATION), model_table)
 
     weights = models.select(STATION, "train_rmse", "intercept", "weights")
     tested = lookup_join(splits.holdout_rows(split), weights, [STATION], spread_by=None)

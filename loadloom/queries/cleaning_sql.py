@@ -46,7 +46,8 @@ SELECT session_id, garage_id, user_type, shared_id, start_plugin,
     CASE WHEN NOT is_open THEN duration_category
          WHEN filled_hours <= 3 THEN 'Less than 3 hours'
          WHEN filled_hours > 18 THEN 'More than 18 hours'
-         ELSE 'Between ' || 3 * ceil(filled_hours / 3)::INT - 3 || ' and ' || 3 * ceil(filled_hours / 3)::INT || ' hours'
+         ELSE 'Between ' || 3 * ceil(filled_hours / 3)::INT - 3
+              || ' and ' || 3 * ceil(filled_hours / 3)::INT || ' hours'
     END AS duration_category,
     remark,
     date_trunc('hour', start_plugin) AS hour

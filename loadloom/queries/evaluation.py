@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.models.families import FAMILIES
-from loadloom.operators import metrics
+from loadloom.operators import diagnostics, metrics
 from loadloom.operators.features import build_features
-from loadloom.operators.scoring import forecast_column, score, with_family_forecasts
+from loadloom.operators.scoring import forecast_column, score
 from loadloom.plans import evaluate
 from loadloom.queries.inputs import production_model, raw_sessions
 from loadloom.schema import LABEL, PREDICTION, STATION
 from loadloom.sources.layout import Layout
-from loadloom.sources.model_folder import latest_models
 from loadloom.sources.tables import load_table, table_location
 
 _TEST_ROW = ("row_id", STATION, "target_hour")
@@ -26,16 +25,24 @@ def evaluate_latest_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual, predicted and residual demand of every test row under the production model."""
-    scored = score(_test_vectors(spark, data_dir), production_model(spark, data_dir))
+    rows = metrics.failing_if_incomplete(load_table(spark, data_dir, "test_vectors"))
+    scored = score(rows, production_model(spark, data_dir))
     return metrics.with_residual(scored).select(*_TEST_ROW, "model_name", LABEL, PREDICTION, "residual")
 
 
 def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual demand of every test row beside the prediction of each family's newest model."""
-    newest = latest_models(spark, table_location(data_dir, "saved_models"), FAMILIES)
-    models = {family: newest[family].model if family in newest else None for family in FAMILIES}
-    forecasts = with_family_forecasts(_test_vectors(spark, data_dir), models)
-    return forecasts.select(*_TEST_ROW, LABEL, *map(forecast_column, FAMILIES))
+    return _latest_forecasts(spark, data_dir).select(*_TEST_ROW, LABEL, *map(forecast_column, FAMILIES))
+
+
+def forecast_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual demand per test hour beside each family's forecast, summed over all stations."""
+    return diagnostics.forecast_timeline(_latest_forecasts(spark, data_dir), FAMILIES, "target_hour")
+
+
+def residual_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts behind each family's plot of residual against prediction."""
+    return diagnostics.residual_density(_latest_forecasts(spark, data_dir), FAMILIES)
 
 
 def station_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,5 +51,6 @@ def station_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.monthly_errors(scored, [STATION])
 
 
-def _test_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.failing_if_incomplete(load_table(spark, data_dir, "test_vectors"))
+def _latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    models, test_set = table_location(data_dir, "saved_models"), table_location(data_dir, "test_vectors")
+    return evaluate.latest_forecasts(spark, models, test_set)

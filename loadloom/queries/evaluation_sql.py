@@ -24,7 +24,8 @@ def with_predictions(rows: str) -> str:
         SELECT input_no, nodes.* FROM inputs JOIN nodes USING (file_name) WHERE node_no = 0
         UNION ALL
         SELECT input_no, nodes.*
-        FROM (SELECT input_no, walk.file_name, tree_no, if(x[feature + 1] <= threshold, left_node, right_node) AS node_no
+        FROM (SELECT input_no, walk.file_name, tree_no,
+                  if(x[feature + 1] <= threshold, left_node, right_node) AS node_no
               FROM walk JOIN inputs USING (input_no) WHERE feature IS NOT NULL)
         JOIN nodes USING (file_name, tree_no, node_no)
     ), leaves AS (
@@ -66,12 +67,38 @@ GROUP BY family, model_name
 
 ALIGNED_PREDICTIONS = f"""
 SELECT row_id, garage_id, target_hour, total_kwh,
-    max(predicted_total_kwh) FILTER (family = 'lr') AS lr_kwh, max(predicted_total_kwh) FILTER (family = 'dt') AS dt_kwh,
-    max(predicted_total_kwh) FILTER (family = 'xgb') AS xgb_kwh, max(predicted_total_kwh) FILTER (family = 'lgb') AS lgb_kwh
+    max(predicted_total_kwh) FILTER (family = 'lr') AS lr_kwh,
+    max(predicted_total_kwh) FILTER (family = 'dt') AS dt_kwh,
+    max(predicted_total_kwh) FILTER (family = 'xgb') AS xgb_kwh,
+    max(predicted_total_kwh) FILTER (family = 'lgb') AS lgb_kwh
 FROM ({_NEWEST_MODEL_PREDICTIONS})
 GROUP BY ALL
 """
 
+FORECAST_TIMELINE = f"""
+SELECT target_hour, count(*) AS n_rows, sum(total_kwh) AS total_kwh, sum(lr_kwh) AS lr_kwh, sum(dt_kwh) AS dt_kwh,
+    sum(xgb_kwh) AS xgb_kwh, sum(lgb_kwh) AS lgb_kwh
+FROM ({ALIGNED_PREDICTIONS})
+GROUP BY ALL
+"""
+
+RESIDUAL_DENSITY = f"""
+WITH points AS (
+    SELECT family, predicted_total_kwh AS x, total_kwh - predicted_total_kwh AS y FROM ({_NEWEST_MODEL_PREDICTIONS})
+), spanned AS (
+    SELECT *, min(x) OVER () AS x0, max(x) OVER () - x0 AS width, min(y) OVER () AS y0, max(y) OVER () - y0 AS height
+    FROM points
+), binned AS (
+    SELECT *, least(floor(50 * (x - x0) / width), 49)::BIGINT AS predicted_bin,
+        least(floor(50 * (y - y0) / height), 49)::BIGINT AS residual_bin
+    FROM spanned
+)
+SELECT family, predicted_bin, residual_bin, x0 + predicted_bin * width / 50 AS predicted_low,
+    y0 + residual_bin * height / 50 AS residual_low, count(*) AS n_rows
+FROM binned
+GROUP BY ALL
+"""
+
 MODEL_RESIDUALS = f"""
 SELECT row_id, garage_id, target_hour, model_name, total_kwh, predicted_total_kwh,
     total_kwh - predicted_total_kwh AS residual

@@ -61,7 +61,8 @@ def bivariate_density(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = _cleaned(spark, data_dir)
     bins = distributions.choose_bins(cleaned, SIZE_BINS)
     binned = distributions.bin_columns(cleaned.distinct(), list(SIZE_BINS), bins)
-    return distributions.joint_counts(binned, SCATTER_PAIRS, "string").withColumnsRenamed({"x": "x_value", "y": "y_bin"})
+    counts = distributions.joint_counts(binned, SCATTER_PAIRS, "string")
+    return counts.withColumnsRenamed({"x": "x_value", "y": "y_bin"})
 
 
 def pairwise_density(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,8 @@ def _bin(column: str, bins: int) -> str:
 
 
 _SCATTER_POINTS = " UNION ALL ".join(
-    f"SELECT '{x}' AS x_name, '{y}' AS y_name, {x}::VARCHAR AS x_value, {y} AS y_bin FROM binned" for x, y in SCATTER_PAIRS
+    f"SELECT '{x}' AS x_name, '{y}' AS y_name, {x}::VARCHAR AS x_value, {y} AS y_bin FROM binned"
+    for x, y in SCATTER_PAIRS
 )
 
 BIVARIATE_DENSITY = f"""

@@ -56,7 +56,8 @@ FRIDAY_SLOT_HISTORY = f"SELECT * FROM ({series_features_of(HOURLY_DEMAND)}) WHER
 _TAIL_SIDE = "if(row_number() OVER (ORDER BY hour DESC) <= 720, 'test', 'train')"
 
 TIME_SPLITS = f"""
-SELECT hour, total_kwh, {_TAIL_SIDE} AS tail_side, if(row_number() OVER (ORDER BY hour) <= 720, 'test', 'train') AS head_side
+SELECT hour, total_kwh, {_TAIL_SIDE} AS tail_side,
+    if(row_number() OVER (ORDER BY hour) <= 720, 'test', 'train') AS head_side
 FROM ({HOURLY_FEATURES})
 """
 

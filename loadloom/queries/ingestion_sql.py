@@ -19,7 +19,8 @@ WITH split AS (
                             lambda f: if(f LIKE '"%', replace(f[2:-2], '""', '"'), f)) END AS fields
     FROM session_lines
 ), headers AS (
-    SELECT file_name, list_transform(fields, lambda f: replace(lower(f), ' ', '_')) AS names FROM split WHERE line_no = 1
+    SELECT file_name, list_transform(fields, lambda f: replace(lower(f), ' ', '_')) AS names
+    FROM split WHERE line_no = 1
 )
 SELECT file_name, line_no, len(fields) < len(names) AS is_short, {_FIELD_TEXTS},
     CASE WHEN line_no = 1 THEN 'header'
@@ -34,7 +35,8 @@ FROM split LEFT JOIN headers USING (file_name)
 def typed_field(name: str) -> str:
     """A session column's value in a row of :data:`CLASSIFIED_LINES`."""
     text = f"{name}_text"
-    number = rf"CASE WHEN regexp_full_match({text}, ' *[+-]?(\d+[.,]?\d*|[.,]\d+) *') THEN replace({text}, ',', '.') END"
+    is_number = rf"regexp_full_match({text}, ' *[+-]?(\d+[.,]?\d*|[.,]\d+) *')"
+    number = f"CASE WHEN {is_number} THEN replace({text}, ',', '.') END"
     return {
         "string": text,
         "double": f"try_cast({number} AS DOUBLE)",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadloom.operators.monitoring import hourly_latency_quantiles
+from loadloom.operators import monitoring as call_metrics
 from loadloom.sources.layout import Layout
 from loadloom.sources.tables import load_table, table_location
 from loadloom.streaming import monitoring
@@ -31,4 +31,9 @@ def stream_request_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and tail prediction latency per hour, as precisely as the latency buckets allow."""
-    return hourly_latency_quantiles(load_table(spark, data_dir, "call_log"))
+    return call_metrics.hourly_latency_quantiles(load_table(spark, data_dir, "call_log"))
+
+
+def route_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many calls each route got and how long they took, by method and status class."""
+    return call_metrics.route_traffic(load_table(spark, data_dir, "call_log"))

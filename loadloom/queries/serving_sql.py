@@ -46,7 +46,8 @@ _REQUEST_ELEMENTS = f"""
 SELECT *, coalesce({" AND ".join(f"isfinite({name})" for name in FEATURES)}
                    AND {" AND ".join(f"{name} % 1 = 0" for name in WHOLE_FEATURES)}, false) AS is_valid
 FROM (SELECT request_id, received_at, instance_no, {_FEATURE_VALUES}
-      FROM (SELECT request_id, received_at, generate_subscripts(elements, 1) - 1 AS instance_no, unnest(elements) AS element
+      FROM (SELECT request_id, received_at, generate_subscripts(elements, 1) - 1 AS instance_no,
+                unnest(elements) AS element
             FROM ({_REQUEST_LISTS})))
 """
 
@@ -61,7 +62,8 @@ LEFT JOIN (SELECT request_id, count(*) AS n, min(instance_no) AS first_invalid
 """
 
 REQUEST_INSTANCES = f"""
-SELECT request_id, instance_no, received_at, {", ".join(f"{name}::{kind} AS {name}" for name, kind in FEATURE_TYPES.items())}
+SELECT request_id, instance_no, received_at,
+    {", ".join(f"{name}::{kind} AS {name}" for name, kind in FEATURE_TYPES.items())}
 FROM (FROM ({_REQUEST_ELEMENTS}) QUALIFY bool_and(is_valid) OVER (PARTITION BY request_id))
 """
 
@@ -84,7 +86,8 @@ SELECT DISTINCT garage_id, (SELECT max(hour) FROM hourly) + INTERVAL 1 HOUR AS h
 """
 
 _COMING_HOUR_FEATURES = f"""
-SELECT garage_id, hour AS target_hour, {", ".join(FEATURES[:-1])}, coalesce(hour_dow_mean, roll_mean_168h) AS hour_dow_mean
+SELECT garage_id, hour AS target_hour, {", ".join(FEATURES[:-1])},
+    coalesce(hour_dow_mean, roll_mean_168h) AS hour_dow_mean
 FROM ({series_features_of(_HOURLY_WITH_COMING_HOUR, "garage_id")})
 WHERE total_kwh IS NULL AND lag_168 IS NOT NULL AND avg_kwh_lag1 IS NOT NULL
 """

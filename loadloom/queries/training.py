@@ -1,5 +1,7 @@
 """Queries that fit models on the features of ``charge_sessions``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.models import boosting, families, least_squares, studies
@@ -10,6 +12,7 @@ from loadloom.plans import score, train
 from loadloom.queries.inputs import raw_sessions, session_location, stored_features
 from loadloom.schema import LABEL, PREDICTION, STATION
 from loadloom.sources.layout import Layout
+from loadloom.sources.run_log import read_runs
 from loadloom.sources.scratch import materialize
 from loadloom.sources.tables import table_location
 
@@ -39,6 +42,13 @@ def train_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.train_and_promote(spark, session_location(data_dir), Layout.fresh(spark))
 
 
+def training_runs(spark: SparkSession, data_dir: str, model_families: Sequence[str] = ("lr", "dt")) -> DataFrame:
+    """The run log after a training job: one training run and one evaluation run per family."""
+    layout = Layout.fresh(spark)
+    train.train_and_promote(spark, session_location(data_dir), layout, model_families)
+    return read_runs(spark, layout.run_log)
+
+
 def retrain_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for the uploads by a newly trained linear model, loaded through its registry."""
     layout = Layout.fresh(spark)

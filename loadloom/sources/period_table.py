@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loadloom.schema import ddl
 from loadloom.sources import files
-from loadloom.sources.scratch import materialize
+from loadloom.sources.scratch import cached
 from loadloom.sources.tables import from_records, replace_partitions
 
 
@@ -73,9 +73,9 @@ class PeriodTable:
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows and replace those with the same non-null ``keys``, which must determine the period."""
-        changes = materialize(changes)
-        periods = self.periods_of(changes)
-        self.replace(self.read(periods).join(changes, list(keys), "left_anti").unionByName(changes), periods)
+        with cached(changes):
+            periods = self.periods_of(changes)
+            self.replace(self.read(periods).join(changes, list(keys), "left_anti").unionByName(changes), periods)
 
     @property
     def _pointer(self) -> str:

@@ -17,12 +17,13 @@ TEXT_FILE = "evaluation_report.txt"
 
 @dataclass(frozen=True)
 class Evaluation:
-    """A saved model's errors on a test set."""
+    """A saved model, the features it takes, and its errors on a test set."""
 
     family: str
     model_name: str
     model_path: str
     test_data: str
+    features: list[str]
     n_rows: int
     mae: float
     mse: float
@@ -32,6 +33,7 @@ class Evaluation:
 
 EVALUATION_TYPES = {
     **dict.fromkeys(("family", "model_name", "model_path", "test_data"), "string"),
+    "features": "array<string>",
     "n_rows": "bigint",
     **dict.fromkeys(("mae", "mse", "rmse", "r2"), "double"),
 }

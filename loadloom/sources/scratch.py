@@ -1,4 +1,4 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""Intermediate results, kept in ways that survive the loss of any executor."""
 
 import tempfile
 import threading
@@ -50,3 +50,12 @@ def materialize(table: DataFrame) -> DataFrame:
     """Compute a table now and cut its lineage, so that later actions do not compute it again."""
     shared_folder(table.sparkSession)
     return table.checkpoint()
+
+
+@contextmanager
+def cached(table: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table on the executors for the length of a block. It keeps its lineage, so a lost part is rebuilt."""
+    try:
+        yield table.persist()
+    finally:
+        table.unpersist()

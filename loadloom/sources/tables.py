@@ -24,9 +24,10 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_location(data_dir, name))
 
 
-def read_parquet_files(spark: SparkSession, location: str) -> DataFrame:
-    """Every ``*.parquet`` file at or below a location, as one table with the columns of them all."""
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet", mergeSchema=True).parquet(location)
+def read_parquet_files(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
+    """Every ``*.parquet`` file at or below a location as one table, by default with the columns of them all."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(location, recursiveFileLookup=True, pathGlobFilter="*.parquet", mergeSchema=True)
 
 
 def write_table(table: DataFrame, location: str) -> DataFrame:

@@ -5,19 +5,44 @@ name on, such as ``raw/north/week.parquet``. A file may instead bundle many uplo
 ``object_key`` and ``row_no`` as columns.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from loadloom.functions.naming import decode_uri
+from loadloom.schema import quoted, require_columns
 from loadloom.sources import files
 from loadloom.sources.tables import read_parquet_files
 
+# Stands for a column that a file lacks. No feature has this value, and both 64-bit types hold it exactly.
+_ABSENT = -7_340_918_265_017_433
+
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """All uploaded rows, with all their columns."""
+    """All uploaded rows, with all their columns. A column is null for the files that lack it."""
     return with_upload_keys(read_parquet_files(spark, folder), folder)
 
 
+def scan_with_features(spark: SparkSession, folder: str, features: Collection[str]) -> DataFrame:
+    """A file scan of the uploads that fails if any one file lacks any of the feature columns.
+
+    Spark fills a column that a file lacks with the column's default, which tells it from stored nulls.
+    """
+    scan = read_parquet_files(spark, folder)
+    require_columns(scan, features)
+    defaults = {
+        name: {"EXISTS_DEFAULT": f"CAST({_ABSENT} AS {sql_type})"}
+        for name, sql_type in scan.dtypes
+        if name in features and sql_type in ("bigint", "double")
+    }
+    fields = [StructField(field.name, field.dataType, metadata=defaults.get(field.name)) for field in scan.schema]
+    present = " AND ".join(["true", *(f"{quoted(name)} IS DISTINCT FROM {_ABSENT}" for name in defaults)])
+    check = F.assert_true(F.expr(present), F.concat("_metadata.file_path", F.lit(" lacks a feature column")))
+    return read_parquet_files(spark, folder, StructType(fields)).where(check.isNull())
+
+
 def with_upload_keys(scan: DataFrame, folder: str) -> DataFrame:
     """Give each row of a file scan of ``folder`` an ``object_key`` and a ``row_no``, unless it has them."""
     uri = F.col("_metadata.file_path")

@@ -1,6 +1,6 @@
 """Live service metrics. Each stream upserts its current values into a table that dashboards read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,8 @@ _HISTOGRAM_TYPES = {
     "total_calls": "bigint",
     "total_seconds": "double",
 }
-_RATE_KEY_TYPES = {"window_end": "timestamp_ntz", "route": "string", "http_method": "string", "status_class": "string"}
+_LABEL_TYPES = dict.fromkeys(monitoring.CALL_LABELS, "string")
+_RATE_KEY_TYPES = {"window_end": "timestamp_ntz", **_LABEL_TYPES}
 
 
 def count_table(spark: SparkSession, location: str) -> PeriodTable:
@@ -36,6 +37,12 @@ def rate_table(spark: SparkSession, location: str) -> PeriodTable:
     return PeriodTable(spark, location, types, day_label(F.col("window_end")))
 
 
+def traffic_table(spark: SparkSession, location: str) -> PeriodTable:
+    """The table of :func:`track_route_traffic`."""
+    counts = dict.fromkeys(("n_calls", "n_timed", *monitoring.ROUTE_BOUNDS), "bigint")
+    return PeriodTable(spark, location, {**_LABEL_TYPES, **counts, "total_seconds": "double"}, F.lit("all"))
+
+
 def track_prediction_counts(
     spark: SparkSession, call_log: str, table: str, checkpoint: str, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
@@ -58,3 +65,11 @@ def track_request_rates(
     """Keep the request rates over sliding one-minute windows. A late call corrects the windows it belongs to."""
     rates = monitoring.request_rates(watch_parquet(spark, call_log, CALL_TYPES, pace), step_seconds)
     return start_upserts(rates, rate_table(spark, table), list(_RATE_KEY_TYPES), checkpoint, pace)
+
+
+def track_route_traffic(
+    spark: SparkSession, call_log: str, table: str, checkpoint: str, pace: Pace = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
+    """Keep running call counts and latency totals by route, method and status class."""
+    traffic = monitoring.route_traffic(watch_parquet(spark, call_log, CALL_TYPES, pace))
+    return start_upserts(traffic, traffic_table(spark, table), monitoring.CALL_LABELS, checkpoint, pace)

@@ -55,8 +55,8 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
         return sorted(table.to_pylist(), key=lambda row: [_sort_key(row[name]) for name in names])
 
     for found, wanted in zip(in_order(actual), in_order(expected)):
-        wrong = {name: (found[name], wanted[name]) for name in names if not _close(found[name], wanted[name], tolerance)}
-        assert not wrong, f"{wrong} in {found}"
+        missed = {name: wanted[name] for name in names if not _close(found[name], wanted[name], tolerance)}
+        assert not missed, f"Expected {missed} in {found}"
 
 
 def _sort_key(value):
@@ -131,7 +131,8 @@ def linear_model(intercept=0.0, trees=(), **weights):
 def put_in_production(spark, layout, model, saved_at=MONDAY):
     """Save a model in a project and register it; returns its name."""
     saved = save_model(spark, model, "lr", layout.models, saved_at)
-    write_registry(spark, layout.registry, dict.fromkeys(ENTRY_COLUMNS) | {"model_name": saved.name, "model_path": saved.path})
+    entry = dict.fromkeys(ENTRY_COLUMNS) | {"model_name": saved.name, "model_path": saved.path}
+    write_registry(spark, layout.registry, entry)
     return saved.name
 
 

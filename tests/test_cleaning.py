@@ -134,7 +134,8 @@ def test_null_profile_counts_nan_but_not_empty_text(spark):
 
 def test_a_long_session_lasts_strictly_more_than_a_day(spark):
     sessions = [session(1, 0, 24, 24.0, 1.0), session(2, 0, 25, 3.0, 1.0), session(3, 0, 2, 30.0, 1.0)]
-    assert tuples(cleaning.long_sessions(cleaning.clean_sessions(session_table(spark, sessions))), "session_id") == [(2,)]
+    cleaned = cleaning.clean_sessions(session_table(spark, sessions))
+    assert tuples(cleaning.long_sessions(cleaned), "session_id") == [(2,)]
 
 
 def test_a_sample_is_exact_in_size_and_even_over_unequal_partitions(spark):

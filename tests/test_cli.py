@@ -31,3 +31,10 @@ def test_a_stream_runs_until_it_has_caught_up(spark, layout, sessions):
     options = f"--session-folder {sessions} --table {layout.hourly} --checkpoint {layout.checkpoints}"
     cli.main(["track-hourly-demand", *options.split(), "--state-partitions", "2"])
     assert hourly_table(spark, layout.hourly).read().count() > 250
+
+
+def test_a_query_takes_its_arguments_from_a_file_and_saves_its_result(spark, tmp_path, data_dir):
+    arguments = tmp_path / "sample.args"
+    arguments.write_text(f"query sample-sessions  # a comment\n--data-dir '{data_dir}'\n--size 30\n")
+    cli.main([f"@{arguments}", "--save-to", str(tmp_path / "sample")])
+    assert spark.read.parquet(str(tmp_path / "sample")).count() == 30

@@ -39,7 +39,8 @@ def export_folder(tmp_path):
         "4;;;1;extra",
         '5;"never closed;;1',
     )
-    write_export(folder / "b på+1%.csv", '\ufeffREMARK;End Plugout;Tariff;"Start Plugin";session id\r', '" a;""b"" ";;x;;6\r')
+    odd_header = '\ufeffREMARK;End Plugout;Tariff;"Start Plugin";session id\r'
+    write_export(folder / "b på+1%.csv", odd_header, '" a;""b"" ";;x;;6\r')
     write_export(folder / "no_end.csv", "Session_ID;Start_plugin", "7;02.01.2024 10:00", "")
     write_export(folder / "twice.csv", HEADER + ";EL KWH", "8;;;1;2")
     write_export(folder / "header_only.csv", HEADER)
@@ -79,10 +80,14 @@ def test_the_audit_accounts_for_every_line(spark, export_folder):
 
 
 def test_lines_keep_their_numbers_when_a_file_is_split_over_tasks(spark, tmp_path):
-    contents = {name: [HEADER, *(line(n, n, 1) for n in range(count))] for name, count in (("big.csv", 900), ("s.csv", 3))}
+    sizes = {"big.csv": 900, "s.csv": 3}
+    contents = {name: [HEADER, *(line(n, n, 1) for n in range(count))] for name, count in sizes.items()}
     for name, lines in contents.items():
         write_export(tmp_path / name, *lines)
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "3000"), setting(spark, "spark.sql.files.openCostInBytes", "0"):
+    with (
+        setting(spark, "spark.sql.files.maxPartitionBytes", "3000"),
+        setting(spark, "spark.sql.files.openCostInBytes", "0"),
+    ):
         assert read_export_text(spark, str(tmp_path)).rdd.getNumPartitions() > 5
         found = numbered_lines(spark, tmp_path)
     assert found == [(name, number, text) for name, lines in contents.items() for number, text in enumerate(lines, 1)]

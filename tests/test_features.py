@@ -5,7 +5,6 @@ import pytest
 
 from loadloom.errors import NotEnoughHistoryError
 from loadloom.operators import features, splits
-from loadloom.operators.demand import hourly_demand
 from loadloom.operators.scaling import standardize
 from loadloom.schema import FEATURES, HOURLY_TYPES
 from loadloom.sources.tables import from_records

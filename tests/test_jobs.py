@@ -146,14 +146,32 @@ def test_an_upload_without_a_feature_column_fails(spark, tmp_path, layout):
         score.score_uploads(spark, location, layout.registry, layout.models, layout.published)
 
 
-def test_events_use_the_model_of_their_time_and_are_handled_once(spark, tmp_path, layout, either_scorer):
+def test_one_upload_without_a_feature_column_fails_them_all(spark, tmp_path, layout):
+    put_in_production(spark, layout, linear_model())
+    upload(spark, tmp_path / "raw/nulls.parquet", None, None)
+
+    def run():
+        return score.score_uploads(spark, str(tmp_path / "raw"), layout.registry, layout.models, layout.published)
+
+    location = run().location
+    without_month = {name: sql_type for name, sql_type in FEATURE_TYPES.items() if name != "month"}
+    write_file(spark, tmp_path / "raw/short.parquet", [feature_vector()], without_month)
+    with pytest.raises(Exception, match="short.parquet lacks a feature column"):
+        run()
+    assert tuples(spark.read.parquet(location), "object_key") == [("raw/nulls.parquet",)] * 2
+
+
+@pytest.mark.parametrize("per_scan", [1, upload_events.MODELS_PER_SCAN])
+def test_events_use_the_model_of_their_time_and_are_handled_once(spark, tmp_path, layout, monkeypatch, per_scan):
+    monkeypatch.setattr(upload_events, "MODELS_PER_SCAN", per_scan)
     double, triple = (save_model(spark, linear_model(lag_1=n), "lr", layout.models, at(n)) for n in (2, 3))
     in_production = {10: double.path, 12: "C:\\gone.bin", 13: triple.path}
     versions = [
         {"written_at": at(hour), "body": json.dumps({"production": {"model_name": f"v{hour}", "model_path": path}})}
         for hour, path in in_production.items()
     ]
-    history = write_file(spark, tmp_path / "history.parquet", versions, {"written_at": "timestamp_ntz", "body": "string"})
+    version_types = {"written_at": "timestamp_ntz", "body": "string"}
+    history = write_file(spark, tmp_path / "history.parquet", versions, version_types)
     upload(spark, tmp_path / "raw/a.parquet", 1, 2, math.nan)
     upload(spark, tmp_path / "raw/b/a.parquet", math.nan)
 

@@ -27,7 +27,8 @@ XYZ = ("x", "y", "z")
 def random_rows(count, seed=0):
     random = np.random.default_rng(seed)
     rows = pd.DataFrame(random.normal(size=(count, 3)).round(3), columns=XYZ)
-    return rows.assign(total_kwh=(3 * rows.x + np.where(rows.y > 0, 5, 0) * rows.z + random.normal(size=count)).round(3))
+    label = 3 * rows.x + np.where(rows.y > 0, 5, 0) * rows.z + random.normal(size=count)
+    return rows.assign(total_kwh=label.round(3))
 
 
 def test_predictions_add_weights_and_leaves(spark, either_scorer):

@@ -40,7 +40,10 @@ def linear(hourly):
 
 @pytest.fixture
 def result_of(spark, data_dir):
-    return lambda query, *order: query(spark, data_dir).toArrow().to_pandas().sort_values(list(order), ignore_index=True)
+    def run(query, *order):
+        return query(spark, data_dir).toArrow().to_pandas().sort_values(list(order), ignore_index=True)
+
+    return run
 
 
 def rmse(rows, predicted):
@@ -76,7 +79,8 @@ def test_open_sessions_are_estimated_from_a_rate_near_the_median(data_dir, resul
     assert len(found) == run_sql(data_dir, OPEN_SESSIONS).num_rows
     np.testing.assert_array_equal(found.duration_hours, found.el_kwh / rate)
     elapsed = (found.end_plugout - found.start_plugin).dt.total_seconds()
-    np.testing.assert_allclose(elapsed, found.duration_hours.where(found.start_plugin.notna()) * 3600, atol=1e-6, rtol=0)
+    estimated = found.duration_hours.where(found.start_plugin.notna()) * 3600
+    np.testing.assert_allclose(elapsed, estimated, atol=1e-6, rtol=0)
 
 
 def test_approximate_boxes_are_exact_for_their_quartiles(data_dir, result_of):
@@ -128,13 +132,23 @@ def test_uploads_are_scored_by_the_retrained_model(data_dir, linear, result_of):
     np.testing.assert_allclose(found.predicted_total_kwh, linear(uploads), atol=1e-8)
 
 
+def test_the_run_log_holds_both_stages_of_every_model(hourly, linear, result_of):
+    runs = result_of(training.training_runs, "run_name").set_index("run_name")
+    assert list(runs.index) == ["evaluation-dt", "evaluation-lr", "training-dt", "training-lr"]
+    assert all(tuple(features) == FEATURES for features in runs.features)
+    test = hourly[-720:]
+    assert list(runs.rmse[["training-lr", "evaluation-lr"]]) == pytest.approx([rmse(test, linear(test))] * 2)
+    assert runs.mae["training-dt"] == pytest.approx(runs.mae["evaluation-dt"])
+
+
 def test_each_backtest_fold_is_its_own_fit(hourly, result_of):
     expected = []
     for fold, end in enumerate(range(len(hourly), 720, -720), 1):
         train, block = hourly[: end - 720], hourly[end - 720 : end]
         if len(train) >= 168 and train.month.nunique() >= 4:
             errors = brute_force.errors(block.total_kwh, brute_force.least_squares(train)[1](block))
-            expected.append([fold, block.hour.min(), block.hour.max(), len(train), *map(pytest.approx, errors.values())])
+            span = [block.hour.min(), block.hour.max()]
+            expected.append([fold, *span, len(train), *map(pytest.approx, errors.values())])
     assert result_of(training.rolling_backtest, "fold").values.tolist() == expected
 
 
@@ -180,7 +194,8 @@ def test_the_tree_is_nearly_as_good_as_one_that_tries_every_split(hourly, linear
     assert len(leaf_means) <= 32
     assert set(test.predicted_total_kwh) <= set(leaf_means.index)
     np.testing.assert_allclose(leaf_means, leaf_means.index, rtol=1e-9)
-    greedy = brute_force.greedy_tree_squared_error(hourly[list(FEATURES)][:-720].to_numpy(), train.total_kwh.to_numpy(), 5)
+    matrix = hourly[list(FEATURES)][:-720].to_numpy()
+    greedy = brute_force.greedy_tree_squared_error(matrix, train.total_kwh.to_numpy(), 5)
     assert rmse(train, train.predicted_total_kwh) <= 1.05 * math.sqrt(greedy / len(train))
     assert rmse(test, test.predicted_total_kwh) <= 1.5 * rmse(test, linear(hourly[-720:]))
 
@@ -209,7 +224,8 @@ def test_the_training_job_promotes_the_lowest_error(hourly, linear, result_of):
     test = hourly[-720:]
     assert list(found.promoted) == [True, False, False, False]
     assert (set(found.n_train), set(found.n_test)) == ({len(hourly) - 720}, {720})
-    assert dict(found.loc["lr", ["mae", "rmse", "r2"]]) == pytest.approx(brute_force.errors(test.total_kwh, linear(test)))
+    linear_errors = brute_force.errors(test.total_kwh, linear(test))
+    assert dict(found.loc["lr", ["mae", "rmse", "r2"]]) == pytest.approx(linear_errors)
     np.testing.assert_allclose(found.r2, 1 - found.rmse**2 / test.total_kwh.var(ddof=0))
     assert (found.rmse <= 1.5 * found.rmse["lr"]).all()
 
@@ -221,7 +237,8 @@ def test_families_are_compared_on_each_split_s_own_rows(hourly, result_of):
     for end in ("tail", "head"):
         train, test = sides(hourly, end)
         linear_rmse = rmse(test, brute_force.least_squares(train)[1](test))
-        assert list(found.loc[end, "lr"][["n_train", "n_test", "rmse"]]) == pytest.approx([len(train), 720, linear_rmse])
+        linear_row = found.loc[end, "lr"]
+        assert list(linear_row[["n_train", "n_test", "rmse"]]) == pytest.approx([len(train), 720, linear_rmse])
         assert (found.loc[end].rmse <= 2 * linear_rmse).all()
 
 

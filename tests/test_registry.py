@@ -48,7 +48,8 @@ def test_loading_fails_without_a_registry_or_its_model(spark, layout):
 
 
 def test_the_newest_model_is_chosen_by_time_of_saving(spark, tmp_path, caplog):
-    saved_at = {"lr_model_9.bin": 1, "lr_model_1.bin": 2, "lr_model_2.bin": 2, "lr_model_3.bin.bak": 3, "DT_model_1.bin": 3}
+    saved_at = {"lr_model_9.bin": 1, "lr_model_1.bin": 2, "lr_model_2.bin": 2}
+    saved_at |= {"lr_model_3.bin.bak": 3, "DT_model_1.bin": 3}
     rows = [
         {"file_name": name, "modified_at": at(hour), "intercept": 0.0, "weights": [], "trees": []}
         for name, hour in saved_at.items()
@@ -89,7 +90,8 @@ def test_only_usable_reports_compete_for_promotion(spark, layout):
             "metrics_path": "reports/z å+%/metrics.json",
         }
     }
-    assert tuples(promotion.unusable, "metrics_path") == [(f"reports/{name}/metrics.json",) for name in sorted(unusable)]
+    listed = tuples(promotion.unusable, "metrics_path")
+    assert listed == [(f"reports/{name}/metrics.json",) for name in sorted(unusable)]
     ranked = reports.leaderboard(read_reports(spark, layout.reports))
     assert tuples(ranked, "place", "model_name", "place_in_test") == [(1, "NaN", 1), (2, "b", 1), (3, "c", 2)]
     on_old_data = evaluate.promote_best_model(spark, layout.reports, layout.registry, test_data="old")
@@ -131,9 +133,35 @@ def test_evaluation_replaces_only_its_own_reports(spark, tmp_path, layout):
     assert written() == first_run
 
 
-@pytest.mark.parametrize("labels", [[1.0, math.nan], []])
+@pytest.mark.parametrize("labels", [[1.0, math.nan], [1.0, None], []])
 def test_an_unusable_test_set_writes_no_report(spark, tmp_path, layout, labels):
     put_in_production(spark, layout, linear_model())
     with pytest.raises(IncompleteDataError):
         evaluate.evaluate_and_promote(spark, write_test_set(spark, tmp_path, labels), layout)
     assert not Path(layout.reports).exists()
+
+
+def test_plot_tables_sum_series_by_hour_and_bin_all_families_alike(spark, tmp_path, layout):
+    model_folder.save_model(spark, linear_model(lag_1=1), "lr", layout.models, MONDAY)
+    model_folder.save_model(spark, DemandModel(25), "dt", layout.models, MONDAY)
+    given = [(at(0), 0, 0.0), (at(0), 0, 0.0), (None, 50, 100.0)]
+    rows = [feature_vector(hour=hour, lag_1=lag, total_kwh=label) for hour, lag, label in given]
+    types = FEATURE_TYPES | {"total_kwh": "double", "hour": "timestamp_ntz"}
+    test_set = write_file(spark, tmp_path / "test.parquet", rows, types)
+
+    timeline, residuals = evaluate.write_plot_tables(spark, layout.models, test_set, layout.published)
+
+    assert tuples(timeline, *timeline.columns) == [(None, 1, 100, 50, 25, None, None), (at(0), 2, 0, 0, 50, None, None)]
+    assert tuples(residuals, "family", "predicted_low", "residual_low", "n_rows") == [
+        ("dt", 25, -25, 2),
+        ("dt", 25, 73, 1),
+        ("lr", 0, -1, 2),
+        ("lr", 49, 49, 1),
+    ]
+
+
+def test_forecasts_for_an_incomplete_test_row_fail_when_they_are_read(spark, tmp_path, layout):
+    put_in_production(spark, layout, linear_model())
+    forecasts = evaluate.latest_forecasts(spark, layout.models, write_test_set(spark, tmp_path, [1.0, None]))
+    with pytest.raises(Exception, match="lacks a finite label"):
+        forecasts.count()

@@ -49,12 +49,15 @@ def forget_last_commit(checkpoint):
 
 def call(call_id, second, latency=0.02, **more):
     usual = {"route": "/predict", "http_method": "POST", "status_code": 200, "model_name": "m"}
-    return {"call_id": call_id, "called_at": MONDAY + timedelta(seconds=second), "latency_seconds": latency} | usual | more
+    own = {"call_id": call_id, "called_at": MONDAY + timedelta(seconds=second), "latency_seconds": latency}
+    return own | usual | more
 
 
 def test_hourly_demand_counts_late_sessions_once(spark, inbox, layout):
     def catch_up():
-        sessions.track_hourly_demand(spark, str(inbox), layout.hourly, layout.checkpoints, FILE_BY_FILE).awaitTermination()
+        sessions.track_hourly_demand(
+            spark, str(inbox), layout.hourly, layout.checkpoints, FILE_BY_FILE
+        ).awaitTermination()
 
     deliveries = [random_sessions(30, 1), random_sessions(30, 2, first_hour=5000), [*random_sessions(10, 1), {}]]
     for number in (0, 1):
@@ -147,6 +150,7 @@ def test_a_promotion_reaches_a_running_upload_stream(spark, tmp_path, inbox, lay
         (monitoring.track_prediction_counts, monitoring.count_table, call_metrics.prediction_counts),
         (monitoring.track_latency, monitoring.histogram_table, call_metrics.latency_histogram),
         (monitoring.track_request_rates, monitoring.rate_table, call_metrics.request_rates),
+        (monitoring.track_route_traffic, monitoring.traffic_table, call_metrics.route_traffic),
     ],
 )
 def test_service_metrics_count_repeated_and_late_calls_once(spark, inbox, layout, track, open_table, metric):
@@ -169,7 +173,8 @@ def test_a_histogram_without_calls_is_all_zeros(spark, inbox, layout):
 
 
 def test_a_latency_on_a_bound_is_inside_its_bucket(spark):
-    calls = from_records(spark, [call(n, n, x) for n, x in enumerate([-1.0, 0.005, 0.0051, 10.0, 99.0, None])], CALL_TYPES)
+    latencies = [-1.0, 0.005, 0.0051, 10.0, 99.0, None]
+    calls = from_records(spark, [call(n, n, latency) for n, latency in enumerate(latencies)], CALL_TYPES)
     assert [row["n_calls"] for row in records(call_metrics.latency_histogram(calls))] == [2] + [3] * 12 + [4, 5]
     (hour,) = records(call_metrics.hourly_latency_quantiles(calls))
     assert list(hour.values()) == [MONDAY, 5, 0.01, 10, 10]
@@ -177,5 +182,6 @@ def test_a_latency_on_a_bound_is_inside_its_bucket(spark):
 
 def test_a_call_belongs_to_the_windows_that_end_after_it(spark):
     calls = from_records(spark, [call(1, 20, route=None, status_code=404)], CALL_TYPES)
-    rates = tuples(call_metrics.request_rates(calls, step_seconds=20), "window_end", "route", "status_class", "per_second")
+    windows = call_metrics.request_rates(calls, step_seconds=20)
+    rates = tuples(windows, "window_end", "route", "status_class", "per_second")
     assert rates == [(MONDAY + timedelta(seconds=end), "none", "4xx", 1 / 60) for end in (40, 60, 80)]
