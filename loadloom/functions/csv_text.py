@@ -13,6 +13,7 @@ MISSING_WORDS = ("", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None")
 # A quote opens a field only as its first character; anywhere else it is ordinary text.
 _QUOTED = r'"((?:[^"]++|"")*+)"'
 _ALL_QUOTES_CLOSED = rf'^(?:[^"]++|(?<=[^;])"|{_QUOTED})*+\z'
+_OPEN_AT_NEXT_SEPARATOR = r'"(?<![^;]")(?:[^";]++|"")*+(?!")'
 _FIELD = rf"((?:{_QUOTED})?+[^;]*+);"
 
 _NUMBER = r"^ *[+-]?(?:\d+(?:[.,]\d*)?|[.,]\d+) *\z"
@@ -22,14 +23,19 @@ _DAY_FIRST_TIME = r"^\d\d([./])\d\d\1(?!0000)\d{4} \d\d:\d\d(?::\d\d)?\z"
 
 def split_fields(line: Column) -> Column:
     """The text of each field of a line; null if a quote is never closed."""
-    still_quoted = F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(_FIELD), 1)
-    with_quotes = F.when(line.rlike(_ALL_QUOTES_CLOSED), F.transform(still_quoted, _unquote))
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, SEPARATOR))
+    pieces = F.split(line, SEPARATOR)
+    matched = F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(_FIELD), 1)
+    return (
+        F.when(~line.contains('"'), pieces)
+        .when(~line.rlike(_OPEN_AT_NEXT_SEPARATOR), F.transform(pieces, _unquote))
+        .when(line.rlike(_ALL_QUOTES_CLOSED), F.transform(matched, _unquote))
+    )
 
 
 def _unquote(field: Column) -> Column:
-    inside = F.replace(F.regexp_replace(field, f"^{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inside).otherwise(field)
+    inside = F.replace(F.regexp_extract(field, f"^{_QUOTED}", 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_replace(field, f"^{_QUOTED}", "")
+    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
 
 def column_name(field: Column) -> Column:

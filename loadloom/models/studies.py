@@ -90,7 +90,7 @@ def rolling_backtest(
         .join(varied_folds.where(F.col("n_months") >= min_months), "fold", "left_semi")
         .select("fold", "n_train", "intercept", "weights")
     )
-    tested = lookup_join(blocks.withColumnRenamed("block", "fold"), models, ["fold"], spread_by=None)
+    tested = lookup_join(blocks.withColumnRenamed("block", "fold"), models, ["fold"])
     errors = error_measures(F.col(LABEL), least_squares.joined_prediction())
     return tested.groupBy("fold").agg(
         F.min("hour").alias("test_from"),

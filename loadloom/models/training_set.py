@@ -12,8 +12,9 @@ from loadloom.operators.metrics import require_complete
 from loadloom.schema import LABEL, quoted
 from loadloom.sources.scratch import materialize
 
-# A task should have enough rows to be worth scheduling, and few enough to be repeated cheaply.
-MIN_TASK_ROWS, MAX_TASK_ROWS = 2_500, 1_000_000
+# Each task returns sums of a fixed size. To balance their cost against its work, both the number of
+# tasks and their rows grow with the square root of the table, between these limits.
+MIN_TASK_ROWS, MAX_TASK_ROWS = 1_000, 1_000_000
 
 
 def without_noise_sql(name: str) -> str:
@@ -37,8 +38,7 @@ class TrainingSet:
         count = require_complete(train, features)
         if not count:
             raise NotEnoughHistoryError("There are no rows to train on")
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        tasks = max(math.ceil(count / MAX_TASK_ROWS), min(math.ceil(count / MIN_TASK_ROWS), cores))
+        tasks = math.ceil(max(math.sqrt(count / MIN_TASK_ROWS), count / MAX_TASK_ROWS))
         keys = (quoted(name) for name, sql_type in train.dtypes if sql_type in ("string", "timestamp_ntz"))
         lot = F.expr(f"xxhash64({', '.join([*keys, *map(without_noise_sql, (*features, LABEL))])})")
         values = [f"double({quoted(name)}) AS {quoted(name)}" for name in (*features, LABEL)]

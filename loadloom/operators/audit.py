@@ -12,21 +12,22 @@ from loadloom.schema import quoted
 
 def null_profile(table: DataFrame) -> DataFrame:
     """One row per column with its type and how many values are missing (null or NaN), from one scan."""
-    rows = F.count("*")
     profiles = []
     for name, sql_type in table.dtypes:
-        value = F.col(quoted(name))
-        filled = F.count(nan_to_null(value) if sql_type in ("float", "double") else value)
-        profiles.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.lit(sql_type).alias("data_type"),
-                rows.alias("n_rows"),
-                (rows - filled).alias("n_missing"),
-                filled.alias("n_filled"),
-            )
-        )
-    return table.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+        filled = F.count(nan_to_null(F.col(quoted(name))) if sql_type in ("float", "double") else quoted(name))
+        profiles.append(F.struct(F.lit(name), F.lit(sql_type), filled))
+    totals = table.agg(F.count("*").alias("n_rows"), F.array(*profiles).alias("profiles"))
+    counts = totals.select("n_rows", F.inline("profiles").alias("column_name", "data_type", "n_filled"))
+    return counts.selectExpr("column_name", "data_type", "n_rows", "n_rows - n_filled AS n_missing", "n_filled")
+
+
+def null_profile_by_stage(raw: DataFrame) -> DataFrame:
+    """The :func:`null_profile` of sessions in the ``raw`` and the ``clean`` stage, counted side by side."""
+    cleaned = cleaning.clean_sessions(raw.withColumn("_raw", F.struct("*")))
+    names = [*(f"raw:{name}" for name in raw.columns), *(f"clean:{name}" for name in cleaned.drop("_raw").columns)]
+    profile = null_profile(cleaned.select("_raw.*", "*").drop("_raw").toDF(*names))
+    parts = F.split("column_name", ":", 2)
+    return profile.select(parts[0].alias("stage"), "*").withColumn("column_name", parts[1])
 
 
 def open_sessions(sessions: DataFrame) -> DataFrame:

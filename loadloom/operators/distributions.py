@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loadloom.functions.numbers import Bins, finite_or_null, nan_to_null
 from loadloom.operators.quantiles import QUARTILES, approximate_quantiles, exact_quantiles, fences
-from loadloom.sources.scratch import materialize
+from loadloom.sources.scratch import materialize, temporary_table
 from loadloom.sources.tables import from_records
 
 # A value this close to a box-plot fence is inside it, so rounding cannot create an outlier.
@@ -27,13 +27,17 @@ def _one_row_per_measure(table: DataFrame, statistics: Mapping[str, Mapping[str,
     return table.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
+def _numbers(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return table.select(*(nan_to_null(F.col(name).cast("double")).alias(name) for name in columns))
+
+
 def _quartile_columns(quartiles: Sequence[float | None]) -> dict[str, Column]:
     return {name: F.lit(value).cast("double") for name, value in zip(("q1", "median", "q3"), quartiles)}
 
 
 def describe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of each column."""
-    values = materialize(table.select(*(nan_to_null(F.col(name).cast("double")).alias(name) for name in columns)))
+    values = materialize(_numbers(table, columns))
     quartiles = exact_quantiles(values, columns, QUARTILES)
     statistics = {
         name: {
@@ -54,21 +58,21 @@ def box_stats(table: DataFrame, columns: Sequence[str], approximate: bool = Fals
 
     Whiskers and outliers are exact for the returned quartiles, also where those are approximate.
     """
-    values = materialize(table.select(*(nan_to_null(F.col(name).cast("double")).alias(name) for name in columns)))
-    quartiles = (approximate_quantiles if approximate else exact_quantiles)(values, columns, QUARTILES)
-    statistics = {}
-    for name, (q1, median, q3) in quartiles.items():
-        value = F.col(name)
-        lower, upper = (F.lit(fence).cast("double") for fence in fences(q1, q3))
-        inside = value.between(lower - FENCE_SLACK, upper + FENCE_SLACK)
-        statistics[name] = {
-            "n_values": F.count(value),
-            **_quartile_columns((q1, median, q3)),
-            "whisker_low": F.min(F.when(inside, value)),
-            "whisker_high": F.max(F.when(inside, value)),
-            "n_outliers": F.count_if(~inside),
-        }
-    return _one_row_per_measure(values, statistics)
+    with temporary_table(_numbers(table, columns), "box-values") as values:
+        quartiles = (approximate_quantiles if approximate else exact_quantiles)(values, columns, QUARTILES)
+        return materialize(_one_row_per_measure(values, {name: _box(F.col(name), quartiles[name]) for name in columns}))
+
+
+def _box(value: Column, quartiles: Sequence[float | None]) -> dict[str, Column]:
+    lower, upper = (F.lit(fence).cast("double") for fence in fences(quartiles[0], quartiles[-1]))
+    inside = value.between(lower - FENCE_SLACK, upper + FENCE_SLACK)
+    return {
+        "n_values": F.count(value),
+        **_quartile_columns(quartiles),
+        "whisker_low": F.min(F.when(inside, value)),
+        "whisker_high": F.max(F.when(inside, value)),
+        "n_outliers": F.count_if(~inside),
+    }
 
 
 def choose_bins(table: DataFrame, bin_counts: Mapping[str, int]) -> dict[str, Bins]:
@@ -114,10 +118,11 @@ def joint_counts(table: DataFrame, pairs: Sequence[tuple[str, str]], x_type: str
 
     A row with a null in one column is skipped for the pairs of that column only.
     """
+    combinations = table.groupBy(*dict.fromkeys(name for pair in pairs for name in pair)).count()
     cells = [value for x, y in pairs for value in (F.lit(x), F.lit(y), F.col(x).cast(x_type), F.col(y))]
     names = ("x_name", "y_name", "x", "y")
-    points = table.select(F.stack(F.lit(len(pairs)), *cells).alias(*names)).dropna()
-    return points.groupBy(*names).agg(F.count("*").alias("n_sessions"))
+    points = combinations.select("count", F.stack(F.lit(len(pairs)), *cells).alias(*names)).dropna()
+    return points.groupBy(*names).agg(F.sum("count").alias("n_sessions"))
 
 
 def pairwise_density(table: DataFrame, columns: Sequence[str], bins: Mapping[str, Bins]) -> DataFrame:

@@ -13,13 +13,13 @@ SALTS = 256
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str | None, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str | None = None, how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` with a far smaller ``lookup`` table, as an inner or a left join.
+    """Join ``rows`` with a far smaller ``lookup`` table, as an inner, left or left anti join.
 
     The lookup is measured first and broadcast if it is small. Beyond the limit the join shuffles,
     and the rows of each key are dealt over :data:`SALTS` tasks by their ``spread_by`` column.
-    ``spread_by`` may be None where no key can be hot.
+    Leave that out only where no key can be hot.
     """
     lookup = materialize(lookup)
     size = lookup.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + ROW_OVERHEAD_BYTES)).first()[0] or 0

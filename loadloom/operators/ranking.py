@@ -26,5 +26,5 @@ def number_rows(table: DataFrame, name: str, order: Sequence[Column | str], with
         .select("_group", "_range", (F.sum("count").over(up_to_here) - F.col("count")).alias("_rows_before"))
     )
     in_range = F.row_number().over(Window.partitionBy("_group", "_range").orderBy(*order))
-    placed = lookup_join(ranges, offsets, ["_group", "_range"], spread_by=None)
+    placed = lookup_join(ranges, offsets, ["_group", "_range"])
     return placed.select(*table.columns, (F.col("_rows_before") + in_range).alias(name))

@@ -66,7 +66,7 @@ def split_each_series(
     cutoffs = aged.groupBy(*keys).agg(F.when(F.count("*") >= size + min_train_rows, first_test_hour).alias("_cutoff"))
     cutoff = F.col("_cutoff")
     side = F.when(cutoff.isNotNull(), _side(F.col("hour") >= cutoff))
-    return lookup_join(table, cutoffs, keys, spread_by=None, how="left").withColumn(SIDE, side).drop("_cutoff")
+    return lookup_join(table, cutoffs, keys, how="left").withColumn(SIDE, side).drop("_cutoff")
 
 
 def latest_of_each_series(table: DataFrame, keys: Sequence[str], size: int = HOLDOUT_ROWS) -> DataFrame:

@@ -13,6 +13,7 @@ from loadloom.functions.naming import folder_name
 from loadloom.operators import exports
 from loadloom.operators.demand import hourly_demand
 from loadloom.operators.features import complete_features
+from loadloom.operators.joins import lookup_join
 from loadloom.schema import HOURLY_TYPES, SESSION_TYPES
 from loadloom.sources.exports import classified_lines, read_export_text
 from loadloom.sources.layout import Layout
@@ -41,22 +42,32 @@ def merge_delivery(spark: SparkSession, delivery: Sequence[str], table: str, qua
         lines = exports.require_session_id(classified)
         rejected = exports.rejected_lines(lines)
         replace_partitions(rejected.withColumn("export", folder_name(F.col("file_name"))), quarantine, "export")
-        changes = materialize(_newer_than_stored(exports.latest_versions(exports.loaded_sessions(lines)), stored))
+        delivered = materialize(exports.latest_versions(exports.loaded_sessions(lines)))
+    known = materialize(_already_stored(delivered, stored))
+    replaced, changes = known.where("superseded"), _without(delivered, known.where("NOT superseded"))
     # A corrected session may move to another month, which changes the month it leaves too.
-    months = stored.periods_of(
-        changes.select("start_plugin").union(changes.dropna(subset="stored").select("stored.start_plugin"))
-    )
-    unchanged = stored.read(months).join(changes, "session_id", "left_anti")
-    stored.replace(unchanged.unionByName(changes.drop("stored")), months)
+    months = stored.periods_of(changes.select("start_plugin").union(replaced.select("start_plugin")))
+    stored.replace(_without(stored.read(months), replaced).unionByName(changes), months)
     return stored.read()
 
 
-def _newer_than_stored(delivered: DataFrame, stored: PeriodTable) -> DataFrame:
-    """The delivered sessions that are new or supersede a ``stored`` version. Reads four stored columns."""
+def _already_stored(delivered: DataFrame, stored: PeriodTable) -> DataFrame:
+    """The id and start of each stored session that is delivered again, and whether that has ``superseded`` it.
+
+    Only four stored columns are read, and only where the files hold ids in the delivered range.
+    """
+    lowest, highest = delivered.agg(F.min("session_id"), F.max("session_id")).first()
     origin = F.struct(*exports.ORIGIN_TYPES)
-    known = stored.read().select("session_id", F.struct(origin.alias("origin"), "start_plugin").alias("stored"))
-    is_newer = F.isnull("stored") | (origin > F.col("stored.origin"))
-    return delivered.join(known, "session_id", "left").where(is_newer)
+    return (
+        stored.read()
+        .where(F.col("session_id").between(lowest, highest))
+        .join(delivered.select("session_id", origin.alias("delivered_origin")), "session_id")
+        .select("session_id", "start_plugin", (F.col("delivered_origin") > origin).alias("superseded"))
+    )
+
+
+def _without(sessions: DataFrame, unwanted: DataFrame) -> DataFrame:
+    return lookup_join(sessions, unwanted.select("session_id"), ["session_id"], how="left_anti")
 
 
 def refresh_features(spark: SparkSession, delivery: Sequence[str], layout: Layout) -> DataFrame:

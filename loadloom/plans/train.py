@@ -105,7 +105,7 @@ def train_station_models(
     models = write_table(fitted.sortWithinPartitions(STATION), model_table)
 
     weights = models.select(STATION, "train_rmse", "intercept", "weights")
-    tested = lookup_join(splits.holdout_rows(split), weights, [STATION], spread_by=None)
+    tested = lookup_join(splits.holdout_rows(split), weights, [STATION])
     errors = metrics.regression_errors(
         tested.withColumn(PREDICTION, least_squares.joined_prediction()), by=[STATION, "train_rmse"]
     )

@@ -50,10 +50,7 @@ def median_charging_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column, before and after cleaning."""
-    raw = raw_sessions(spark, data_dir)
-    before = audit.null_profile(raw).select(F.lit("raw").alias("stage"), "*")
-    after = audit.null_profile(cleaning.clean_sessions(raw)).select(F.lit("clean").alias("stage"), "*")
-    return before.unionByName(after)
+    return audit.null_profile_by_stage(raw_sessions(spark, data_dir))
 
 
 def repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +74,8 @@ def long_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_sessions(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """A random sample of exactly ``size`` cleaned sessions, for inspection."""
-    return cleaning.sample_rows(cleaning.clean_sessions(raw_sessions(spark, data_dir)), size)
+    sessions = _conformed(spark, data_dir)
+    return cleaning.repair_sessions(cleaning.sample_rows(sessions, size), cleaning.median_rate(sessions))
 
 
 def approx_impute_open_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

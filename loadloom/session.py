@@ -7,12 +7,18 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every Column costs more than planning a wide query does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def build_session(
     app_name: str = "loadloom", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

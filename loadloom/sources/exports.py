@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from loadloom.functions.naming import decode_uri
 from loadloom.operators.exports import classify_lines, header_layout
 from loadloom.operators.joins import lookup_join
-from loadloom.sources.scratch import temporary_folder
-from loadloom.sources.tables import write_table
+from loadloom.sources.scratch import temporary_table
 
 _PART = r"/export=([^/]+)/lines_before=(\d+)/[^/]+\z"
 
@@ -41,9 +40,8 @@ def classified_lines(text: DataFrame) -> Iterator[DataFrame]:
     A task knows only the order of the lines in its own split. That order is written down once, so
     that every later pass and every retried task sees the same line numbers.
     """
-    with temporary_folder(text.sparkSession, "export-lines") as folder:
-        landed = write_table(text.withColumn("position", F.monotonically_increasing_id()), folder)
-        placed = lookup_join(landed, _splits(landed), ["file_path", "file_block_start"], spread_by=None)
+    with temporary_table(text.withColumn("position", F.monotonically_increasing_id()), "export-lines") as landed:
+        placed = lookup_join(landed, _splits(landed), ["file_path", "file_block_start"])
         line_in_part = F.col("position") + F.col("shift")
         line_no = F.when(line_in_part == 1, line_in_part).otherwise(line_in_part + F.col("lines_before"))
         yield classify_lines(placed.select("file_name", line_no.alias("line_no"), "line_text", "layout"))

@@ -8,7 +8,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadloom.session import is_local
 from loadloom.sources import files
+from loadloom.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -24,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup_lock:
         if context.getCheckpointDir() is None:
             configured = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not configured and not context.master.startswith("local"):
+            if not configured and not is_local(spark):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="loadloom-"))
         return context.getCheckpointDir()
@@ -36,13 +38,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A :func:`new_folder` that is removed when the block ends."""
-    folder = new_folder(spark, purpose)
+def temporary_table(table: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """A large table as Parquet in a :func:`new_folder`, which is removed when the block ends."""
+    folder = new_folder(table.sparkSession, purpose)
     try:
-        yield folder
+        yield write_table(table, folder)
     finally:
-        file_system, path = files.hadoop_path(spark, folder)
+        file_system, path = files.hadoop_path(table.sparkSession, folder)
         file_system.delete(path, True)
 
 

@@ -1,12 +1,13 @@
 """Plain single-machine versions of the computations, for tests to compare with."""
 
+import json
 import math
 import statistics
 from datetime import timedelta
 
 import numpy as np
 
-from loadloom.schema import FEATURES
+from loadloom.schema import FEATURES, WHOLE_FEATURES
 
 
 def features_for(hour, history):
@@ -54,6 +55,39 @@ def forecast(model, history, latest_hour, horizon):
     return [row["total_kwh"] for row in history[-horizon:]]
 
 
+def _strict_json(text):
+    return json.loads(text, parse_constant=int)
+
+
+def _is_valid_value(name, value):
+    if isinstance(value, str):
+        try:
+            value = _strict_json(value)
+        except ValueError:
+            return False
+        if isinstance(value, bool):
+            return False
+    return isinstance(value, int | float) and math.isfinite(value) and (name not in WHOLE_FEATURES or value % 1 == 0)
+
+
+def verdict(body):
+    """A request's status, its number of instances, how many are invalid and the first of those."""
+    try:
+        request = _strict_json(body)
+    except ValueError:
+        return "bad_json", None, None, None
+    instances = request.get("instances") if isinstance(request, dict) else None
+    if not isinstance(instances, list):
+        return "no_instances", None, None, None
+    invalid = [
+        position
+        for position, instance in enumerate(instances)
+        if not (isinstance(instance, dict) and all(_is_valid_value(name, instance.get(name)) for name in FEATURES))
+    ]
+    status = "bad_instance" if invalid else "ok" if instances else "empty"
+    return status, len(instances), len(invalid), invalid[0] if invalid else None
+
+
 def least_squares(train, features=FEATURES):
     """Fit a pandas frame with the smallest standardised weights; returns those and a predicting function."""
     x, y = train[list(features)].to_numpy(float), train["total_kwh"].to_numpy()

@@ -1,3 +1,4 @@
+import contextlib
 import os
 
 import pytest
@@ -22,7 +23,9 @@ def spark(tmp_path_factory):
         # A zone with daylight saving exposes any result that depends on the session zone.
         "spark.sql.session.timeZone": "Europe/Oslo",
     }
-    session = build_session("loadloom-tests", "local[*]", settings)
+    # Started outside the repository, Spark's Python workers cannot import the package, as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("loadloom-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -115,6 +115,13 @@ def test_the_latest_version_wins_in_any_order_of_deliveries(spark, tmp_path, lay
     assert quarantined == [("01.csv", 5, "no_session_id"), ("02.csv", 4, "too_many_fields")]
 
 
+def test_a_delivery_without_sessions_changes_nothing(spark, tmp_path, layout):
+    deliveries = [write_export(tmp_path / "01.csv"), write_export(tmp_path / "02.csv", HEADER, line("x", 0, 1))]
+    for delivery in deliveries:
+        assert incremental.refresh_features(spark, [delivery], layout).isEmpty()
+    assert incremental.session_table(spark, layout.sessions).versions() == {}
+
+
 def test_a_delivery_rewrites_only_the_months_it_changes(spark, tmp_path, layout):
     first = write_export(tmp_path / "01.csv", HEADER, line(1, 0, 1), line(2, 1000, 1))
     second = write_export(tmp_path / "02.csv", HEADER, line(2, 1000, 7))
