@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.clock import floor_to_hour
@@ -49,9 +49,10 @@ def station_totals(sessions: DataFrame) -> DataFrame:
 
 def top_stations(totals: DataFrame, count: int = 15) -> DataFrame:
     """The ``count`` rows of :func:`station_totals` with the most energy, with their ``place``."""
-    order = (F.desc(LABEL), F.asc(STATION))
-    place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-    return totals.orderBy(*order).limit(count).select(place.alias("place"), "*")
+    leaders = totals.orderBy(F.desc(LABEL), STATION).limit(count)
+    entries = leaders.select(F.struct(-F.col(LABEL), STATION, F.struct("*").alias("row")).alias("entry"))
+    numbered = entries.agg(F.posexplode(F.sort_array(F.collect_list("entry"))).alias("position", "entry"))
+    return numbered.selectExpr("position + 1L AS place", "entry.row.*")
 
 
 def station_outliers(totals: DataFrame) -> DataFrame:

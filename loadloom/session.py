@@ -1,9 +1,12 @@
 """The Spark session used by the command line and the tests."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -24,4 +27,7 @@ def build_session(
 ) -> SparkSession:
     """Get or create a session. The library works on any session; these settings only tune it."""
     builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8":
+        logger.warning("Spark will skip local files with non-ASCII names; start it with LC_ALL=C.UTF-8")
+    return spark

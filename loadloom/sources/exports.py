@@ -15,7 +15,8 @@ from loadloom.operators.exports import classify_lines, header_layout
 from loadloom.operators.joins import lookup_join
 from loadloom.sources.scratch import temporary_table
 
-_PART = r"/export=([^/]+)/lines_before=(\d+)/[^/]+\z"
+# Spark's writers put a placeholder where a folder's value is empty.
+_PART = r"/export=(?:__HIVE_DEFAULT_PARTITION__)?([^/]*)/lines_before=(\d+)/[^/]+\z"
 
 
 def read_export_text(spark: SparkSession, locations: str | Sequence[str]) -> DataFrame:
