@@ -1,6 +1,6 @@
 """File-created events, and the model that was in production when each happened."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.naming import result_key
@@ -20,20 +20,21 @@ def announced_files(events: DataFrame, prefix: str = UPLOAD_PREFIX) -> DataFrame
 def with_model_in_force(announcements: DataFrame, versions: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``model_name`` of the latest registry version written by ``event_time``, and its ``model_file`` if saved.
 
-    This is an as-of join. Each version is listed under every day on which it was in force, so an
-    event meets only the versions of its own day, or of the day of the last promotion.
+    This is an as-of join. Each version is listed under every day from its own to the next one with
+    a promotion, so an event meets only the versions of its own day, or of the last such day.
     """
+    written_on = _day("written_at")
+    # At most one row per calendar day.
+    promotion_days = F.lit([day for (day,) in versions.select(written_on).distinct().collect()]).cast("array<date>")
+    listed_until = F.coalesce(F.array_min(F.filter(promotion_days, lambda day: day > written_on)), written_on)
     saved = catalog.select(F.col("file_name").alias("model_file")).distinct()
-    # The window sorts one short row per promotion; the history does not grow with the data.
-    until = F.coalesce(F.lead("written_at").over(Window.orderBy("written_at")), "written_at")
-    terms = versions.withColumn("until", until).join(saved, F.col("file_name") == F.col("model_file"), "left")
     daily = (
-        terms.withColumn("day", F.explode(F.sequence(_day("written_at"), _day("until"))))
+        versions.join(saved, F.col("file_name") == F.col("model_file"), "left")
+        .withColumn("day", F.explode(F.sequence(written_on, listed_until)))
         .groupBy("day")
         .agg(F.collect_list(F.struct("written_at", "model_name", "model_file")).alias("versions"))
     )
-    last_day = F.lit(versions.agg(F.max(_day("written_at"))).first()[0]).cast("date")
-    dated = announcements.withColumn("day", F.least(_day("event_time"), last_day))
+    dated = announcements.withColumn("day", F.least(_day("event_time"), F.array_max(promotion_days)))
     in_force = F.array_max(F.filter("versions", lambda version: version["written_at"] <= F.col("event_time")))
     return lookup_join(dated, daily, ["day"], spread_by="event_id", how="left").select(
         *announcements.columns, *(in_force[name].alias(name) for name in ("model_name", "model_file"))

@@ -21,6 +21,8 @@ from loadloom.sources.period_table import PeriodTable
 from loadloom.sources.scratch import materialize
 from loadloom.sources.tables import replace_partitions, write_table
 
+_STORED, _DELIVERED = "stored", "delivered"
+
 
 def session_table(spark: SparkSession, location: str) -> PeriodTable:
     """The stored sessions: the latest version of each, with the line it came from."""
@@ -43,33 +45,33 @@ def merge_delivery(spark: SparkSession, delivery: Sequence[str], table: str, qua
         rejected = exports.rejected_lines(lines)
         replace_partitions(rejected.withColumn("export", folder_name(F.col("file_name"))), quarantine, "export")
         delivered = materialize(exports.latest_versions(exports.loaded_sessions(lines)))
-    known = materialize(_already_stored(delivered, stored))
-    replaced, changes = known.where("superseded"), _without(delivered, known.where("NOT superseded"))
-    # A corrected session may move to another month, which changes the month it leaves too.
-    months = stored.periods_of(changes.select("start_plugin").union(replaced.select("start_plugin")))
-    stored.replace(_without(stored.read(months), replaced).unionByName(changes), months)
+    compared = materialize(_compare_with_stored(delivered, stored))
+    months = stored.periods_of(compared.select(F.explode("changed_starts").alias("start_plugin")))
+    old, new = stored.read(months).withColumn("copy", F.lit(_STORED)), delivered.withColumn("copy", F.lit(_DELIVERED))
+    outdated = compared.select("session_id", F.col("outdated_copy").alias("copy")).dropna()
+    stored.replace(lookup_join(old.unionByName(new), outdated, ["session_id", "copy"], how="left_anti"), months)
     return stored.read()
 
 
-def _already_stored(delivered: DataFrame, stored: PeriodTable) -> DataFrame:
-    """The id and start of each stored session that is delivered again, and whether that has ``superseded`` it.
+def _compare_with_stored(delivered: DataFrame, stored: PeriodTable) -> DataFrame:
+    """Per delivered session: its ``outdated_copy`` if it is already stored, and the ``changed_starts``.
 
     Only four stored columns are read, and only where the files hold ids in the delivered range.
     """
     lowest, highest = delivered.agg(F.min("session_id"), F.max("session_id")).first()
-    origin = F.struct(*exports.ORIGIN_TYPES)
-    return (
-        stored.read()
-        .where(F.col("session_id").between(lowest, highest))
-        .join(delivered.select("session_id", origin.alias("delivered_origin")), "session_id")
-        .select("session_id", "start_plugin", (F.col("delivered_origin") > origin).alias("superseded"))
+    version = F.struct(F.struct(*exports.ORIGIN_TYPES).alias("origin"), F.col("start_plugin").alias("start"))
+    known = stored.read().where(F.col("session_id").between(lowest, highest)).select("session_id", version.alias("old"))
+    pairs = delivered.select("session_id", version.alias("new")).join(known, "session_id", "left")
+    is_known, supersedes = F.isnotnull("old"), F.col("new.origin") > F.col("old.origin")
+    # A corrected session may move to another month, which changes the month it leaves too.
+    changed_starts = F.when(supersedes, F.array("old.start", "new.start")).when(~is_known, F.array("new.start"))
+    return pairs.select(
+        "session_id",
+        F.when(supersedes, _STORED).when(is_known, _DELIVERED).alias("outdated_copy"),
+        changed_starts.alias("changed_starts"),
     )
 
 
-def _without(sessions: DataFrame, unwanted: DataFrame) -> DataFrame:
-    return lookup_join(sessions, unwanted.select("session_id"), ["session_id"], how="left_anti")
-
-
 def refresh_features(spark: SparkSession, delivery: Sequence[str], layout: Layout) -> DataFrame:
     """Merge one delivery of export files, then bring the hourly and feature tables up to date.
 
