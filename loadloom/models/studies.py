@@ -1,4 +1,4 @@
-"""Experiments that judge models without saving or promoting any.
+"""Experiments that compare models without saving or promoting any.
 
 Each reads its feature table several times, so that table should be stored or materialized.
 """

@@ -1,4 +1,4 @@
-"""Queries that judge the models in ``saved_models``."""
+"""Queries that evaluate the models in ``saved_models``."""
 
 from pyspark.sql import DataFrame, SparkSession
 

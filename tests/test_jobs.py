@@ -11,6 +11,7 @@ from loadloom.models import families
 from loadloom.plans import prepare, score, train, upload_events
 from loadloom.schema import FEATURE_TYPES, FEATURES, REQUIRED_SESSION_TYPES, SESSION_TYPES
 from loadloom.sources.model_folder import latest_models, save_model
+from loadloom.sources.period_table import PeriodTable
 from loadloom.sources.registry import production_model
 from loadloom.sources.run_log import read_runs
 from tests import brute_force
@@ -26,6 +27,7 @@ from tests.support import (
     write_file,
 )
 
+VERSION_TYPES = {"written_at": "timestamp_ntz", "body": "string"}
 EVENT_TYPES = {
     "event_id": "bigint",
     "event_time": "timestamp_ntz",
@@ -43,6 +45,10 @@ def upload(spark, path, *lags):
     return write_file(spark, path, [feature_vector(lag_1=lag) for lag in lags], FEATURE_TYPES)
 
 
+def event(event_id, hour, *keys):
+    return {"event_id": event_id, "event_time": at(hour), "records": [{"s3": {"object": {"key": key}}} for key in keys]}
+
+
 def test_publishing_reads_every_parquet_file_below_the_folder(spark, tmp_path, layout):
     raw = tmp_path / "raw"
     write_file(spark, raw / "a.parquet", [{"session_id": 1}, {"session_id": 2}], REQUIRED_SESSION_TYPES)
@@ -170,14 +176,10 @@ def test_events_use_the_model_of_their_time_and_are_handled_once(spark, tmp_path
         {"written_at": at(hour), "body": json.dumps({"production": {"model_name": f"v{hour}", "model_path": path}})}
         for hour, path in in_production.items()
     ]
-    version_types = {"written_at": "timestamp_ntz", "body": "string"}
-    history = write_file(spark, tmp_path / "history.parquet", versions, version_types)
+    history = write_file(spark, tmp_path / "history.parquet", versions, VERSION_TYPES)
     upload(spark, tmp_path / "raw/a.parquet", 1, 2, math.nan)
     upload(spark, tmp_path / "raw/b/a.parquet", math.nan)
 
-    def event(event_id, hour, *keys):
-        return {"event_id": event_id, "event_time": at(hour), "records": [{"s3": {"object": {"key": k}}} for k in keys]}
-
     def handle(*events):
         table = write_file(spark, tmp_path / "events.parquet", events, EVENT_TYPES)
         index = upload_events.score_upload_events(
@@ -215,3 +217,28 @@ def test_events_use_the_model_of_their_time_and_are_handled_once(spark, tmp_path
         ("raw/a.parquet", 3, None),
         ("raw/b/a.parquet", 1, None),
     ]
+
+
+@pytest.fixture
+def handle_one_event(spark, tmp_path, layout):
+    """Handle an event, dated a century ahead, for an upload of two rows."""
+    upload(spark, tmp_path / "raw/a.parquet", 1, 2)
+    events = write_file(spark, tmp_path / "events.parquet", [event(1, 900_000, "raw/a.parquet")], EVENT_TYPES)
+    return lambda registry: upload_events.score_upload_events(
+        spark, events, str(tmp_path / "raw"), registry, layout.models, layout.published
+    )
+
+
+def test_an_event_run_that_stops_midway_leaves_no_second_copy(spark, layout, handle_one_event, monkeypatch):
+    put_in_production(spark, layout, linear_model(lag_1=2))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(PeriodTable, "upsert", lambda *_: 1 / 0)
+        handle_one_event(layout.registry)
+    assert tuples(handle_one_event(layout.registry), "status", "predicted_kwh") == [("scored", 6)]
+    assert spark.read.parquet(f"{layout.published}/predictions/event_rows").count() == 2
+
+
+def test_no_event_has_a_model_before_the_first_promotion(spark, tmp_path, layout, handle_one_event):
+    save_model(spark, linear_model(), "lr", layout.models, at(0))
+    empty_history = write_file(spark, tmp_path / "history.parquet", [], VERSION_TYPES)
+    assert tuples(handle_one_event(empty_history), "status", "result_key") == [("no_model", None)]
