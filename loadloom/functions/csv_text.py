@@ -22,7 +22,10 @@ _DAY_FIRST_TIME = r"^\d\d([./])\d\d\1(?!0000)\d{4} \d\d:\d\d(?::\d\d)?\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The text of each field of a line; null if a quote is never closed."""
+    """The text of each field of a line; null if a quote is never closed.
+
+    Matching field by field is slow, so it is left to the few lines with a separator inside quotes.
+    """
     pieces = F.split(line, SEPARATOR)
     matched = F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(_FIELD), 1)
     return (

@@ -21,6 +21,7 @@ from loadloom.sources.period_table import PeriodTable
 from loadloom.sources.scratch import materialize
 from loadloom.sources.tables import replace_partitions, write_table
 
+# The two copies that a session can have during a merge.
 _STORED, _DELIVERED = "stored", "delivered"
 
 
@@ -47,7 +48,8 @@ def merge_delivery(spark: SparkSession, delivery: Sequence[str], table: str, qua
         delivered = materialize(exports.latest_versions(exports.loaded_sessions(lines)))
     compared = materialize(_compare_with_stored(delivered, stored))
     months = stored.periods_of(compared.select(F.explode("changed_starts").alias("start_plugin")))
-    old, new = stored.read(months).withColumn("copy", F.lit(_STORED)), delivered.withColumn("copy", F.lit(_DELIVERED))
+    old = stored.read(months).withColumn("copy", F.lit(_STORED))
+    new = delivered.withColumn("copy", F.lit(_DELIVERED))
     outdated = compared.select("session_id", F.col("outdated_copy").alias("copy")).dropna()
     stored.replace(lookup_join(old.unionByName(new), outdated, ["session_id", "copy"], how="left_anti"), months)
     return stored.read()

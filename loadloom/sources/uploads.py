@@ -16,7 +16,7 @@ from loadloom.schema import quoted, require_columns
 from loadloom.sources import files
 from loadloom.sources.tables import read_parquet_files
 
-ROWS_PER_RUN = 250_000
+ROWS_PER_CHUNK = 250_000
 
 # Stands for a column that a file lacks. No feature has this value, and both 64-bit types hold it exactly.
 _ABSENT = -7_340_918_265_017_433
@@ -60,9 +60,9 @@ def with_upload_keys(scan: DataFrame, folder: str) -> DataFrame:
 
 
 def gather_uploads(rows: DataFrame) -> DataFrame:
-    """Bring each upload's rows together, those of a large one in runs of :data:`ROWS_PER_RUN`.
+    """Bring each upload's rows together, those of a large one in chunks of :data:`ROWS_PER_CHUNK`.
 
     Writing many small uploads costs time per file and not per byte, so every core gets a share.
     """
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
-    return rows.repartition(tasks, "object_key", F.expr(f"row_no div {ROWS_PER_RUN}"))
+    return rows.repartition(tasks, "object_key", F.expr(f"row_no div {ROWS_PER_CHUNK}"))

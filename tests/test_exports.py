@@ -115,6 +115,17 @@ def test_the_latest_version_wins_in_any_order_of_deliveries(spark, tmp_path, lay
     assert quarantined == [("01.csv", 5, "no_session_id"), ("02.csv", 4, "too_many_fields")]
 
 
+def test_a_merge_needs_no_broadcast(spark, tmp_path, layout, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    oldest = write_export(tmp_path / "01.csv", HEADER, line(1, 0, 1))
+    middle = write_export(tmp_path / "02.csv", HEADER, line(1, 0, 2), line(2, 0, 2))
+    newest = write_export(tmp_path / "03.csv", HEADER, line(2, 0, 3), line(3, 0, 3))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        for delivery in ([middle], [oldest, newest]):
+            merged = incremental.merge_delivery(spark, delivery, layout.sessions, layout.quarantine)
+    assert tuples(merged, "session_id", "el_kwh") == [(1, 2), (2, 3), (3, 3)]
+
+
 def test_a_delivery_without_sessions_changes_nothing(spark, tmp_path, layout):
     deliveries = [write_export(tmp_path / "01.csv"), write_export(tmp_path / "02.csv", HEADER, line("x", 0, 1))]
     for delivery in deliveries:
