@@ -1,9 +1,17 @@
-"""Control over how often an expensive column is computed."""
+"""Working columns: what to call them, and how often they are computed."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """``name``, with as many underscores in front as it takes to differ from every column of the tables."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def with_column_once(table: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly expression, such as a parser, that later filters depend on.
 
