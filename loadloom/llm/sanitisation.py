@@ -151,4 +151,5 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
     """All rows and columns, with a :func:`placeholder` in ``text`` for each span of :func:`find_personal_data`."""
     name = unused_name("sanitised", docs)
     sanitised = replace_spans(F.col("row.text").cast("string"), F.col("spans"), placeholder).alias(name)
-    return with_text(_rows_with_spans(docs, disclosure).select("row.*", sanitised), F.col(name)).drop(name)
+    rows = _rows_with_spans(docs, disclosure).select("row", sanitised).select("row.*", name)
+    return with_text(rows, F.col(name)).drop(name)
