@@ -33,20 +33,33 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 
 
 def shallow_tree(residuals: np.ndarray, curvatures: np.ndarray, depth: int, penalty: float) -> np.ndarray:
-    """The Newton step of a greedy tree over a grid of summed residuals and curvatures, as a table like them."""
+    """The Newton step of a greedy tree over one feature's summed residuals and curvatures, as a table like them."""
     total, total_curvature = residuals.sum(), curvatures.sum()
-    best_gain, best_cut = total**2 / (total_curvature + penalty), None
-    for axis in range(residuals.ndim if depth else 0):
-        others = tuple(other for other in range(residuals.ndim) if other != axis)
-        left, left_curvature = residuals.sum(others).cumsum()[:-1], curvatures.sum(others).cumsum()[:-1]
-        gains = left**2 / (left_curvature + penalty)
-        gains += (total - left) ** 2 / (total_curvature - left_curvature + penalty)
-        if len(gains) and gains.max() > best_gain:
-            best_gain, best_cut = gains.max(), ([gains.argmax() + 1], axis)
-    if best_cut is None:
-        return np.full(residuals.shape, total / (total_curvature + penalty))
-    sides = zip(np.split(residuals, *best_cut), np.split(curvatures, *best_cut))
-    return np.concatenate([shallow_tree(*side, depth - 1, penalty) for side in sides], axis=best_cut[1])
+    left, left_curvature = residuals.cumsum()[:-1], curvatures.cumsum()[:-1]
+    gains = left**2 / (left_curvature + penalty) + (total - left) ** 2 / (total_curvature - left_curvature + penalty)
+    if not depth or gains.max(initial=0) <= total**2 / (total_curvature + penalty):
+        return np.full(len(residuals), total / (total_curvature + penalty))
+    sides = zip(*(np.split(sums, [gains.argmax() + 1]) for sums in (residuals, curvatures)))
+    return np.concatenate([shallow_tree(*side, depth - 1, penalty) for side in sides])
+
+
+def _quadrant_sums(grid: np.ndarray) -> np.ndarray:
+    """At ``[i, j, row, column]``: the sum on side ``i`` of a cut after that row, and side ``j`` of that column."""
+    corner = grid.cumsum(axis=0).cumsum(axis=1)
+    rows, columns = corner[:, -1:], corner[-1:]
+    return np.array([[corner, rows - corner], [columns - corner, corner[-1, -1] - rows - columns + corner]])
+
+
+def quadrant_tree(residuals: np.ndarray, curvatures: np.ndarray, penalty: float) -> np.ndarray:
+    """The Newton step of the best tree that cuts each of two features once (Lou et al., 2013).
+
+    Both cuts are chosen together, because in a pure interaction neither gains anything alone.
+    """
+    sums = _quadrant_sums(residuals)
+    steps = sums / (_quadrant_sums(curvatures) + penalty)
+    row, column = np.unravel_index((steps * sums).sum(axis=(0, 1)).argmax(), residuals.shape)
+    rows, columns = np.indices(residuals.shape)
+    return steps[1 * (rows > row), 1 * (columns > column), row, column]
 
 
 def bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
@@ -102,7 +115,10 @@ def fit_additive_model(features: np.ndarray, labels: np.ndarray, boosting: Boost
             np.bincount(cells, values, math.prod(shape)).reshape(shape).astype(float)
             for values in (labels - predicted, predicted * (1 - predicted))
         )
-        tree = shallow_tree(residuals, curvatures, boosting.tree_depth, boosting.leaf_penalty)
+        if len(shape) == 1:
+            tree = shallow_tree(residuals, curvatures, boosting.tree_depth, boosting.leaf_penalty)
+        else:
+            tree = quadrant_tree(residuals, curvatures, boosting.leaf_penalty)
         return tree, (tree * residuals).sum()
 
     def boost(terms: list[Term], cycles: int) -> None:
