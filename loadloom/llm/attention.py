@@ -137,26 +137,31 @@ class AttentionModel:
 
     def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each text between consecutive ``offsets``, from overlapping windows."""
-        network, totals = _Network(self), np.zeros(len(offsets) - 1)
+        network, totals = Network(self), np.zeros(len(offsets) - 1)
         for windows in cut_windows(ids, offsets, self.sizes):
             of_subwords = np.log(network.forward(windows)) + self.log_share.take(windows.targets)
             np.add.at(totals, windows.texts, _row_sums(of_subwords * windows.counted).ravel())
         return totals / math.log(10)
 
     def trained_on(self, ids: np.ndarray, offsets: np.ndarray, learning_rate: float, seed: int) -> "AttentionModel":
-        """The model after one pass of Adagrad over the texts, in windows that do not overlap."""
-        model = replace(self, weights=self.weights.copy())
-        network, squares = _Network(model), np.ones_like(model.weights)
+        """The model after one pass of Adagrad over the texts, in windows that do not overlap.
+
+        The projections take smaller steps, or attention would settle on one position before it has learned which.
+        """
+        model, rates = replace(self, weights=self.weights.copy()), np.full_like(self.weights, learning_rate)
+        for name in ("query", "key", "value"):
+            getattr(self.sizes.named(rates), name)[:] /= self.sizes.width
+        network, squares = Network(model), np.ones_like(model.weights)
         for windows in cut_windows(ids, offsets, replace(self.sizes, overlap=0), np.random.default_rng(seed)):
             network.forward(windows)
             gradient = network.backward(windows)
             squares += np.square(gradient)
             gradient /= np.sqrt(squares)
-            model.weights[:] -= learning_rate * gradient
+            model.weights[:] -= rates * gradient
         return model
 
 
-class _Network:
+class Network:
     """The arithmetic of a model on batches of windows. ``backward`` uses what the last ``forward`` left."""
 
     def __init__(self, model: AttentionModel):
@@ -184,7 +189,7 @@ class _Network:
         self.attended = self.attention @ self.values
         self.attended *= self.attention_scale
 
-        self.hidden = np.tanh(self.inputs + self.attended.reshape(self.inputs.shape))
+        self.hidden = self.inputs + self.attended.reshape(self.inputs.shape)
         logits = weights.output.T @ self.hidden.T
         logits += weights.bias[:, None]
         self.odds = _exponentiate(logits)
@@ -202,7 +207,6 @@ class _Network:
         gradient.bias[:] = _row_sums(d_logits).ravel()
         gradient.output[:] = (d_logits @ self.hidden).T
         d_inputs = d_logits.T @ weights.output.T
-        d_inputs *= 1 - np.square(self.hidden)
 
         d_attended = d_inputs.reshape(shape) * self.attention_scale
         d_scores = d_attended @ self.values.mT
