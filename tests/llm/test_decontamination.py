@@ -15,7 +15,8 @@ EITHER_SIZE = pytest.mark.parametrize("limits", [Limits(), Limits(shard_bytes=70
 
 
 def benchmark(spark, items=ITEMS):
-    return from_records(spark, [{"item_id": n, "text": text} for n, text in items], {"item_id": "int", "text": "string"})
+    rows = [{"item_id": item_id, "text": text} for item_id, text in items]
+    return from_records(spark, rows, {"item_id": "int", "text": "string"})
 
 
 @settings(max_examples=500)

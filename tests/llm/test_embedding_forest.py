@@ -44,7 +44,8 @@ def test_a_forest_for_any_size_brings_pairs_at_the_threshold_together(n_vectors)
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     vectors = np.vstack([*pairs_at(0.9001, 1000, 1), *pairs_at(0.8999, 1000, 2)])
     forest = Forest.sized_for(len(vectors), 0.9, leaf_size=200)
-    links = [n for _, n in tuples(near_duplicate_vectors(embeddings(spark, vectors), forest=forest), "vec_id", "n_links")]
+    found = near_duplicate_vectors(embeddings(spark, vectors), forest=forest)
+    links = [row["n_links"] for row in records(found, "vec_id")]
     assert set(links[:2000]) <= {0, 1} and sum(links[:2000]) > 0.98 * 2000
     assert not any(links[2000:])
 

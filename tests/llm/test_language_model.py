@@ -81,7 +81,8 @@ def test_the_gradient_matches_finite_differences(model):
 
     network = Network(model)
     network.forward(windows)
-    numeric = [(loss(model.weights + step) - loss(model.weights - step)) / 2e-6 for step in 1e-6 * np.eye(model.weights.size)]
+    steps = 1e-6 * np.eye(model.weights.size)
+    numeric = [(loss(model.weights + step) - loss(model.weights - step)) / 2e-6 for step in steps]
     assert network.backward(windows) == pytest.approx(numeric, abs=1e-6)
 
 

@@ -53,7 +53,8 @@ def test_notices_inside_a_work_are_found_and_the_strictest_terms_win(spark):
 
 
 def test_an_own_catalogue_and_odd_rows(spark, without_broadcasts):
-    entries = [("Own", "unheard of", "Two words!"), ("Own", "permissive", "two words"), ("Blank", None, "..."), (None,) * 3]
+    entries = [("Own", "unheard of", "Two words!"), ("Own", "permissive", "two words")]
+    entries += [("Blank", None, "..."), (None, None, None)]
     types = dict.fromkeys(("licence", "terms", "text"), "string")
     catalogue = from_records(spark, [dict(zip(types, entry)) for entry in entries], types)
     docs = documents(spark, [*ODD_TEXTS, "a line\n" * 100_000], doc_id=[None, *range(len(ODD_TEXTS))])

@@ -50,7 +50,8 @@ def test_the_trie_join_finds_each_close_pair_under_a_root_once(monkeypatch, max_
     monkeypatch.setattr(simhash, "PAIRS_PER_STEP", 500)
     fingerprints = np.random.default_rng(0).permutation(np.unique(clustered_fingerprints(600, 5, seed=1)))
     roots = np.arange(len(fingerprints)) % 2
-    found = [tuple(sorted(pair)) for sides in simhash.trie_self_join(roots, fingerprints, max_distance) for pair in zip(*sides)]
+    portions = simhash.trie_self_join(roots, fingerprints, max_distance)
+    found = [tuple(sorted(pair)) for sides in portions for pair in zip(*sides)]
     assert sorted(found) == [pair for pair in close_pairs(fingerprints, max_distance) if sum(pair) % 2 == 0]
 
 
