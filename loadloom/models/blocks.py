@@ -39,12 +39,21 @@ class Blocks:
         return cls(rows.mapInArrow(to_blocks, _SCHEMA), tasks)
 
     def map(self, change: Callable[..., Arrays]) -> "Blocks":
-        """Replace each block by ``change(*arrays)`` and checkpoint the result."""
+        """Replace each block by ``change(*arrays)`` and release the old ones.
+
+        The result is checkpointed, so that it survives any loss, and read from the executors' memory.
+        """
 
         def change_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _pack(change(*arrays) for arrays in _unpack(batches))
 
-        return Blocks(materialize(self.table.mapInArrow(change_all, _SCHEMA)), self.tasks)
+        changed = materialize(self.table.mapInArrow(change_all, _SCHEMA))
+        self.release()
+        return Blocks(changed.persist(), self.tasks)
+
+    def release(self) -> None:
+        """Free the memory that the blocks take on the executors."""
+        self.table.unpersist()
 
     def sum(self, measure: Callable[..., Arrays]) -> Arrays:
         """Add up ``measure(*arrays)`` over all blocks. Its shapes must not depend on the block."""

@@ -1,13 +1,12 @@
-"""Gradient-boosted squared-error trees in 30 passes over the data, however many trees there are.
+"""Gradient-boosted squared-error trees, from histograms that tasks add up over all rows.
 
-MLlib's ``GBTRegressor`` runs a Spark job for each level of each tree: 10,000 jobs for 2,000 trees.
-Here many trees share each pass. Every pass starts a new cohort of trees, and gives all growing
-cohorts one more level from histograms of the current residuals. Once a cohort is full-grown, the
-next boosting rounds each take its best tree.
+Every round grows its own tree, with all features on offer at every split. One pass over the data gives
+a tree one level, so growing trees strictly one after another takes six passes each. With a look-ahead,
+every pass plants new trees and gives all unfinished ones a level. Their splits are then chosen on the
+residuals of the finished trees less what the older unfinished trees predict so far.
 
-Every split and every leaf is computed from all rows. A leaf is exactly the learning rate times the
-mean residual that all earlier trees leave in it, so the training error can never rise. Only the
-splits are chosen a few rounds ahead of their use, and a tree can be taken in more than one round.
+Either way, a leaf is exactly the learning rate times the mean residual that all earlier trees leave in
+it, so the training error can never rise.
 """
 
 import math
@@ -22,23 +21,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.models.blocks import Arrays, Blocks
-from loadloom.models.cohort import BINS, LEAVES, Cohort
+from loadloom.models.cohort import BINS, Cohort, Rules
 from loadloom.models.model import DemandModel
 from loadloom.models.training_set import TrainingSet
-from loadloom.models.tree import MAX_DEPTH, SEED, as_matrix
+from loadloom.models.tree import as_matrix
 from loadloom.operators.splits import SIDE, TEST, TRAIN
 from loadloom.schema import FEATURES, LABEL
 
-COHORTS = 25
-
-# Each level of a tree chooses among this share of the features, which makes a cohort's trees differ.
-FEATURE_SHARE = 0.4
+# By default, the learning rates of the trees that one pass plants add up to no more than this.
+RATE_PER_PASS = 0.8
+MAX_DEFAULT_LOOK_AHEAD = 32
 
 # The residuals are checkpointed after this many cohorts; in between, each pass subtracts them anew.
-COHORTS_PER_CHECKPOINT = 6
-
-# A cohort, and what the rounds that took its trees predict together in each of its leaves.
-_Step = tuple[Cohort, np.ndarray]
+COHORTS_PER_CHECKPOINT = 8
 
 
 def fit(
@@ -48,77 +43,92 @@ def fit(
     trees: int,
     learning_rate: float,
     min_leaf_rows: int = 1,
-    cohort_size: int = 8,
-    cohorts: int = COHORTS,
+    look_ahead: int | None = None,
 ) -> DemandModel:
     """Boost ``trees`` trees from the mean label, without early stopping.
 
-    More ``cohorts`` mean fresher splits, at one more pass each.
+    ``look_ahead`` is the number of trees that each pass plants while earlier ones are still growing, so a fit takes
+    about ``trees / look_ahead`` passes. With 0 a tree waits until the one before is finished: plain boosting.
     """
+    if look_ahead is None:
+        look_ahead = min(math.floor(RATE_PER_PASS / learning_rate), MAX_DEFAULT_LOOK_AHEAD)
+    if look_ahead < 0:
+        raise ValueError(f"The look-ahead cannot be negative; got {look_ahead}")
     data = TrainingSet.prepare(train, features)
-    blocks, edges, mean = _binned(Blocks.of(data.rows, data.tasks))
-    rounds = math.ceil(trees / cohorts)
-    random = np.random.default_rng(SEED)
-    fitted, growing, steps = [], [], []
-    while len(fitted) < trees:
-        if len(fitted) + rounds * len(growing) < trees:
-            growing.append(Cohort(cohort_size))
-        grown = growing.pop(0) if len(growing[0].levels) == MAX_DEPTH else None
-        offers = [_offer(random, len(features), cohort_size) for _ in growing]
-        if len(steps) == COHORTS_PER_CHECKPOINT:
-            blocks, steps = blocks.map(partial(_after, steps)), []
-
-        totals = iter(blocks.sum(partial(_measure, steps, list(zip(growing, offers)), grown)))
-
-        growing = [
-            cohort.deepen(next(totals), next(totals), offered, min_leaf_rows)
-            for cohort, offered in zip(growing, offers)
-        ]
-        if grown:
-            predicted = np.zeros((cohort_size, LEAVES))
-            for number, values in grown.boost(*totals, min(rounds, trees - len(fitted)), learning_rate):
-                fitted.append(grown.tree(number, values, edges))
-                predicted[number] += values
-            steps.append((grown, predicted.ravel()))
+    count, mean, spread = data.rows.agg(F.count("*"), F.avg(LABEL), F.max(LABEL) - F.min(LABEL)).first()
+    rules = Rules(learning_rate, min_leaf_rows, unit=math.ulp(4 * count * (spread or 1.0)))
+    rows = Blocks.of(data.rows, data.tasks)
+    edges = bin_edges(rows, len(features), count)
+
+    def to_bins(matrix: np.ndarray) -> Arrays:
+        return np.array(list(map(np.searchsorted, edges, matrix.T)), np.uint8), rules.rounded(matrix[:, -1] - mean)
+
+    cohorts = _grow(rows.map(to_bins), trees, look_ahead, rules)
+    fitted = [cohort.tree(number, edges) for cohort in cohorts for number in range(cohort.size)]
     return DemandModel(mean, trees=fitted, features=tuple(features))
 
 
-def _binned(rows: Blocks) -> tuple[Blocks, np.ndarray, float]:
-    """The rows as bins and residuals, the upper edges of each feature's bins, and the mean label."""
+def _grow(blocks: Blocks, trees: int, look_ahead: int, rules: Rules) -> Iterator[Cohort]:
+    """The finished cohorts in order, from blocks of bins and residuals."""
+    unplanted, growing, not_subtracted = trees, [], []
+    try:
+        while unplanted or growing:
+            if unplanted and (look_ahead or not growing):
+                growing.append(Cohort.planted(min(look_ahead or 1, unplanted)))
+                unplanted -= growing[-1].size
+            if len(not_subtracted) == COHORTS_PER_CHECKPOINT:
+                blocks, not_subtracted = blocks.map(partial(_after, not_subtracted)), []
+            totals = iter(blocks.sum(partial(_measure, not_subtracted, growing)))
+            if growing[0].is_full_grown:
+                not_subtracted.append(growing.pop(0).finished(next(totals), next(totals), rules))
+                yield not_subtracted[-1]
+            growing = [cohort.deepened(next(totals), next(totals), rules) for cohort in growing]
+    finally:
+        blocks.release()
 
-    def summarize(matrix: np.ndarray) -> Arrays:
-        # Rows were dealt out at random, so the blocks' quantiles average to those of the table.
-        quantiles = np.quantile(matrix[:, :-1], np.arange(1, BINS) / BINS, axis=0, method="lower").T
-        return len(matrix), matrix[:, -1].sum(), quantiles * len(matrix)
 
-    count, label_sum, quantile_sum = rows.sum(summarize)
-    mean, quantiles = label_sum / count, (quantile_sum / count).round(9).astype(np.float32).astype(float)
-    # An edge lies just above its value, so values that differ only by rounding stay in one bin.
-    edges = quantiles + 1e-6 * np.abs(quantiles) + 1e-9
+def _in_order(bits: np.ndarray) -> np.ndarray:
+    """The bits of single-precision numbers as integers that sort like them, or such integers as those bits."""
+    return bits ^ ((bits >> 31) & 0x7FFFFFFF)
 
-    def to_bins(matrix: np.ndarray) -> Arrays:
-        return np.array(list(map(np.searchsorted, edges, matrix.T)), np.uint8), matrix[:, -1] - mean
 
-    return rows.map(to_bins), edges, mean
+def _rows_below(candidates: np.ndarray, matrix: np.ndarray) -> Arrays:
+    largest = np.finfo(np.float32).max
+    keys = np.sort(_in_order(matrix.T.clip(-largest, largest).round(9).astype(np.float32).view(np.int32)))
+    return [np.array(list(map(np.searchsorted, keys, candidates)))]
+
 
+def bin_edges(rows: Blocks, n_features: int, count: int) -> np.ndarray:
+    """The upper edges of each feature's bins: its quantiles over the whole table, exact in single precision.
 
-def _offer(random: np.random.Generator, features: int, trees: int) -> np.ndarray:
-    """A random choice of features for each tree, in the form that :meth:`Cohort.histograms` takes."""
-    return random.random((features, trees)).argsort(axis=0)[: math.ceil(FEATURE_SHARE * features)]
+    Each of four passes settles one more byte of every quantile, by counting the rows below each of its values.
+    """
+    ranks = (count - 1) * np.arange(1, BINS)[:, None] // BINS
+    keys = np.full((n_features, BINS - 1, 1), -(2**31))
+    for shift in (24, 16, 8, 0):
+        (below,) = rows.sum(lambda matrix: _rows_below(keys + (np.arange(256) << shift), matrix))
+        keys = keys + (((below <= ranks).sum(axis=2, keepdims=True) - 1) << shift)
+    quantiles = _in_order(keys[..., 0].astype(np.int32)).view(np.float32).astype(float)
+    # An edge lies just above its value, so values that differ only by rounding stay in one bin.
+    return quantiles + 1e-6 * np.abs(quantiles) + 1e-9
 
 
-def _after(steps: Sequence[_Step], bins: np.ndarray, residuals: np.ndarray) -> Arrays:
-    """A block with the predictions of the steps taken off its residuals."""
-    return bins, residuals - sum(predicted[cohort.nodes_of(bins)].sum(axis=0) for cohort, predicted in steps)
+def _after(finished: Sequence[Cohort], bins: np.ndarray, residuals: np.ndarray) -> Arrays:
+    """A block with the cohorts' predictions taken off its residuals."""
+    return bins, residuals - sum(cohort.values.take(cohort.nodes_of(bins)).sum(axis=0) for cohort in finished)
 
 
-def _measure(
-    steps: Sequence[_Step], growing: Sequence[tuple[Cohort, np.ndarray]], grown: Cohort | None, *block: np.ndarray
-) -> Arrays:
-    """What one pass needs from a block: two arrays for each growing cohort, then two for the grown one."""
-    block = _after(steps, *block)
-    histograms = [totals for cohort, offered in growing for totals in cohort.histograms(*block, offered)]
-    return histograms + grown.leaf_totals(*block) if grown else histograms
+def _measure(finished: Sequence[Cohort], growing: Sequence[Cohort], *block: np.ndarray) -> Arrays:
+    """What one pass needs from a block: two arrays for each growing cohort, the oldest first."""
+    (bins, residuals), totals = _after(finished, *block), []
+    for cohort in growing:
+        nodes = cohort.nodes_of(bins)
+        if cohort.is_full_grown:
+            totals += cohort.leaf_totals(nodes, residuals)
+        else:
+            totals += cohort.histograms(nodes, bins, residuals)
+        residuals = residuals - cohort.values.take(nodes).sum(axis=0)
+    return totals
 
 
 def loss_curve(model: DemandModel, split: DataFrame) -> DataFrame:

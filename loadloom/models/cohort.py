@@ -4,8 +4,7 @@ Rows come as ``bins``, a matrix of bin numbers with one line per feature, and th
 """
 
 import sys
-from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark import cloudpickle
@@ -19,77 +18,124 @@ LEAVES = 2**MAX_DEPTH
 _UNSPLIT = BINS - 1
 
 
+@dataclass(frozen=True)
+class Rules:
+    """How nodes are split and valued.
+
+    Residuals and values are whole multiples of ``unit``, a power of two so chosen that no sum of them is ever
+    rounded. The trees therefore do not depend on the order of the rows or on how they are divided.
+    """
+
+    learning_rate: float
+    min_leaf_rows: int
+    unit: float
+
+    def rounded(self, values: np.ndarray) -> np.ndarray:
+        """The nearest multiples of the unit."""
+        return np.rint(values / self.unit) * self.unit
+
+    def node_values(self, sums: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The learning rate times the mean residual of each node."""
+        return self.rounded(self.learning_rate * sums / np.maximum(rows, 1))
+
+
 @dataclass(frozen=True, eq=False)
 class Cohort:
     """``size`` trees of equal depth. Each of ``levels`` gives its nodes a feature and the last bin that goes left.
 
     The nodes of a level are numbered through all trees, so the children of node ``n`` are ``2n`` and ``2n + 1``.
+    ``values`` is what the deepest nodes predict; until the cohort is :meth:`finished`, that is provisional.
     """
 
     size: int
+    values: np.ndarray
     levels: tuple[tuple[np.ndarray, np.ndarray], ...] = ()
 
+    @classmethod
+    def planted(cls, size: int) -> "Cohort":
+        """Trees that are only roots and predict nothing."""
+        return cls(size, np.zeros(size))
+
+    @property
+    def is_full_grown(self) -> bool:
+        """Whether only the leaves' final values are still to be found."""
+        return len(self.levels) == MAX_DEPTH
+
     def nodes_of(self, bins: np.ndarray) -> np.ndarray:
-        """The deepest node of each row, with one line per tree."""
+        """The deepest node of each row, with one line per tree. Bare roots are all alike, and get one line."""
         cells, rows = bins.ravel(), np.arange(bins.shape[1])
+        if not self.levels:
+            return np.zeros((1, len(rows)), np.intp)
         nodes = np.arange(self.size)[:, None]
         for feature, cut in self.levels:
-            nodes = 2 * nodes + (cells[(feature * len(rows))[nodes] + rows] > cut[nodes])
-        return np.broadcast_to(nodes, (self.size, len(rows)))
-
-    def histograms(self, bins: np.ndarray, residuals: np.ndarray, offered: np.ndarray) -> list[np.ndarray]:
-        """Row counts and residual sums by offer, node and bin. Each line of ``offered`` has one feature per tree."""
-        first_cells, weights = self.nodes_of(bins) * BINS, np.tile(residuals, self.size)
-        length = self.size * 2 ** len(self.levels) * BINS
-        counts, sums = [], []
-        for features in offered:
-            cells = (first_cells + bins[features]).ravel()
-            counts.append(np.bincount(cells, minlength=length))
-            sums.append(np.bincount(cells, weights, length))
-        return [np.reshape(totals, (len(offered), -1, BINS)) for totals in (counts, sums)]
-
-    def deepen(self, counts: np.ndarray, sums: np.ndarray, offered: np.ndarray, min_leaf_rows: int) -> "Cohort":
-        """Add a level, splitting each node where its :meth:`histograms` show the largest fall in squared error."""
-        left_rows, left_sum = counts.cumsum(axis=2, dtype=float), sums.cumsum(axis=2)
-        rows, total = left_rows[..., -1:], left_sum[..., -1:]
-        allowed = np.minimum(left_rows, rows - left_rows) >= min_leaf_rows
-        gain = allowed * (left_sum * rows - total * left_rows) ** 2 / np.maximum(left_rows * (rows - left_rows), 1)
-        by_node = np.concatenate(gain, axis=1)
-        offer, cut = np.divmod(by_node.argmax(axis=1), BINS)
-        tree = np.arange(len(by_node)) >> len(self.levels)
-        level = offered[offer, tree], np.where(by_node.any(axis=1), cut, _UNSPLIT).astype(np.uint8)
-        return Cohort(self.size, (*self.levels, level))
-
-    def leaf_totals(self, bins: np.ndarray, residuals: np.ndarray) -> list[np.ndarray]:
+            nodes = 2 * nodes + (cells.take((feature * len(rows)).take(nodes) + rows) > cut.take(nodes))
+        return nodes
+
+    def histograms(self, nodes: np.ndarray, bins: np.ndarray, residuals: np.ndarray) -> list[np.ndarray]:
+        """Row counts and residual sums by node, feature and bin."""
+        first_cells, weights = nodes * BINS, np.tile(residuals, len(nodes))
+        n_nodes = len(nodes) << len(self.levels)
+        counts, sums = np.empty((2, n_nodes, len(bins), BINS))
+        for feature, own_bins in enumerate(bins):
+            cells = (first_cells + own_bins).ravel()
+            counts[:, feature] = np.bincount(cells, minlength=n_nodes * BINS).reshape(n_nodes, BINS)
+            sums[:, feature] = np.bincount(cells, weights, n_nodes * BINS).reshape(n_nodes, BINS)
+        return [counts, sums]
+
+    def deepened(self, counts: np.ndarray, sums: np.ndarray, rules: Rules) -> "Cohort":
+        """Add a level, splitting each node where its :meth:`histograms` show the largest fall in squared error.
+
+        The roots share one histogram, so each in turn takes the best split among the features least used so far.
+        """
+        left_rows, left_sum = counts.cumsum(axis=2), sums.cumsum(axis=2)
+        rows, total = left_rows[:, :1, -1:], left_sum[:, :1, -1:]
+        right_rows = rows - left_rows
+        gain = np.square(left_sum * rows - total * left_rows) / np.maximum(left_rows * right_rows, 1)
+        gain *= (counts > 0) & (left_rows >= rules.min_leaf_rows) & (right_rows >= rules.min_leaf_rows)
+        if self.levels:
+            node, choice = np.arange(len(gain)), gain.reshape(len(gain), -1).argmax(axis=1)
+        else:
+            rank_in_feature = np.argsort(np.argsort(-gain, kind="stable"))
+            ranking = np.lexsort((-gain.ravel(), rank_in_feature.ravel(), gain.ravel() == 0))
+            node, choice = np.zeros(self.size, np.intp), np.resize(ranking[: np.count_nonzero(gain) or 1], self.size)
+        feature, cut = np.divmod(choice, BINS)
+        cut = np.where(gain[node, feature, cut] > 0, cut, _UNSPLIT).astype(np.uint8)
+        child_sums, child_rows = (
+            np.column_stack([left[node, feature, cut], left[node, 0, -1] - left[node, feature, cut]]).ravel()
+            for left in (left_sum, left_rows)
+        )
+        return Cohort(self.size, rules.node_values(child_sums, child_rows), (*self.levels, (feature, cut)))
+
+    def leaf_totals(self, leaves: np.ndarray, residuals: np.ndarray) -> list[np.ndarray]:
         """For a full-grown cohort: the rows that each two leaves have in common, and each leaf's residual sum."""
-        leaves, length = self.nodes_of(bins), self.size * LEAVES
-        shared = [np.bincount((own % LEAVES * length + leaves).ravel(), minlength=LEAVES * length) for own in leaves]
+        length = self.size * LEAVES
+        shared = [
+            np.bincount((own % LEAVES * length + leaves[number:]).ravel(), minlength=LEAVES * length)
+            for number, own in enumerate(leaves)
+        ]
         sums = np.bincount(leaves.ravel(), np.tile(residuals, self.size), length)
         return [np.reshape(shared, (length, length)), sums]
 
-    def boost(
-        self, shared: np.ndarray, sums: np.ndarray, rounds: int, learning_rate: float
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        """For each round, the tree that lowers the squared error most and its leaf values.
+    def finished(self, shared: np.ndarray, sums: np.ndarray, rules: Rules) -> "Cohort":
+        """Give each tree in turn its final leaves, from the residuals that all trees before it leave.
 
-        A round changes the residual sum of any leaf by the rows it shares with the chosen tree's
-        leaves, so the :meth:`leaf_totals` stay exact without another look at the rows.
+        A tree changes the residual sum of a later tree's leaf by the rows they share, so the
+        :meth:`leaf_totals` stay exact without another look at the rows.
         """
-        rows = np.maximum(shared.diagonal(), 1).reshape(self.size, LEAVES)
-        sums = sums.reshape(rows.shape)
-        for _ in range(rounds):
-            best = (sums**2 / rows).sum(axis=1).argmax()
-            values = learning_rate * sums[best] / rows[best]
-            sums = sums - (values @ shared[best * LEAVES : (best + 1) * LEAVES]).reshape(rows.shape)
-            yield best, values
-
-    def tree(self, number: int, leaf_values: np.ndarray, edges: np.ndarray) -> Tree:
+        values = np.zeros(len(sums))
+        for first in range(0, len(sums), LEAVES):
+            own = slice(first, first + LEAVES)
+            values[own] = rules.node_values(sums[own], shared.diagonal()[own])
+            sums = sums - values[own] @ shared[own]
+        return replace(self, values=values)
+
+    def tree(self, number: int, edges: np.ndarray) -> Tree:
         """One of the trees in its saved form. ``edges`` holds the upper edges of each feature's bins."""
         nodes = []
 
         def add(depth: int, node: int) -> int:
             if depth == len(self.levels):
-                nodes.append({"leaf_value": leaf_values[node % LEAVES]})
+                nodes.append({"leaf_value": self.values[node]})
                 return len(nodes) - 1
             feature, cut = (values[node] for values in self.levels[depth])
             if cut == _UNSPLIT:

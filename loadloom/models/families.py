@@ -11,13 +11,14 @@ from loadloom.models import boosting, least_squares, mllib
 from loadloom.models.model import DemandModel
 from loadloom.schema import FEATURES, LABEL, require_columns
 
-_LEARNERS: dict[str, Callable[[DataFrame, Sequence[str]], DemandModel]] = {
+_LEARNERS: dict[str, Callable[..., DemandModel]] = {
     "lr": least_squares.fit,
     "dt": mllib.fit_tree,
     "xgb": partial(boosting.fit, trees=100, learning_rate=0.3),
-    "lgb": partial(boosting.fit, trees=2000, learning_rate=0.05, min_leaf_rows=20, cohort_size=24),
+    "lgb": partial(boosting.fit, trees=2000, learning_rate=0.05, min_leaf_rows=20),
 }
 FAMILIES = tuple(_LEARNERS)
+BOOSTED_FAMILIES = ("xgb", "lgb")
 
 
 def require_families(families: Sequence[str]) -> None:
@@ -26,24 +27,30 @@ def require_families(families: Sequence[str]) -> None:
         raise ValueError(f"Choose model families among {', '.join(FAMILIES)}; got {list(families)}")
 
 
-def fit(family: str, train: DataFrame, features: Sequence[str] = FEATURES) -> DemandModel:
+def fit(
+    family: str, train: DataFrame, features: Sequence[str] = FEATURES, look_ahead: int | None = None
+) -> DemandModel:
     """Fit a model of one family.
 
     ``lr`` is least squares, ``dt`` one tree of depth 5, ``xgb`` 100 boosted trees at a learning
-    rate of 0.3, and ``lgb`` 2,000 boosted trees at a rate of 0.05.
+    rate of 0.3, and ``lgb`` 2,000 boosted trees at a rate of 0.05. ``look_ahead`` is that of
+    :func:`loadloom.models.boosting.fit`, and means nothing to the other families.
     """
     require_families([family])
     require_columns(train, (LABEL, *features))
-    return _LEARNERS[family](train, features)
+    options = {"look_ahead": look_ahead} if family in BOOSTED_FAMILIES else {}
+    return _LEARNERS[family](train, features, **options)
 
 
 def fit_together(
-    requests: Mapping[Hashable, tuple[str, DataFrame]], features: Sequence[str] = FEATURES
+    requests: Mapping[Hashable, tuple[str, DataFrame]],
+    features: Sequence[str] = FEATURES,
+    look_ahead: int | None = None,
 ) -> dict[Hashable, DemandModel]:
     """Fit each ``(family, training rows)`` at the same time; one fit's short jobs leave a cluster mostly idle."""
     with ThreadPoolExecutor(len(requests)) as pool:
         futures = {
-            key: pool.submit(inheritable_thread_target(train.sparkSession)(fit), family, train, features)
+            key: pool.submit(inheritable_thread_target(train.sparkSession)(fit), family, train, features, look_ahead)
             for key, (family, train) in requests.items()
         }
         return {key: future.result() for key, future in futures.items()}

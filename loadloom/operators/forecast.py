@@ -4,8 +4,11 @@ Each series is reduced to one row that holds all its features can look back on:
 totals and the means of the coming weekly slots. Forecasting is then a projection of that row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +18,6 @@ from loadloom.operators.demand import hourly_demand, in_a_series
 from loadloom.operators.features import DAY_ROWS, LAGS, MEAN_WINDOWS, WEEK_ROWS
 from loadloom.operators.projection import with_column_once
 from loadloom.schema import FEATURES, LABEL, PREDICTION
-from loadloom.sources.scratch import materialize
 
 
 def next_hour(sessions: DataFrame, keys: Sequence[str], model: DemandModel) -> DataFrame:
@@ -35,20 +37,17 @@ def hours_ahead(sessions: DataFrame, keys: Sequence[str], model: DemandModel, ho
     if not 1 <= horizon <= WEEK_ROWS:
         raise ValueError(f"The horizon must be between 1 and {WEEK_ROWS} hours; got {horizon}")
 
-    def instance(totals: Column, step: Column) -> Column:
-        return F.array(F.struct(*_features_at(step, totals)))
-
     def extend(totals: Column, step: Column) -> Column:
-        return F.concat(model.predictions(instance(totals, step)), totals)
+        return F.concat(model.predictions(F.array(F.struct(*_features_at(step, totals)))), totals)
+
+    def known_at(step: Column) -> Column:
+        return F.struct(*(value.alias(name) for name, value in _known_features(step).items()))
 
     state, steps = _series_state(sessions, keys, horizon), F.sequence(F.lit(1), F.lit(horizon))
     if model.runs_as_sql:
         state = state.withColumn("totals", F.aggregate(steps, F.col("totals").cast("array<double>"), extend))
     else:
-        # A model that is scored in Python cannot be called from an array function: one pass per step.
-        for step in range(1, horizon + 1):
-            state = materialize(state.withColumn("instance", instance(F.col("totals"), F.lit(step))))
-            state = state.withColumn("totals", F.concat(model.predictions(F.col("instance")), "totals"))
+        state = state.withColumn("totals", _extend_in_batches(model, horizon)("totals", F.transform(steps, known_at)))
     step = F.col("step")
     forecasts = F.arrays_zip(steps.alias("step"), F.reverse(F.slice("totals", 1, horizon)).alias(PREDICTION))
     return state.select(*keys, "latest_hour", F.inline(forecasts)).select(
@@ -92,21 +91,52 @@ def _target_hour(step: Column) -> Column:
     return F.timestamp_add("HOUR", step, F.col("latest_hour"))
 
 
-def _features_at(step: Column, totals: Column) -> list[Column]:
-    features = {
+def _known_features(step: Column) -> dict[str, Column]:
+    """The features that do not depend on earlier predictions. The slot mean is null for a slot never seen."""
+    return {
         "n_sessions_lag1": F.col("n_sessions").cast("double"),
         "avg_kwh_lag1": F.col("avg_kwh"),
         **calendar_features(_target_hour(step)),
+        "hour_dow_mean": F.element_at("slot_means", step),
+    }
+
+
+def _features_at(step: Column, totals: Column) -> list[Column]:
+    features = {
+        **_known_features(step),
         **{f"lag_{rows}": totals[rows - 1] for rows in LAGS},
         "diff_lag1": totals[0] - totals[1],
         **{f"roll_mean_{rows}h": _sum(F.slice(totals, 1, rows)) / rows for rows in MEAN_WINDOWS},
         "roll_std_24h": _sample_deviation(F.slice(totals, 1, DAY_ROWS), DAY_ROWS),
     }
-    slot_mean = F.element_at("slot_means", step)
-    features["hour_dow_mean"] = F.coalesce(slot_mean, features[f"roll_mean_{WEEK_ROWS}h"])
+    features["hour_dow_mean"] = F.coalesce(features["hour_dow_mean"], features[f"roll_mean_{WEEK_ROWS}h"])
     return [features[name].alias(name) for name in FEATURES]
 
 
+def _extend_in_batches(model: DemandModel, horizon: int) -> Callable[..., Column]:
+    """All steps in one pass over Arrow batches, for a model too large to be called from an array function."""
+    predict = model.batch_scorer()
+
+    @F.arrow_udf("array<double>")
+    def extend(recent: pa.Array, known: pa.Array) -> pa.Array:
+        totals = recent.flatten().to_numpy().reshape(len(recent), WEEK_ROWS)
+        for step in range(horizon):
+            given = pc.list_element(known, step)
+            features = {
+                **dict(zip(given.type.names, given.flatten())),
+                **{f"lag_{rows}": totals[:, rows - 1] for rows in LAGS},
+                "diff_lag1": totals[:, 0] - totals[:, 1],
+                **{f"roll_mean_{rows}h": totals[:, :rows].mean(axis=1) for rows in MEAN_WINDOWS},
+                "roll_std_24h": totals[:, :DAY_ROWS].std(axis=1, ddof=1),
+            }
+            features["hour_dow_mean"] = pc.coalesce(features["hour_dow_mean"], features[f"roll_mean_{WEEK_ROWS}h"])
+            predicted = predict(pa.record_batch(features).to_struct_array())
+            totals = np.column_stack([predicted.to_numpy(zero_copy_only=False), totals])
+        return pa.array(totals.tolist(), pa.list_(pa.float64()), from_pandas=True)
+
+    return extend
+
+
 def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 

@@ -62,11 +62,9 @@ def _strict_json(text):
 def _is_valid_value(name, value):
     if isinstance(value, str):
         try:
-            value = _strict_json(value)
+            value = float(value)
         except ValueError:
             return False
-        if isinstance(value, bool):
-            return False
     return isinstance(value, int | float) and math.isfinite(value) and (name not in WHOLE_FEATURES or value % 1 == 0)
 
 
@@ -114,3 +112,25 @@ def greedy_tree_squared_error(x, y, depth):
     if best is None:
         return ((y - y.mean()) ** 2).sum()
     return sum(greedy_tree_squared_error(x[side], y[side], depth - 1) for side in (best, ~best))
+
+
+def boost(x, y, trees, learning_rate, min_leaf_rows):
+    """Grow depth-5 trees one after another on 63 quantiles per feature; returns their splits and the residuals."""
+    thresholds = np.sort(x, axis=0)[(len(x) - 1) * np.arange(1, 64) // 64].T
+    goes_left = (x[:, :, None] <= thresholds).reshape(len(x), -1)
+    residuals, all_splits = y - y.mean(), []
+
+    def grow(rows, depth):
+        n_left = goes_left[rows].sum(axis=0)
+        sizes = np.where(np.minimum(n_left, len(rows) - n_left) >= min_leaf_rows, n_left * (len(rows) - n_left), np.inf)
+        gains = ((residuals[rows] - residuals[rows].mean()) @ goes_left[rows]) ** 2 / sizes
+        if depth == 5 or gains.max() <= 0:
+            residuals[rows] -= learning_rate * residuals[rows].mean()
+            return []
+        best = np.flatnonzero(gains >= gains.max() * (1 - 1e-9))[0]
+        sides = rows[goes_left[rows, best]], rows[~goes_left[rows, best]]
+        return [(best // 63, thresholds.flat[best]), *(split for side in sides for split in grow(side, depth + 1))]
+
+    for _ in range(trees):
+        all_splits.append(grow(np.arange(len(x)), 0))
+    return all_splits, residuals

@@ -19,7 +19,17 @@ from loadloom.schema import FEATURES
 from loadloom.sources.scratch import materialize
 from loadloom.sources.tables import from_records
 from tests import brute_force
-from tests.support import at, feature_vector, linear_model, random_sessions, records, session_table, stump, tuples
+from tests.support import (
+    at,
+    feature_vector,
+    linear_model,
+    random_sessions,
+    records,
+    session_table,
+    setting,
+    stump,
+    tuples,
+)
 
 XYZ = ("x", "y", "z")
 
@@ -110,26 +120,44 @@ def assert_leaves_are_shrunk_mean_residuals(trees, rows, residual, learning_rate
 def test_each_boosted_tree_is_fitted_to_what_all_earlier_trees_leave(spark, trees, learning_rate, min_rows):
     rows = random_rows(900)
     model = boosting.fit(
-        spark.createDataFrame(rows), XYZ, trees=trees, learning_rate=learning_rate, min_leaf_rows=min_rows, cohorts=9
+        spark.createDataFrame(rows), XYZ, trees=trees, learning_rate=learning_rate, min_leaf_rows=min_rows
     )
     assert (len(model.trees), model.intercept) == (trees, pytest.approx(rows.total_kwh.mean()))
     residual = rows.total_kwh.to_numpy() - model.intercept
     assert_leaves_are_shrunk_mean_residuals(model.trees, rows, residual, learning_rate, min_rows)
 
 
-def test_boosting_does_not_depend_on_row_order_or_partitioning(spark):
+def test_without_look_ahead_the_trees_are_those_of_a_plain_booster_split_for_split(spark):
+    rows = random_rows(1500)
+    model = boosting.fit(spark.createDataFrame(rows), XYZ, trees=4, learning_rate=0.3, min_leaf_rows=10, look_ahead=0)
+    plain, _ = brute_force.boost(rows[list(XYZ)].to_numpy(), rows.total_kwh.to_numpy(), 4, 0.3, 10)
+    for tree, splits in zip(model.trees, plain, strict=True):
+        found = [(node["feature"], node["threshold"]) for node in tree.to_nodes() if "feature" in node]
+        assert found == [(feature, pytest.approx(threshold, abs=1e-5)) for feature, threshold in splits]
+
+
+def test_with_look_ahead_every_round_still_grows_its_own_tree_and_fits_as_closely(spark):
+    rows = random_rows(1500)
+    matrix, labels = rows[list(XYZ)].to_numpy(), rows.total_kwh.to_numpy()
+    model = boosting.fit(spark.createDataFrame(rows), XYZ, trees=160, learning_rate=0.05, min_leaf_rows=20)
+    assert len({(tree.feature.tobytes(), tree.threshold.tobytes()) for tree in model.trees}) == 160
+    _, plain_residuals = brute_force.boost(matrix, labels, 160, 0.05, 20)
+    assert (labels - sum_of_trees(model.trees, matrix)).std() <= 1.05 * plain_residuals.std()
+
+
+def test_boosting_does_not_depend_on_row_order_partitioning_or_batch_size(spark, monkeypatch):
     rows = random_rows(6000)
-    first, second = (
-        boosting.fit(table, XYZ, trees=12, learning_rate=0.05, cohorts=2)
-        for table in (spark.createDataFrame(rows), spark.createDataFrame(rows[::-1]).repartition(5))
-    )
+    first = boosting.fit(spark.createDataFrame(rows), XYZ, trees=20, learning_rate=0.05)
+    monkeypatch.setattr("loadloom.models.training_set.MIN_TASK_ROWS", 200)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "333"):
+        second = boosting.fit(spark.createDataFrame(rows[::-1]).repartition(5), XYZ, trees=20, learning_rate=0.05)
     assert [tree.to_nodes() for tree in first.trees] == [tree.to_nodes() for tree in second.trees]
 
 
 @pytest.mark.parametrize("count", [1, 50])
 def test_boosting_a_constant_label_predicts_it(spark, count):
     rows = random_rows(count).assign(total_kwh=0.1, z=1.0)
-    model = boosting.fit(spark.createDataFrame(rows), XYZ, trees=3, learning_rate=0.3, cohorts=1)
+    model = boosting.fit(spark.createDataFrame(rows), XYZ, trees=3, learning_rate=0.3)
     assert [brute_force.predict(model, row) for row in rows.to_dict("records")] == pytest.approx([0.1] * count)
 
 
@@ -154,7 +182,7 @@ def test_sums_over_many_tasks_are_merged_in_stages(spark, monkeypatch):
 
 def test_the_loss_curve_follows_the_model_tree_by_tree(spark):
     rows = random_rows(300).assign(side=["train"] * 200 + ["test"] * 100)
-    model = boosting.fit(spark.createDataFrame(rows[:200]), XYZ, trees=6, learning_rate=0.05, cohorts=1)
+    model = boosting.fit(spark.createDataFrame(rows[:200]), XYZ, trees=6, learning_rate=0.05)
     curve = records(boosting.loss_curve(model, spark.createDataFrame(rows).repartition(9, "side")), "round_no")
     assert [point["round_no"] for point in curve] == [1, 2, 3, 4, 5, 6]
     for point in curve:
@@ -206,7 +234,7 @@ def test_forecasts_feed_on_their_own_predictions(spark, either_scorer):
     stations = {"North": random_sessions(400, 1, "North"), "Closed": random_sessions(200, 2, "Closed")}
     sessions = session_table(spark, [*sum(stations.values(), []), *random_sessions(90, 3, "New"), *ends_without_energy])
     model = linear_model(1, [stump("lag_1", 20, 3, -3)], **dict.fromkeys(FEATURES, 0.04))
-    horizon = 30 if model.runs_as_sql else 3
+    horizon = 30
 
     found = forecast.hours_ahead(sessions, ["garage_id"], model, horizon)
 
