@@ -54,7 +54,7 @@ def repair_audit(sessions: DataFrame) -> DataFrame:
         (~F.coalesce(hour_is_right, F.lit(False))).alias("start_hour"),
     )
     cleaned = cleaning.repair_sessions(sessions.withColumn("_defects", defects), cleaning.median_rate(sessions))
-    found = F.col("_defects")
+    cleaned, found = cleaning.with_notes_digested(cleaned), F.col("_defects")
     conditions = {
         "n_rows": F.lit(True),
         "n_open": found["open"],

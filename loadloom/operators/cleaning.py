@@ -11,7 +11,7 @@ from loadloom.errors import SchemaError
 from loadloom.functions.clock import add_hours, floor_to_hour, hours_between
 from loadloom.functions.numbers import nan_to_null
 from loadloom.operators.quantiles import approximate_quantiles, exact_quantiles
-from loadloom.schema import REQUIRED_SESSION_TYPES, require_columns
+from loadloom.schema import REQUIRED_SESSION_TYPES, quoted, require_columns
 
 # The upper edges of the duration bands, in hours. An edge belongs to the band below it.
 DURATION_BAND_EDGES = (3, 6, 9, 12, 15, 18)
@@ -21,6 +21,7 @@ DURATION_TOLERANCE_HOURS = 0.1
 
 LONG_SESSION_HOURS = 24
 
+_DIGEST_BYTES = 32
 _NUMERIC_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
@@ -135,6 +136,16 @@ def processed_sessions(raw: DataFrame) -> DataFrame:
     return clean_sessions(raw).distinct()
 
 
+def with_notes_digested(cleaned: DataFrame) -> DataFrame:
+    """Sessions in which each long text of an extra column is its SHA-256, for finding repeats without shuffling it."""
+    notes = [name for name, sql_type in cleaned.dtypes if sql_type == "string" and name not in REQUIRED_SESSION_TYPES]
+
+    def digested(text: Column) -> Column:
+        return F.when(F.octet_length(text) > _DIGEST_BYTES, F.unhex(F.sha2(text, 256))).otherwise(text.cast("binary"))
+
+    return cleaned.withColumns({name: digested(F.col(quoted(name))) for name in notes})
+
+
 def long_sessions(cleaned: DataFrame, hours: float = LONG_SESSION_HOURS) -> DataFrame:
     """Sessions that stay plugged in for more than ``hours``."""
     return cleaned.where(F.col("duration_hours") > hours)

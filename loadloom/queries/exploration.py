@@ -78,8 +78,8 @@ def log_energy_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_sessions(raw_sessions(spark, data_dir))
+    return cleaning.with_notes_digested(cleaning.clean_sessions(raw_sessions(spark, data_dir)))
 
 
 def _processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.processed_sessions(raw_sessions(spark, data_dir))
+    return _cleaned(spark, data_dir).distinct()
