@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from loadloom.plans import evaluate, incremental, prepare, score, train, upload_events
+from loadloom.plans import evaluate, incremental, lifecycle, prepare, score, train, upload_events
 from loadloom.queries.catalog import QUERIES
 from loadloom.session import build_session
 from loadloom.sources.layout import Layout
@@ -38,12 +38,17 @@ JOBS = (
     train.train_station_models,
     train.train_and_promote,
     evaluate.evaluate_latest_models,
+    evaluate.evaluate_models,
     evaluate.write_plot_tables,
     evaluate.rank_models,
     evaluate.promote_best_model,
     evaluate.evaluate_and_promote,
     score.score_uploads,
     upload_events.score_upload_events,
+    lifecycle.promote_arrivals,
+    lifecycle.replay_promotions,
+    lifecycle.retrain_on_degradation,
+    lifecycle.served_forecast_errors,
     score.validate_requests,
     score.score_requests,
     score.forecast_next_hour,
@@ -60,6 +65,8 @@ JOBS = (
 
 _OPTION_KINDS = {
     int: {"type": int},
+    int | None: {"type": int},
+    float: {"type": float},
     bool: {"action": "store_true"},
     Sequence[str]: {"nargs": "+"},
     Layout: {"type": Layout.under, "metavar": "PROJECT_ROOT"},

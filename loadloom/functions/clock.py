@@ -52,6 +52,11 @@ def day_label(time: Column) -> Column:
     return F.coalesce(time.cast("date").cast("string"), F.lit("undated"))
 
 
+def week_start(time: Column) -> Column:
+    """The date of the Monday that begins the calendar week of ``time``."""
+    return F.date_sub(time.cast("date"), F.weekday(time))
+
+
 def hour_of_week(time: Column) -> Column:
     """The weekly slot of ``time``: 0 for Monday 00:00 up to 167 for Sunday 23:00."""
     return F.weekday(time) * 24 + F.hour(time)

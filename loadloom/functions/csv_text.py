@@ -35,6 +35,14 @@ def split_fields(line: Column) -> Column:
     )
 
 
+def count_fields(line: Column) -> Column:
+    """The length of :func:`split_fields`, without cutting the line up."""
+    plain = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(SEPARATOR), F.lit(""))) + 1
+    matched = F.regexp_count(F.concat(line, F.lit(SEPARATOR)), F.lit(_FIELD))
+    is_plain = ~line.contains('"') | ~line.rlike(_OPEN_AT_NEXT_SEPARATOR)
+    return F.when(is_plain, plain).when(line.rlike(_ALL_QUOTES_CLOSED), matched)
+
+
 def _unquote(field: Column) -> Column:
     inside = F.replace(F.regexp_extract(field, f"^{_QUOTED}", 1), F.lit('""'), F.lit('"'))
     after = F.regexp_replace(field, f"^{_QUOTED}", "")

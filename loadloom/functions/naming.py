@@ -36,3 +36,10 @@ def folder_name(key: Column) -> Column:
 def decode_uri(text: Column) -> Column:
     """Undo the percent-encoding of a URI path, in which ``+`` stands for itself."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def path_below(uri: Column, depth: int) -> Column:
+    """The decoded path of a file's URI without the first ``depth`` of its folders."""
+    slashes_above = F.when(uri.contains("://"), 3).otherwise(1) + depth
+    above = F.call_function("substring_index", uri, F.lit("/"), slashes_above)
+    return decode_uri(F.substr(uri, F.length(above) + 2))

@@ -101,6 +101,11 @@ class NamedModel:
     path: str
     model: DemandModel
 
+    @property
+    def family(self) -> str:
+        """What the name has before ``_model_``."""
+        return self.name.partition("_model_")[0]
+
 
 def _double_sql(number: float) -> str:
     return f"{float(number)!r}D" if np.isfinite(number) else f"double('{number}')"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loadloom.models import families, least_squares
 from loadloom.models.families import FAMILIES
+from loadloom.models.model import DemandModel
 from loadloom.operators import splits
 from loadloom.operators.features import WEEK_ROWS
 from loadloom.operators.joins import lookup_join
@@ -100,5 +101,27 @@ def rolling_backtest(
     )
 
 
+def models_up_to(
+    table: DataFrame, period: str, min_train_rows: int = WEEK_ROWS, min_months: int = 4
+) -> dict[object, DemandModel]:
+    """For each value of a calendar column in order, least squares on all rows up to its end, once those are enough.
+
+    Each period is factorized once and its factor shared by all later fits.
+    """
+    # One row per calendar period.
+    periods = sorted(table.groupBy(period).agg(F.count("*"), F.collect_set("month")).collect())
+    rows, months, ends = 0, set(), []
+    for end, own_rows, own_months in periods:
+        rows, months = rows + own_rows, months | set(own_months)
+        if rows >= min_train_rows and len(months) >= min_months:
+            ends.append(end)
+    if not ends:
+        return {}
+    own_factors = least_squares.merge(least_squares.factorize(table, [period]), [period])
+    later_ends = F.explode(F.filter(F.lit(ends), lambda end: end >= F.col(period))).alias("end")
+    fits = least_squares.solve(own_factors.select(later_ends, "factor"), ["end"]).select("end", "intercept", "weights")
+    return {end: DemandModel(intercept, weights) for end, intercept, weights in sorted(fits.collect())}
+
+
 def _union(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables.values())

@@ -32,14 +32,20 @@ def in_a_series(sessions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return sessions.where(reduce(and_, (F.col(name).isNotNull() for name in (*keys, "start_plugin"))))
 
 
-def hourly_demand(sessions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def session_context() -> dict[str, Column]:
+    """Further measures of an hour that say who charged: the stations in use, and the sessions of residents."""
+    return {"n_stations": F.count_distinct(STATION), "n_resident": F.count_if(F.col("user_type") == "resident")}
+
+
+def hourly_demand(sessions: DataFrame, keys: Sequence[str] = (), **more_measures: Column) -> DataFrame:
     """Total energy, session count and mean energy per start hour, in one series per value of ``keys``.
 
     All of a session's energy goes to the hour in which it starts, and an hour without a start has
     no row. Cleaning changes none of these values. ``sessions`` may be a stream.
     """
     hour = floor_to_hour(F.col("start_plugin")).alias("hour")
-    return in_a_series(sessions, keys).groupBy(*keys, hour).agg(*_demand_measures())
+    more = (measure.alias(name) for name, measure in more_measures.items())
+    return in_a_series(sessions, keys).groupBy(*keys, hour).agg(*_demand_measures(), *more)
 
 
 def station_totals(sessions: DataFrame) -> DataFrame:

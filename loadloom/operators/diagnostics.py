@@ -1,20 +1,20 @@
-"""The tables behind the plots that go with an evaluation. Both take a ``<family>_kwh`` forecast per family."""
+"""The tables behind the plots that go with an evaluation."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.errors import IncompleteDataError
 from loadloom.operators.distributions import bin_columns, choose_bins
 from loadloom.operators.scoring import forecast_column
-from loadloom.schema import LABEL
+from loadloom.schema import LABEL, PREDICTION
 
 DENSITY_BINS = 50
 
 
 def forecast_timeline(forecasts: DataFrame, families: Sequence[str], time_column: str) -> DataFrame:
-    """Actual and forecast energy per value of ``time_column``, summed over all series, in time order."""
+    """Actual energy and each ``<family>_kwh`` per value of ``time_column``, summed over all series, in time order."""
     totals = (F.sum(name).alias(name) for name in (LABEL, *map(forecast_column, families)))
     return forecasts.groupBy(time_column).agg(F.count("*").alias("n_rows"), *totals).orderBy(time_column)
 
@@ -41,3 +41,34 @@ def residual_density(forecasts: DataFrame, families: Sequence[str], bin_count: i
         *(bins[axis].edge(F.col(axis)).alias(f"{axis}_low") for axis in axes),
         "n_rows",
     )
+
+
+def model_plots(forecasts: DataFrame) -> dict[str, DataFrame]:
+    """The data of each model's own plots by name, from rows of ``model_no``, the label and a prediction.
+
+    Two are the cells of scatter plots. If the rows have an ``hour``, a third follows both through time.
+    """
+    actual, predicted = F.col(LABEL), F.col(PREDICTION)
+    plots = {
+        "predictions_against_actuals": _cells(forecasts, actual=actual, predicted=predicted),
+        "residuals_against_predictions": _cells(forecasts, predicted=predicted, residual=actual - predicted),
+    }
+    if "hour" in forecasts.columns:
+        totals = (F.sum(name).alias(name) for name in (LABEL, PREDICTION))
+        plots["timeline"] = forecasts.groupBy("model_no", "hour").agg(F.count("*").alias("n_rows"), *totals)
+    return plots
+
+
+def _cells(forecasts: DataFrame, **axes: Column) -> DataFrame:
+    """The lower edges and the rows of each occupied cell, on a grid that spans the model's own points."""
+    points = forecasts.select("model_no", *(value.alias(name) for name, value in axes.items()))
+    spans = points.groupBy("model_no").agg(*(F.array(F.min(name), F.max(name)).alias(f"{name}_span") for name in axes))
+
+    def lower_edge(name: str) -> Column:
+        low, high = F.col(f"{name}_span")[0], F.col(f"{name}_span")[1]
+        number = F.least(F.floor(F.try_divide(DENSITY_BINS * (F.col(name) - low), high - low)), F.lit(DENSITY_BINS - 1))
+        return (low + number * (high - low) / DENSITY_BINS).alias(f"{name}_low")
+
+    # The spans have one row per model.
+    placed = points.join(F.broadcast(spans), "model_no")
+    return placed.groupBy("model_no", *map(lower_edge, axes)).agg(F.count("*").alias("n_rows"))

@@ -30,6 +30,11 @@ _PARSERS = {
 }
 
 
+def could_be_header(line: Column) -> Column:
+    """A cheap test that every usable header passes: it spells "plugout", with or without quotes in between."""
+    return line.rlike("(?i)" + '"*'.join("plugout"))
+
+
 def header_layout(header: Column) -> Column:
     """A header's ``size`` and the ``positions`` of the session columns in it; null if it is unusable.
 
@@ -53,7 +58,7 @@ def with_layouts(lines: DataFrame) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Split each line into ``fields`` and give it a ``status``: header, empty, loaded or a rejection.
+    """Count each line's fields and give it a ``status``: header, empty, loaded or a rejection.
 
     ``lines`` has ``file_name``, ``line_no``, which is 1 for the header, ``line_text`` and ``layout``.
     """
@@ -61,40 +66,47 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.when(F.col("line_no") == 1, HEADER)
         .when(F.col("line_text") == "", EMPTY)
         .when(F.isnull("layout"), BAD_HEADER)
-        .when(F.isnull("fields"), UNCLOSED_QUOTE)
-        .when(F.size("fields") > F.col("layout.size"), TOO_MANY_FIELDS)
+        .when(F.isnull("n_fields"), UNCLOSED_QUOTE)
+        .when(F.col("n_fields") > F.col("layout.size"), TOO_MANY_FIELDS)
         .otherwise(LOADED)
     )
-    return with_column_once(lines, "fields", csv_text.split_fields(F.col("line_text"))).withColumn("status", status)
+    return with_column_once(lines, "n_fields", csv_text.count_fields(F.col("line_text"))).withColumn("status", status)
 
 
-def _field_text(position: Column) -> Column:
-    """The field at a position; null where it is absent or says that it is missing."""
-    return csv_text.null_if_missing(F.get("fields", position))
+def _with_field_texts(classified: DataFrame) -> DataFrame:
+    """Split each line, and add every session column as text; null where it is absent or says that it is missing."""
 
+    def in_order(fields: Column) -> Column:
+        return F.transform("layout.positions", lambda position: csv_text.null_if_missing(F.get(fields, position)))
 
-def _with_field_texts(classified: DataFrame) -> DataFrame:
-    """Add every session column as text."""
-    in_order = classified.withColumn("texts", F.transform("layout.positions", _field_text))
-    return in_order.withColumns({name: F.get("texts", index) for index, name in enumerate(SESSION_TYPES)})
+    split = with_column_once(classified, "texts", bind(csv_text.split_fields(F.col("line_text")), in_order))
+    return split.withColumns({name: F.get("texts", index) for index, name in enumerate(SESSION_TYPES)})
 
 
 def _typed(name: str) -> Column:
     return _PARSERS[SESSION_TYPES[name]](F.col(name))
 
 
-def require_session_id(classified: DataFrame) -> DataFrame:
-    """Reject the lines whose session id is missing or unreadable, too."""
-    status = F.col("status")
-    text = _field_text(F.get("layout.positions", list(SESSION_TYPES).index("session_id")))
-    has_no_id = F.isnull(bind(text, csv_text.parse_whole))
-    return with_column_once(classified, "status", F.when((status == LOADED) & has_no_id, NO_ID).otherwise(status))
+def _typed_sessions(classified: DataFrame, *kept: str) -> DataFrame:
+    texts = _with_field_texts(classified).select(*ORIGIN_TYPES, *SESSION_TYPES, *kept)
+    return texts.withColumns({name: _typed(name) for name, sql_type in SESSION_TYPES.items() if sql_type in _PARSERS})
 
 
 def loaded_sessions(classified: DataFrame) -> DataFrame:
     """One typed session per loaded line, with its origin. Unreadable numbers and times are null."""
-    texts = _with_field_texts(classified.where(F.col("status") == LOADED)).select(*ORIGIN_TYPES, *SESSION_TYPES)
-    return texts.withColumns({name: _typed(name) for name, sql_type in SESSION_TYPES.items() if sql_type in _PARSERS})
+    return _typed_sessions(classified.where(F.col("status") == LOADED))
+
+
+def parse_requiring_id(classified: DataFrame) -> DataFrame:
+    """Every line as a typed session with its ``status``, those without a readable id being rejected too.
+
+    Only the lines that are not loaded keep their ``line_text``.
+    """
+    status = F.col("status")
+    checked = _typed_sessions(classified, "status", "line_text").withColumn(
+        "status", F.when((status == LOADED) & F.isnull("session_id"), NO_ID).otherwise(status)
+    )
+    return checked.withColumn("line_text", F.when(status != LOADED, F.col("line_text")))
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
@@ -120,7 +132,7 @@ def audit_files(classified: DataFrame) -> DataFrame:
             F.count_if(status == EMPTY).alias("n_empty"),
             F.count_if(status.isin(*REJECTIONS)).alias("n_rejected"),
             F.count_if(loaded).alias("n_loaded"),
-            F.count_if(loaded & (F.size("fields") < F.col("layout.size"))).alias("n_short"),
+            F.count_if(loaded & (F.col("n_fields") < F.col("layout.size"))).alias("n_short"),
             unreadable("bigint", "double").alias("n_bad_numbers"),
             unreadable("timestamp_ntz").alias("n_bad_times"),
         )

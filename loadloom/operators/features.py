@@ -8,12 +8,12 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadloom.functions.clock import calendar_features
 from loadloom.operators.demand import hourly_demand
-from loadloom.schema import FEATURES, LABEL
+from loadloom.schema import FEATURES, HOURLY_TYPES, LABEL, STATION
 from loadloom.sources.scratch import materialize
 from loadloom.sources.tables import from_records
 
@@ -26,9 +26,18 @@ MEAN_WINDOWS = (3, 6, DAY_ROWS, WEEK_ROWS)
 SAME_HOUR_FEATURES = ("n_sessions", "avg_kwh", "hour_of_day", "day_of_week", "month")
 
 
-def build_features(sessions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The training table of a session table: one series overall, or one per value of ``keys``."""
-    return complete_features(hourly_demand(sessions, keys), keys)
+def build_features(sessions: DataFrame, keys: Sequence[str] = (), **more_measures: Column) -> DataFrame:
+    """The training table of a session table: one series overall, or one per value of ``keys``.
+
+    Each of ``more_measures`` is an aggregate of an hour's sessions, and adds a feature ``<name>_lag1``.
+    """
+    return complete_features(hourly_demand(sessions, keys, **more_measures), keys)
+
+
+def feature_columns(table: DataFrame) -> tuple[str, ...]:
+    """Every column of a training table but its label, hour and station: the standard features first, then by name."""
+    names = set(table.columns) - {LABEL, "hour", STATION}
+    return (*(name for name in FEATURES if name in names), *sorted(names - set(FEATURES)))
 
 
 def complete_features(hourly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -40,12 +49,14 @@ def series_features(hourly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The label and all features for every hourly row; a feature is null until it has enough history.
 
     Keyed series are spread over the cluster by key; however busy, each has at most 8,784 rows a
-    year. A lone series is spread by calendar quarter.
+    year. A lone series is spread by calendar quarter. Any further column of ``hourly`` gives a
+    feature ``<name>_lag1``, its value in the previous row.
     """
+    further = [name for name in hourly.columns if name not in (*keys, *HOURLY_TYPES)]
     if keys:
-        with_history = _add_recent_history(hourly, keys)
+        with_history = _add_recent_history(hourly, keys, further)
     else:
-        with_history = _add_recent_history(_overlapping_quarters(hourly), ["block"]).where("block = quarter")
+        with_history = _add_recent_history(_overlapping_quarters(hourly), ["block"], further).where("block = quarter")
     earlier_in_slot = (
         Window.partitionBy(*keys, "day_of_week", "hour_of_day")
         .orderBy("hour")
@@ -54,7 +65,7 @@ def series_features(hourly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return (
         with_history.withColumns(calendar_features(F.col("hour")))
         .withColumn("hour_dow_mean", F.avg(LABEL).over(earlier_in_slot))
-        .select(*keys, "hour", LABEL, *FEATURES)
+        .select(*keys, "hour", LABEL, *FEATURES, *(f"{name}_lag1" for name in further))
     )
 
 
@@ -70,7 +81,7 @@ def same_hour_features(hourly: DataFrame) -> DataFrame:
     return with_calendar.select("hour", LABEL, *SAME_HOUR_FEATURES).dropna(subset="avg_kwh")
 
 
-def _add_recent_history(hourly: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _add_recent_history(hourly: DataFrame, keys: Sequence[str], further: Sequence[str]) -> DataFrame:
     """Add the features that look back at most :data:`WEEK_ROWS` rows. They all share one sort."""
     in_order = Window.partitionBy(*keys).orderBy("hour")
     previous = {rows: in_order.rowsBetween(-rows, -1) for rows in MEAN_WINDOWS if rows <= DAY_ROWS}
@@ -78,7 +89,7 @@ def _add_recent_history(hourly: DataFrame, keys: Sequence[str]) -> DataFrame:
         {
             "rows_before": F.row_number().over(in_order) - 1,
             "n_sessions_lag1": F.lag("n_sessions").over(in_order).cast("double"),
-            "avg_kwh_lag1": F.lag("avg_kwh").over(in_order),
+            **{f"{name}_lag1": F.lag(name).over(in_order) for name in ("avg_kwh", *further)},
             "day_std": F.stddev_samp(LABEL).over(previous[DAY_ROWS]),
             **{f"lag_{rows}": F.lag(LABEL, rows).over(in_order) for rows in (*LAGS, 2)},
             **{f"sum_{rows}": F.sum(LABEL).over(frame) for rows, frame in previous.items()},

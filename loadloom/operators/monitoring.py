@@ -3,6 +3,7 @@
 Each metric accepts the log as a table or as a stream, and counts a call once.
 """
 
+import math
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -109,10 +110,17 @@ def _labelled_calls(calls: DataFrame, value_column: str) -> DataFrame:
     return distinct_calls(labelled)
 
 
-def request_rates(calls: DataFrame, step_seconds: int = 5) -> DataFrame:
-    """Calls per second over the last minute, every ``step_seconds``, by route, method and status class."""
-    window = F.window("called_at", f"{RATE_WINDOW_SECONDS} seconds", f"{step_seconds} seconds")
+def calls_per_slice(calls: DataFrame, step_seconds: int = 5) -> DataFrame:
+    """Calls by route, method and status class in each of the longest slices of time that no rate window cuts."""
+    window = F.window("called_at", f"{math.gcd(step_seconds, RATE_WINDOW_SECONDS)} seconds")
     counts = _labelled_calls(calls, "called_at").groupBy(window, *CALL_LABELS).agg(F.count("*").alias("n_calls"))
+    return counts.select(F.col("window.start").alias("slice_start"), *CALL_LABELS, "n_calls")
+
+
+def rates_of_slices(slices: DataFrame, step_seconds: int = 5) -> DataFrame:
+    """The :func:`request_rates` from :func:`calls_per_slice`. A slice, not each call, is copied to its windows."""
+    window = F.window("slice_start", f"{RATE_WINDOW_SECONDS} seconds", f"{step_seconds} seconds")
+    counts = slices.groupBy(window, *CALL_LABELS).agg(F.sum("n_calls").alias("n_calls"))
     return counts.select(
         F.col("window.end").alias("window_end"),
         *CALL_LABELS,
@@ -121,6 +129,11 @@ def request_rates(calls: DataFrame, step_seconds: int = 5) -> DataFrame:
     )
 
 
+def request_rates(calls: DataFrame, step_seconds: int = 5) -> DataFrame:
+    """Calls per second of a table over the last minute, every ``step_seconds``, by route, method and status class."""
+    return rates_of_slices(calls_per_slice(calls, step_seconds), step_seconds)
+
+
 def route_traffic(calls: DataFrame) -> DataFrame:
     """Calls by route, method and status class, and of those with a latency their sum and how many were quick."""
     latency = nan_to_null(F.col("latency_seconds"))

@@ -1,13 +1,14 @@
 """Predictions for tables of feature vectors. Scoring is a projection, so it never shuffles."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.models.model import DemandModel, NamedModel
+from loadloom.models.model import MAX_SQL_NODES, DemandModel, NamedModel
 from loadloom.schema import PREDICTION, quoted, require_columns
 
 
@@ -37,6 +38,29 @@ def score_by_choice(rows: DataFrame, models: Mapping[str, DemandModel], choice:
     return rows.withColumn(PREDICTION, predict(choice, F.struct(*map(quoted, features))))
 
 
+def stack_predictions(rows: DataFrame, models: Sequence[DemandModel], *kept: str) -> DataFrame:
+    """The ``kept`` columns of each row once per model, with its position ``model_no`` and its prediction.
+
+    Models that together would make too large an expression score Arrow batches.
+    """
+    features = sorted({name for model in models for name in model.features})
+    require_columns(rows, features)
+    if sum(model.n_nodes + 10 * len(model.features) for model in models) <= MAX_SQL_NODES:
+        predictions = F.array(*(model.prediction() for model in models))
+    else:
+        scorers = [model.batch_scorer() for model in models]
+
+        @F.arrow_udf("array<double>")
+        def predict(instances: pa.Array) -> pa.Array:
+            matrix = np.column_stack([scorer(instances).to_numpy(zero_copy_only=False) for scorer in scorers])
+            offsets = np.arange(0, matrix.size + 1, len(scorers))
+            return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), from_pandas=True))
+
+        predictions = predict(F.struct(*map(quoted, features)))
+    side_by_side = rows.select(*kept, predictions.alias("predictions"))
+    return side_by_side.select(*kept, F.posexplode_outer("predictions").alias("model_no", PREDICTION))
+
+
 def forecast_column(family: str) -> str:
     """The column that holds a family's forecast when several stand side by side."""
     return f"{family}_kwh"

@@ -1,15 +1,21 @@
-"""File-created events, and the model that was in production when each happened."""
+"""File-created events, the model that was in production when each happened, and what came of its forecasts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadloom.functions.clock import floor_to_hour
 from loadloom.functions.naming import result_key
 from loadloom.operators.joins import lookup_join
-from loadloom.schema import PREDICTION
+from loadloom.operators.metrics import error_measures
+from loadloom.operators.projection import with_column_once
+from loadloom.schema import LABEL, PREDICTION, STATION
 
 UPLOAD_PREFIX = "raw/"
 SCORED = "scored"
 
+# What tells the stored rows of one result from those of all others.
+RESULT_ADDRESS = ["run_no", "object_key", "model_file"]
+
 
 def announced_files(events: DataFrame, prefix: str = UPLOAD_PREFIX) -> DataFrame:
     """One row per event and uploaded file that it names, however often either is repeated."""
@@ -41,33 +47,94 @@ def with_model_in_force(announcements: DataFrame, versions: DataFrame, catalog:
     )
 
 
-def outcomes(announcements: DataFrame, uploads: DataFrame, scored: DataFrame) -> DataFrame:
-    """The ``status`` of each row of :func:`with_model_in_force` and, if it was scored, its result key and totals."""
-    totals = scored.groupBy("object_key", "model_file").agg(
-        F.struct(F.count("*").alias("predictions_written"), F.sum(PREDICTION).alias("predicted_kwh")).alias("totals")
-    )
-    by_model = F.collect_list(F.when(F.isnotnull("totals"), F.struct("model_file", "totals")))
-    present = (
-        uploads.select("object_key")
-        .distinct()
-        .unionByName(totals, allowMissingColumns=True)
-        .groupBy("object_key")
-        .agg(F.map_from_entries(by_model).alias("totals_by_model"))
-    )
-    status = (
-        F.when(F.isnull("totals_by_model"), "missing_file").when(F.isnull("model_file"), "no_model").otherwise(SCORED)
+def _totals() -> list[Column]:
+    return [F.count("*").alias("predictions_written"), F.sum(PREDICTION).alias("predicted_kwh")]
+
+
+def with_no_problem(files: DataFrame) -> DataFrame:
+    """Mark files as having no ``problem`` and no ``missing`` features."""
+    return files.withColumns({"problem": F.lit(None).cast("string"), "missing": F.lit(None).cast("array<string>")})
+
+
+def file_outcomes(scored: DataFrame, files: DataFrame | None, model_name: str) -> DataFrame:
+    """The ``status`` of each of the ``files`` and the totals of its scored rows. Without a list, all were scored."""
+    totals = scored.groupBy("object_key").agg(*_totals())
+    listed = with_no_problem(totals) if files is None else files.join(totals, "object_key", "left")
+    was_scored = F.isnull("problem")
+    return listed.select(
+        "object_key",
+        F.coalesce("problem", F.lit(SCORED)).alias("status"),
+        F.get("missing", 0).alias("first_missing"),
+        F.when(was_scored, F.lit(model_name).cast("string")).alias("model_name"),
+        F.when(was_scored, F.coalesce("predictions_written", F.lit(0))).alias("predictions_written"),
+        "predicted_kwh",
     )
+
+
+def outcomes(announcements: DataFrame, files: DataFrame, scored: DataFrame) -> DataFrame:
+    """The ``status`` of each row of :func:`with_model_in_force` and, if it was scored, its result key and totals.
+
+    ``files`` holds the announced files that exist, each with its ``problem`` if it has one.
+    """
+    totals = scored.groupBy("object_key", "model_file").agg(F.struct(*_totals()).alias("totals"))
+    by_model = F.map_from_entries(F.collect_list(F.struct("model_file", "totals"))).alias("totals_by_model")
+    present = files.select("object_key", F.coalesce("problem", F.lit(SCORED)).alias("file_status"))
+    present = present.join(totals.groupBy("object_key").agg(by_model), "object_key", "left")
+    status = F.when(F.isnull("file_status"), "missing_file").when(F.isnull("model_file"), "no_model")
+    status = status.otherwise(F.col("file_status"))
+    own_totals = F.try_element_at("totals_by_model", "model_file")
     details = F.struct(
         "model_name",
         "model_file",
         result_key(F.col("object_key"), F.col("event_time")).alias("result_key"),
-        F.try_element_at("totals_by_model", "model_file").alias("totals"),
+        F.coalesce(own_totals["predictions_written"], F.lit(0)).alias("predictions_written"),
+        own_totals["predicted_kwh"].alias("predicted_kwh"),
     )
     return (
         lookup_join(announcements, present, ["object_key"], spread_by="event_id", how="left")
         .withColumns({"status": status, "details": F.when(status == SCORED, details)})
-        .select("event_id", "event_time", "object_key", "status", "details.*", "details.totals.*")
-        .drop("totals")
+        .select("event_id", "event_time", "object_key", "status", "details.*")
+    )
+
+
+def forecasts_in_force(index: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per station and ``hour``, the ``model_name`` and prediction of the last forecast served before that hour.
+
+    A file's events travel as one list with at most one entry per clock hour, so announcing a file again and
+    again does not multiply its rows. Ties go to the greatest event, then file, then row.
+    """
+    event = F.struct("event_time", "event_id", "model_name")
+    events_of_files = (
+        index.where(F.col("status") == SCORED)
+        .groupBy(*RESULT_ADDRESS, floor_to_hour(F.col("event_time")))
+        .agg(F.max(event).alias("event"))
+        .groupBy(*RESULT_ADDRESS)
+        .agg(F.collect_list("event").alias("events"))
+    )
+    usable = scored.dropna(subset=[STATION, "target_hour", PREDICTION])
+    in_time = F.array_max(F.filter("events", lambda served: served["event_time"] < F.col("hour")))
+    forecasts = (
+        lookup_join(usable, events_of_files, RESULT_ADDRESS, spread_by="row_no")
+        .withColumn("hour", floor_to_hour(F.col("target_hour")))
+        .transform(with_column_once, "event", in_time)
+        .where(F.isnotnull("event"))
+        .select(STATION, "hour", "event.*", "object_key", "row_no", PREDICTION)
+    )
+    order = map(F.desc, ("event_time", "event_id", "object_key", "row_no"))
+    ranked = forecasts.withColumn("age", F.row_number().over(Window.partitionBy(STATION, "hour").orderBy(*order)))
+    return ranked.where("age = 1").select(STATION, "hour", "model_name", PREDICTION)
+
+
+def served_errors(forecasts: DataFrame, station_hours: DataFrame) -> DataFrame:
+    """The errors of :func:`forecasts_in_force` per model and day. An hour without demand is unmatched, not zero."""
+    actual, predicted = F.col(LABEL), F.col(PREDICTION)
+    measures = error_measures(actual, predicted)
+    matched = forecasts.join(station_hours.select(STATION, "hour", LABEL), [STATION, "hour"], "left")
+    return matched.groupBy("model_name", _day("hour").alias("target_day")).agg(
+        F.count("*").alias("n_forecasts"),
+        measures["n_rows"].alias("n_matched"),
+        F.avg(actual - predicted).alias("bias"),
+        *(measures[name].alias(name) for name in ("mae", "rmse")),
     )
 
 

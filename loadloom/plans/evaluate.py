@@ -2,33 +2,42 @@
 
 import logging
 import math
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Sequence
 from dataclasses import asdict
+from itertools import batched
+from pathlib import PurePosixPath
 from typing import NamedTuple
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.errors import IncompleteDataError, ModelNotFoundError
+from loadloom.functions.clock import floor_to_hour
 from loadloom.models.families import FAMILIES
 from loadloom.models.model import NamedModel
 from loadloom.operators import diagnostics, metrics, reports
-from loadloom.operators.scoring import forecast_column, with_family_forecasts
-from loadloom.schema import LABEL, require_columns
+from loadloom.operators.scoring import forecast_column, stack_predictions, with_family_forecasts
+from loadloom.schema import LABEL, PREDICTION, quoted, require_columns
 from loadloom.sources import files
 from loadloom.sources import report_folder as report_files
 from loadloom.sources.layout import Layout
-from loadloom.sources.model_folder import latest_models
-from loadloom.sources.registry import ENTRY_COLUMNS, read_versions, write_registry
+from loadloom.sources.model_folder import latest_models, load_named_models, saved_among
+from loadloom.sources.registry import ENTRY_COLUMNS, current_entry, write_registry
 from loadloom.sources.report_folder import EVALUATION_TYPES, Evaluation
 from loadloom.sources.run_log import log_runs
-from loadloom.sources.scratch import materialize
+from loadloom.sources.scratch import cached, materialize
 from loadloom.sources.tables import from_records, write_table
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_EXPERIMENT = "hourly-demand"
 
+# The test set is scanned once for this many models, which bounds what is sent to a task.
+MODELS_PER_SCAN = 64
+MAX_WARNINGS = 100
+
 
 class Promotion(NamedTuple):
     """The registry entry as it reads back, the usable reports with ``promoted``, and the unusable ones."""
@@ -45,29 +54,87 @@ class PlotTables(NamedTuple):
     residuals: DataFrame
 
 
-def measure(models: Mapping[str, NamedModel], test_rows: DataFrame, test_data: str) -> list[Evaluation]:
-    """Each family's errors on the rows stored at ``test_data``. All models are scored in the same scan."""
-    if not models:
-        return []
-    require_columns(test_rows, {LABEL, *(name for named in models.values() for name in named.model.features)})
-    values = {LABEL: F.col(LABEL), **{family: named.model.prediction() for family, named in models.items()}}
+def _forecasts(models: Sequence[NamedModel], test_rows: DataFrame) -> DataFrame:
+    """Every model's prediction for every test row, with the clock ``hour`` of the rows' first time column, if any."""
+    require_columns(test_rows, [LABEL])
+    times = [name for name, sql_type in test_rows.dtypes if sql_type == "timestamp_ntz"]
+    hour = {"hour": floor_to_hour(F.col(quoted(times[0])))} if times else {}
     # An aggregate would skip a null, whereas a NaN spoils its result and so gives the row away.
-    forecasts = test_rows.select(*(F.coalesce(value, F.lit(math.nan)).alias(name) for name, value in values.items()))
-    errors = metrics.errors_by_forecast(forecasts, list(models), "family").collect()
-    if not all(row.n_rows and math.isfinite(row.mae) for row in errors):
+    forecasts = stack_predictions(test_rows.withColumns(hour), [named.model for named in models], LABEL, *hour)
+    return forecasts.withColumns({name: F.coalesce(name, F.lit(math.nan)) for name in (LABEL, PREDICTION)})
+
+
+def _errors(models: Sequence[NamedModel], forecasts: DataFrame, test_data: str) -> list[Evaluation]:
+    errors = sorted(metrics.regression_errors(forecasts, by=["model_no"]).collect())
+    if not errors or not all(math.isfinite(row.mae) for row in errors):
         raise IncompleteDataError(f"{test_data} is empty, or has a row that lacks a finite label or feature")
     return [
-        Evaluation(
-            model_name=models[row.family].name,
-            model_path=models[row.family].path,
-            features=list(models[row.family].model.features),
-            test_data=test_data,
-            **row.asDict(),
-        )
-        for row in errors
+        Evaluation(named.family, named.name, named.path, test_data, list(named.model.features), *row[1:])
+        for named, row in zip(models, errors, strict=True)
     ]
 
 
+def measure(models: Sequence[NamedModel], test_rows: DataFrame, test_data: str) -> list[Evaluation]:
+    """Each model's errors on the rows stored at ``test_data``. All models are scored in the same scan."""
+    return _errors(models, _forecasts(models, test_rows), test_data)
+
+
+def report_on(spark: SparkSession, models: Sequence[NamedModel], test_set: str, report_folder: str) -> list[Evaluation]:
+    """Score the test set once with all the models, and write each one's report with the data of its plots."""
+    if not models:
+        return []
+    with cached(_forecasts(models, spark.read.parquet(test_set))) as forecasts:
+        evaluations = _errors(models, forecasts, test_set)
+        # Per model, a plot has at most one row for each cell of its grid or each hour of the calendar.
+        plots = {name: points.toArrow() for name, points in diagnostics.model_plots(forecasts).items()}
+    for number, evaluation in enumerate(evaluations):
+        for name, points in plots.items():
+            own = points.filter(pc.field("model_no") == number).drop_columns("model_no")
+            own = own.sort_by([(column, "ascending") for column in own.column_names])
+            report_files.write_plot_data(spark, report_folder, evaluation.model_name, name, own)
+        report_files.write_report(spark, report_folder, evaluation)
+    return evaluations
+
+
+def report_on_files(
+    spark: SparkSession, model_folder: str, file_names: Sequence[str], test_set: str, report_folder: str
+) -> dict[str, Evaluation]:
+    """:func:`report_on` any number of saved models, by file name."""
+    evaluations = {}
+    for names in batched(file_names, MODELS_PER_SCAN):
+        models = load_named_models(spark, model_folder, names)
+        evaluations.update(zip(names, report_on(spark, models, test_set, report_folder)))
+    return evaluations
+
+
+def evaluate_models(
+    spark: SparkSession,
+    model_paths: Sequence[str],
+    model_folder: str,
+    test_set: str,
+    report_folder: str,
+    run_log: str,
+    experiment: str = "evaluations",
+    run_name: str = "evaluation",
+) -> DataFrame:
+    """Test chosen saved models, whatever their family or age; write their reports and plot data, and log the run.
+
+    A path may come from any machine: the model is looked up in ``model_folder`` by its file name. One that is not
+    there gets the ``status`` ``missing_model``, and the job goes on. Other reports and the registry stay as they are.
+    """
+    file_names = sorted({re.split(r"[/\\]", path)[-1] for path in model_paths})
+    present = saved_among(spark, model_folder, file_names)
+    evaluations = report_on_files(spark, model_folder, present, test_set, report_folder)
+    log_runs(spark, run_log, experiment, run_name, evaluations.values())
+    rows = (
+        {"file_name": name, "status": "evaluated", **asdict(evaluations[name])}
+        if name in evaluations
+        else {"file_name": name, "status": "missing_model", "model_name": PurePosixPath(name).stem}
+        for name in file_names
+    )
+    return from_records(spark, rows, {"file_name": "string", "status": "string", **EVALUATION_TYPES})
+
+
 def evaluate_latest_models(
     spark: SparkSession,
     model_folder: str,
@@ -77,18 +144,18 @@ def evaluate_latest_models(
     families: Sequence[str] = FAMILIES,
     experiment: str = DEFAULT_EXPERIMENT,
 ) -> DataFrame:
-    """Test the newest saved model of each family, write its reports and log the run.
+    """Test the newest saved model of each family, write its reports and plot data, and log the run.
 
     ``origin`` tells whether a model's report was ``added`` or has ``replaced`` an earlier one.
     """
-    evaluations = measure(latest_models(spark, model_folder, families), spark.read.parquet(test_set), test_set)
-    written = []
-    for evaluation in evaluations:
-        origin = "replaced" if report_files.has_report(spark, report_folder, evaluation.model_name) else "added"
-        report_files.write_report(spark, report_folder, evaluation)
-        path = report_files.metrics_path(report_folder, evaluation.model_name)
-        written.append({**asdict(evaluation), "metrics_path": path, "origin": origin})
-    log_runs(spark, run_log, experiment, "evaluation", evaluations)
+    models = list(latest_models(spark, model_folder, families).values())
+    origins = ["replaced" if report_files.has_report(spark, report_folder, named.name) else "added" for named in models]
+    evaluations = report_on(spark, models, test_set, report_folder)
+    log_runs(spark, run_log, experiment, "evaluation-{family}", evaluations)
+    written = (
+        {**asdict(done), "metrics_path": report_files.metrics_path(report_folder, done.model_name), "origin": origin}
+        for done, origin in zip(evaluations, origins)
+    )
     return from_records(spark, written, {**EVALUATION_TYPES, "metrics_path": "string", "origin": "string"})
 
 
@@ -128,14 +195,14 @@ def promote_best_model(
     """
     history = materialize(report_files.read_reports(spark, report_folder))
     unusable = reports.unusable_reports(history)
-    for report in unusable.toLocalIterator(prefetchPartitions=True):
+    for report in unusable.orderBy("metrics_path").take(MAX_WARNINGS):
         logger.warning("Ignoring %s: %s", report.metrics_path, report.problem)
     best = reports.best_report(history, test_data).first()
     if best is None:
         raise ModelNotFoundError(f"{report_folder} holds no usable report")
     write_registry(spark, registry, best.asDict())
     return Promotion(
-        read_versions(spark, registry).select(*ENTRY_COLUMNS),
+        current_entry(spark, registry).select(*ENTRY_COLUMNS),
         reports.usable_reports(history).withColumn("promoted", F.col("metrics_path") == best.metrics_path),
         unusable,
     )

@@ -1,14 +1,17 @@
 """Keep the session, hourly and feature tables current as exports are delivered.
 
-Sessions and hours are stored by month. A delivery rewrites only the months that it changes.
+Sessions are stored by the day they start, and hours by month. A delivery rewrites only the days that it changes.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.functions.clock import month_label
+from loadloom.functions.clock import day_label, month_label
 from loadloom.functions.naming import folder_name
 from loadloom.operators import exports
 from loadloom.operators.demand import hourly_demand
@@ -18,16 +21,18 @@ from loadloom.schema import HOURLY_TYPES, SESSION_TYPES
 from loadloom.sources.exports import classified_lines, read_export_text
 from loadloom.sources.layout import Layout
 from loadloom.sources.period_table import PeriodTable
-from loadloom.sources.scratch import materialize
+from loadloom.sources.scratch import cached, materialize
 from loadloom.sources.tables import replace_partitions, write_table
 
+ID_RANGES = 32
+
 # The two copies that a session can have during a merge.
 _STORED, _DELIVERED = "stored", "delivered"
 
 
 def session_table(spark: SparkSession, location: str) -> PeriodTable:
     """The stored sessions: the latest version of each, with the line it came from."""
-    return PeriodTable(spark, location, SESSION_TYPES | exports.ORIGIN_TYPES, month_label(F.col("start_plugin")))
+    return PeriodTable(spark, location, SESSION_TYPES | exports.ORIGIN_TYPES, day_label(F.col("start_plugin")))
 
 
 def hourly_table(spark: SparkSession, location: str) -> PeriodTable:
@@ -35,37 +40,59 @@ def hourly_table(spark: SparkSession, location: str) -> PeriodTable:
     return PeriodTable(spark, location, HOURLY_TYPES, month_label(F.col("hour")))
 
 
-def merge_delivery(spark: SparkSession, delivery: Sequence[str], table: str, quarantine: str) -> DataFrame:
+def merge_delivery(
+    spark: SparkSession, export_folder: str, delivery: Sequence[str], table: str, quarantine: str
+) -> DataFrame:
     """Upsert one delivery of export files by session id, and return the session table.
 
-    The version from the greatest file name and line wins, so deliveries may come twice or out of order.
+    A file is named by its path below ``export_folder``. The version from the greatest name and line wins,
+    so deliveries may come twice or out of order.
     """
     stored = session_table(spark, table)
-    with classified_lines(read_export_text(spark, delivery)) as classified:
-        lines = exports.require_session_id(classified)
-        rejected = exports.rejected_lines(lines)
+    _merge(export_folder, delivery, stored, quarantine)
+    return stored.read()
+
+
+def _merge(export_folder: str, delivery: Sequence[str], stored: PeriodTable, quarantine: str) -> None:
+    lines = classified_lines(read_export_text(stored.spark, export_folder, delivery), export_folder)
+    with cached(exports.parse_requiring_id(lines)) as parsed:
+        rejected = exports.rejected_lines(parsed)
         replace_partitions(rejected.withColumn("export", folder_name(F.col("file_name"))), quarantine, "export")
-        delivered = materialize(exports.latest_versions(exports.loaded_sessions(lines)))
+        loaded = parsed.where(F.col("status") == exports.LOADED).select(*stored.types)
+        delivered = materialize(exports.latest_versions(loaded))
     compared = materialize(_compare_with_stored(delivered, stored))
-    months = stored.periods_of(compared.select(F.explode("changed_starts").alias("start_plugin")))
-    old = stored.read(months).withColumn("copy", F.lit(_STORED))
+    days = stored.periods_of(compared.select(F.explode("changed_starts").alias("start_plugin")))
+    old = stored.read(days).withColumn("copy", F.lit(_STORED))
     new = delivered.withColumn("copy", F.lit(_DELIVERED))
     outdated = compared.select("session_id", F.col("outdated_copy").alias("copy")).dropna()
-    stored.replace(lookup_join(old.unionByName(new), outdated, ["session_id", "copy"], how="left_anti"), months)
-    return stored.read()
+    stored.replace(lookup_join(old.unionByName(new), outdated, ["session_id", "copy"], how="left_anti"), days)
+
+
+def near_delivered_ids(delivered: DataFrame) -> Column:
+    """A filter of a few id ranges that hold all delivered ids, by which a Parquet scan skips most of its rows.
+
+    One late id from long ago gets a range of its own, and does not draw in all the ids since.
+    """
+    session_id = F.col("session_id")
+    lowest, highest = delivered.agg(F.min(session_id), F.max(session_id)).first()
+    if lowest is None:
+        return F.lit(False)
+    stretch = F.call_function("div", session_id, F.lit((highest - lowest) // ID_RANGES + 1))
+    ranges = delivered.groupBy(stretch).agg(F.min(session_id), F.max(session_id)).collect()
+    return reduce(or_, (session_id.between(low, high) for _, low, high in sorted(ranges)))
 
 
 def _compare_with_stored(delivered: DataFrame, stored: PeriodTable) -> DataFrame:
     """Per delivered session: its ``outdated_copy`` if it is already stored, and the ``changed_starts``.
 
-    Only four stored columns are read, and only where the files hold ids in the delivered range.
+    Only four stored columns are read, and only where the files hold ids near the delivered ones.
     """
-    lowest, highest = delivered.agg(F.min("session_id"), F.max("session_id")).first()
     version = F.struct(F.struct(*exports.ORIGIN_TYPES).alias("origin"), F.col("start_plugin").alias("start"))
-    known = stored.read().where(F.col("session_id").between(lowest, highest)).select("session_id", version.alias("old"))
+    near = stored.read().where(near_delivered_ids(delivered)).select("session_id", version.alias("old"))
+    known = lookup_join(near, delivered.select("session_id"), ["session_id"])
     pairs = delivered.select("session_id", version.alias("new")).join(known, "session_id", "left")
     is_known, supersedes = F.isnotnull("old"), F.col("new.origin") > F.col("old.origin")
-    # A corrected session may move to another month, which changes the month it leaves too.
+    # A corrected session may move to another day, which changes the day it leaves too.
     changed_starts = F.when(supersedes, F.array("old.start", "new.start")).when(~is_known, F.array("new.start"))
     return pairs.select(
         "session_id",
@@ -74,15 +101,27 @@ def _compare_with_stored(delivered: DataFrame, stored: PeriodTable) -> DataFrame
     )
 
 
-def refresh_features(spark: SparkSession, delivery: Sequence[str], layout: Layout) -> DataFrame:
+def refresh_features(spark: SparkSession, export_folder: str, delivery: Sequence[str], layout: Layout) -> DataFrame:
     """Merge one delivery of export files, then bring the hourly and feature tables up to date.
 
-    Hours are recomputed for every month whose sessions have changed since, which also catches up
+    Hours are recomputed for every day whose sessions have changed since, which also catches up
     after a run that stopped between the two tables. One late session shifts every later feature,
     so the features are rebuilt in full, but from the hourly table and not from the sessions.
     """
-    merge_delivery(spark, delivery, layout.sessions, layout.quarantine)
     sessions, hourly = session_table(spark, layout.sessions), hourly_table(spark, layout.hourly)
-    outdated = dict(sessions.versions().items() - hourly.versions().items())
-    hourly.replace(hourly_demand(sessions.read(outdated)), outdated, versions=outdated)
+    _merge(export_folder, delivery, sessions, layout.quarantine)
+    _refresh_hours(sessions, hourly)
     return write_table(complete_features(hourly.read()), layout.features)
+
+
+def _refresh_hours(sessions: PeriodTable, hourly: PeriodTable) -> None:
+    """Each month of hours remembers the versions of the session days that it was computed from."""
+    current, computed_from, days, months = defaultdict(dict), hourly.versions(), set(), set()
+    for day, version in sessions.versions().items():
+        month = day.rpartition("-")[0] or day
+        current[month][day] = version
+        if computed_from.get(month, {}).get(day) != version:
+            days.add(day)
+            months.add(month)
+    unchanged = hourly.read(months).where(~day_label(F.col("hour")).isin(days))
+    hourly.replace(unchanged.unionByName(hourly_demand(sessions.read(days))), months, versions=current)

@@ -9,12 +9,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadloom.operators import cleaning, exports, features, splits
+from loadloom.operators import cleaning, demand, exports, features, splits
 from loadloom.schema import STATION
 from loadloom.sources import files
 from loadloom.sources.exports import classified_lines, read_export_text
+from loadloom.sources.folders import read_parquet_files
 from loadloom.sources.layout import Layout
-from loadloom.sources.tables import file_manifest, read_parquet_files, write_by_month, write_table
+from loadloom.sources.tables import file_manifest, write_by_month, write_table
 
 # Where the tables that other teams read go, below the publish location.
 PUBLISHED_INGEST = "parquets/ingest.parquet"
@@ -34,9 +35,9 @@ def ingest_exports(
     spark: SparkSession, export_folder: str, output: str, quarantine: str, publish_to: str | None = None
 ) -> DataFrame:
     """Read a folder of CSV exports into one typed table, setting rejected lines aside."""
-    with classified_lines(read_export_text(spark, export_folder)) as lines:
-        write_table(exports.rejected_lines(lines), quarantine)
-        ingested = write_table(exports.loaded_sessions(lines).drop("line_no"), output)
+    lines = classified_lines(read_export_text(spark, export_folder), export_folder)
+    write_table(exports.rejected_lines(lines), quarantine)
+    ingested = write_table(exports.loaded_sessions(lines).drop("line_no"), output)
     return _publish(ingested, publish_to, PUBLISHED_INGEST)
 
 
@@ -46,10 +47,19 @@ def clean_table(spark: SparkSession, raw_table: str, output: str, approximate: b
 
 
 def feature_table(
-    spark: SparkSession, session_table: str, output: str, keys: Sequence[str] = (), publish_to: str | None = None
+    spark: SparkSession,
+    session_table: str,
+    output: str,
+    keys: Sequence[str] = (),
+    publish_to: str | None = None,
+    with_context: bool = False,
 ) -> DataFrame:
-    """Overwrite the training table of all sessions together, or of one series per value of the key columns."""
-    table = write_table(features.build_features(read_parquet_files(spark, session_table), keys), output)
+    """Overwrite the training table of all sessions together, or of one series per value of the key columns.
+
+    ``with_context`` adds two features: the stations in use and the residents' sessions in the previous hour.
+    """
+    context = demand.session_context() if with_context else {}
+    table = write_table(features.build_features(read_parquet_files(spark, session_table), keys, **context), output)
     return _publish(table, publish_to, PUBLISHED_FEATURES)
 
 

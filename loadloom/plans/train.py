@@ -1,6 +1,6 @@
 """Fit, save and log demand models. A fit that fails stops its job before anything is saved."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from loadloom.models import least_squares
 from loadloom.models.families import FAMILIES
 from loadloom.models.model import DemandModel, NamedModel
 from loadloom.operators import metrics, splits
-from loadloom.operators.features import WEEK_ROWS
+from loadloom.operators.features import WEEK_ROWS, feature_columns
 from loadloom.operators.joins import lookup_join
 from loadloom.operators.scoring import score
 from loadloom.plans import prepare
@@ -19,7 +19,7 @@ from loadloom.plans.evaluate import DEFAULT_EXPERIMENT, evaluate_and_promote, me
 from loadloom.schema import FEATURES, PREDICTION, STATION
 from loadloom.sources import files
 from loadloom.sources.layout import Layout
-from loadloom.sources.model_folder import save_model
+from loadloom.sources.model_folder import SUFFIX, load_named_models, save_model
 from loadloom.sources.run_log import current_time, log_runs
 from loadloom.sources.tables import write_table
 
@@ -32,13 +32,21 @@ def train_model(
     run_log: str,
     experiment: str = DEFAULT_EXPERIMENT,
     holdout_size: int = splits.HOLDOUT_ROWS,
+    features: Sequence[str] = (),
+    look_ahead: int | None = None,
 ) -> DataFrame:
     """Fit one family on all but the latest rows of a series, save the model and log its holdout errors.
 
-    Returns every feature row with its ``side`` and the model's prediction.
+    Without ``features``, every column but the hour, station and label is one. ``look_ahead`` is how many boosted
+    trees each pass over the data starts while earlier ones are still growing. By default that is 2 for ``xgb`` and
+    16 for ``lgb``; with 0 the trees grow strictly one after another, at six passes each.
+
+    Returns every feature row with its ``side`` and the prediction of the saved model.
     """
     split = splits.split_series(spark.read.parquet(feature_table), holdout_size)
-    return score(split, _fit_and_save(split, feature_table, [family], model_folder, run_log, experiment)[family])
+    train = splits.train_rows(split)
+    model = learners.fit(family, train, features or feature_columns(train), look_ahead)
+    return score(split, *_save_and_log({family: model}, split, feature_table, model_folder, run_log, experiment))
 
 
 def train_pooled_model(
@@ -49,11 +57,19 @@ def train_pooled_model(
     run_log: str,
     experiment: str = DEFAULT_EXPERIMENT,
     holdout_hours: int = splits.HOLDOUT_ROWS,
+    features: Sequence[str] = (),
+    look_ahead: int | None = None,
 ) -> DataFrame:
-    """Fit one model on the rows of all stations, save and log it, and forecast their last hours."""
+    """Fit one model on the rows of all stations, save and log it, and forecast their last hours.
+
+    It is saved as ``pooled_<family>``, so that it is never taken for a model of the overall series.
+    ``features`` and ``look_ahead`` are those of :func:`train_model`.
+    """
     split = splits.split_at_shared_cutoff(spark.read.parquet(feature_table), holdout_hours)
-    saved = _fit_and_save(split, feature_table, [family], model_folder, run_log, experiment)
-    return score(splits.holdout_rows(split), saved[family])
+    train = splits.train_rows(split)
+    model = learners.fit(family, train, features or feature_columns(train), look_ahead)
+    (saved,) = _save_and_log({f"pooled_{family}": model}, split, feature_table, model_folder, run_log, experiment)
+    return score(splits.holdout_rows(split), saved)
 
 
 def train_and_promote(
@@ -63,6 +79,7 @@ def train_and_promote(
     families: Sequence[str] = FAMILIES,
     experiment: str = DEFAULT_EXPERIMENT,
     holdout_size: int = splits.HOLDOUT_ROWS,
+    look_ahead: int | None = None,
 ) -> DataFrame:
     """The whole training job: raw sessions to features, one evaluated model per family, the best promoted.
 
@@ -74,7 +91,9 @@ def train_and_promote(
     prepare.export_holdout(spark, layout.features, layout.published, holdout_size)
     test_set = files.join(layout.published, prepare.PUBLISHED_HOLDOUT)
     split = splits.split_series(table, holdout_size)
-    _fit_and_save(split, test_set, families, layout.models, layout.run_log, experiment)
+    requests = {family: (family, splits.train_rows(split)) for family in families}
+    models = learners.fit_together(requests, look_ahead=look_ahead)
+    _save_and_log(models, split, test_set, layout.models, layout.run_log, experiment)
     history = evaluate_and_promote(spark, test_set, layout, families, experiment)
     return history.where(F.col("family").isNotNull()).select(
         "family",
@@ -123,12 +142,12 @@ def load_station_model(spark: SparkSession, model_table: str, station: str) -> D
     return DemandModel(row.intercept, row.weights, features=row.features)
 
 
-def _fit_and_save(
-    split: DataFrame, test_data: str, families: Sequence[str], model_folder: str, run_log: str, experiment: str
-) -> dict[str, NamedModel]:
-    spark, train = split.sparkSession, splits.train_rows(split)
-    models = learners.fit_together({family: (family, train) for family in families})
-    now = current_time()
-    saved = {family: save_model(spark, model, family, model_folder, now) for family, model in models.items()}
-    log_runs(spark, run_log, experiment, "training", measure(saved, splits.holdout_rows(split), test_data))
+def _save_and_log(
+    models: Mapping[str, DemandModel], split: DataFrame, test_data: str, folder: str, run_log: str, experiment: str
+) -> list[NamedModel]:
+    """Save each family's model, load it again, and log the holdout errors of what was loaded."""
+    spark, now = split.sparkSession, current_time()
+    file_names = [save_model(spark, model, family, folder, now).name + SUFFIX for family, model in models.items()]
+    saved = load_named_models(spark, folder, file_names)
+    log_runs(spark, run_log, experiment, "training-{family}", measure(saved, splits.holdout_rows(split), test_data))
     return saved

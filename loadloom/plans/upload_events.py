@@ -11,19 +11,20 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadloom.errors import JobError
 from loadloom.functions.clock import month_label
 from loadloom.operators import uploads as announcements
 from loadloom.operators.joins import lookup_join
 from loadloom.operators.scoring import score_by_choice
 from loadloom.plans.score import PREDICTIONS
-from loadloom.schema import PREDICTION
+from loadloom.schema import FEATURES, PREDICTION, STATION
 from loadloom.sources import files
 from loadloom.sources.model_folder import load_models, read_catalog
 from loadloom.sources.period_table import PeriodTable
 from loadloom.sources.registry import read_versions
 from loadloom.sources.scratch import materialize
-from loadloom.sources.tables import from_records, write_table
-from loadloom.sources.uploads import read_uploads
+from loadloom.sources.tables import from_records, read_if_written, write_table
+from loadloom.sources.uploads import Uploads, process_uploads
 
 # The uploads are scanned once for this many models, which bounds what is sent to a task.
 MODELS_PER_SCAN = 16
@@ -37,6 +38,13 @@ _INDEX_TYPES = {
     "predicted_kwh": "double",
     "run_no": "int",
 }
+_SERVED_TYPES = {
+    **dict.fromkeys(("object_key", "model_file", STATION), "string"),
+    "row_no": "bigint",
+    "target_hour": "timestamp_ntz",
+    PREDICTION: "double",
+    "run_no": "int",
+}
 
 
 def score_upload_events(
@@ -44,25 +52,34 @@ def score_upload_events(
 ) -> DataFrame:
     """Score the files that events announce, skipping events already handled, and return the event index.
 
-    ``registry`` should be the registry's history; a single registry file is one version.
+    Only the announced files are opened. One that is unreadable or lacks a feature gets that as its ``status``.
     """
-    index, rows = _event_index(spark, output), read_uploads(spark, uploads)
+    index = _event_index(spark, output)
     done = index.read()
     run_no = (done.agg(F.max("run_no")).first()[0] or 0) + 1
     fresh = announcements.announced_files(spark.read.parquet(event_table)).join(done, list(_KEY), "left_anti")
     versions, catalog = read_versions(spark, registry), read_catalog(spark, model_folder)
     announced = materialize(announcements.with_model_in_force(fresh, versions, catalog))
-    scored = _write_scores(rows, announced, model_folder, files.join(_rows_location(output), f"run_no={run_no}"))
-    index.upsert(announcements.outcomes(announced, rows, scored).withColumn("run_no", F.lit(run_no)), _KEY)
+    # At most one row per promotion.
+    in_use = catalog.join(announced.select(F.col("model_file").alias("file_name")).distinct(), "file_name", "left_semi")
+    features_of = dict(sorted(in_use.select("file_name", "features").distinct().collect()))
+    features = list(dict.fromkeys(name for own in features_of.values() for name in own or FEATURES))
+
+    def handle(found: Uploads) -> None:
+        location = files.join(_rows_location(output), f"run_no={run_no}")
+        scored = _write_scores(found.rows, announced, model_folder, list(features_of), location)
+        index.upsert(announcements.outcomes(announced, found.files, scored).withColumn("run_no", F.lit(run_no)), _KEY)
+
+    process_uploads(spark, uploads, features, handle, keys=announced.select("object_key").distinct())
     return index.read()
 
 
-def _write_scores(rows: DataFrame, announced: DataFrame, model_folder: str, location: str) -> DataFrame:
+def _write_scores(
+    rows: DataFrame, announced: DataFrame, model_folder: str, model_files: list[str], location: str
+) -> DataFrame:
     """Score and store each announced file once per model, however many events ask for that."""
     spark = rows.sparkSession
     work = announced.select("object_key", "model_file").dropna().distinct()
-    # At most one row per promotion.
-    model_files = sorted(name for (name,) in work.select("model_file").distinct().collect())
     if not model_files:
         return from_records(spark, [], {"object_key": "string", "model_file": "string", PREDICTION: "double"})
     scans = []
@@ -75,9 +92,21 @@ def _write_scores(rows: DataFrame, announced: DataFrame, model_folder: str, loca
 def read_result(spark: SparkSession, output: str, result_key: str) -> DataFrame:
     """The scored rows behind a result key. Results that share the key differ in ``event_id`` or ``object_key``."""
     results = _event_index(spark, output).read().where(F.col("result_key") == result_key)
-    address = ["run_no", "object_key", "model_file"]
-    rows = spark.read.parquet(_rows_location(output), mergeSchema=True)
-    return rows.join(results.select(*address, "event_id", "model_name"), address).drop("run_no", "model_file")
+    # A result key is of one minute, so few runs hold it. Their files can differ in their columns' types.
+    runs = [
+        spark.read.parquet(files.join(_rows_location(output), f"run_no={run_no}")).withColumn("run_no", F.lit(run_no))
+        for (run_no,) in results.select("run_no").distinct().collect()
+    ]
+    if not runs:
+        raise JobError(f"{output} holds no result {result_key}")
+    rows = reduce(lambda earlier, run: earlier.unionByName(run, allowMissingColumns=True), runs)
+    wanted = results.select(*announcements.RESULT_ADDRESS, "event_id", "model_name")
+    return rows.join(wanted, announcements.RESULT_ADDRESS).drop("run_no", "model_file")
+
+
+def read_served(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame]:
+    """The event index, and of every stored row its address, station, hour and prediction."""
+    return _event_index(spark, output).read(), read_if_written(spark, _rows_location(output), _SERVED_TYPES)
 
 
 def _event_index(spark: SparkSession, output: str) -> PeriodTable:

@@ -13,6 +13,7 @@ from loadloom.queries import (
     exploration,
     features,
     ingestion,
+    lifecycle,
     monitoring,
     serving,
     training,
@@ -32,4 +33,6 @@ def queries_in(*modules: ModuleType) -> dict[str, Query]:
     }
 
 
-QUERIES = queries_in(ingestion, cleaning, demand, exploration, features, training, evaluation, serving, monitoring)
+QUERIES = queries_in(
+    ingestion, cleaning, demand, exploration, features, training, evaluation, serving, lifecycle, monitoring
+)

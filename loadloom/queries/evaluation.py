@@ -1,6 +1,7 @@
 """Queries that evaluate the models in ``saved_models``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadloom.models.families import FAMILIES
 from loadloom.operators import diagnostics, metrics
@@ -10,6 +11,7 @@ from loadloom.plans import evaluate
 from loadloom.queries.inputs import production_model, raw_sessions
 from loadloom.schema import LABEL, PREDICTION, STATION
 from loadloom.sources.layout import Layout
+from loadloom.sources.registry import read_versions
 from loadloom.sources.tables import load_table, table_location
 
 _TEST_ROW = ("row_id", STATION, "target_hour")
@@ -23,6 +25,19 @@ def evaluate_latest_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluated.select("family", "model_name", "n_rows", "mae", "mse", "rmse", "r2")
 
 
+def evaluate_chosen_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors on ``test_vectors`` of every model that was ever in production, after writing its reports."""
+    tables = ("registry_versions", "saved_models", "test_vectors")
+    layout, (registry, models, test_set) = Layout.fresh(spark), (table_location(data_dir, name) for name in tables)
+    # One row per model that was ever promoted; the latest promoted comes last.
+    named = read_versions(spark, registry).groupBy("file_name").agg(F.max("written_at").alias("last"))
+    file_names = [row.file_name for row in named.orderBy("last").collect()]
+    chosen = [name for name in file_names if name is not None]
+    results = evaluate.evaluate_models(spark, chosen, models, test_set, layout.reports, layout.run_log)
+    in_production = F.col("file_name").eqNullSafe(file_names[-1] if file_names else None).alias("in_production")
+    return results.select("file_name", "model_name", in_production, "status", "n_rows", "mae", "rmse", "r2")
+
+
 def model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual, predicted and residual demand of every test row under the production model."""
     rows = metrics.failing_if_incomplete(load_table(spark, data_dir, "test_vectors"))

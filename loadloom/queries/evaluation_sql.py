@@ -6,7 +6,7 @@ from loadloom.schema import FEATURES
 REGISTRY_VERSIONS = r"""
 SELECT written_at, json_extract_string(body, '$.production.model_name') AS model_name,
     regexp_extract(json_extract_string(body, '$.production.model_path'), '[^/\\]*$') AS file_name
-FROM registry_versions
+FROM (SELECT written_at, try_cast(body AS JSON) AS body FROM registry_versions)
 """
 
 _PRODUCTION = f"SELECT * FROM ({REGISTRY_VERSIONS}) ORDER BY written_at DESC LIMIT 1"
@@ -48,10 +48,33 @@ def with_production_predictions(rows: str) -> str:
     )
 
 
-_NEWEST_MODELS = r"""
-SELECT split_part(file_name, '_', 1) AS family, file_name, file_name[:-5] AS model_name
+def errors_of(models: str) -> str:
+    """The errors on ``test_vectors`` of the saved model in each row's ``file_name``."""
+    pairs = f"SELECT test_vectors.*, file_name, file_name AS model_file FROM test_vectors, ({models})"
+    return f"""
+    SELECT model_file AS file_name, count(*) AS n_rows, {ERROR_MEASURES}
+    FROM (SELECT *, total_kwh - predicted_total_kwh AS e FROM ({with_predictions(pairs)}))
+    GROUP BY model_file
+    """
+
+
+_EVER_IN_PRODUCTION = f"SELECT DISTINCT file_name FROM ({REGISTRY_VERSIONS}) WHERE file_name IS NOT NULL"
+
+REGISTERED_MODEL_ERRORS = rf"""
+SELECT file_name, regexp_replace(file_name, '\.[^.]+$', '') AS model_name,
+    file_name IS NOT DISTINCT FROM (SELECT file_name FROM ({_PRODUCTION})) AS in_production,
+    if(n_rows IS NULL, 'missing_model', 'evaluated') AS status, n_rows, mae, rmse, r2
+FROM ({_EVER_IN_PRODUCTION}) LEFT JOIN ({errors_of(_EVER_IN_PRODUCTION)}) USING (file_name)
+"""
+
+FAMILY_MODELS = r"""
+SELECT split_part(file_name, '_', 1) AS family, file_name, file_name[:-5] AS model_name, modified_at
 FROM saved_models
 WHERE regexp_full_match(file_name, '(lr|dt|xgb|lgb)_model_.*\.bin')
+"""
+
+_NEWEST_MODELS = f"""
+FROM ({FAMILY_MODELS})
 QUALIFY row_number() OVER (PARTITION BY family ORDER BY modified_at DESC, file_name DESC) = 1
 """
 

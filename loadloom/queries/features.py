@@ -19,7 +19,8 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest 720 feature rows, read back from the published test set."""
-    return prepare.export_holdout(spark, stored_features(spark, data_dir), Layout.fresh(spark).published)
+    with stored_features(spark, data_dir) as table:
+        return prepare.export_holdout(spark, table, Layout.fresh(spark).published)
 
 
 def slot_history(spark: SparkSession, data_dir: str, hour_of_day: int = 10, day_of_week: int = 4) -> DataFrame:
@@ -48,8 +49,9 @@ def station_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_holdouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and energy of each station's training rows and holdout, after saving both sides."""
-    table = stored_features(spark, data_dir, [STATION])
-    return prepare.export_series_holdouts(spark, table, new_folder(spark, "train"), new_folder(spark, "test"))
+    sides = new_folder(spark, "train"), new_folder(spark, "test")
+    with stored_features(spark, data_dir, [STATION]) as table:
+        return materialize(prepare.export_series_holdouts(spark, table, *sides))
 
 
 def station_baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """The inputs that queries of several areas take from a data folder."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.models.model import NamedModel
 from loadloom.plans import prepare
 from loadloom.sources import registry
-from loadloom.sources.scratch import new_folder
+from loadloom.sources.scratch import temporary_folder
 from loadloom.sources.tables import table_location
 
 
@@ -21,11 +22,12 @@ def raw_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(session_location(data_dir))
 
 
-def stored_features(spark: SparkSession, data_dir: str, keys: Sequence[str] = ()) -> str:
-    """Write the sessions' feature table and return its location. Features do not depend on cleaning."""
-    location = new_folder(spark, "features")
-    prepare.feature_table(spark, session_location(data_dir), location, keys)
-    return location
+@contextmanager
+def stored_features(spark: SparkSession, data_dir: str, keys: Sequence[str] = ()) -> Iterator[str]:
+    """The location of the sessions' feature table, for the length of a block. Features do not depend on cleaning."""
+    with temporary_folder(spark, "features") as location:
+        prepare.feature_table(spark, session_location(data_dir), location, keys)
+        yield location
 
 
 def model_locations(data_dir: str) -> dict[str, str]:

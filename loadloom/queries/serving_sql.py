@@ -11,13 +11,17 @@ ARRIVAL_PREDICTIONS = f"""
 SELECT object_key, row_no, garage_id, target_hour, model_name, predicted_total_kwh FROM ({SCORED_UPLOADS})
 """
 
+ANNOUNCED_FILES = """
+SELECT DISTINCT event_id, event_time, record.s3.object.key AS object_key
+FROM (SELECT *, unnest(records) AS record FROM upload_events)
+WHERE starts_with(object_key, 'raw/')
+"""
+
 UPLOAD_EVENT_OUTCOMES = rf"""
 WITH announced AS (
     SELECT *, CASE WHEN object_key NOT IN (SELECT object_key FROM feature_uploads) THEN 'missing_file'
                    WHEN file_name IN (SELECT file_name FROM saved_models) THEN 'scored' ELSE 'no_model' END AS status
-    FROM (SELECT DISTINCT event_id, event_time, record.s3.object.key AS object_key
-          FROM (SELECT *, unnest(records) AS record FROM upload_events)
-          WHERE starts_with(object_key, 'raw/'))
+    FROM ({ANNOUNCED_FILES})
     ASOF LEFT JOIN ({REGISTRY_VERSIONS}) ON event_time >= written_at
 ), results AS (
     SELECT event_id, object_key, model_name,

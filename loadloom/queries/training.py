@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.models import boosting, families, least_squares, studies
 from loadloom.operators import features, splits
-from loadloom.operators.cleaning import processed_sessions
+from loadloom.operators.cleaning import clean_sessions, with_notes_digested
 from loadloom.operators.demand import hourly_demand
 from loadloom.plans import score, train
 from loadloom.queries.inputs import raw_sessions, session_location, stored_features
@@ -76,7 +76,8 @@ def holdout_week_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaky_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The misleadingly small errors of models that see the same hour's session count and mean energy."""
-    table = materialize(features.same_hour_features(hourly_demand(processed_sessions(raw_sessions(spark, data_dir)))))
+    sessions = with_notes_digested(clean_sessions(raw_sessions(spark, data_dir))).distinct()
+    table = materialize(features.same_hour_features(hourly_demand(sessions)))
     errors = studies.compare_families(table, ["lr", "dt", "xgb"], ["tail"], features.SAME_HOUR_FEATURES)
     return errors.drop("split", "mse")
 
@@ -94,7 +95,8 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_station_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout errors of one least-squares model per station."""
-    return train.train_station_models(spark, stored_features(spark, data_dir, [STATION]), Layout.fresh(spark).models)
+    with stored_features(spark, data_dir, [STATION]) as table:
+        return materialize(train.train_station_models(spark, table, Layout.fresh(spark).models))
 
 
 def train_pooled_linear(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,12 +115,13 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     layout = Layout.fresh(spark)
-    scored = train.train_model(spark, stored_features(spark, data_dir), family, layout.models, layout.run_log)
-    return scored.select("hour", splits.SIDE, LABEL, PREDICTION)
+    with stored_features(spark, data_dir) as table:
+        scored = train.train_model(spark, table, family, layout.models, layout.run_log)
+        return materialize(scored.select("hour", splits.SIDE, LABEL, PREDICTION))
 
 
 def _train_pooled(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     layout = Layout.fresh(spark)
-    table = stored_features(spark, data_dir, [STATION])
-    scored = train.train_pooled_model(spark, table, family, layout.models, layout.run_log)
-    return scored.select(STATION, "hour", LABEL, PREDICTION)
+    with stored_features(spark, data_dir, [STATION]) as table:
+        scored = train.train_pooled_model(spark, table, family, layout.models, layout.run_log)
+        return materialize(scored.select(STATION, "hour", LABEL, PREDICTION))

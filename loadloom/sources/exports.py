@@ -1,69 +1,91 @@
 """CSV exports as numbered lines.
 
-An export is one CSV file. A very large one may instead come in parts, each starting with the
-header, at ``export=<URL-encoded name>/lines_before=<data lines in earlier parts>/<any name>``.
+An export is one CSV file, known by its path below the export folder. A very large one may instead come in parts,
+each starting with the header, at ``export=<URL-encoded name>/lines_before=<data lines in earlier parts>/<any name>``.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadloom.functions.naming import decode_uri
-from loadloom.operators.exports import classify_lines, header_layout
+from loadloom.errors import JobError
+from loadloom.functions.naming import decode_uri, path_below
+from loadloom.operators.exports import classify_lines, could_be_header, header_layout
 from loadloom.operators.joins import lookup_join
-from loadloom.sources.scratch import temporary_table
+from loadloom.sources import files
 
 # Spark's writers put a placeholder where a folder's value is empty.
-_PART = r"/export=(?:__HIVE_DEFAULT_PARTITION__)?([^/]*)/lines_before=(\d+)/[^/]+\z"
+_PART = r"^(.*/)?export=(?:__HIVE_DEFAULT_PARTITION__)?([^/]*)/lines_before=(\d+)/[^/]+\z"
+_SPLIT = ["file_path", "file_block_start"]
 
 
-def read_export_text(spark: SparkSession, locations: str | Sequence[str]) -> DataFrame:
-    """The lines of all exports at or below the locations. Large files are split over many tasks."""
-    paths = [locations] if isinstance(locations, str) else list(locations)
-    return _with_source(spark.read.text(paths, recursiveFileLookup=True))
+def read_export_text(spark: SparkSession, export_folder: str, delivery: Sequence[str] | None = None) -> DataFrame:
+    """The lines of all exports in a folder, or of the files and folders of one ``delivery`` inside it.
+
+    Large files are split over many tasks.
+    """
+    root, paths = files.qualified(spark, export_folder), [export_folder] if delivery is None else list(delivery)
+    for path in paths:
+        if not f"{files.qualified(spark, path)}/".startswith(files.join(root, "")):
+            raise JobError(f"{path} is not inside the export folder {export_folder}")
+        files.report_hidden(spark, path)
+    return _with_source(spark.read.text(list(map(files.literal_path, paths)), recursiveFileLookup=True))
 
 
-def watch_export_text(spark: SparkSession, folder: str, **options: object) -> DataFrame:
+def watch_export_text(spark: SparkSession, export_folder: str, **options: object) -> DataFrame:
     """The lines of exports as they land in a folder. A file is never divided between batches."""
-    return _with_source(spark.readStream.options(**options).text(folder, recursiveFileLookup=True))
+    files.report_hidden(spark, export_folder)
+    return _with_source(spark.readStream.options(**options).text(export_folder, recursiveFileLookup=True))
 
 
 def _with_source(text: DataFrame) -> DataFrame:
     return text.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("line_text"))
 
 
-@contextmanager
-def classified_lines(text: DataFrame) -> Iterator[DataFrame]:
-    """Number export text within its files and classify it. The result is valid inside the block.
+def classified_lines(text: DataFrame, export_folder: str) -> DataFrame:
+    """Number export text within its files and classify it, without copying, sorting or shuffling it.
 
-    A task knows only the order of the lines in its own split. That order is written down once, so
-    that every later pass and every retried task sees the same line numbers.
+    A task knows only the order of the lines in its own split, so a first pass counts the lines of every split.
     """
-    with temporary_table(text.withColumn("position", F.monotonically_increasing_id()), "export-lines") as landed:
-        placed = lookup_join(landed, _splits(landed), ["file_path", "file_block_start"])
-        line_in_part = F.col("position") + F.col("shift")
-        line_no = F.when(line_in_part == 1, line_in_part).otherwise(line_in_part + F.col("lines_before"))
-        yield classify_lines(placed.select("file_name", line_no.alias("line_no"), "line_text", "layout"))
-
-
-def _splits(landed: DataFrame) -> DataFrame:
-    """Per split: its export's name and ``layout``, and the ``shift`` from a position to a line of its file."""
-    splits = landed.groupBy("file_path", "file_block_start").agg(
-        F.count("*").alias("n_lines"),
-        F.min("position").alias("first_position"),
-        F.min_by("line_text", "position").alias("first_line"),
-    )
-    up_to_here = Window.partitionBy("file_path").orderBy("file_block_start")
-    path = decode_uri(F.col("file_path"))
+    spark = text.sparkSession
+    depth = files.path_depth(spark, export_folder) - files.is_file(spark, export_folder)
+    positioned = _with_fixed_splits(text).withColumn("position", F.monotonically_increasing_id())
+    placed = lookup_join(positioned, describe_splits(positioned, depth), _SPLIT)
+    line_in_part = F.col("position") + F.col("shift")
+    line_no = F.when(line_in_part == 1, line_in_part).otherwise(line_in_part + F.col("lines_before"))
+    return classify_lines(placed.select("file_name", line_no.alias("line_no"), "line_text", "layout"))
+
+
+def _with_fixed_splits(text: DataFrame) -> DataFrame:
+    """The same scan, planned once. Planned again on a cluster that has changed size, it would be split differently."""
+    spark = text.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(text._jdf.javaRDD(), text._jdf.schema()), spark)
+
+
+def describe_splits(positioned: DataFrame, folder_depth: int) -> DataFrame:
+    """Per split: its export's name and ``layout``, and the ``shift`` from a position to a line of its file.
+
+    The few lines that could be a header are group keys, which keeps the aggregate numeric and so free of any sort.
+    """
+    line = F.col("line_text")
+    candidate = F.when((F.col("file_block_start") == 0) & could_be_header(line), line).alias("candidate")
+    counts = positioned.groupBy(*_SPLIT, candidate).agg(F.count("*").alias("lines"), F.min("position").alias("first"))
+    in_order = Window.partitionBy("file_path").orderBy("file_block_start", "first")
+    starts = counts.withColumns(
+        {
+            "header": F.first("candidate").over(in_order),
+            "shift": F.sum("lines").over(in_order) - F.expr("lines + first - 1"),
+            "starts_split": ~F.lag("file_block_start").over(in_order).eqNullSafe(F.col("file_block_start")),
+        }
+    ).where("starts_split")
+    path = path_below(F.col("file_path"), folder_depth)
     # A folder name is escaped once more by the writer that made it.
-    part_of = F.url_decode(decode_uri(F.regexp_extract(path, _PART, 1)))
-    return splits.withColumn("header", F.first("first_line").over(up_to_here)).select(
-        "file_path",
-        "file_block_start",
-        F.when(path.rlike(_PART), part_of).otherwise(F.substring_index(path, "/", -1)).alias("file_name"),
-        F.coalesce(F.regexp_extract(path, _PART, 2).try_cast("bigint"), F.lit(0)).alias("lines_before"),
-        (F.sum("n_lines").over(up_to_here) - F.expr("n_lines + first_position - 1")).alias("shift"),
+    part_of = F.concat(F.regexp_extract(path, _PART, 1), F.url_decode(decode_uri(F.regexp_extract(path, _PART, 2))))
+    return starts.select(
+        *_SPLIT,
+        F.when(path.rlike(_PART), part_of).otherwise(path).alias("file_name"),
+        F.coalesce(F.regexp_extract(path, _PART, 3).try_cast("bigint"), F.lit(0)).alias("lines_before"),
+        "shift",
         header_layout(F.col("header")).alias("layout"),
     )

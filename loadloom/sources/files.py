@@ -1,11 +1,19 @@
 """Single files and folder listings, through the same Hadoop file systems that Spark uses."""
 
+import logging
 import re
 import uuid
+from collections.abc import Iterator
 from datetime import datetime, timedelta
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
+# The files and folders that Spark's and Hadoop's writers leave beside the data.
+BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_(spark_|common_)?metadata|\.spark-staging-.*|\..*\.crc", re.DOTALL)
+
 
 def join(folder: str, *names: str) -> str:
     """A location below ``folder``."""
@@ -47,16 +55,44 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def arrow_uri(spark: SparkSession, location: str) -> str:
+    """A location as Arrow's file systems spell it."""
+    return quote(qualified(spark, location), safe=":/@").replace("s3a://", "s3://", 1)
+
+
 def path_depth(spark: SparkSession, location: str) -> int:
     """The number of names in a location's absolute path."""
     file_system, path = hadoop_path(spark, location)
     return file_system.makeQualified(path).depth()
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether a glob matches anything."""
-    file_system, path = hadoop_path(spark, pattern)
-    return bool(file_system.globStatus(path))
+def is_hidden(location: str) -> bool:
+    """Whether Spark's readers pass over a file for its name."""
+    name = location.rpartition("/")[2]
+    return name.startswith(".") or (name.startswith("_") and "=" not in name) or name.endswith("._COPYING_")
+
+
+def walk(spark: SparkSession, location: str) -> Iterator[str]:
+    """Every file at or below a location, hidden or not, except for :data:`BOOKKEEPING`."""
+    file_system, top = hadoop_path(spark, location)
+    folders = [top]
+    while folders:
+        for status in file_system.listStatus(folders.pop()):
+            path = status.getPath()
+            if BOOKKEEPING.fullmatch((found := path.toString()).rpartition("/")[2]):
+                continue
+            if status.isDirectory():
+                folders.append(path)
+            else:
+                yield found
+
+
+def report_hidden(spark: SparkSession, location: str) -> None:
+    """Name in a warning each file that Spark will take for unfinished, because of its name or its folder's."""
+    root = qualified(spark, location)
+    for path in walk(spark, root):
+        if is_hidden(path) or any(map(is_hidden, path.removeprefix(root).split("/"))):
+            logger.warning("%s is not read while its name, or a folder's, starts with _ or a dot", path)
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
@@ -66,6 +102,16 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [join(folder, name) for name in sorted(names) if not name.startswith((".", "_"))]
 
 
+def read_start(spark: SparkSession, location: str, count: int) -> bytes:
+    """The first ``count`` bytes of a file, or all of a shorter one."""
+    file_system, path = hadoop_path(spark, location)
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of one small UTF-8 file."""
     file_system, path = hadoop_path(spark, location)

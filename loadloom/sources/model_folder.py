@@ -7,6 +7,10 @@ name and the time of saving, so a folder that has been compacted into one file r
 import logging
 from collections.abc import Collection, Sequence
 from datetime import datetime
+from functools import reduce
+from itertools import chain, count
+from operator import or_
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +37,17 @@ MODEL_TYPES = {
 }
 
 
-def save_model(spark: SparkSession, model: DemandModel, family: str, folder: str, saved_at: datetime) -> NamedModel:
-    """Save a model, with its feature order, under its versioned name."""
-    name = f"{family}_model_{saved_at:%Y%m%d_%H%M}"
+def save_model(
+    spark: SparkSession, model: DemandModel, family: str, folder: str, saved_at: datetime, replace: bool = False
+) -> NamedModel:
+    """Save a model, with its feature order, under its versioned name.
+
+    Unless told to ``replace``, a further model of the same minute gets ``_2``, ``_3`` and so on after
+    that name, so a model that a report or the registry names never changes.
+    """
+    stem = f"{family}_model_{saved_at:%Y%m%d_%H%M}"
+    names = chain([stem], (f"{stem}_{number}" for number in count(2)))
+    name = next(name for name in names if replace or not files.exists(spark, files.join(folder, name + SUFFIX)))
     record = {
         "file_name": name + SUFFIX,
         "modified_at": saved_at,
@@ -80,8 +92,24 @@ def latest_models(spark: SparkSession, folder: str, families: Sequence[str]) ->
         if chosen[family] is None:
             logger.warning("%s holds no model of family %s", folder, family)
     found = {family: file_name for family, file_name in chosen.items() if file_name}
-    models = load_models(spark, folder, found.values())
-    return {
-        family: NamedModel(file_name.removesuffix(SUFFIX), files.join(folder, file_name), models[file_name])
-        for family, file_name in found.items()
-    }
+    return dict(zip(found, load_named_models(spark, folder, list(found.values()))))
+
+
+def load_named_models(spark: SparkSession, folder: str, file_names: Sequence[str]) -> list[NamedModel]:
+    """The models with these file names, in that order, each named by its file without the last suffix."""
+    models = load_models(spark, folder, file_names)
+    return [NamedModel(PurePosixPath(name).stem, files.join(folder, name), models[name]) for name in file_names]
+
+
+def saved_among(spark: SparkSession, folder: str, file_names: Collection[str]) -> list[str]:
+    """Those of the file names that the folder holds, sorted."""
+    held = read_catalog(spark, folder).select("file_name").where(F.col("file_name").isin(*file_names)).distinct()
+    return sorted(name for (name,) in held.collect())
+
+
+def arrivals(spark: SparkSession, folder: str, families: Sequence[str]) -> dict[str, datetime]:
+    """When each model of these families was saved, by file name, the earliest first."""
+    name = F.col("file_name")
+    of_family = reduce(or_, (name.startswith(f"{family}_model_") for family in families))
+    saved = read_catalog(spark, folder).where(of_family & name.endswith(SUFFIX)).select("modified_at", name).collect()
+    return {file_name: saved_at for saved_at, file_name in sorted(saved)}

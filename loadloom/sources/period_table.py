@@ -10,6 +10,7 @@ import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ class PeriodTable:
             return from_records(self.spark, [], self.types)
         return self.spark.read.schema(ddl(self.types)).parquet(*folders)
 
-    def versions(self) -> dict[str, str]:
+    def versions(self) -> dict[str, Any]:
         """For each period ever written, a mark that changes whenever its rows are replaced."""
         return {period: entry["version"] for period, entry in self._current().items()}
 
@@ -48,7 +49,7 @@ class PeriodTable:
         """The periods that rows belong to. Their number is bounded by the calendar."""
         return {period for (period,) in rows.select(self.period).distinct().collect()}
 
-    def replace(self, rows: DataFrame, periods: Collection[str], versions: Mapping[str, str] | None = None) -> None:
+    def replace(self, rows: DataFrame, periods: Collection[str], versions: Mapping[str, Any] | None = None) -> None:
         """Make ``rows``, which must all lie in ``periods``, the whole content of those periods.
 
         A table that is derived from another can pass on that table's ``versions``, to know later

@@ -1,63 +1,134 @@
 """The registry, which names the production model.
 
-It is one JSON file. Readers also accept its history: a Parquet table of ``(written_at, body)``.
+It is one JSON file. Beside it, ``<name>_history`` is a Parquet table of ``(written_at, body)`` with a
+row for every change of production. Readers accept either location.
 """
 
 import json
 from collections.abc import Mapping
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.errors import ModelNotFoundError
+from loadloom.functions import json_text
 from loadloom.functions.naming import base_name
 from loadloom.models.model import NamedModel
+from loadloom.operators.ranking import number_rows
 from loadloom.operators.reports import REPORT_ERRORS
 from loadloom.schema import ddl
 from loadloom.sources import files
 from loadloom.sources.model_folder import load_models
-from loadloom.sources.tables import from_records
+from loadloom.sources.run_log import current_time
+from loadloom.sources.tables import COMPRESSION, from_records
 
 ENTRY_COLUMNS = ("model_name", "model_path", *REPORT_ERRORS, "test_data", "metrics_path")
 
 _VERSION_TYPES = {"written_at": "timestamp_ntz", "body": "string"}
+# Text fields take any JSON value, so an odd error or note cannot hide which model a version names.
 _BODY = (
-    "production struct<model_name: string, model_path: string, "
-    "metrics: struct<mae: double, rmse: double, r2: double>, test_data: string, metrics_path: string>"
+    "production: struct<model_name: string, model_path: variant, "
+    "metrics: string, test_data: string, metrics_path: string>"
 )
 
 
-def write_registry(spark: SparkSession, registry: str, report: Mapping) -> None:
-    """Replace the registry file, in one step, by an entry for the model of this report."""
+def history_location(registry: str) -> str:
+    """Where the versions of a registry file are kept."""
+    return registry.removesuffix(".json") + "_history"
+
+
+def write_registry(spark: SparkSession, registry: str, report: Mapping, written_at: datetime | None = None) -> None:
+    """Make the model of this report the production model, from ``written_at`` or from now on.
+
+    A version is added only if production changes, and then the file is replaced in one step, so repeating
+    a promotion, also after a stop, adds nothing. One dated before the latest version is past, and is ignored.
+    """
     if not registry.endswith(".json"):
         raise ValueError(f"A registry to write must be a .json file; got {registry}")
     entry = {name: report[name] for name in ENTRY_COLUMNS if name not in REPORT_ERRORS}
     entry["metrics"] = {name: report[name] for name in REPORT_ERRORS}
-    files.write_text(spark, registry, json.dumps({"production": entry}, indent=2) + "\n")
+    body, history = json.dumps({"production": entry}, indent=2) + "\n", history_location(registry)
+
+    has_history, has_file = files.exists(spark, history), files.exists(spark, registry)
+    versions = [_file_version(spark, registry)] if has_file and not has_history else []
+    latest = _latest(read_versions(spark, registry)).first() if has_history or has_file else None
+    if latest and written_at and written_at < latest.written_at:
+        return
+    if latest is None or (latest.model_name, latest.model_path) != (entry["model_name"], entry["model_path"]):
+        earliest = latest.written_at + timedelta(microseconds=1) if latest else datetime.min
+        versions.append({"written_at": max(written_at or current_time(), earliest), "body": body})
+    if versions:
+        added = from_records(spark, versions, _VERSION_TYPES).coalesce(1)
+        added.write.parquet(history, mode="append", compression=COMPRESSION)
+    files.write_text(spark, registry, body)
 
 
 def read_versions(spark: SparkSession, registry: str) -> DataFrame:
-    """One row per version: ``written_at``, the :data:`ENTRY_COLUMNS` and the model's ``file_name``."""
-    if not files.exists(spark, registry):
-        raise ModelNotFoundError(f"There is no registry at {registry}")
-    if registry.endswith(".json"):
-        current = {"written_at": files.modified_at(spark, registry), "body": files.read_text(spark, registry)}
-        versions = from_records(spark, [current], _VERSION_TYPES)
-    else:
-        versions = spark.read.schema(ddl(_VERSION_TYPES)).parquet(registry)
-    entries = versions.select("written_at", F.from_json("body", _BODY)["production"].alias("entry"))
-    flat = entries.select("written_at", "entry.*", "entry.metrics.*")
-    return flat.select("written_at", *ENTRY_COLUMNS, base_name(F.col("model_path")).alias("file_name"))
+    """One row per version: ``written_at``, the :data:`ENTRY_COLUMNS` and the model's ``file_name``.
+
+    A registry file without a history is one version, dated by the file. A body that is not
+    complete JSON with a ``model_path`` string names no model.
+    """
+    has_history = registry.endswith(".json") and files.exists(spark, history_location(registry))
+    return _parse(spark, history_location(registry) if has_history else registry)
+
+
+def numbered_versions(spark: SparkSession, registry: str) -> DataFrame:
+    """The versions with their ``version_no`` from 1, and ``replaced_at``, which is null for the latest."""
+    versions = number_rows(read_versions(spark, registry), "version_no", ["written_at"])
+    successors = versions.selectExpr("version_no - 1 AS version_no", "written_at AS replaced_at")
+    return versions.join(successors, "version_no", "left")
+
+
+def current_entry(spark: SparkSession, registry: str) -> DataFrame:
+    """The row of :func:`read_versions` for what the registry file says now, or for the latest version of a history."""
+    return _latest(_parse(spark, registry))
 
 
 def production_model(spark: SparkSession, registry: str, model_folder: str) -> NamedModel:
-    """The model that the latest version names.
+    """The model that the registry names now.
 
     It is looked up in ``model_folder`` by file name, because the registered path is that of the
     machine that trained it.
     """
-    entry = read_versions(spark, registry).orderBy(F.desc("written_at")).first()
+    return _named_model(current_entry(spark, registry), model_folder, f"{registry} names no production model")
+
+
+def model_of_version(spark: SparkSession, registry: str, model_folder: str, version_no: int) -> NamedModel:
+    """The model that one of the :func:`numbered_versions` names."""
+    version = numbered_versions(spark, registry).where(F.col("version_no") == version_no)
+    return _named_model(version, model_folder, f"{registry} names no model in version {version_no}")
+
+
+def _named_model(version: DataFrame, model_folder: str, complaint: str) -> NamedModel:
+    entry = version.first()
     if entry is None or entry.file_name is None:
-        raise ModelNotFoundError(f"{registry} names no production model")
-    model = load_models(spark, model_folder, [entry.file_name])[entry.file_name]
+        raise ModelNotFoundError(complaint)
+    model = load_models(version.sparkSession, model_folder, [entry.file_name])[entry.file_name]
     return NamedModel(entry.model_name, files.join(model_folder, entry.file_name), model)
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    return versions.orderBy(F.desc("written_at")).limit(1)
+
+
+def _file_version(spark: SparkSession, registry: str) -> dict:
+    return {"written_at": files.modified_at(spark, registry), "body": files.read_text(spark, registry)}
+
+
+def _parse(spark: SparkSession, location: str) -> DataFrame:
+    if not files.exists(spark, location):
+        raise ModelNotFoundError(f"There is no registry at {location}")
+    if location.endswith(".json"):
+        versions = from_records(spark, [_file_version(spark, location)], _VERSION_TYPES)
+    else:
+        versions = spark.read.schema(ddl(_VERSION_TYPES)).parquet(location)
+    entry = json_text.parse_typed_object(json_text.legalize_non_finite(F.col("body")), _BODY)["production"]
+    fields = {
+        "model_path": json_text.as_string(F.col("model_path")),
+        "metrics": F.from_json("metrics", ddl(dict.fromkeys(REPORT_ERRORS, "double"))),
+    }
+    flat = versions.select("written_at", entry.alias("entry")).select("written_at", "entry.*").withColumns(fields)
+    file_name = base_name(F.col("model_path")).alias("file_name")
+    return flat.select("*", "metrics.*").select("written_at", *ENTRY_COLUMNS, file_name)

@@ -1,19 +1,23 @@
-"""The report folder: ``<model name>/metrics.json`` for programs and a text report beside it for people."""
+"""The report folder: ``<model name>/metrics.json`` for programs, and a text report and plot data for people."""
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadloom.operators.reports import REPORT_ERRORS, parse_reports
+from loadloom.schema import ddl
 from loadloom.sources import files
 from loadloom.sources.tables import from_records
+from loadloom.sources.task_files import folder_at, for_each_key, key_table, list_entries
 
 METRICS_FILE = "metrics.json"
 TEXT_FILE = "evaluation_report.txt"
 
+_FILE_TYPES = {"metrics_path": "string", "body": "string"}
+
 
 @dataclass(frozen=True)
 class Evaluation:
@@ -63,21 +67,25 @@ def write_report(spark: SparkSession, folder: str, evaluation: Evaluation) -> No
     files.write_text(spark, files.join(folder, evaluation.model_name, METRICS_FILE), json.dumps(metrics, indent=2))
 
 
+def write_plot_data(spark: SparkSession, folder: str, model_name: str, plot: str, points: pa.Table) -> None:
+    """Add or replace the table behind one of a model's plots, as CSV beside its report."""
+    text = points.to_pandas().to_csv(index=False, float_format="%.10g")
+    files.write_text(spark, files.join(folder, model_name, f"{plot}.csv"), text)
+
+
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``<one folder>/metrics.json``, each read whole as one JSON document, as parsed reports."""
-    pattern = files.join(files.literal_path(folder), "*", METRICS_FILE)
-    if not files.any_match(spark, pattern):
-        return parse_reports(from_records(spark, [], {"metrics_path": "string", "body": "string"}))
-    contents = spark.read.format("binaryFile").load(pattern)
-    bodies = contents.select(F.substring_index("path", "/", -2).alias("name"), F.col("content").cast("string"))
-    # An empty file is listed but gives no row, and it must still show up as unusable.
-    names = ({"name": "/".join(unquote(uri).split("/")[-2:])} for uri in contents.inputFiles())
-    listed = from_records(spark, names, {"name": "string"}).join(bodies, "name", "left")
-    return parse_reports(
-        listed.select(
-            F.concat(F.lit(_own_name(folder) + "/"), "name").alias("metrics_path"), F.col("content").alias("body")
-        )
-    )
+    if not files.exists(spark, folder):
+        return parse_reports(from_records(spark, [], _FILE_TYPES))
+    reports = folder_at(spark, folder)
+
+    def read(model_folder: str) -> Iterator[dict]:
+        if reports.has_file(path := f"{model_folder}/{METRICS_FILE}"):
+            with reports.open(path) as file:
+                yield {"metrics_path": path, "body": file.read().decode(errors="replace")}
+
+    model_folders = list_entries(reports, key_table(spark, [reports.name])).where("is_folder")
+    return parse_reports(for_each_key(model_folders, read, ddl(_FILE_TYPES)))
 
 
 def _own_name(folder: str) -> str:

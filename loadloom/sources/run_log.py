@@ -18,10 +18,10 @@ def current_time() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def log_runs(spark: SparkSession, run_log: str, experiment: str, stage: str, results: Iterable[Evaluation]) -> None:
-    """Append one run named ``<stage>-<family>`` for each result."""
+def log_runs(spark: SparkSession, run_log: str, experiment: str, run_name: str, results: Iterable[Evaluation]) -> None:
+    """Append one run for each result. ``{family}`` in the run's name stands for that of its model."""
     shared = {"experiment": experiment, "logged_at": current_time()}
-    runs = ({**shared, "run_name": f"{stage}-{result.family}", **asdict(result)} for result in results)
+    runs = ({**shared, "run_name": run_name.replace("{family}", run.family), **asdict(run)} for run in results)
     from_records(spark, runs, RUN_TYPES).write.parquet(run_log, mode="append", compression=COMPRESSION)
 
 

@@ -1,5 +1,7 @@
 """Intermediate results, kept in ways that survive the loss of any executor."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -20,15 +22,20 @@ _setup_lock = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting unset; it then gets a temporary folder.
+    Only a local session may leave the setting unset; it then gets a temporary folder, which is removed at exit.
     """
     context = spark.sparkContext
     with _setup_lock:
         if context.getCheckpointDir() is None:
             configured = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not configured and not is_local(spark):
+            if configured:
+                context.setCheckpointDir(configured)
+            elif is_local(spark):
+                own_folder = tempfile.mkdtemp(prefix="loadloom-")
+                atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+                context.setCheckpointDir(own_folder)
+            else:
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="loadloom-"))
         return context.getCheckpointDir()
 
 
@@ -38,16 +45,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def temporary_table(table: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """A large table as Parquet in a :func:`new_folder`, which is removed when the block ends."""
-    folder = new_folder(table.sparkSession, purpose)
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A :func:`new_folder` that is removed when the block ends."""
+    folder = new_folder(spark, purpose)
     try:
-        yield write_table(table, folder)
+        yield folder
     finally:
-        file_system, path = files.hadoop_path(table.sparkSession, folder)
+        file_system, path = files.hadoop_path(spark, folder)
         file_system.delete(path, True)
 
 
+@contextmanager
+def temporary_table(table: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """A large table as Parquet in a :func:`temporary_folder`."""
+    with temporary_folder(table.sparkSession, purpose) as folder:
+        yield write_table(table, folder)
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table now and cut its lineage, so that later actions do not compute it again."""
     shared_folder(table.sparkSession)

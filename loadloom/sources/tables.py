@@ -24,10 +24,11 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_location(data_dir, name))
 
 
-def read_parquet_files(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
-    """Every ``*.parquet`` file at or below a location as one table, by default with the columns of them all."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(location, recursiveFileLookup=True, pathGlobFilter="*.parquet", mergeSchema=True)
+def read_if_written(spark: SparkSession, location: str, types: Mapping[str, str]) -> DataFrame:
+    """The given columns of a table that grows by whole folders; empty before the first of them."""
+    if not files.exists(spark, location):
+        return from_records(spark, [], types)
+    return spark.read.schema(ddl(types)).parquet(location).select(*types)
 
 
 def write_table(table: DataFrame, location: str) -> DataFrame:
@@ -47,13 +48,20 @@ def write_by_month(table: DataFrame, location: str, time_column: str) -> DataFra
     return table.sparkSession.read.schema(dated.schema).parquet(location)
 
 
-def replace_partitions(table: DataFrame, location: str, *columns: str, rebalance: bool = True) -> None:
-    """Overwrite the partition folders that the table has rows for and leave all others alone.
+def write_folders(table: DataFrame, location: str, column: str) -> DataFrame:
+    """Overwrite a location with one folder per value of a column, and return the other columns as they read back.
 
-    Without ``rebalance`` nothing is shuffled, but every task writes a file for each folder it has rows for.
+    Each task puts its own files in place, so very many folders do not queue up at the end of the job. A stop can
+    therefore leave a part of them, and something written afterwards must say that the location is complete.
     """
-    arranged = table.hint("rebalance", *columns) if rebalance else table
-    writer = arranged.write.option("partitionOverwriteMode", "dynamic")
+    settings = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.algorithm.version": "2"}
+    table.write.options(**settings).parquet(location, mode="overwrite", partitionBy=column, compression=COMPRESSION)
+    return table.sparkSession.read.schema(table.drop(column).schema).parquet(location, recursiveFileLookup=True)
+
+
+def replace_partitions(table: DataFrame, location: str, *columns: str) -> None:
+    """Overwrite the partition folders that the table has rows for and leave all others alone."""
+    writer = table.hint("rebalance", *columns).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(location, mode="overwrite", partitionBy=list(columns), compression=COMPRESSION)
 
 

@@ -1,62 +1,89 @@
 """Feature files that users upload for scoring.
 
-A Parquet file is one upload, known by its ``object_key``: its path from the upload folder's own
-name on, such as ``raw/north/week.parquet``. A file may instead bundle many uploads by carrying
-``object_key`` and ``row_no`` as columns.
+Every file in an upload folder is one upload, whatever its name, column order or number widths. It is known
+by its ``object_key``: its path from the folder's own name on, such as ``raw/north/week.parquet``. Uploads may
+instead be archived as one table, named ``*.parquet``, that has ``object_key`` and ``row_no`` as columns.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from loadloom.functions.naming import decode_uri
-from loadloom.schema import quoted, require_columns
-from loadloom.sources import files
-from loadloom.sources.tables import read_parquet_files
+from loadloom.errors import SchemaError
+from loadloom.operators.uploads import with_no_problem
+from loadloom.schema import FEATURE_TYPES, require_columns
+from loadloom.sources.parquet_files import DAMAGE_MESSAGE, ParquetFiles
+from loadloom.sources.task_files import folder_at, list_keys
 
 ROWS_PER_CHUNK = 250_000
 
-# Stands for a column that a file lacks. No feature has this value, and both 64-bit types hold it exactly.
-_ABSENT = -7_340_918_265_017_433
-
-
-def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """All uploaded rows, with all their columns. A column is null for the files that lack it."""
-    return with_upload_keys(read_parquet_files(spark, folder), folder)
-
-
-def scan_with_features(spark: SparkSession, folder: str, features: Collection[str]) -> DataFrame:
-    """A file scan of the uploads that fails if any one file lacks any of the feature columns.
-
-    Spark fills a column that a file lacks with the column's default, which tells it from stored nulls.
+# The column that names the folder of an upload's predictions, and all that scoring adds to a row.
+FOLDER_COLUMN = "upload"
+_ADDED_COLUMNS = (FOLDER_COLUMN, "model_name", "model_file", "source_file", "run_no", "batch_id", "event_id")
+
+
+class Uploads(NamedTuple):
+    """The ``rows`` that can be scored, and all ``files``: ``object_key``, ``problem`` and ``missing`` features."""
+
+    rows: DataFrame
+    files: DataFrame
+    is_archive: bool
+
+    @classmethod
+    def of_archive(cls, table: DataFrame, features: Sequence[str], keys: DataFrame | None = None) -> "Uploads":
+        """The uploads of an archive table, which must have all the feature columns."""
+        require_columns(table, features)
+        present = table.select("object_key").distinct()
+        present = present if keys is None else present.join(keys, "object_key", "left_semi")
+        return cls(table, with_no_problem(present), True)
+
+    @classmethod
+    def of_files(cls, inspected: ParquetFiles) -> "Uploads":
+        """The uploads that are separate files."""
+        rows = inspected.rows("object_key", "row_no", _ADDED_COLUMNS)
+        return cls(rows, inspected.footers.select("object_key", "problem", "missing"), False)
+
+    def require_all_sound(self) -> None:
+        """Fail, naming a file, unless every file can be scored."""
+        bad = None if self.is_archive else self.files.dropna(subset="problem").orderBy("object_key").first()
+        if bad and bad.missing:
+            raise SchemaError(f"{bad.object_key} lacks a feature column: {', '.join(bad.missing)}")
+        if bad:
+            raise SchemaError(f"{bad.object_key} is not a readable Parquet file")
+
+
+def is_upload_archive(spark: SparkSession, location: str) -> bool:
+    """Whether a location is a table of many uploads, and not an upload or a folder of them."""
+    is_table = location.rstrip("/").endswith(".parquet")
+    return is_table and {"object_key", "row_no"} <= set(spark.read.parquet(location).columns)
+
+
+def process_uploads[T](
+    spark: SparkSession,
+    location: str,
+    features: Sequence[str],
+    job: Callable[[Uploads], T],
+    keys: DataFrame | None = None,
+) -> T:
+    """Run a job on the uploads at a location. With a table of distinct ``keys``, no other file is opened.
+
+    Footers decide which files are sound. Should the rows of one prove damaged all the same, every file is
+    decoded once and the job runs again, so it must be safe to repeat.
     """
-    scan = read_parquet_files(spark, folder)
-    require_columns(scan, features)
-    defaults = {
-        name: {"EXISTS_DEFAULT": f"CAST({_ABSENT} AS {sql_type})"}
-        for name, sql_type in scan.dtypes
-        if name in features and sql_type in ("bigint", "double")
-    }
-    fields = [StructField(field.name, field.dataType, metadata=defaults.get(field.name)) for field in scan.schema]
-    present = " AND ".join(["true", *(f"{quoted(name)} IS DISTINCT FROM {_ABSENT}" for name in defaults)])
-    check = F.assert_true(F.expr(present), F.concat("_metadata.file_path", F.lit(" lacks a feature column")))
-    return read_parquet_files(spark, folder, StructType(fields)).where(check.isNull())
-
-
-def with_upload_keys(scan: DataFrame, folder: str) -> DataFrame:
-    """Give each row of a file scan of ``folder`` an ``object_key`` and a ``row_no``, unless it has them."""
-    uri = F.col("_metadata.file_path")
-    slashes_above = F.when(uri.contains("://"), 2).otherwise(0) + files.path_depth(scan.sparkSession, folder)
-    parent = F.call_function("substring_index", uri, F.lit("/"), slashes_above)
-    derived = {
-        "object_key": decode_uri(F.substr(uri, F.length(parent) + 2)),
-        "row_no": F.col("_metadata.row_index") + 1,
-    }
-    return scan.withColumns(
-        {name: F.coalesce(name, value) if name in scan.columns else value for name, value in derived.items()}
-    )
+    if is_upload_archive(spark, location):
+        return job(Uploads.of_archive(spark.read.parquet(location), features, keys))
+    folder, types = folder_at(spark, location), {name: FEATURE_TYPES.get(name, "bigint") for name in features}
+    inspected = ParquetFiles.inspect(folder, list_keys(spark, folder) if keys is None else keys, types)
+    try:
+        return job(Uploads.of_files(inspected))
+    except (PySparkException, Py4JJavaError) as error:
+        if DAMAGE_MESSAGE not in str(error):
+            raise
+    return job(Uploads.of_files(inspected.verified()))
 
 
 def gather_uploads(rows: DataFrame) -> DataFrame:

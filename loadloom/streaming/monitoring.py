@@ -1,14 +1,17 @@
 """Live service metrics. Each stream upserts its current values into a table that dashboards read."""
 
-from pyspark.sql import SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadloom.functions.clock import day_label
 from loadloom.operators import monitoring
 from loadloom.schema import CALL_TYPES
+from loadloom.sources import files
 from loadloom.sources.period_table import PeriodTable
-from loadloom.streaming.runner import UNTIL_CAUGHT_UP, Pace, start_upserts, watch_parquet
+from loadloom.sources.scratch import materialize
+from loadloom.streaming.runner import UNTIL_CAUGHT_UP, Pace, start_aggregation, start_upserts, watch_parquet
 
 _HISTOGRAM_TYPES = {
     "bucket_no": "bigint",
@@ -18,7 +21,7 @@ _HISTOGRAM_TYPES = {
     "total_seconds": "double",
 }
 _LABEL_TYPES = dict.fromkeys(monitoring.CALL_LABELS, "string")
-_RATE_KEY_TYPES = {"window_end": "timestamp_ntz", **_LABEL_TYPES}
+_SLICE_TYPES = {"slice_start": "timestamp_ntz", **_LABEL_TYPES, "n_calls": "bigint"}
 
 
 def count_table(spark: SparkSession, location: str) -> PeriodTable:
@@ -33,7 +36,7 @@ def histogram_table(spark: SparkSession, location: str) -> PeriodTable:
 
 def rate_table(spark: SparkSession, location: str) -> PeriodTable:
     """The table of :func:`track_request_rates`, stored by day."""
-    types = {**_RATE_KEY_TYPES, "n_calls": "bigint", "per_second": "double"}
+    types = {"window_end": "timestamp_ntz", **_LABEL_TYPES, "n_calls": "bigint", "per_second": "double"}
     return PeriodTable(spark, location, types, day_label(F.col("window_end")))
 
 
@@ -62,9 +65,22 @@ def track_latency(
 def track_request_rates(
     spark: SparkSession, call_log: str, table: str, checkpoint: str, step_seconds: int = 5, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Keep the request rates over sliding one-minute windows. A late call corrects the windows it belongs to."""
-    rates = monitoring.request_rates(watch_parquet(spark, call_log, CALL_TYPES, pace), step_seconds)
-    return start_upserts(rates, rate_table(spark, table), list(_RATE_KEY_TYPES), checkpoint, pace)
+    """Keep the request rates over sliding one-minute windows. A late call corrects the windows it belongs to.
+
+    The stream counts short slices of time, and the windows of the days that a batch touches are added up from those.
+    """
+    rates = rate_table(spark, table)
+    slices = PeriodTable(spark, files.join(table, "slices"), _SLICE_TYPES, day_label(F.col("slice_start")))
+
+    def store(changes: DataFrame) -> None:
+        changes = materialize(changes)
+        slices.upsert(changes, ["slice_start", *monitoring.CALL_LABELS])
+        days = rates.periods_of(monitoring.rates_of_slices(changes, step_seconds))
+        needed = slices.read(days | {str(np.datetime64(day) - 1) for day in days})
+        rates.replace(monitoring.rates_of_slices(needed, step_seconds).where(rates.period.isin(days)), days)
+
+    counts = monitoring.calls_per_slice(watch_parquet(spark, call_log, CALL_TYPES, pace), step_seconds)
+    return start_aggregation(counts, store, checkpoint, pace)
 
 
 def track_route_traffic(

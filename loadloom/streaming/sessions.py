@@ -19,9 +19,9 @@ def ingest_arriving_exports(
     """Append each CSV export that lands in a folder to the session table, once."""
 
     def ingest(text: DataFrame, batch_id: int) -> None:
-        with classified_lines(text) as lines:
-            append_batch(exports.rejected_lines(lines), quarantine, batch_id)
-            append_batch(exports.loaded_sessions(lines).select(*INGESTED_TYPES), table, batch_id)
+        lines = classified_lines(text, export_folder)
+        append_batch(exports.rejected_lines(lines), quarantine, batch_id)
+        append_batch(exports.loaded_sessions(lines).select(*INGESTED_TYPES), table, batch_id)
 
     return start(watch_export_text(spark, export_folder, **pace.source_options), ingest, checkpoint, pace)
 

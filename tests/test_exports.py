@@ -5,14 +5,16 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from loadloom.errors import JobError
 from loadloom.operators import exports, joins
 from loadloom.operators.features import build_features
 from loadloom.plans import incremental, prepare
 from loadloom.sources import files
-from loadloom.sources.exports import classified_lines, read_export_text
+from loadloom.sources.exports import classified_lines, describe_splits, read_export_text
+from loadloom.sources.layout import Layout
 from loadloom.sources.period_table import PeriodTable
-from loadloom.sources.tables import from_records
-from tests.support import assert_same_rows, at, records, setting, tuples, write_export
+from loadloom.sources.tables import from_records, write_table
+from tests.support import assert_same_rows, at, physical_plan, records, setting, tuples, write_export
 
 HEADER = "Session_ID;Start_plugin;End_plugout;El_kWh"
 
@@ -21,9 +23,12 @@ def line(session_id, hour, energy):
     return f"{session_id};{at(hour):%d.%m.%Y %H:%M};NA;{energy}"
 
 
-def numbered_lines(spark, location):
-    with classified_lines(read_export_text(spark, str(location))) as lines:
-        return tuples(lines, "file_name", "line_no", "line_text")
+def lines_of(spark, folder):
+    return classified_lines(read_export_text(spark, str(folder)), str(folder))
+
+
+def numbered_lines(spark, folder):
+    return tuples(lines_of(spark, folder), "file_name", "line_no", "line_text")
 
 
 @pytest.fixture
@@ -68,15 +73,54 @@ def test_every_line_is_loaded_skipped_or_quarantined(spark, export_folder, layou
 
 
 def test_the_audit_accounts_for_every_line(spark, export_folder):
-    with classified_lines(read_export_text(spark, str(export_folder))) as lines:
-        report = exports.audit_files(lines)
-        assert tuples(report, *report.columns) == [
-            ("a.csv", 6, 1, 2, 3, 1, 2, 2),
-            ("b på+1%.csv", 1, 0, 0, 1, 0, 0, 0),
-            ("header_only.csv", 0, 0, 0, 0, 0, 0, 0),
-            ("no_end.csv", 2, 1, 1, 0, 0, 0, 0),
-            ("twice.csv", 1, 0, 1, 0, 0, 0, 0),
-        ]
+    report = exports.audit_files(lines_of(spark, export_folder))
+    assert tuples(report, *report.columns) == [
+        ("a.csv", 6, 1, 2, 3, 1, 2, 2),
+        ("b på+1%.csv", 1, 0, 0, 1, 0, 0, 0),
+        ("header_only.csv", 0, 0, 0, 0, 0, 0, 0),
+        ("no_end.csv", 2, 1, 1, 0, 0, 0, 0),
+        ("twice.csv", 1, 0, 1, 0, 0, 0, 0),
+    ]
+
+
+def test_ingest_neither_sorts_nor_shuffles_lines_and_splits_each_once(spark, export_folder):
+    text = read_export_text(spark, str(export_folder)).withColumn("position", F.monotonically_increasing_id())
+    assert "SortAggregate" not in physical_plan(describe_splits(text, 0))
+    lines = lines_of(spark, export_folder)
+    loading, rejecting = physical_plan(exports.loaded_sessions(lines)), physical_plan(exports.rejected_lines(lines))
+    assert "Sort" not in loading and "hashpartitioning" not in loading
+    assert sum("split(line_text" in operator for operator in loading.splitlines()) == 1
+    assert "split(" not in rejecting
+
+
+def test_only_a_file_s_first_line_is_its_header_and_hidden_files_are_reported(spark, tmp_path, caplog):
+    write_export(tmp_path / "again.csv", HEADER, line(1, 0, 1), HEADER, "2;;;plugout")
+    write_export(tmp_path / "late.csv", "", HEADER, line(3, 0, 1))
+    write_export(tmp_path / "_draft.csv", HEADER)
+    statuses = [status for *_, status in tuples(lines_of(spark, tmp_path), "file_name", "line_no", "status")]
+    assert statuses == ["header", "loaded", "loaded", "loaded", "header", "bad_header", "bad_header"]
+    assert "_draft.csv is not read" in caplog.text
+    assert numbered_lines(spark, tmp_path / "late.csv")[0] == ("late.csv", 1, "")
+
+
+@pytest.mark.parametrize("stopped_table", ["quarantine", "ingest", "clean", "features", "features.parquet"])
+def test_the_data_stages_give_the_same_tables_after_a_stop_in_any_of_them(spark, tmp_path, monkeypatch, stopped_table):
+    folder, layout = str(tmp_path / "exports"), Layout.under(str(tmp_path))
+    write_export(tmp_path / "exports/a.csv", HEADER, *(line(hour, hour, hour % 7) for hour in range(200)), ";;;;")
+
+    def stop_after_a_part(table, location):
+        written = write_table(table.limit(1) if location.endswith(f"/{stopped_table}") else table, location)
+        if location.endswith(f"/{stopped_table}"):
+            raise InterruptedError
+        return written
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(prepare, "write_table", stop_after_a_part)
+        prepare.exports_to_features(spark, folder, layout)
+    published = prepare.exports_to_features(spark, folder, layout)
+    assert tuples(published, "hour", "total_kwh", "lag_1") == [(at(n), n % 7, (n - 1) % 7) for n in range(168, 200)]
+    stored = (layout.quarantine, layout.ingest, layout.clean, layout.features)
+    assert [spark.read.parquet(location).count() for location in stored] == [1, 200, 200, 32]
 
 
 def test_lines_keep_their_numbers_when_a_file_is_split_over_tasks(spark, tmp_path):
@@ -104,8 +148,9 @@ def test_the_latest_version_wins_in_any_order_of_deliveries(spark, tmp_path, lay
     older = write_export(tmp_path / "01.csv", HEADER, line(1, 0, 1), line(2, 1, 2), line(2, 1, 3), line("x", 2, 4))
     newer = write_export(tmp_path / "02.csv", HEADER, line(1, 1000, "NA"), "3;;;5", "too;many;fields;in;here")
     for number, deliveries in enumerate([(older, newer, older), (newer, older)]):
+        table = f"{layout.sessions}{number}"
         for delivery in deliveries:
-            merged = incremental.merge_delivery(spark, [delivery], f"{layout.sessions}{number}", layout.quarantine)
+            merged = incremental.merge_delivery(spark, str(tmp_path), [delivery], table, layout.quarantine)
         assert tuples(merged, "session_id", "start_plugin", "el_kwh", "file_name", "line_no") == [
             (1, at(1000), None, "02.csv", 2),
             (2, at(1), 3, "01.csv", 4),
@@ -122,26 +167,42 @@ def test_a_merge_needs_no_broadcast(spark, tmp_path, layout, monkeypatch):
     newest = write_export(tmp_path / "03.csv", HEADER, line(2, 0, 3), line(3, 0, 3))
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         for delivery in ([middle], [oldest, newest]):
-            merged = incremental.merge_delivery(spark, delivery, layout.sessions, layout.quarantine)
+            merged = incremental.merge_delivery(spark, str(tmp_path), delivery, layout.sessions, layout.quarantine)
     assert tuples(merged, "session_id", "el_kwh") == [(1, 2), (2, 3), (3, 3)]
 
 
 def test_a_delivery_without_sessions_changes_nothing(spark, tmp_path, layout):
     deliveries = [write_export(tmp_path / "01.csv"), write_export(tmp_path / "02.csv", HEADER, line("x", 0, 1))]
     for delivery in deliveries:
-        assert incremental.refresh_features(spark, [delivery], layout).isEmpty()
+        assert incremental.refresh_features(spark, str(tmp_path), [delivery], layout).isEmpty()
     assert incremental.session_table(spark, layout.sessions).versions() == {}
 
 
-def test_a_delivery_rewrites_only_the_months_it_changes(spark, tmp_path, layout):
-    first = write_export(tmp_path / "01.csv", HEADER, line(1, 0, 1), line(2, 1000, 1))
-    second = write_export(tmp_path / "02.csv", HEADER, line(2, 1000, 7))
-    versions = []
-    for delivery in (first, second, second):
-        incremental.merge_delivery(spark, [delivery], layout.sessions, layout.quarantine)
-        versions.append(incremental.session_table(spark, layout.sessions).versions())
-    assert [month for month in versions[0] if versions[0][month] != versions[1][month]] == ["2024-02"]
-    assert versions[1] == versions[2]
+def test_files_of_one_name_in_different_folders_are_different_exports(spark, tmp_path, layout):
+    for year, energy in ((2023, 1), (2024, 2)):
+        delivery = write_export(tmp_path / f"in/{year}/jan.csv", HEADER, line(1, 0, energy), line("x", 0, year))
+        merged = incremental.merge_delivery(spark, f"{tmp_path}/in", [delivery], layout.sessions, layout.quarantine)
+    assert tuples(merged, "el_kwh", "file_name") == [(2, "2024/jan.csv")]
+    assert tuples(spark.read.parquet(layout.quarantine), "file_name") == [("2023/jan.csv",), ("2024/jan.csv",)]
+    with pytest.raises(JobError, match="not inside"):
+        incremental.merge_delivery(spark, f"{tmp_path}/in/20", [delivery], layout.sessions, layout.quarantine)
+
+
+def test_a_late_correction_rewrites_only_its_day(spark, tmp_path, layout):
+    first = write_export(tmp_path / "01.csv", HEADER, *(line(day, 24 * day, 1) for day in range(5)))
+    second = write_export(tmp_path / "02.csv", HEADER, line(1, 24, 7))
+    read_from = [
+        set(incremental.merge_delivery(spark, str(tmp_path), [path], layout.sessions, layout.quarantine).inputFiles())
+        for path in (first, second, second)
+    ]
+    (rewritten,) = read_from[1] - read_from[0]
+    assert "/period=2024-01-02/" in rewritten
+    assert read_from[1] == read_from[2]
+
+
+def test_one_old_id_does_not_draw_in_all_the_ids_since(spark):
+    delivered = spark.range(99_990, 100_000).union(spark.range(7, 8)).toDF("session_id")
+    assert spark.range(100_000).toDF("session_id").where(incremental.near_delivered_ids(delivered)).count() == 11
 
 
 @pytest.mark.parametrize("stopped_table", ["sessions", "hourly"])
@@ -149,7 +210,7 @@ def test_a_refresh_that_stops_midway_is_completed_by_a_rerun(spark, tmp_path, la
     steady = [line(hour, hour, hour % 7) for hour in range(230) if hour != 100]
     first = write_export(tmp_path / "01.csv", HEADER, *steady, line(900, 1500, 1))
     second = write_export(tmp_path / "02.csv", HEADER, line(900, 100, 8), line(200, 201, 9))
-    incremental.refresh_features(spark, [first], layout)
+    incremental.refresh_features(spark, str(tmp_path), [first], layout)
     hourly = incremental.hourly_table(spark, layout.hourly)
     before = records(hourly.read(), "hour")
     write_text = files.write_text
@@ -161,10 +222,10 @@ def test_a_refresh_that_stops_midway_is_completed_by_a_rerun(spark, tmp_path, la
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(files, "write_text", stop_before_the_switch)
-        incremental.refresh_features(spark, [second], layout)
+        incremental.refresh_features(spark, str(tmp_path), [second], layout)
     assert records(hourly.read(), "hour") == before
 
-    refreshed = incremental.refresh_features(spark, [second], layout)
+    refreshed = incremental.refresh_features(spark, str(tmp_path), [second], layout)
     assert tuples(hourly.read(), "hour") == [(at(hour),) for hour in range(230) if hour != 200]
     from_scratch = build_features(incremental.session_table(spark, layout.sessions).read())
     assert_same_rows(refreshed.toArrow(), from_scratch.toArrow())

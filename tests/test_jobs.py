@@ -8,8 +8,9 @@ import pytest
 
 from loadloom.errors import ModelNotFoundError, NotEnoughHistoryError, SchemaError
 from loadloom.models import families
+from loadloom.operators import scoring
 from loadloom.plans import prepare, score, train, upload_events
-from loadloom.schema import FEATURE_TYPES, FEATURES, REQUIRED_SESSION_TYPES, SESSION_TYPES
+from loadloom.schema import FEATURE_TYPES, FEATURES, PREDICTION, REQUIRED_SESSION_TYPES, SESSION_TYPES
 from loadloom.sources.model_folder import latest_models, save_model
 from loadloom.sources.period_table import PeriodTable
 from loadloom.sources.registry import production_model
@@ -92,6 +93,23 @@ def test_a_trained_model_is_saved_and_logged(spark, raw_table, layout, family):
     assert {name: run[name] for name in errors} == pytest.approx(errors)
 
 
+def test_a_model_learns_from_whatever_features_its_table_has(spark, raw_table, layout):
+    table = prepare.feature_table(spark, raw_table, layout.features, with_context=True)
+    train.train_model(spark, layout.features, "lr", layout.models, layout.run_log, holdout_size=50)
+    saved = latest_models(spark, layout.models, ["lr"])["lr"]
+    assert saved.model.features == [*FEATURES, "n_resident_lag1", "n_stations_lag1"]
+    with pytest.raises(SchemaError, match="n_stations_lag1"):
+        scoring.score(table.drop("n_stations_lag1"), saved)
+
+
+def test_a_pooled_model_is_not_taken_for_one_of_the_overall_series(spark, raw_table, layout):
+    prepare.feature_table(spark, raw_table, layout.features, ["garage_id"])
+    locations = layout.features, "lr", layout.models, layout.run_log
+    train.train_pooled_model(spark, *locations, holdout_hours=50, features=["lag_1"])
+    newest = latest_models(spark, layout.models, ["lr", "pooled_lr"])
+    assert {family: named.model.features for family, named in newest.items()} == {"pooled_lr": ["lag_1"]}
+
+
 def test_a_failed_fit_saves_nothing_and_a_rerun_completes_the_job(spark, raw_table, layout, monkeypatch):
     def run():
         return train.train_and_promote(spark, raw_table, layout, ["lr", "dt"], holdout_size=50)
@@ -133,10 +151,9 @@ def test_each_upload_keeps_its_own_predictions(spark, tmp_path, layout):
         for run in ("first", "second")
     ]
     assert [result.rows_written for result in results] == [3, 1]
-    assert tuples(spark.read.parquet(results[1].location), "object_key", "row_no", "predicted_total_kwh") == [
-        ("raw/a.parquet", 1, 10),
-        ("raw/north/uke på+2.parquet", 1, 6),
-    ]
+    assert all(result.location in path for result in results for path in result.rows.inputFiles())
+    for key, predictions in {"raw/a.parquet": [(1, 10)], "raw/north/uke på+2.parquet": [(1, 6)]}.items():
+        assert tuples(score.read_predictions(spark, layout.published, key), "row_no", PREDICTION) == predictions
 
 
 def test_an_upload_without_rows_writes_none(spark, tmp_path, layout):

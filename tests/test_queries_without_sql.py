@@ -12,7 +12,7 @@ import pytest
 
 from loadloom.operators.features import SAME_HOUR_FEATURES
 from loadloom.operators.monitoring import LATENCY_BOUNDS
-from loadloom.queries import cleaning, exploration, monitoring, serving, training
+from loadloom.queries import cleaning, exploration, lifecycle, monitoring, serving, training
 from loadloom.queries.cleaning_sql import CHARGING_RATES, CLEAN_SESSIONS, OPEN_SESSIONS, PROCESSED_SESSIONS
 from loadloom.queries.demand_sql import STATION_HOURLY_DEMAND, hourly_demand_of
 from loadloom.queries.features_sql import HOURLY_FEATURES, STATION_FEATURES
@@ -152,6 +152,21 @@ def test_each_backtest_fold_is_its_own_fit(hourly, result_of):
     assert result_of(training.rolling_backtest, "fold").values.tolist() == expected
 
 
+def test_retraining_follows_a_week_by_week_loop(hourly, result_of):
+    mondays = hourly.hour.dt.to_period("W").dt.start_time.dt.date
+    expected, train, version_no = [], None, 0
+    for monday, week in hourly.groupby(mondays):
+        earlier = hourly[mondays < monday]
+        if len(earlier) >= 168 and earlier.month.nunique() >= 4:
+            if not expected or expected[-1][-1]:
+                train, version_no = earlier, version_no + 1
+            predict = brute_force.least_squares(train)[1]
+            known, mae = (brute_force.errors(rows.total_kwh, predict(rows))["mae"] for rows in (train, week))
+            errors = [len(train), pytest.approx(known), len(week), pytest.approx(mae)]
+            expected.append([monday, version_no, *errors, mae > 1.25 * known])
+    assert result_of(lifecycle.retrain_on_degradation, "week_start").values.tolist() == expected
+
+
 def test_each_station_model_is_its_own_fit(by_station, result_of):
     found = result_of(training.train_station_linear, "garage_id").set_index("garage_id")
     assert dict(found.n_rows) == dict(by_station.garage_id.value_counts())

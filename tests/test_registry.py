@@ -38,6 +38,12 @@ def test_a_saved_model_loads_unchanged(spark, layout):
     assert loaded.model.trees[0].to_nodes() == model.trees[0].to_nodes()
 
 
+def test_a_second_model_of_the_same_minute_leaves_the_promoted_one_alone(spark, layout):
+    name = put_in_production(spark, layout, linear_model(1))
+    assert model_folder.save_model(spark, linear_model(2), "lr", layout.models, MONDAY).name == f"{name}_2"
+    assert registry.production_model(spark, layout.registry, layout.models).model.intercept == 1
+
+
 def test_loading_fails_without_a_registry_or_its_model(spark, layout):
     with pytest.raises(ModelNotFoundError):
         registry.production_model(spark, layout.registry, layout.models)
@@ -64,7 +70,7 @@ def test_the_newest_model_is_chosen_by_time_of_saving(spark, tmp_path, caplog):
 def test_only_usable_reports_compete_for_promotion(spark, layout):
     unusable = {
         "empty": "",
-        "cut off": '{"model_path": "m.bin", "mae": 0.1, "r',
+        "cut off at 12:30": '{"model_path": "m.bin", "mae": 0.1, "r',
         "list": [{"model_path": "m.bin", "mae": 0.1}],
         "nan": {"model_path": "m.bin", "mae": math.nan},
         "infinite": {"model_path": "m.bin", "mae": -math.inf},
@@ -133,6 +139,29 @@ def test_evaluation_replaces_only_its_own_reports(spark, tmp_path, layout):
     assert written() == first_run
 
 
+def test_chosen_models_get_reports_plot_data_and_a_named_run(spark, tmp_path, layout):
+    test_set = write_test_set(spark, tmp_path, [1.0, 2.0, 3.0, 4.0])
+    older = put_in_production(spark, layout, DemandModel(trees=[stump("lag_1", 2, 2, 6)]), at(0))
+    model_folder.save_model(spark, linear_model(), "lr", layout.models, at(1))
+    registered = Path(layout.registry).read_text()
+
+    chosen = [f"C:\\models\\{older}.bin", f"{older}.bin", "/srv/gone.bin"]
+    results = evaluate.evaluate_models(spark, chosen, layout.models, test_set, layout.reports, layout.run_log, "e", "r")
+
+    assert tuples(results, "model_name", "status", "n_rows", "mae", "mse", "r2") == [
+        ("gone", "missing_model", None, None, None, None),
+        (older, "evaluated", 4, 1, 1.5, pytest.approx(-0.2)),
+    ]
+    assert tuples(read_runs(spark, layout.run_log), "experiment", "run_name", "model_name") == [("e", "r", older)]
+    assert [path.name for path in Path(layout.reports).iterdir()] == [older]
+    plots = {path.stem: path.read_text().split()[1:] for path in Path(layout.reports, older).glob("*.csv")}
+    assert plots == {
+        "predictions_against_actuals": ["1,2,1", "1.96,2,1", "2.98,2,1", "3.94,5.92,1"],
+        "residuals_against_predictions": ["2,-1.04,1", "2,-0.02,1", "2,0.94,1", "5.92,-2,1"],
+    }
+    assert Path(layout.registry).read_text() == registered
+
+
 @pytest.mark.parametrize("labels", [[1.0, math.nan], [1.0, None], []])
 def test_an_unusable_test_set_writes_no_report(spark, tmp_path, layout, labels):
     put_in_production(spark, layout, linear_model())
