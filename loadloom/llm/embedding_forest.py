@@ -1,15 +1,13 @@
 """Near-duplicate embeddings, found with a forest of random-projection trees.
 
-Every node of a tree splits its vectors by a random plane through the origin. Vectors close to the
-plane spill to both sides, so a close pair is rarely parted. The vectors of each leaf are compared
-exactly. The planes follow from a seed alone, so nothing is fitted or stored, any task can tell where
-a vector goes, and the chance of finding a pair depends only on its cosine, never on the other vectors.
+The vectors of each leaf are compared exactly, and the links of all leaves are united. Three things keep a large
+group of copies from costing the square of its size in one task. Equal vectors are merged first. Near copies within
+half the threshold's angle of a common centre form a clique: all of them link, so they are not compared with each
+other. What still crowds a leaf is cut into blocks, and each pair of blocks is a tile for a task of its own.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -19,91 +17,15 @@ from pyspark.sql import functions as F
 
 from loadloom.functions.numbers import is_finite
 from loadloom.llm.components import LocalGroups, with_components
+from loadloom.llm.projection_forest import Forest
 from loadloom.operators.joins import lookup_join, salted_join
 from loadloom.sources.scratch import materialize
 
 THRESHOLD = 0.9
-LEAF_SIZE = 512
 BLOCK_SIZE = 1024
-SPILL = 0.1
-RECALL = 0.99
-MIN_DEPTH = 3
-MIN_TREES = 8
-DIRECTIONS = 512
+MAX_CLIQUES = 1024
 ROUTED_ROWS = 2048
-_HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
-
-@dataclass(frozen=True)
-class Forest:
-    """``trees`` trees of ``depth`` levels, each split sending a share ``spill`` of its vectors both ways.
-
-    Tree ``t`` has the root ``trees + t``, and node ``n`` the children ``2n`` and ``2n + 1``.
-    """
-
-    trees: int
-    depth: int
-    spill: float = SPILL
-    seed: int = 0
-
-    @classmethod
-    def sized_for(
-        cls, n_vectors: int, threshold: float, leaf_size: int = LEAF_SIZE, spill: float = SPILL, recall: float = RECALL
-    ) -> "Forest":
-        """A forest with leaves of about ``leaf_size`` that finds a pair right at the threshold with chance ``recall``.
-
-        The projections of a pair's midpoint and of its difference are independent normal variables, and a
-        split parts the pair only if they lie on either side of the whole spill zone.
-        """
-        depth = max(MIN_DEPTH, math.ceil(math.log(max(n_vectors, 1) / leaf_size, 2 / (1 + spill))))
-        normal = NormalDist()
-        gap, midpoint = math.sqrt(max(2 - 2 * threshold, 1e-12)), math.sqrt((1 + threshold) / 2)
-        zone = 2 * cls(1, depth, spill).margin / gap
-        parted = 2 * gap * (normal.pdf(zone) - zone * normal.cdf(-zone)) * normal.pdf(0) / midpoint
-        missed_by_tree = max(1 - (1 - parted) ** depth, 1e-12)
-        return cls(max(MIN_TREES, math.ceil(math.log(1 - recall, missed_by_tree))), depth, spill)
-
-    @property
-    def margin(self) -> float:
-        """How near to 0 a unit vector's projection on a standard normal direction must be to spill."""
-        return NormalDist().inv_cdf((1 + self.spill) / 2)
-
-    def directions(self, dimensions: int) -> np.ndarray:
-        """The random directions from which each node picks its own by a hash."""
-        return np.random.default_rng(self.seed).standard_normal((DIRECTIONS, dimensions))
-
-    def leaves(self, units: np.ndarray, directions: np.ndarray, tree: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a row of ``units`` and a leaf of one tree that it reaches, ordered by row and leaf."""
-        rows, nodes, margin = np.arange(len(units)), np.full(len(units), self.trees + tree), self.margin
-        for _ in range(self.depth):
-            mixed = nodes.astype(np.uint64) * _HASH_MULTIPLIER
-            picks = ((mixed ^ (mixed >> 32)) * _HASH_MULTIPLIER >> 32) % len(directions)
-            projections = np.einsum("ij,ij->i", units[rows], directions[picks])
-            going, side = np.nonzero(np.column_stack([projections <= margin, projections > -margin]))
-            rows, nodes = rows[going], 2 * nodes[going] + side
-        return rows, nodes
-
-    def first_meetings(
-        self, units: np.ndarray, left: np.ndarray, right: np.ndarray, leaf: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Those pairs of rows that share no leaf with a lower number, so that one leaf alone counts each link."""
-        involved = np.flatnonzero(np.bincount(np.concatenate([left, right])))
-        directions = self.directions(units.shape[1])
-        n_leaves = 2 * self.trees << self.depth
-        for tree in range((leaf >> self.depth) - self.trees + 1):
-            if not len(left):
-                break
-            rows, leaves = self.leaves(units[involved], directions, tree)
-            rows, leaves = involved[rows[leaves < leaf]], leaves[leaves < leaf]
-            counts = np.bincount(rows, minlength=len(units))
-            firsts, met = np.cumsum(counts) - counts, np.zeros(len(left), bool)
-            visits = rows * n_leaves + leaves
-            for number in range(counts.max()):
-                open_pairs = np.flatnonzero(~met & (counts[left] > number))
-                wanted = right[open_pairs] * n_leaves + leaves[firsts[left[open_pairs]] + number]
-                met[open_pairs] = visits[np.searchsorted(visits[:-1], wanted)] == wanted
-            left, right = left[~met], right[~met]
-        return left, right
+NO_CLIQUE = -1
 
 
 def _matrix(embeddings: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,36 +35,98 @@ def _matrix(embeddings: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return vectors, np.linalg.norm(vectors, axis=1)
 
 
-def _place_in_leaves(distinct: DataFrame, forest: Forest, *carried: str) -> DataFrame:
-    """The ``carried`` columns of each vector, once for every ``leaf`` it reaches, and its number of ``dimensions``."""
+def _with_units(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Small batches whose embeddings all have the same length, each with those embeddings as unit vectors."""
+    for part in (batch.slice(at, ROUTED_ROWS) for batch in batches for at in range(0, len(batch), ROUTED_ROWS)):
+        lengths = pc.list_value_length(part["embedding"])
+        for length in lengths.unique():
+            alike = part.filter(pc.equal(lengths, length))
+            vectors, norms = _matrix(alike["embedding"])
+            yield alike, vectors / norms[:, None]
+
+
+def _place_in_leaves(vectors: DataFrame, forest: Forest, n_trees: int, *carried: str) -> DataFrame:
+    """The ``carried`` columns of each vector, once for every ``leaf`` that it reaches in the first ``n_trees``."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch.slice(at, ROUTED_ROWS) for batch in batches for at in range(0, len(batch), ROUTED_ROWS)):
-            part = part.append_column("dimensions", pc.list_value_length(part["embedding"]))
-            for dimensions in part["dimensions"].unique():
-                alike = part.filter(pc.equal(part["dimensions"], dimensions))
-                vectors, norms = _matrix(alike["embedding"])
-                units, directions = vectors / norms[:, None], forest.directions(dimensions.as_py())
-                for tree in range(forest.trees):
-                    rows, leaves = forest.leaves(units, directions, tree)
-                    yield alike.select([*carried, "dimensions"]).take(rows).append_column("leaf", pa.array(leaves))
-
-    added = F.lit(None).cast("int").alias("dimensions"), F.lit(None).cast("long").alias("leaf")
-    return distinct.mapInArrow(place, distinct.select(*carried, *added).schema)
-
-
-def _tiles(distinct: DataFrame, forest: Forest, block_size: int) -> DataFrame:
-    """The leaves' vectors. A crowded leaf is cut into blocks, and each pair of its blocks is a tile of its own."""
-    sizes = _place_in_leaves(distinct.select("embedding"), forest).groupBy("leaf").count()
-    crowded = sizes.select("leaf", F.ceil(F.col("count") / block_size).alias("blocks")).where("blocks > 1")
-    placed = _place_in_leaves(distinct, forest, *distinct.columns)
-    blocks = F.coalesce("blocks", F.lit(1))
+        for batch, units in _with_units(batches):
+            directions = forest.directions(units.shape[1])
+            for tree in range(n_trees):
+                rows, leaves = forest.leaves(units, directions, tree)
+                yield batch.select(list(carried)).take(rows).append_column("leaf", pa.array(leaves))
+
+    schema = vectors.select(*carried, F.lit(None).cast("long").alias("leaf")).schema
+    return vectors.select(*dict.fromkeys([*carried, "embedding"])).mapInArrow(place, schema)
+
+
+def _with_cliques(vectors: DataFrame, forest: Forest, threshold: float, block_size: int) -> DataFrame:
+    """Add ``clique``: the first centre within half the threshold's angle, or :data:`NO_CLIQUE`.
+
+    The centres are one vector each of the first tree's most crowded leaves. They only save comparisons: a
+    cluster that gets no centre is compared in full.
+    """
+    chosen = (
+        _place_in_leaves(vectors, forest, 1, "vector_no", "node")
+        .groupBy("leaf")
+        .agg(F.count("*").alias("size"), F.min_by("vector_no", F.xxhash64("node", "leaf")).alias("vector_no"))
+        .where(F.col("size") > block_size)
+        .orderBy(F.desc("size"), "leaf")
+        .limit(MAX_CLIQUES)
+    )
+    gathered = vectors.join(F.broadcast(chosen), "vector_no").orderBy(F.desc("size"), "leaf").toArrow()
+    centres = {units.shape[1]: units for _, units in _with_units(gathered.combine_chunks().to_batches())}
+    if not centres:
+        return vectors.withColumn("clique", F.lit(NO_CLIQUE).cast("long"))
+    within_half = math.sqrt((1 + threshold) / 2) + 1e-9
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, units in _with_units(batches):
+            length = units.shape[1]
+            near = units @ centres.get(length, np.zeros((1, length))).T >= within_half
+            cliques = np.where(near.any(axis=1), length * MAX_CLIQUES + near.argmax(axis=1), NO_CLIQUE)
+            yield batch.append_column("clique", pa.array(cliques))
+
+    return materialize(vectors.mapInArrow(assign, vectors.withColumn("clique", F.lit(None).cast("long")).schema))
+
+
+def _links_in_cliques(vectors: DataFrame) -> DataFrame:
+    """For each vector of a clique: the clique's smallest node, and its links to the other vectors there."""
+    members = vectors.where(F.col("clique") != NO_CLIQUE)
+    # At most MAX_CLIQUES rows.
+    cliques = members.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
+    sized = members.join(F.broadcast(cliques), "clique")
+    return sized.selectExpr("vector_no", "node", "root", "size - copies AS n_links")
+
+
+def leaf_tiles(vectors: DataFrame, forest: Forest, block_size: int) -> DataFrame:
+    """The leaves' vectors by tile. A crowded leaf's largest clique has blocks of its own, which never meet."""
+    count, clique = F.col("count"), F.col("clique")
+    largest = F.max(F.when(clique != NO_CLIQUE, F.struct(count, clique)))
+    in_largest = F.coalesce(largest["count"], F.lit(0))
+    crowded = (
+        _place_in_leaves(vectors, forest, forest.trees, "clique")
+        .groupBy("leaf", "clique")
+        .count()
+        .groupBy("leaf")
+        .agg(
+            F.sum(count).alias("size"),
+            largest["clique"].alias("core"),
+            F.ceil(in_largest / block_size).alias("core_blocks"),
+            F.ceil((F.sum(count) - in_largest) / block_size).alias("other_blocks"),
+        )
+        .where(F.col("size") > block_size)
+    )
+    placed = _place_in_leaves(vectors, forest, forest.trees, *vectors.columns)
+    # The core's blocks have negative numbers, and all others those from 0.
+    in_core, draw = clique == F.col("core"), F.xxhash64("vector_no")
+    core_blocks, other_blocks = F.coalesce("core_blocks", F.lit(0)), F.coalesce("other_blocks", F.lit(1))
     return (
         lookup_join(placed, crowded, ["leaf"], spread_by="vector_no", how="left")
-        .withColumn("block", F.pmod(F.xxhash64("vector_no"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .where(other_blocks > 0)
+        .withColumn("block", F.when(in_core, -1 - F.pmod(draw, core_blocks)).otherwise(F.pmod(draw, other_blocks)))
+        .withColumn("partner", F.explode(F.sequence(F.when(in_core, 0).otherwise(-core_blocks), other_blocks - 1)))
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-        .drop("blocks", "partner")
+        .select(*placed.columns, F.size("embedding").alias("dimensions"), "block", "low_block", "high_block")
     )
 
 
@@ -156,8 +140,10 @@ def _compare_tiles(tiles: DataFrame, forest: Forest, threshold: float) -> DataFr
         cosines = vectors[low] @ vectors[high].T
         cosines /= np.outer(norms[low], norms[high])
         left, right = np.divmod(np.flatnonzero(cosines >= threshold), max(len(high), 1))
+        left, right, cliques = low[left], high[right], tile["clique"].to_numpy()
         once = (left < right) | (low_block != high_block)
-        left, right = low[left[once]], high[right[once]]
+        counted_here = once & ((cliques[left] != cliques[right]) | (cliques[left] == NO_CLIQUE))
+        left, right = left[counted_here], right[counted_here]
         if len(left):
             left, right = forest.first_meetings(vectors / norms[:, None], left, right, leaf)
 
@@ -182,11 +168,11 @@ def near_duplicate_vectors(
 
     Returns for every row ``vec_id``; ``n_links``, the other rows it is linked to directly; ``component_id``, the
     smallest id reachable by links; and ``kept``, whether that is its own. Every link is verified in double
-    precision, and the default forest finds each with a chance of at least :data:`RECALL`. Pairs are never emitted.
+    precision, and the default forest finds each with a chance of at least 99%. Pairs are never emitted.
 
     Equal vectors, those of repeated rows too, are merged before the search and always link. A vector that is null,
     empty or zero, holds a null or non-finite component, or has a null id links with nothing; nor do vectors of
-    different lengths link. A cluster of unequal near copies is compared in full, spread over many tiles.
+    different lengths link.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
@@ -199,7 +185,9 @@ def near_duplicate_vectors(
         .withColumn("vector_no", F.monotonically_increasing_id())
     )
     forest = forest or Forest.sized_for(distinct.count(), threshold)
-    found = materialize(_compare_tiles(_tiles(distinct, forest, block_size), forest, threshold))
+    vectors = _with_cliques(distinct, forest, threshold, block_size)
+    in_tiles = _compare_tiles(leaf_tiles(vectors, forest, block_size), forest, threshold)
+    found = materialize(in_tiles.union(_links_in_cliques(vectors)))
 
     to_others = found.groupBy("vector_no").agg(F.sum("n_links").alias("to_others"))
     digest = F.unhex(F.sha2(F.transform("embedding", lambda component: component + 0).cast("string"), 256))

@@ -3,8 +3,9 @@ import math
 import numpy as np
 import pytest
 
-from loadloom.llm import queries, queries_sql
-from loadloom.llm.embedding_forest import Forest, near_duplicate_vectors
+from loadloom.llm import embedding_forest, queries, queries_sql
+from loadloom.llm.embedding_forest import near_duplicate_vectors
+from loadloom.llm.projection_forest import Forest
 from loadloom.sources.tables import from_records
 from tests.llm.support import smallest_reachable, with_clashing_columns
 from tests.support import assert_same_rows, records, run_sql, tuples
@@ -52,7 +53,7 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
 
 def test_a_crowded_cluster_counts_each_link_once_across_trees_and_tiles(spark, without_broadcasts):
     draw = np.random.default_rng(3)
-    cluster = draw.normal(size=16) + 0.3 * draw.normal(size=(150, 16))
+    cluster = draw.normal(size=16) + draw.choice([0.02, 0.3], (300, 1)) * draw.normal(size=(300, 16))
     vectors = np.vstack([cluster, draw.normal(size=(100, 16)), cluster[:5], np.tile(cluster[7], (40, 1))])
     linked = (units(vectors) @ units(vectors).T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
     components = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
@@ -62,6 +63,21 @@ def test_a_crowded_cluster_counts_each_link_once_across_trees_and_tiles(spark, w
     ]
 
 
+def test_a_large_group_of_near_copies_is_not_tiled_against_itself(spark, monkeypatch):
+    draw, tiled_rows, leaf_tiles = np.random.default_rng(4), [], embedding_forest.leaf_tiles
+
+    def counting(*arguments):
+        tiled_rows.append(leaf_tiles(*arguments).count())
+        return leaf_tiles(*arguments)
+
+    monkeypatch.setattr(embedding_forest, "leaf_tiles", counting)
+    vectors = np.vstack([draw.normal(size=32) + 0.03 * draw.normal(size=(4000, 32)), draw.normal(size=(300, 32))])
+    found = near_duplicate_vectors(embeddings(spark, vectors), forest=Forest(4, 3, spill=0.0), block_size=100)
+    assert tuples(found.groupBy("n_links").count(), "n_links", "count") == [(0, 300), (3999, 4000)]
+    # Each tree places the group once, and its leaf's one block of other vectors beside each of the group's blocks.
+    assert tiled_rows[0] <= 4 * 2 * len(vectors)
+
+
 def test_vectors_without_a_direction_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     linked = [[1.0, 0.0], [1.0, -0.0], [1e300, 1e290], [1e-300, 0.0]]
