@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def whole_text() -> Column:
-    """The ``text`` column, empty where it is null."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+def whole_text(column: str = "text") -> Column:
+    """A text column, empty where it is null, and with U+FFFD for any bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def word_count() -> Column:

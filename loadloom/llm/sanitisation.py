@@ -29,13 +29,13 @@ GENERALISED, REMOVED = "generalised", "removed"
 class Disclosure:
     """When a term counts as giving an entity away.
 
-    It must stand within ``context_terms`` of the entity in at least ``min_texts`` different texts; copies of one
-    text prove nothing. From a share ``generalise_from`` of the entity's information it is replaced by its broad
-    class, and from ``remove_from`` not even that is left.
+    It must stand within ``context_terms`` of the entity in at least ``min_texts`` different texts. One is enough by
+    default, as most people are named only once; two spares words that are merely rare. From a share ``generalise_from``
+    of the entity's information the term is replaced by its broad class, and from ``remove_from`` not even that is left.
     """
 
-    context_terms: int = 8
-    min_texts: int = 2
+    context_terms: int = 5
+    min_texts: int = 1
     generalise_from: float = 0.9
     remove_from: float = 0.99
 
@@ -46,7 +46,7 @@ def _terms(text: Column) -> Column:
 
 def _gaps() -> Column:
     """The stretches of a row's text between its identifiers."""
-    return gaps_around(F.col("row.text").cast("string"), F.col("spans"))
+    return gaps_around(whole_text("row.text"), F.col("spans"))
 
 
 def _mentions(holders: DataFrame, context_terms: int) -> DataFrame:
@@ -65,21 +65,28 @@ def _mentions(holders: DataFrame, context_terms: int) -> DataFrame:
 
 
 def _disclosures(docs: DataFrame, mentions: DataFrame, min_texts: int) -> DataFrame:
-    """``entity``, ``term`` and the share of the entity's information that the term gives away as ``disclosed``."""
+    """``entity``, ``term`` and the share of the entity's information that the term gives away as ``disclosed``.
+
+    Copies of a text that holds the entity are no further evidence, and count once.
+    """
+    texts = F.count_distinct("text_hash")
     together = materialize(
         mentions.select("row_no", "text_hash", "entity", F.explode("terms").alias("term"))
         .distinct()
         .groupBy("entity", "term")
-        .agg(F.count("*").alias("with_both"), F.count_distinct("text_hash").alias("texts"))
-        .where(F.col("texts") >= min_texts)
+        .agg(texts.alias("with_both"), (F.count("*") - texts).alias("copies"))
+        .where(F.col("with_both") >= min_texts)
     )
-    entities = mentions.groupBy("entity").agg(F.count_distinct("row_no").alias("with_entity"))
+    entities = mentions.groupBy("entity").agg(texts.alias("with_entity"))
     terms = docs.select(F.explode_outer(F.array_distinct(_terms(whole_text()))).alias("term"))
     terms = terms.groupBy("term").agg(F.count("*").alias("with_term"))
     counts = salted_join(together, entities, ["entity"], spread_by="term")
-    counts = salted_join(materialize(counts), terms, ["term"], spread_by="entity")
-    information = F.log(docs.count() / F.col("with_entity"))
-    shared = information + F.log(F.col("with_both") / F.col("with_term"))
+    counts = salted_join(materialize(counts), terms, ["term"], spread_by="entity", how="left")
+    n_copies = mentions.agg(F.count_distinct("row_no") - texts).first()[0]
+    information = F.log((docs.count() - n_copies) / F.col("with_entity"))
+    # A term that touches an identifier stands alone only once that is masked, so the corpus may not have counted it.
+    with_term = F.greatest(F.col("with_term") - F.col("copies"), "with_both")
+    shared = information + F.log(F.col("with_both") / with_term)
     return counts.select("entity", "term", F.try_divide(shared, information).alias("disclosed"))
 
 
@@ -150,6 +157,6 @@ def placeholder(found: Column) -> Column:
 def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
     """All rows and columns, with a :func:`placeholder` in ``text`` for each span of :func:`find_personal_data`."""
     name = unused_name("sanitised", docs)
-    sanitised = replace_spans(F.col("row.text").cast("string"), F.col("spans"), placeholder).alias(name)
+    sanitised = replace_spans(whole_text("row.text"), F.col("spans"), placeholder).alias(name)
     rows = _rows_with_spans(docs, disclosure).select("row", sanitised).select("row.*", name)
     return with_text(rows, F.col(name)).drop(name)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loadloom.llm import queries
 from loadloom.llm.identifiers import identifier_spans
-from loadloom.llm.sanitisation import find_personal_data, sanitise
+from loadloom.llm.sanitisation import Disclosure, find_personal_data, sanitise
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, stored_rows, with_clashing_columns
 from tests.support import records
 
@@ -52,13 +52,18 @@ def plain_term_spans(texts):
         for at, (kind, start, end) in enumerate(spans):
             entity = kind, text[start:end].lower() if kind in ("email", "ip") else re.sub(r"\D", "", text[start:end])
             holders[entity].add(doc_id)
-            for match in gaps[at][-8:] + gaps[at + 1][:8]:
+            for match in gaps[at][-5:] + gaps[at + 1][:5]:
                 together[entity, match[0].lower()].add(doc_id)
-    worst = defaultdict(float)
+
+    def copies(doc_ids):
+        return len(doc_ids) - len({texts[doc_id] for doc_id in doc_ids})
+
+    worst, n_texts = defaultdict(float), len(texts) - copies(set().union(*holders.values()))
     for (entity, word), both in together.items():
-        if len({texts[doc_id] for doc_id in both}) >= 2:
-            disclosed = 1 + math.log(len(both) / with_term[word]) / math.log(len(texts) / len(holders[entity]))
-            worst |= {(doc_id, word): max(worst[doc_id, word], disclosed) for doc_id in holders[entity]}
+        information = math.log(n_texts / (len(holders[entity]) - copies(holders[entity])))
+        given_term = (len(both) - copies(both)) / (max(with_term[word], len(both)) - copies(both))
+        disclosed = 1 + math.log(given_term) / information
+        worst |= {(doc_id, word): max(worst[doc_id, word], disclosed) for doc_id in holders[entity]}
     return {
         doc_id: [
             ("removed" if disclosed >= 0.99 else "generalised", *match.span())
@@ -102,20 +107,26 @@ def test_terms_go_by_how_much_they_disclose_and_clean_documents_stay(spark, with
         "call Quillfeather of Brackwater on +1 202 555 0143": "call [REMOVED] of [NAME] on [PHONE]",
         "😀 +1 (202) 555-0143﻿: call QUILLFEATHER, Brackwater": "😀 [PHONE]﻿: call [REMOVED], [NAME]",
         f"+12025550143 {'on ' * 9}Brackwater": f"[PHONE] {'on ' * 9}[NAME]",
-        "root@10.0.0.1 is one of two": "[EMAIL][IP] is one of two",
+        "root@10.0.0.1 of Thistledown": "[EMAIL][IP] of [REMOVED]",
     }
-    copied = ["Thistledown pays with 4111-1111-1111-1111"] * 5
-    clean = [*ODD_TEXTS, *(f"call {prose(9, seed)} of on" for seed in range(400))]
+    copied = ["invoice 4111-1111-1111-1111"] * 50
+    clean = [*ODD_TEXTS, "an invoice", "no invoice", *(f"call {prose(9, seed)} of on" for seed in range(400))]
     docs = with_clashing_columns(documents(spark, [*expected, *copied, *clean]))
-    wanted = [*expected.values(), *["Thistledown pays with [CARD]"] * 5, *clean]
+    wanted = [*expected.values(), *["invoice [CARD]"] * 50, *clean]
     assert records(sanitise(docs), "doc_id") == records(with_clashing_columns(documents(spark, wanted)), "doc_id")
 
 
+def test_asking_for_two_texts_spares_a_word_that_is_merely_rare(spark):
+    docs = documents(spark, ["Fennimore zq@example.org oddity", "zq@example.org Fennimore", *["filler"] * 20])
+    found = records(sanitise(docs, Disclosure(min_texts=2)), "doc_id")
+    assert [row["text"] for row in found[:2]] == ["[REMOVED] [EMAIL] oddity", "[EMAIL] [REMOVED]"]
+
+
 def test_very_long_runs_and_very_many_matches(spark):
     addresses = [f"user{number}@example.org" for number in range(30_000)]
     texts = ["é ".join(addresses), "7" * 300_000, f"{'a' * 300_000} x@y{'.z' * 100_000}"]
     found = [row["text"] for row in records(sanitise(documents(spark, texts)), "doc_id")]
-    assert found == ["é ".join(["[EMAIL]"] * 30_000), texts[1], f"{'a' * 300_000} [EMAIL]"]
+    assert found == ["[REMOVED] ".join(["[EMAIL]"] * 30_000), texts[1], "[REMOVED] [EMAIL]"]
 
 
 def test_repeated_rows_null_ids_and_an_entity_in_every_document(spark):
