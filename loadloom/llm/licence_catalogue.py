@@ -1,10 +1,10 @@
 """The licence texts and notices that a scan knows unless it is given others."""
 
+from functools import reduce
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
-
-from loadloom.sources.tables import from_records
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Kinds of terms, from the most open to the most restrictive.
 TERMS = ("public_domain", "permissive", "copyleft", "restricted")
@@ -70,9 +70,10 @@ as published by the Free Software Foundation, either version {version} of the Li
 later version."""
 
 # The parts from which one-sentence notices are put together.
-NOTICE_SUBJECTS = ("", *(f"This {work} is " for work in ("work", "software", "project", "file", "document")))
+NOTICE_SUBJECTS = ("", *(f"This {work} is" for work in ("work", "software", "project", "file", "document")))
 NOTICE_VERBS = ("licensed", "released", "distributed", "available")
-NOTICE_LINKS = ("under ", "under the ", "under a ", "under the terms of the ")
+NOTICE_LINKS = ("under", "under the", "under a", "under the terms of the")
+RESERVED = "All rights reserved."
 
 # The GNU licences with their versions, and the elements of the Creative Commons licences.
 GNU_LICENCES = {
@@ -90,6 +91,8 @@ CC_LICENCES = {
     "BY-NC-ND": "restricted",
 }
 
+_ENTRY = "struct<licence: string, terms: string, names: array<string>, texts: array<string>>"
+
 
 def _licences() -> list[tuple[str, str, list[str], list[str]]]:
     """Each licence's SPDX id, its kind of terms, the names it goes by and its longer texts."""
@@ -120,16 +123,25 @@ def _licences() -> list[tuple[str, str, list[str], list[str]]]:
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """``licence``, ``terms`` and ``text``: each licence's texts under their usual headings, and its usual notices."""
-    reserved = "All rights reserved."
-    rows = [{"licence": "All-Rights-Reserved", "terms": "restricted", "text": reserved}]
-    for licence, terms, names, texts in _licences():
-        titles = ["", *names, *(f"The {name}" for name in names)]
-        notices = product(NOTICE_SUBJECTS, NOTICE_VERBS, NOTICE_LINKS, [licence, *names])
-        wordings = [
-            f"SPDX-License-Identifier: {licence}",
-            *map("\n\n".join, product(titles, ("", reserved), texts)),
-            *(text.partition("\n\n")[0] for text in texts if not text.startswith(BSD_CONDITIONS)),
-            *(f"{subject}{verb} {link}{name}" for subject, verb, link, name in notices),
-        ]
-        rows += [{"licence": licence, "terms": terms, "text": wording} for wording in wordings]
-    return from_records(spark, rows, {"licence": "string", "terms": "string", "text": "string"})
+
+    def each(*options: str) -> Column:
+        return F.explode(F.lit(list(options)))
+
+    entries = (F.struct(*map(F.lit, entry)).cast(_ENTRY) for entry in _licences())
+    licences = spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*entries)))
+    texts = licences.withColumn("body", F.explode("texts"))
+    titles = F.concat(F.lit([""]), "names", F.transform("names", lambda name: F.concat(F.lit("The "), name)))
+    headed = texts.withColumn("title", F.explode(titles)).withColumn("note", each("", RESERVED))
+    notices = licences.withColumn("name", F.explode(F.array_append("names", F.col("licence"))))
+    for part, options in {"subject": NOTICE_SUBJECTS, "verb": NOTICE_VERBS, "link": NOTICE_LINKS}.items():
+        notices = notices.withColumn(part, each(*options))
+    wordings = [
+        (licences, F.concat(F.lit("SPDX-License-Identifier: "), "licence")),
+        (headed, F.concat_ws("\n", "title", "note", "body")),
+        # A first paragraph is enough, unless several licences share it.
+        (texts.where(~F.col("body").startswith(BSD_CONDITIONS)), F.substring_index("body", "\n\n", 1)),
+        (notices, F.concat_ws(" ", "subject", "verb", "link", "name")),
+    ]
+    reserved = licences.limit(1).select(*map(F.lit, ("All-Rights-Reserved", "restricted", RESERVED)))
+    tables = (table.select("licence", "terms", text.alias("text")) for table, text in wordings)
+    return reduce(DataFrame.union, tables).union(reserved)
