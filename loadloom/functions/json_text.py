@@ -1,49 +1,54 @@
-"""Strict JSON parsing, which tells a number from a string and refuses anything after the document."""
+"""Strict JSON parsing, which tells a number from a string and refuses anything after the document.
 
-from pyspark.sql import Column, SparkSession
+Asked for a string, Spark's parser gives the text of any JSON value, and takes the last of repeated keys. To keep
+strings apart from the rest, every string of a document gets a mark in front first. A *value* here is such a text.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loadloom.functions.binding import bind
 
+STRING_MARK = "~"
+
 _END_MARK = "end_of_document_5f0c9e7a"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unreadable"}
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def let_last_key_win(spark: SparkSession) -> None:
-    """Make the session read an object that repeats a key as JSON libraries do, not reject it."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def _parse_alone(text: Column, end: str, element_type: str, first_if_ended: Callable[..., Column]) -> Column:
+    """Spark ignores whatever follows the first value. Parsing a list of the text and an ``end`` exposes leftovers."""
+    wrapped = F.concat(F.lit('{"pair": ['), text, F.lit(f", {end}]}}"))
+    parsed = F.from_json(wrapped, f"pair array<{element_type}>, unreadable string", _STRICT)
 
+    def checked(result: Column) -> Column:
+        return F.when(result["unreadable"].isNull(), first_if_ended(F.get(result["pair"], 0), F.get(result["pair"], 1)))
 
-def parse_document(text: Column) -> Column:
-    """The variant held by ``text``; null unless the text is exactly one complete JSON value.
+    return bind(parsed, checked)
 
-    Spark ignores whatever follows the first value. Parsing the text as the first element of a
-    list, with a mark as the second, exposes such leftovers.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
 
-    def first_if_alone(pair: Column) -> Column:
-        alone = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
-        return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
+def parse_document(text: Column) -> Column:
+    """The value that ``text`` holds; null unless the text is exactly one complete JSON value."""
+    marked = F.regexp_replace(text, f'"({_STRING[1:]})', f'"{STRING_MARK}$1')
 
-    return bind(wrapped, first_if_alone)
+    def first_if_ended(first: Column, second: Column) -> Column:
+        return F.when(second == _END_MARK, F.coalesce(first, F.lit("null")))
+
+    return _parse_alone(marked, f'"{_END_MARK}"', "string", first_if_ended)
 
 
 def parse_typed_object(text: Column, fields: str) -> Column:
     """A struct of ``fields``; null unless the text is exactly one JSON object whose values have those types.
 
-    This is several times faster than going through a variant.
+    This is several times faster than taking a document apart value by value.
     """
-    wrapped = F.concat(F.lit('{"pair": ['), text, F.lit(f', {{"{_END_MARK}": true}}]}}'))
-    schema = f"pair array<struct<{fields}, {_END_MARK}: boolean>>, unreadable string"
 
-    def first_if_alone(parsed: Column) -> Column:
-        pair = parsed["pair"]
-        alone = F.get(pair, 1)[_END_MARK]
-        return F.when(alone & parsed["unreadable"].isNull(), F.get(pair, 0).dropFields(_END_MARK))
+    def first_if_ended(first: Column, second: Column) -> Column:
+        return F.when(second[_END_MARK], first.dropFields(_END_MARK))
 
-    return bind(F.from_json(wrapped, schema, _STRICT | {"columnNameOfCorruptRecord": "unreadable"}), first_if_alone)
+    return _parse_alone(text, f'{{"{_END_MARK}": true}}', f"struct<{fields}, {_END_MARK}: boolean>", first_if_ended)
 
 
 def legalize_non_finite(text: Column) -> Column:
@@ -54,11 +59,22 @@ def legalize_non_finite(text: Column) -> Column:
     return text
 
 
+def as_object(value: Column, keys: Sequence[str]) -> Column:
+    """A struct of the values under these keys if the value is a JSON object; otherwise null."""
+    members = F.from_json(value, ", ".join(f"`{STRING_MARK}{key}` string" for key in keys))
+    return F.when(value.startswith("{"), members.cast(f"struct<{', '.join(f'{key}: string' for key in keys)}>"))
+
+
+def as_list(value: Column) -> Column:
+    """An array of values if the value is a JSON list; otherwise null."""
+    return F.when(value.startswith("["), F.from_json(value, "array<string>"))
+
+
 def as_string(value: Column) -> Column:
-    """A variant's text if it is a JSON string; otherwise null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    """A value's text if it is a JSON string; otherwise null."""
+    return F.when(value.startswith(STRING_MARK), F.substr(value, F.lit(2)))
 
 
 def as_number(value: Column) -> Column:
-    """A variant's value if it is a JSON number; otherwise null."""
-    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DOUBLE|DECIMAL)"), value.try_cast("double"))
+    """A value as a double if it is a JSON number; otherwise null."""
+    return value.try_cast("double")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions import json_text
+from loadloom.functions.binding import bind
 from loadloom.functions.naming import model_name_of
 from loadloom.functions.numbers import finite_or_null
 from loadloom.operators.projection import with_column_once
@@ -11,16 +12,13 @@ from loadloom.operators.ranking import number_rows
 
 REPORT_ERRORS = ("mae", "rmse", "r2")
 
-# Variants, so that a number given as text, or a path given as a number, can be refused.
-REPORT_SCHEMA = "struct<model_path: variant, test_data: string, mae: variant, rmse: variant, r2: variant>"
-
 BEST_FIRST = ("mae", "model_name", "metrics_path")
 
 
 def parse_reports(report_files: DataFrame) -> DataFrame:
     """The fields of each ``(metrics_path, body)`` file. ``problem`` is null exactly for a usable report."""
-    json_text.let_last_key_win(report_files.sparkSession)
     document = json_text.parse_document(json_text.legalize_non_finite(F.col("body")))
+    fields = bind(document, lambda value: json_text.as_object(value, ["model_path", "test_data", *REPORT_ERRORS]))
     report = F.col("report")
     model_path = json_text.as_string(report["model_path"])
     errors = {name: json_text.as_number(report[name]) for name in REPORT_ERRORS}
@@ -29,11 +27,11 @@ def parse_reports(report_files: DataFrame) -> DataFrame:
         .when(model_path.isNull(), "no model_path")
         .when(finite_or_null(errors["mae"]).isNull(), "no finite mae")
     )
-    return with_column_once(report_files, "report", document.try_cast(REPORT_SCHEMA)).select(
+    return with_column_once(report_files, "report", fields).select(
         "metrics_path",
         model_name_of(model_path).alias("model_name"),
         model_path.alias("model_path"),
-        report["test_data"].alias("test_data"),
+        F.coalesce(json_text.as_string(report["test_data"]), report["test_data"]).alias("test_data"),
         *(value.alias(name) for name, value in errors.items()),
         problem.alias("problem"),
     )

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from loadloom.errors import ModelNotFoundError
 from loadloom.functions import json_text
+from loadloom.functions.binding import bind
 from loadloom.functions.naming import base_name
 from loadloom.models.model import NamedModel
+from loadloom.operators.projection import with_column_once
 from loadloom.operators.ranking import number_rows
 from loadloom.operators.reports import REPORT_ERRORS
 from loadloom.schema import ddl
@@ -26,11 +28,7 @@ from loadloom.sources.tables import COMPRESSION, from_records
 ENTRY_COLUMNS = ("model_name", "model_path", *REPORT_ERRORS, "test_data", "metrics_path")
 
 _VERSION_TYPES = {"written_at": "timestamp_ntz", "body": "string"}
-# Text fields take any JSON value, so an odd error or note cannot hide which model a version names.
-_BODY = (
-    "production: struct<model_name: string, model_path: variant, "
-    "metrics: string, test_data: string, metrics_path: string>"
-)
+_TEXT_COLUMNS = [name for name in ENTRY_COLUMNS if name not in REPORT_ERRORS]
 
 
 def history_location(registry: str) -> str:
@@ -46,7 +44,7 @@ def write_registry(spark: SparkSession, registry: str, report: Mapping, written_
     """
     if not registry.endswith(".json"):
         raise ValueError(f"A registry to write must be a .json file; got {registry}")
-    entry = {name: report[name] for name in ENTRY_COLUMNS if name not in REPORT_ERRORS}
+    entry = {name: report[name] for name in _TEXT_COLUMNS}
     entry["metrics"] = {name: report[name] for name in REPORT_ERRORS}
     body, history = json.dumps({"production": entry}, indent=2) + "\n", history_location(registry)
 
@@ -124,11 +122,11 @@ def _parse(spark: SparkSession, location: str) -> DataFrame:
         versions = from_records(spark, [_file_version(spark, location)], _VERSION_TYPES)
     else:
         versions = spark.read.schema(ddl(_VERSION_TYPES)).parquet(location)
-    entry = json_text.parse_typed_object(json_text.legalize_non_finite(F.col("body")), _BODY)["production"]
-    fields = {
-        "model_path": json_text.as_string(F.col("model_path")),
-        "metrics": F.from_json("metrics", ddl(dict.fromkeys(REPORT_ERRORS, "double"))),
-    }
-    flat = versions.select("written_at", entry.alias("entry")).select("written_at", "entry.*").withColumns(fields)
-    file_name = base_name(F.col("model_path")).alias("file_name")
-    return flat.select("*", "metrics.*").select("written_at", *ENTRY_COLUMNS, file_name)
+    document = json_text.parse_document(json_text.legalize_non_finite(F.col("body")))
+    production = bind(document, lambda value: json_text.as_object(value, ["production"])["production"])
+    entry = bind(production, lambda value: json_text.as_object(value, [*_TEXT_COLUMNS, "metrics"]))
+    errors = json_text.as_object(F.col("entry.metrics"), REPORT_ERRORS)
+    fields = {name: json_text.as_string(F.col("entry")[name]) for name in _TEXT_COLUMNS}
+    fields |= {name: json_text.as_number(errors[name]) for name in REPORT_ERRORS}
+    flat = with_column_once(versions, "entry", entry).withColumns(fields)
+    return flat.select("written_at", *ENTRY_COLUMNS, base_name(F.col("model_path")).alias("file_name"))
