@@ -1,8 +1,8 @@
 """A small causal self-attention network over subword ids, in numpy.
 
 Each position attends to itself and the positions before it, and predicts the next subword in two
-steps: the network gives a probability to each class of subwords, and corpus counts divide a class's
-probability among its members. The result is an exact distribution over the whole vocabulary at the
+steps: the network gives a probability to each class of subwords, and :class:`SubwordClasses` divides
+that among the class's members. The result is an exact distribution over the whole vocabulary at the
 cost of a softmax over the classes, which is what makes it affordable to train on a whole corpus.
 """
 
@@ -13,9 +13,10 @@ from types import SimpleNamespace
 
 import numpy as np
 
+from loadloom.llm.subword_classes import SubwordClasses
+
 # Logits are clipped to this size, so that their exponentials can be added without first finding the largest.
 LOGIT_LIMIT = 30.0
-COUNT_SMOOTHING = 0.1
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,7 @@ class Architecture:
     context: int = 32
     overlap: int = 8
     width: int = 16
-    classes: int = 48
+    classes: int = 32
     embedded: int = 2048
     windows_per_batch: int = 64
 
@@ -106,40 +107,27 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class AttentionModel:
-    """The network's flat ``weights`` and, for each subword, its embedding row, class and log share of that class."""
+    """A network's sizes and flat ``weights``, and the ``subwords`` that it reads and predicts."""
 
     sizes: Architecture
     weights: np.ndarray
-    row_of: np.ndarray
-    class_of: np.ndarray
-    log_share: np.ndarray
+    subwords: SubwordClasses
 
     @classmethod
     def untrained(cls, subword_counts: np.ndarray, sizes: Architecture, seed: int) -> "AttentionModel":
-        """A model that predicts close to the subwords' frequencies, whatever came before.
-
-        Classes are runs of the frequency ranking with equal sums of counts, so the most frequent stand alone.
-        """
-        counts = subword_counts + COUNT_SMOOTHING
-        by_frequency = np.argsort(-counts, kind="stable")
-        rank = np.argsort(by_frequency)
-        class_of, start = np.full(len(counts), sizes.classes - 1), 0
-        for number in range(sizes.classes - 1):
-            rest = counts[by_frequency[start:]]
-            stop = start + max(1, np.searchsorted(np.cumsum(rest), rest.sum() / (sizes.classes - number)))
-            class_of[by_frequency[start:stop]], start = number, stop
-        class_counts = np.bincount(class_of, counts, sizes.classes)
-
+        """A model that predicts close to the subwords' frequencies, whatever came before."""
+        subwords = SubwordClasses.by_frequency(subword_counts, sizes.classes, sizes.embedded)
         size = sum(math.prod(shape) for shape in sizes.shapes().values())
         weights = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
-        sizes.named(weights).bias[:] = np.log(np.maximum(class_counts / counts.sum(), math.exp(-LOGIT_LIMIT)))
-        return cls(sizes, weights, np.minimum(rank, sizes.embedded), class_of, np.log(counts / class_counts[class_of]))
+        class_shares = np.bincount(subwords.class_of, subwords.frequency, sizes.classes)
+        sizes.named(weights).bias[:] = np.log(np.maximum(class_shares, math.exp(-LOGIT_LIMIT)))
+        return cls(sizes, weights, subwords)
 
     def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each text between consecutive ``offsets``, from overlapping windows."""
         network, totals = Network(self), np.zeros(len(offsets) - 1)
         for windows in cut_windows(ids, offsets, self.sizes):
-            of_subwords = np.log(network.forward(windows)) + self.log_share.take(windows.targets)
+            of_subwords = np.log(network.forward(windows)) + self.subwords.log_shares(windows.inputs, windows.targets)
             np.add.at(totals, windows.texts, _row_sums(of_subwords * windows.counted).ravel())
         return totals / math.log(10)
 
@@ -174,7 +162,7 @@ class Network:
     def forward(self, windows: Windows) -> np.ndarray:
         """The probability of each target's class."""
         weights = self.weights
-        self.rows = self.model.row_of.take(windows.inputs)
+        self.rows = self.model.subwords.row_of.take(windows.inputs)
         inputs = weights.embedding.take(self.rows, axis=0)
         inputs += weights.position
         self.inputs = inputs.reshape(-1, inputs.shape[-1])
@@ -195,7 +183,7 @@ class Network:
         self.odds = _exponentiate(logits)
         self.odds_total = self.odds.sum(axis=0)
         positions = len(self.hidden)
-        self.wanted = self.model.class_of.take(windows.targets).ravel() * positions + np.arange(positions)
+        self.wanted = self.model.subwords.class_of.take(windows.targets).ravel() * positions + np.arange(positions)
         return (self.odds.take(self.wanted) / self.odds_total).reshape(windows.targets.shape)
 
     def backward(self, windows: Windows) -> np.ndarray:

@@ -6,6 +6,7 @@ copies are averaged. Rounds take ever more shards: few while the model changes f
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
@@ -15,12 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.llm.attention import Architecture, AttentionModel
-from loadloom.llm.batches import bytes_and_offsets, piecewise
+from loadloom.llm.batches import bytes_and_offsets, pieces, piecewise
 from loadloom.llm.lexicon import COMMON_WORDS, SUBWORD_TYPE, Lexicon
+from loadloom.llm.subword_classes import SubwordClasses
 from loadloom.llm.tokenizer import Tokenizer, read_tokenizer
 
 # Copies are added as whole multiples of this, so that their mean does not depend on the order of addition.
 WEIGHT_UNIT = 2.0**-24
+_COUNTED_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -53,6 +56,20 @@ def _average_of_shards(shards: DataFrame, model: AttentionModel, learning_rate:
     return replace(model, weights=means.sort_by("position")["weight"].to_numpy().astype(np.float32))
 
 
+def _with_pair_counts(encoded: DataFrame, subwords: SubwordClasses) -> SubwordClasses:
+    """Count all neighbouring subwords. The table of their counts has a fixed size."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(math.prod(subwords.shape), np.int64)
+        for ids, _ in (_unpack(piece) for batch in batches for piece in pieces(batch["subwords"], _COUNTED_BYTES)):
+            np.add.at(totals, subwords.cells(np.roll(ids, 1), ids), 1)
+        cells = np.flatnonzero(totals)
+        yield pa.record_batch({"cell": cells, "count": totals[cells]})
+
+    counts = encoded.select("subwords").mapInArrow(count, "cell bigint, count bigint").groupBy("cell").sum("count")
+    return subwords.with_pair_counts(*(column.to_numpy() for column in counts.toArrow().columns))
+
+
 def train(encoded: DataFrame, subword_counts: np.ndarray, sizes: Architecture, training: Training) -> AttentionModel:
     """Train on every row of a table from :meth:`Lexicon.encode`. Its order and partitioning do not matter."""
     model = AttentionModel.untrained(subword_counts, sizes, training.seed)
@@ -63,7 +80,7 @@ def train(encoded: DataFrame, subword_counts: np.ndarray, sizes: Architecture, t
     for number, (first, stop) in enumerate(pairwise(bounds)):
         shards = dealt.where(F.col("shard").between(first, stop - 1)).repartitionById(stop - first, "shard")
         model = _average_of_shards(shards, model, training.learning_rate / 2**number, training.seed + number)
-    return model
+    return replace(model, subwords=_with_pair_counts(encoded, model.subwords))
 
 
 def log10_probability(subwords: Column, model: AttentionModel) -> Column:

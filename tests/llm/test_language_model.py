@@ -24,17 +24,21 @@ def packed(texts):
 @pytest.fixture
 def model():
     untrained = AttentionModel.untrained(np.arange(VOCABULARY) ** 2, SMALL, seed=0)
-    return replace(untrained, weights=np.random.default_rng(1).normal(0, 0.7, len(untrained.weights)))
+    draw = np.random.default_rng(1)
+    seen = np.unique(untrained.subwords.cells(*draw.integers(VOCABULARY, size=(2, 200))), return_counts=True)
+    subwords = untrained.subwords.with_pair_counts(*seen)
+    return AttentionModel(SMALL, draw.normal(0, 0.7, len(untrained.weights)), subwords)
 
 
 def next_subword(model, history):
     """The distribution after one window's history, by the textbook formulas for a single position."""
     weights = model.sizes.named(model.weights)
-    inputs = weights.embedding[model.row_of[history]] + weights.position[: len(history)]
+    inputs = weights.embedding[model.subwords.row_of[history]] + weights.position[: len(history)]
     attention = np.exp(inputs @ weights.key @ (inputs[-1] @ weights.query))
-    hidden = np.tanh(inputs[-1] + attention / attention.sum() @ inputs @ weights.value)
+    hidden = inputs[-1] + attention / attention.sum() @ inputs @ weights.value
     odds = np.exp(hidden @ weights.output + weights.bias)
-    return (odds / odds.sum())[model.class_of] * np.exp(model.log_share)
+    shares = np.exp(model.subwords.log_shares(history[-1], np.arange(VOCABULARY)))
+    return (odds / odds.sum())[model.subwords.class_of] * shares
 
 
 def base_scores(texts, is_held_out):
