@@ -114,8 +114,9 @@ def _in_segments(turns: DataFrame, budget: Budget) -> DataFrame:
     n_segments = F.ceil(F.col("n_turns") / budget.segment_turns)
     long_ones = (
         turns.groupBy("conv_id")
-        .agg(F.count("*").alias("n_turns"), F.min(turn).alias("first"), (F.max(turn) - F.min(turn)).alias("extent"))
-        .where(F.col("n_turns") > budget.segment_turns)
+        .agg(F.count("*").alias("n_turns"), F.min(turn).alias("first"), F.max(turn).alias("last"))
+        .withColumn("extent", F.try_subtract("last", first))
+        .where((F.col("n_turns") > budget.segment_turns) & (F.col("extent") > 0))
         .select("conv_id", "first", (F.floor(F.col("extent") / n_segments) + 1).alias("width"), "extent")
         .withColumn("last_segment", F.expr("extent div width"))
     )
