@@ -85,6 +85,23 @@ def setting(spark, key, value):
         spark.conf.set(key, before)
 
 
+def lose_executors_before_each_action(spark, monkeypatch):
+    """From now on, all shuffle output and cached data is gone whenever a job asks for a result."""
+    environment, table_type = spark._jsc.sc().env(), type(spark.range(0))
+
+    def after_a_loss(action):
+        def lose_and_act(*arguments):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for rdd_id in spark._jsc.getPersistentRDDs():
+                environment.blockManager().master().removeRdd(rdd_id, True)
+            return action(*arguments)
+
+        return lose_and_act
+
+    for name in ("collect", "count", "toArrow", "checkpoint"):
+        monkeypatch.setattr(table_type, name, after_a_loss(getattr(table_type, name)))
+
+
 def physical_plan(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
