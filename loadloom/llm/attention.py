@@ -60,7 +60,7 @@ class Architecture:
 
 @dataclass(frozen=True)
 class Windows:
-    """A batch of windows: their ``inputs``, the subwords that follow each, which of those count, and their texts."""
+    """A batch of windows: ``inputs``, the ``targets`` that follow all but the history, and which are ``counted``."""
 
     inputs: np.ndarray
     targets: np.ndarray
@@ -83,26 +83,33 @@ def cut_windows(
     texts = np.repeat(np.arange(len(per_text)), per_text)
     numbers = np.arange(len(texts)) - (np.cumsum(per_text) - per_text)[texts]
     starts = offsets[texts] + numbers * stride
-    first, stop = np.where(numbers, sizes.overlap, 0), np.minimum(offsets[texts + 1] - starts, sizes.context)
+    lengths = np.minimum(offsets[texts + 1] - starts, sizes.context)
     stream = np.concatenate([ids[-1:], ids, np.zeros(sizes.context, ids.dtype)])
     stretches = np.lib.stride_tricks.sliding_window_view(stream, sizes.context + 1)
-    before = np.tri(sizes.context + 1, sizes.context, -1, dtype=bool)
-    order = np.arange(len(texts)) if random is None else random.permutation(len(texts))
-    for begin in range(0, len(order), sizes.windows_per_batch):
-        chosen = order[begin : begin + sizes.windows_per_batch]
-        subwords = stretches[starts[chosen]]
-        counted = before[stop[chosen]] & ~before[first[chosen]]
-        yield Windows(subwords[:, :-1], subwords[:, 1:], counted, texts[chosen])
+    within_length = np.tri(sizes.context + 1, sizes.context, -1, dtype=bool)
+    history = np.where(numbers, sizes.overlap, 0)
+    for skipped in sorted({0, sizes.overlap}):
+        order = np.flatnonzero(history == skipped)
+        order = order if random is None else random.permutation(order)
+        for begin in range(0, len(order), sizes.windows_per_batch):
+            chosen = order[begin : begin + sizes.windows_per_batch]
+            subwords = stretches[starts[chosen]]
+            inputs, targets = subwords[:, :-1].astype(np.intp), subwords[:, skipped + 1 :].astype(np.intp)
+            yield Windows(inputs, targets, within_length[lengths[chosen], skipped:], texts[chosen])
 
 
 def _exponentiate(logits: np.ndarray) -> np.ndarray:
     return np.exp(np.clip(logits, -LOGIT_LIMIT, LOGIT_LIMIT, out=logits), out=logits)
 
 
+def _flat(values: np.ndarray) -> np.ndarray:
+    """The positions of all windows as the rows of one matrix."""
+    return values.reshape(-1, values.shape[-1])
+
+
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums over a short last axis, which a matrix product does several times faster than ``sum``."""
-    length = values.shape[-1]
-    return (values.reshape(-1, length) @ np.ones(length, values.dtype)).reshape(*values.shape[:-1], 1)
+    return (_flat(values) @ np.ones(values.shape[-1], values.dtype)).reshape(*values.shape[:-1], 1)
 
 
 @dataclass(frozen=True)
@@ -127,7 +134,8 @@ class AttentionModel:
         """The log10 probability of each text between consecutive ``offsets``, from overlapping windows."""
         network, totals = Network(self), np.zeros(len(offsets) - 1)
         for windows in cut_windows(ids, offsets, self.sizes):
-            of_subwords = np.log(network.forward(windows)) + self.subwords.log_shares(windows.inputs, windows.targets)
+            before = windows.inputs[:, -windows.targets.shape[1] :]
+            of_subwords = np.log(network.forward(windows)) + self.subwords.log_shares(before, windows.targets)
             np.add.at(totals, windows.texts, _row_sums(of_subwords * windows.counted).ravel())
         return totals / math.log(10)
 
@@ -160,56 +168,60 @@ class Network:
         self.causal_mask = np.tri(model.sizes.context, dtype=model.weights.dtype)
 
     def forward(self, windows: Windows) -> np.ndarray:
-        """The probability of each target's class."""
-        weights = self.weights
+        """The probability of each target's class.
+
+        The key projection is folded into the queries, and the value projection follows the weighted sum. That
+        gives the same numbers as projecting every input, and leaves the history with nothing to compute.
+        """
+        weights, n_targets = self.weights, windows.targets.shape[1]
         self.rows = self.model.subwords.row_of.take(windows.inputs)
-        inputs = weights.embedding.take(self.rows, axis=0)
-        inputs += weights.position
-        self.inputs = inputs.reshape(-1, inputs.shape[-1])
-        self.queries, self.keys, self.values = (
-            (self.inputs @ projection).reshape(inputs.shape)
-            for projection in (weights.query, weights.key, weights.value)
-        )
-
-        self.attention = _exponentiate(self.queries @ self.keys.mT)
-        self.attention *= self.causal_mask
+        self.inputs = weights.embedding.take(self.rows, axis=0)
+        self.inputs += weights.position
+        asking = _flat(self.inputs[:, -n_targets:])
+        self.queries = (asking @ (weights.query @ weights.key.T)).reshape(*windows.targets.shape, -1)
+
+        self.transposed = self.inputs.mT.copy()
+        self.attention = _exponentiate(self.queries @ self.transposed)
+        self.attention *= self.causal_mask[-n_targets:]
         self.attention_scale = 1 / _row_sums(self.attention)
-        self.attended = self.attention @ self.values
+        self.attended = self.attention @ self.inputs
         self.attended *= self.attention_scale
 
-        self.hidden = self.inputs + self.attended.reshape(self.inputs.shape)
-        logits = weights.output.T @ self.hidden.T
-        logits += weights.bias[:, None]
+        self.hidden = _flat(self.attended) @ weights.value
+        self.hidden += asking
+        logits = self.hidden.reshape(self.queries.shape) @ weights.output
+        logits += np.tile(weights.bias, (n_targets, 1))
         self.odds = _exponentiate(logits)
-        self.odds_total = self.odds.sum(axis=0)
-        positions = len(self.hidden)
-        self.wanted = self.model.subwords.class_of.take(windows.targets).ravel() * positions + np.arange(positions)
+        self.odds_total = _row_sums(self.odds).ravel()
+        row_starts = np.arange(0, logits.size, len(weights.bias))
+        self.wanted = row_starts + self.model.subwords.class_of.take(windows.targets).ravel()
         return (self.odds.take(self.wanted) / self.odds_total).reshape(windows.targets.shape)
 
     def backward(self, windows: Windows) -> np.ndarray:
-        """The flat gradient of the counted targets' negative log probability."""
-        weights, gradient, shape = self.weights, self.gradient, self.attended.shape
+        """The flat gradient of the counted targets' negative log probability, for windows without history."""
+        weights, gradient = self.weights, self.gradient
         d_logits = self.odds
         d_logits.ravel()[self.wanted] -= self.odds_total
-        d_logits *= windows.counted.ravel() / self.odds_total
-        gradient.bias[:] = _row_sums(d_logits).ravel()
-        gradient.output[:] = (d_logits @ self.hidden).T
-        d_inputs = d_logits.T @ weights.output.T
-
-        d_attended = d_inputs.reshape(shape) * self.attention_scale
-        d_scores = d_attended @ self.values.mT
+        d_logits *= (windows.counted / self.odds_total.reshape(windows.counted.shape))[..., None]
+        gradient.bias[:] = d_logits.sum(axis=0).sum(axis=0)
+        gradient.output[:] = self.hidden.T @ _flat(d_logits)
+        d_inputs = d_logits @ weights.output.T.copy()
+
+        gradient.value[:] = _flat(self.attended).T @ _flat(d_inputs)
+        d_attended = (_flat(d_inputs) @ weights.value.T.copy()).reshape(d_inputs.shape)
+        d_attended *= self.attention_scale
+        d_scores = d_attended @ self.transposed
         d_scores -= _row_sums(d_attended * self.attended)
         d_scores *= self.attention
-        for name, d_projected in (
-            ("query", d_scores @ self.keys),
-            ("key", d_scores.mT @ self.queries),
-            ("value", self.attention.mT @ d_attended),
-        ):
-            d_projected = d_projected.reshape(d_inputs.shape)
-            getattr(gradient, name)[:] = self.inputs.T @ d_projected
-            d_inputs += d_projected @ getattr(weights, name).T
-
-        gradient.position[:] = d_inputs.reshape(shape).sum(axis=0)
+
+        d_queries = _flat(d_scores @ self.inputs)
+        d_folded = _flat(self.inputs).T @ d_queries
+        gradient.query[:], gradient.key[:] = d_folded @ weights.key, d_folded.T @ weights.query
+        d_inputs += self.attention.mT @ d_attended
+        d_inputs += d_scores.mT @ self.queries
+        d_inputs += (d_queries @ (weights.key @ weights.query.T)).reshape(d_inputs.shape)
+
+        gradient.position[:] = d_inputs.sum(axis=0)
         gradient.embedding[:] = 0
         np.add.at(gradient.embedding.ravel(), self.cells.take(self.rows, axis=0).ravel(), d_inputs.ravel())
         return self.flat_gradient

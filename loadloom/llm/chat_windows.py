@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loadloom.llm.batches import stream_groups
 from loadloom.llm.chat_template import TURN_START, parse_turns, render_turn, unescape
-from loadloom.llm.documents import whole_text
+from loadloom.llm.documents import valid_text
 from loadloom.llm.tokenizer import Tokenizer, read_tokenizer
 from loadloom.operators.joins import lookup_join
 
@@ -164,7 +164,7 @@ def format_conversations(
         F.col("conv_id").cast("long").alias("conv_id"),
         F.col("turn").cast("long").alias("turn"),
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
-        whole_text().alias("text"),
+        valid_text().alias("text"),
     )
     order = [F.asc_nulls_last("turn"), "role", "text"]
     return stream_groups(_in_segments(turns, budget), ["conv_id", "segment"], order, windows, WINDOW_SCHEMA)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.llm.batches import piecewise, share
-from loadloom.llm.documents import whole_text, with_text
+from loadloom.llm.documents import valid_text, whole_text, with_text
 from loadloom.llm.spans import covered_length
 from loadloom.llm.suffix_automaton import SuffixAutomaton
 from loadloom.operators.joins import lookup_join
@@ -116,7 +116,7 @@ def _after_cutting(automaton: Broadcast) -> Column:
     def cut(texts: pa.Array) -> list[tuple]:
         return [cut_passages(text, automaton.value) for text in texts.to_pylist()]
 
-    return piecewise(whole_text().cast("binary"), cut, "text string, n_cut bigint, n_left bigint")
+    return piecewise(valid_text().cast("binary"), cut, "text string, n_cut bigint, n_left bigint")
 
 
 def remove_contamination(

@@ -7,8 +7,13 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def whole_text(column: str = "text") -> Column:
-    """A text column, empty where it is null, and with U+FFFD for any bytes that are not UTF-8."""
-    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
+    """A text column, empty where it is null."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def valid_text(column: str = "text") -> Column:
+    """The :func:`whole_text` with U+FFFD for any bytes that are not UTF-8, for code that works on characters."""
+    return F.make_valid_utf8(whole_text(column))
 
 
 def word_count() -> Column:

@@ -55,12 +55,13 @@ def count_words(docs: DataFrame) -> DataFrame:
             yield added_up(held)
 
     partial = docs.select(whole_text().alias("text")).mapInArrow(count, "word string, count bigint")
-    return partial.groupBy("word").agg(F.sum("count").alias("count"))
+    # Shuffling first spares Spark a second aggregation within each task, which would find nothing more to add.
+    return partial.repartition("word").groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def _spell(words: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
     """The subword ids of each word."""
-    words, end = words.to_pylist(), [tokenizer.eos_id()]
+    words, end = words.cast(pa.binary()).to_pylist(), [tokenizer.eos_id()]
     spelled = tokenizer.encode(words, num_threads=1)
     return pa.array([ids if word else end for word, ids in zip(words, spelled)], pa.list_(pa.int32()))
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.binding import bind
-from loadloom.llm.documents import whole_text, with_text
+from loadloom.llm.documents import valid_text, whole_text, with_text
 from loadloom.llm.identifiers import KINDS, identifier_spans, no_spans, span
 from loadloom.llm.spans import gaps_around, matches_of, replace_spans
 from loadloom.operators.joins import lookup_join, salted_join
@@ -46,7 +46,7 @@ def _terms(text: Column) -> Column:
 
 def _gaps() -> Column:
     """The stretches of a row's text between its identifiers."""
-    return gaps_around(whole_text("row.text"), F.col("spans"))
+    return gaps_around(valid_text("row.text"), F.col("spans"))
 
 
 def _mentions(holders: DataFrame, context_terms: int) -> DataFrame:
@@ -157,6 +157,6 @@ def placeholder(found: Column) -> Column:
 def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
     """All rows and columns, with a :func:`placeholder` in ``text`` for each span of :func:`find_personal_data`."""
     name = unused_name("sanitised", docs)
-    sanitised = replace_spans(whole_text("row.text"), F.col("spans"), placeholder).alias(name)
+    sanitised = replace_spans(valid_text("row.text"), F.col("spans"), placeholder).alias(name)
     rows = _rows_with_spans(docs, disclosure).select("row", sanitised).select("row.*", name)
     return with_text(rows, F.col(name)).drop(name)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.llm.batches import binary_array, bytes_and_offsets, piecewise, sums_between
-from loadloom.llm.documents import whole_text
+from loadloom.llm.documents import valid_text
 from loadloom.llm.tokenizer import Tokenizer, read_tokenizer
 
 MAX_PRE_TOKEN_BYTES = 1 << 15
@@ -152,6 +152,6 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer | None = None) -> DataFra
     """
     return docs.select(
         "doc_id",
-        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
-        token_count(whole_text(), tokenizer or read_tokenizer()).alias("n_tokens"),
+        F.octet_length(valid_text()).cast("long").alias("n_bytes"),
+        token_count(valid_text(), tokenizer or read_tokenizer()).alias("n_tokens"),
     )

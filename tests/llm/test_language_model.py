@@ -78,7 +78,7 @@ def test_batched_windows_score_each_subword_once_and_only_from_its_past(model):
 
 
 def test_the_gradient_matches_finite_differences(model):
-    (windows,) = cut_windows(*packed([[7, 6, 1, 7, 5, 2, 6], [3, 7]]), SMALL)
+    (windows,) = cut_windows(*packed([[7, 6, 1, 7, 5, 2, 6], [3, 7]]), replace(SMALL, overlap=0))
 
     def loss(weights):
         return -np.log(Network(replace(model, weights=weights)).forward(windows))[windows.counted].sum()

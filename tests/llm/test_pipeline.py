@@ -1,15 +1,19 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from loadloom.llm import queries
 from loadloom.llm.decontamination import find_contamination
+from loadloom.llm.language_model import score_documents
+from loadloom.llm.licences import scan_licences
 from loadloom.llm.simhash import near_duplicate_groups
+from loadloom.llm.token_counts import count_tokens
 from loadloom.sources.tables import load_table, write_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, stored_rows, with_clashing_columns
 from tests.llm.test_sanitisation import plain_identifiers
-from tests.support import records
+from tests.support import lose_executors_before_each_action, records
 
 EACH_STAGE = pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 
@@ -42,6 +46,12 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, data_dir, m
     assert all(row == sanitised[row["doc_id"]] | {"copy_no": row["copy_no"]} for row in mixed)
 
 
+def test_the_mix_is_the_same_if_executors_keep_losing_all_they_hold(spark, data_dir, monkeypatch):
+    undisturbed = records(corpus_pipeline.run(spark, data_dir), "doc_id", "copy_no")
+    lose_executors_before_each_action(spark, monkeypatch)
+    assert records(corpus_pipeline.run(spark, data_dir), "doc_id", "copy_no") == undisturbed
+
+
 @EACH_STAGE
 def test_a_stage_passes_clean_documents_and_extra_columns_through_beside_odd_rows(spark, data_dir, name):
     labelled_good = {row["doc_id"] for row in stored_rows(data_dir, "labels") if row["quality"]}
@@ -54,6 +64,15 @@ def test_a_stage_passes_clean_documents_and_extra_columns_through_beside_odd_row
     assert records(docs.where("doc_id = 1"))[0] in records(result.drop("_copy_no"))
 
 
+def test_bytes_that_are_not_utf_8_stop_no_operator(spark, data_dir):
+    # The broken text is made up for the test.
+    docs = documents(spark, ["the ? and a@b.org"]).withColumn("text", F.expr("replace(text, '?', string(X'FFC3'))"))
+    stages = [stage(spark, docs, data_dir) for _, stage in corpus_pipeline.STAGES]
+    for result in (*stages, count_tokens(docs), scan_licences(docs), score_documents(docs, F.lit(False))):
+        result.write.format("noop").mode("append").save()
+    assert records(stages[3])[0]["text"] == "the \ufffd\ufffd and [EMAIL]"
+
+
 @EACH_STAGE
 def test_a_stage_passes_an_empty_table_through(spark, data_dir, name):
     assert dict(corpus_pipeline.STAGES)[name](spark, documents(spark, []), data_dir).collect() == []

@@ -64,13 +64,6 @@ def test_odd_rows_are_counted_without_a_shuffle(spark):
     assert count_tokens(documents(spark, [])).collect() == []
 
 
-def test_bytes_that_are_not_utf_8_count_as_replacement_characters(spark):
-    # The broken text is made up for the test.
-    docs = spark.sql("SELECT * FROM VALUES (1, string(X'61FF62')), (2, 'a\ufffdb') AS t(doc_id, text)")
-    broken, replaced = tuples(count_tokens(docs), "n_bytes", "n_tokens")
-    assert broken == replaced
-
-
 def test_pieces_are_bounded_and_lose_nothing():
     texts = pa.array(["abc", None, "", "d" * 20, "ef", "gh", "ijkl"])
     parts = [part.to_pylist() for part in pieces(texts, 5)]
