@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 STREAMED_ROWS = 256
 
 
@@ -37,6 +37,8 @@ def piecewise(values: Column, function: Callable, result_type: str, piece_bytes:
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield pa.concat_arrays([pa.array(function(piece), arrow_type) for piece in pieces(batch, piece_bytes)])
+        # The worker lives on between tasks, and should not keep what the executor may need meanwhile.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(compute, spark_type)(values)
 

@@ -24,6 +24,7 @@ SMOOTHING = 0.1
 COMMON_WORDS = 1_000_000
 COMMON_WORD_BYTES = 32
 WORDS_HELD_PER_TASK = 1_500_000
+COUNTING_PIECE_BYTES = 4 << 20
 ENCODING_PIECE_BYTES = 8 << 20
 SUBWORD_TYPE = np.uint16
 _ENCODED = "n_tokens bigint, n_common bigint, common_log_sum double, other_words array<string>, subwords binary"
@@ -46,7 +47,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for texts in (piece for batch in batches for piece in pieces(batch["text"])):
+        for texts in (piece for batch in batches for piece in pieces(batch["text"], COUNTING_PIECE_BYTES)):
             held.append(split_words(texts).flatten().value_counts())
             if sum(map(len, held)) > WORDS_HELD_PER_TASK:
                 yield added_up(held)

@@ -19,6 +19,7 @@ from loadloom.llm.batches import binary_array, bytes_and_offsets, piecewise, sum
 from loadloom.llm.documents import valid_text
 from loadloom.llm.tokenizer import Tokenizer, read_tokenizer
 
+BYTES_PER_TRIE = 4 << 20
 MAX_PRE_TOKEN_BYTES = 1 << 15
 BYTE_FALLBACK_PENALTY = 10.0
 _NO_PIECE, _START = 0, 1
@@ -141,7 +142,7 @@ def token_count(text: Column, tokenizer: Tokenizer) -> Column:
     def count(texts: pa.Array) -> np.ndarray:
         return count_pieces(pa.array(map(tokenizer.normalize, texts.fill_null("").to_pylist()), pa.string()), model)
 
-    return piecewise(text, count, "bigint")
+    return piecewise(text, count, "bigint", BYTES_PER_TRIE)
 
 
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer | None = None) -> DataFrame:
