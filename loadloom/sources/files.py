@@ -87,12 +87,16 @@ def walk(spark: SparkSession, location: str) -> Iterator[str]:
                 yield found
 
 
-def report_hidden(spark: SparkSession, location: str) -> None:
-    """Name in a warning each file that Spark will take for unfinished, because of its name or its folder's."""
+def hidden_files(spark: SparkSession, location: str) -> list[str]:
+    """The files at or below a location that Spark's listing passes over, for their own name or a folder's."""
     root = qualified(spark, location)
-    for path in walk(spark, root):
-        if is_hidden(path) or any(map(is_hidden, path.removeprefix(root).split("/"))):
-            logger.warning("%s is not read while its name, or a folder's, starts with _ or a dot", path)
+    return [path for path in walk(spark, root) if any(map(is_hidden, [path, *path.removeprefix(root).split("/")]))]
+
+
+def report_hidden(spark: SparkSession, location: str) -> None:
+    """Name each of the :func:`hidden_files` in a warning."""
+    for path in hidden_files(spark, location):
+        logger.warning("%s is not read while its name, or a folder's, starts with _ or a dot", path)
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:

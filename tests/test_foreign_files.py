@@ -7,10 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from loadloom.errors import SchemaError
-from loadloom.plans import prepare, score, upload_events
+from loadloom.plans import incremental, prepare, score, upload_events
 from loadloom.schema import FEATURE_TYPES, PREDICTION, SESSION_TYPES
 from loadloom.sources.folders import read_parquet_files
-from loadloom.streaming import scoring
+from loadloom.streaming import scoring, sessions
 from tests.support import feature_vector, linear_model, physical_plan, put_in_production, tuples, write_file
 from tests.test_jobs import EVENT_TYPES, event
 
@@ -91,14 +91,28 @@ def test_the_event_job_opens_only_the_files_that_are_announced(spark, tmp_path,
     assert handle(2, [key for key, *_ in others]) == sorted(others)
 
 
-def test_the_stream_scores_what_it_can_and_reports_the_rest_by_name(spark, inbox, layout, caplog):
+def test_the_stream_scores_every_sound_file_once_and_records_the_others(spark, inbox, layout):
+    def catch_up():
+        scoring.score_arriving_uploads(
+            spark, str(inbox), layout.registry, layout.models, layout.published, layout.checkpoints
+        ).awaitTermination()
+        return outcomes(spark.read.parquet(f"{layout.published}/{scoring.ARRIVAL_COUNTS}"))
+
     add_bad_files(spark, inbox)
-    scoring.score_arriving_uploads(
-        spark, str(inbox), layout.registry, layout.models, layout.published, layout.checkpoints
-    ).awaitTermination()
-    recorded = outcomes(spark.read.parquet(f"{layout.published}/{scoring.ARRIVAL_COUNTS}"))
-    assert recorded == sorted(row for row in SCORED + REJECTED if row[0] != "raw/_b.parquet")
-    assert "_b.parquet is not read" in caplog.text
+    assert catch_up() == sorted(SCORED + REJECTED)
+    write_file(spark, inbox / ".late/f.parquet", [feature_vector()], FEATURE_TYPES)
+    assert catch_up() == sorted([*SCORED, *REJECTED, ("raw/.late/f.parquet", "scored", 1, 3)])
+    predictions = spark.read.parquet(f"{layout.published}/{scoring.ARRIVAL_PREDICTIONS}")
+    assert tuples(predictions.groupBy("month").count(), "month", "count") == [(1, 11)]
+
+
+def test_a_session_stream_takes_any_suffix_and_names_the_files_it_cannot_see(spark, tmp_path, layout, caplog):
+    session = {"session_id": 1, "start_plugin": datetime(2024, 1, 1), "el_kwh": 1.5}
+    for name, kind in {"a.PARQUET": "float", "b": "double", "_c.parquet": "double"}.items():
+        write_file(spark, tmp_path / "raw" / name, [session], SESSION_TYPES | {"el_kwh": kind, "session_id": "int"})
+    sessions.track_hourly_demand(spark, str(tmp_path / "raw"), layout.hourly, layout.checkpoints).awaitTermination()
+    assert tuples(incremental.hourly_table(spark, layout.hourly).read(), "total_kwh") == [(3,)]
+    assert "_c.parquet is not read" in caplog.text
 
 
 def test_a_raw_folder_keeps_every_file_and_its_folder_columns(spark, tmp_path, layout, caplog):
