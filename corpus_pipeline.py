@@ -5,9 +5,12 @@ that holds the ``labels`` and ``benchmark`` tables. All stages but the last retu
 An empty table passes through as an empty table; each operator's docstring says what becomes of odd rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.llm import decontamination, mixing, quality, queries, sanitisation, simhash
+from loadloom.session import build_session
 from loadloom.sources import files
 from loadloom.sources.scratch import new_folder
 from loadloom.sources.tables import load_table, write_table
@@ -53,3 +56,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), files.join(folder, name))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("output", help="where to write the mix as Parquet")
+    options = parser.parse_args()
+    write_table(run(build_session("corpus pipeline"), options.data_dir), options.output)
