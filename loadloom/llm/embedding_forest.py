@@ -3,11 +3,11 @@
 The vectors of each leaf are compared exactly, and the links of all leaves are united. Three things keep a large
 group of copies from costing the square of its size in one task. Equal vectors are merged first. Near copies within
 half the threshold's angle of a common centre form a clique: all of them link, so they are not compared with each
-other. What still crowds a leaf is cut into blocks, and each pair of blocks is a tile for a task of its own.
+other. What still crowds a fork is cut into blocks, and each pair of blocks is a tile for a task of its own.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from loadloom.functions.numbers import is_finite
 from loadloom.llm.components import LocalGroups, with_components
-from loadloom.llm.projection_forest import Forest
+from loadloom.llm.projection_forest import Forest, Routing, Visits
 from loadloom.operators.joins import lookup_join, salted_join
 from loadloom.sources.scratch import materialize
 
 THRESHOLD = 0.9
-BLOCK_SIZE = 1024
+# A fork holds about this many vector components, and a block at most twice as many.
+FORK_COMPONENTS = 1 << 20
+PAIRS_PER_STEP = 1 << 19
+CROWDED_LEAF = 1024
 MAX_CLIQUES = 1024
 ROUTED_ROWS = 2048
 NO_CLIQUE = -1
@@ -45,20 +48,28 @@ def _with_units(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
             yield alike, vectors / norms[:, None]
 
 
-def _place_in_leaves(vectors: DataFrame, forest: Forest, n_trees: int, *carried: str) -> DataFrame:
-    """The ``carried`` columns of each vector, once for every ``leaf`` that it reaches in the first ``n_trees``."""
+def _place(
+    vectors: DataFrame, forest: Forest, route: Callable[[Routing], Iterable[Visits]], *carried: str
+) -> DataFrame:
+    """The ``carried`` columns of each vector, once for every node that ``route`` takes it to, as ``place``."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, units in _with_units(batches):
-            directions = forest.directions(units.shape[1])
-            for tree in range(n_trees):
-                rows, leaves = forest.leaves(units, directions, tree)
-                yield batch.select(list(carried)).take(rows).append_column("leaf", pa.array(leaves))
+            for rows, nodes in route(forest.for_vectors(units)):
+                yield batch.select(list(carried)).take(rows).append_column("place", pa.array(nodes))
 
-    schema = vectors.select(*carried, F.lit(None).cast("long").alias("leaf")).schema
+    schema = vectors.select(*carried, F.lit(None).cast("long").alias("place")).schema
     return vectors.select(*dict.fromkeys([*carried, "embedding"])).mapInArrow(place, schema)
 
 
+def _to_first_leaves(routing: Routing) -> Iterable[Visits]:
+    return [routing.leaves(0, *routing.forks(0))]
+
+
+def _to_all_forks(routing: Routing) -> Iterable[Visits]:
+    return map(routing.forks, range(routing.forest.trunks))
+
+
 def _with_cliques(vectors: DataFrame, forest: Forest, threshold: float, block_size: int) -> DataFrame:
     """Add ``clique``: the first centre within half the threshold's angle, or :data:`NO_CLIQUE`.
 
@@ -66,14 +77,14 @@ def _with_cliques(vectors: DataFrame, forest: Forest, threshold: float, block_si
     cluster that gets no centre is compared in full.
     """
     chosen = (
-        _place_in_leaves(vectors, forest, 1, "vector_no", "node")
-        .groupBy("leaf")
-        .agg(F.count("*").alias("size"), F.min_by("vector_no", F.xxhash64("node", "leaf")).alias("vector_no"))
-        .where(F.col("size") > block_size)
-        .orderBy(F.desc("size"), "leaf")
+        _place(vectors, forest, _to_first_leaves, "vector_no", "node")
+        .groupBy("place")
+        .agg(F.count("*").alias("size"), F.min_by("vector_no", F.xxhash64("node", "place")).alias("vector_no"))
+        .where(F.col("size") > min(block_size, CROWDED_LEAF))
+        .orderBy(F.desc("size"), "place")
         .limit(MAX_CLIQUES)
     )
-    gathered = vectors.join(F.broadcast(chosen), "vector_no").orderBy(F.desc("size"), "leaf").toArrow()
+    gathered = vectors.join(F.broadcast(chosen), "vector_no").orderBy(F.desc("size"), "place").toArrow()
     centres = {units.shape[1]: units for _, units in _with_units(gathered.combine_chunks().to_batches())}
     if not centres:
         return vectors.withColumn("clique", F.lit(NO_CLIQUE).cast("long"))
@@ -98,30 +109,30 @@ def _links_in_cliques(vectors: DataFrame) -> DataFrame:
     return sized.selectExpr("vector_no", "node", "root", "size - copies AS n_links")
 
 
-def leaf_tiles(vectors: DataFrame, forest: Forest, block_size: int) -> DataFrame:
-    """The leaves' vectors by tile. A crowded leaf's largest clique has blocks of its own, which never meet."""
+def fork_tiles(vectors: DataFrame, forest: Forest, block_size: int) -> DataFrame:
+    """The forks' vectors by tile. A crowded fork's largest clique has blocks of its own, which never meet."""
     count, clique = F.col("count"), F.col("clique")
     largest = F.max(F.when(clique != NO_CLIQUE, F.struct(count, clique)))
     in_largest = F.coalesce(largest["count"], F.lit(0))
     crowded = (
-        _place_in_leaves(vectors, forest, forest.trees, "clique")
-        .groupBy("leaf", "clique")
+        _place(vectors, forest, _to_all_forks, "clique")
+        .groupBy("place", "clique")
         .count()
-        .groupBy("leaf")
+        .groupBy("place")
         .agg(
-            F.sum(count).alias("size"),
+            ((F.sum(count) > block_size) | (in_largest > CROWDED_LEAF)).alias("is_crowded"),
             largest["clique"].alias("core"),
             F.ceil(in_largest / block_size).alias("core_blocks"),
             F.ceil((F.sum(count) - in_largest) / block_size).alias("other_blocks"),
         )
-        .where(F.col("size") > block_size)
+        .where("is_crowded")
     )
-    placed = _place_in_leaves(vectors, forest, forest.trees, *vectors.columns)
+    placed = _place(vectors, forest, _to_all_forks, *vectors.columns)
     # The core's blocks have negative numbers, and all others those from 0.
     in_core, draw = clique == F.col("core"), F.xxhash64("vector_no")
     core_blocks, other_blocks = F.coalesce("core_blocks", F.lit(0)), F.coalesce("other_blocks", F.lit(1))
     return (
-        lookup_join(placed, crowded, ["leaf"], spread_by="vector_no", how="left")
+        lookup_join(placed, crowded, ["place"], spread_by="vector_no", how="left")
         .where(other_blocks > 0)
         .withColumn("block", F.when(in_core, -1 - F.pmod(draw, core_blocks)).otherwise(F.pmod(draw, other_blocks)))
         .withColumn("partner", F.explode(F.sequence(F.when(in_core, 0).otherwise(-core_blocks), other_blocks - 1)))
@@ -130,30 +141,55 @@ def leaf_tiles(vectors: DataFrame, forest: Forest, block_size: int) -> DataFrame
     )
 
 
+def _close_pairs(
+    vectors: np.ndarray, norms: np.ndarray, rows: np.ndarray, others: np.ndarray, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of one of ``rows`` and one of ``others`` whose cosine reaches the threshold, in bounded portions."""
+    if not len(others):
+        return
+    step, against = max(1, PAIRS_PER_STEP // len(others)), vectors[others].T
+    for some in (rows[start : start + step] for start in range(0, len(rows), step)):
+        cosines = vectors[some] @ against
+        cosines /= np.outer(norms[some], norms[others])
+        left, right = np.divmod(np.flatnonzero(cosines >= threshold), len(others))
+        yield some[left], others[right]
+
+
+def _links_of_tile(
+    tile: pa.Table, fork: int, low_block: int, high_block: int, forest: Forest, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of rows that a tile is the first to link, from the leaves of all crowns of its fork."""
+    vectors, norms = _matrix(tile["embedding"].combine_chunks())
+    blocks, cliques = tile["block"].to_numpy(), tile["clique"].to_numpy()
+    routing, found, n_found = forest.for_vectors(vectors / norms[:, None]), [], 0
+    for leaf, rows in routing.leaves_of_fork(fork):
+        sides = rows[blocks[rows] == low_block], rows[blocks[rows] == high_block]
+        for left, right in _close_pairs(vectors, norms, *sides, threshold):
+            once = (left < right) | (low_block != high_block)
+            once &= (cliques[left] != cliques[right]) | (cliques[left] == NO_CLIQUE)
+            found.append(np.stack([left, right, np.full(len(left), leaf)])[:, once])
+            if (n_found := n_found + once.sum()) >= PAIRS_PER_STEP:
+                yield routing.first_meetings(*np.hstack(found))
+                found, n_found = [], 0
+    if n_found:
+        yield routing.first_meetings(*np.hstack(found))
+
+
 def _compare_tiles(tiles: DataFrame, forest: Forest, threshold: float) -> DataFrame:
     """For each vector with links that a tile is the first to find: their number, and the root of what they join."""
 
     def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        leaf, _, low_block, high_block = (part.as_py() for part in key)
-        vectors, norms = _matrix(tile["embedding"].combine_chunks())
-        low, high = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low_block, high_block))
-        cosines = vectors[low] @ vectors[high].T
-        cosines /= np.outer(norms[low], norms[high])
-        left, right = np.divmod(np.flatnonzero(cosines >= threshold), max(len(high), 1))
-        left, right, cliques = low[left], high[right], tile["clique"].to_numpy()
-        once = (left < right) | (low_block != high_block)
-        counted_here = once & ((cliques[left] != cliques[right]) | (cliques[left] == NO_CLIQUE))
-        left, right = left[counted_here], right[counted_here]
-        if len(left):
-            left, right = forest.first_meetings(vectors / norms[:, None], left, right, leaf)
-
+        _, *place = (part.as_py() for part in key)
         copies, groups = tile["copies"].to_numpy(), LocalGroups(tile["node"].to_numpy())
-        groups.link(left, right)
-        n_links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
-        found = {"vector_no": tile["vector_no"], "node": tile["node"], "root": groups.roots()}
-        return pa.table(found | {"n_links": n_links.astype(np.int64)}).filter(n_links > 0)
-
-    grouped = tiles.groupBy("leaf", "dimensions", "low_block", "high_block")
+        n_links = np.zeros(len(tile), np.int64)
+        for left, right in _links_of_tile(tile, *place, forest, threshold):
+            groups.link(left, right)
+            np.add.at(n_links, left, copies[right])
+            np.add.at(n_links, right, copies[left])
+        found = {"vector_no": tile["vector_no"], "node": tile["node"], "root": groups.roots(), "n_links": n_links}
+        return pa.table(found).filter(n_links > 0)
+
+    grouped = tiles.groupBy("dimensions", "place", "low_block", "high_block")
     return grouped.applyInArrow(compare, "vector_no bigint, node bigint, root bigint, n_links bigint")
 
 
@@ -162,7 +198,7 @@ def _has_direction(vector: Column) -> Column:
 
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, threshold: float = THRESHOLD, forest: Forest | None = None, block_size: int = BLOCK_SIZE
+    embeddings: DataFrame, threshold: float = THRESHOLD, forest: Forest | None = None, fork_size: int | None = None
 ) -> DataFrame:
     """Link the rows of a table of ``vec_id`` and ``embedding`` whose cosine is at least ``threshold``.
 
@@ -184,13 +220,15 @@ def near_duplicate_vectors(
         .agg(F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies"))
         .withColumn("vector_no", F.monotonically_increasing_id())
     )
-    forest = forest or Forest.sized_for(distinct.count(), threshold)
+    n_vectors, dimensions = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    fork_size = fork_size or max(CROWDED_LEAF, FORK_COMPONENTS // (dimensions or 1))
+    forest, block_size = forest or Forest.sized_for(n_vectors, fork_size, threshold), 2 * fork_size
     vectors = _with_cliques(distinct, forest, threshold, block_size)
-    in_tiles = _compare_tiles(leaf_tiles(vectors, forest, block_size), forest, threshold)
+    in_tiles = _compare_tiles(fork_tiles(vectors, forest, block_size), forest, threshold)
     found = materialize(in_tiles.union(_links_in_cliques(vectors)))
 
     to_others = found.groupBy("vector_no").agg(F.sum("n_links").alias("to_others"))
-    digest = F.unhex(F.sha2(F.transform("embedding", lambda component: component + 0).cast("string"), 256))
+    digest = F.when(F.col("embedding").isNotNull(), F.array(*(F.xxhash64(F.lit(seed), "embedding") for seed in (0, 1))))
     outcomes = with_components(distinct.withColumn("embedding", digest), found).join(to_others, "vector_no", "left")
     joined = salted_join(rows.withColumn("embedding", digest), outcomes, ["embedding"], spread_by="vec_id", how="left")
     component = F.coalesce("component_id", "vec_id")

@@ -4,90 +4,142 @@ Every node of a tree splits its vectors by a random plane through the origin. Ve
 plane spill to both sides, so a close pair is rarely parted. The planes follow from a seed alone, so
 nothing is fitted or stored, any task can tell where a vector goes, and the chance that a pair shares
 a leaf depends only on its cosine, never on the other vectors.
+
+Several trees share their upper levels, a *trunk*, and differ only in their *crowns*. A trunk ends in *forks*
+small enough for one task, so a vector is shuffled once per fork and not once per leaf of every tree.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from statistics import NormalDist
 
 import numpy as np
 
-LEAF_SIZE = 512
+LEAF_SIZE = 256
 SPILL = 0.1
 RECALL = 0.99
-MIN_DEPTH = 3
-MIN_TREES = 8
+MIN_DEPTH = 2
 DIRECTIONS = 512
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# Pairs of a row and a node that it reaches, as two arrays ordered by row and then node.
+Visits = tuple[np.ndarray, np.ndarray]
+
+
+def _margin(spill: float) -> float:
+    """How near to 0 a unit vector's projection on a standard normal direction must be to spill."""
+    return NormalDist().inv_cdf((1 + spill) / 2)
+
+
+def chance_of_parting(cosine: float, spill: float) -> float:
+    """An upper bound on the chance that one split parts two vectors.
+
+    The projections of their midpoint and of their difference are independent normal variables,
+    and they are parted only if they lie on either side of the whole spill zone.
+    """
+    normal = NormalDist()
+    gap, midpoint = math.sqrt(max(2 - 2 * cosine, 1e-12)), math.sqrt((1 + cosine) / 2)
+    zone = 2 * _margin(spill) / gap
+    return 2 * gap * (normal.pdf(zone) - zone * normal.cdf(-zone)) * normal.pdf(0) / midpoint
+
 
 @dataclass(frozen=True)
 class Forest:
-    """``trees`` trees of ``depth`` levels, each split sending a share ``spill`` of its vectors both ways.
+    """``trunks`` times ``crowns`` trees, in which each split sends a share ``spill`` of its vectors both ways.
 
-    Tree ``t`` has the root ``trees + t``, and node ``n`` the children ``2n`` and ``2n + 1``.
+    Trunk ``t`` has the root ``trunks + t``, and node ``n`` the children ``2n`` and ``2n + 1``.
+    Crown ``c`` of fork ``f`` begins at node ``f * crowns + c``.
     """
 
-    trees: int
-    depth: int
+    trunks: int
+    trunk_depth: int
+    crowns: int
+    crown_depth: int
     spill: float = SPILL
     seed: int = 0
 
     @classmethod
     def sized_for(
-        cls, n_vectors: int, threshold: float, leaf_size: int = LEAF_SIZE, spill: float = SPILL, recall: float = RECALL
+        cls, n_vectors: int, fork_size: int, threshold: float, spill: float = SPILL, recall: float = RECALL
     ) -> "Forest":
-        """A forest with leaves of about ``leaf_size`` that finds a pair right at the threshold with chance ``recall``.
-
-        The projections of a pair's midpoint and of its difference are independent normal variables, and a
-        split parts the pair only if they lie on either side of the whole spill zone.
-        """
-        depth = max(MIN_DEPTH, math.ceil(math.log(max(n_vectors, 1) / leaf_size, 2 / (1 + spill))))
-        normal = NormalDist()
-        gap, midpoint = math.sqrt(max(2 - 2 * threshold, 1e-12)), math.sqrt((1 + threshold) / 2)
-        zone = 2 * cls(1, depth, spill).margin / gap
-        parted = 2 * gap * (normal.pdf(zone) - zone * normal.cdf(-zone)) * normal.pdf(0) / midpoint
-        missed_by_tree = max(1 - (1 - parted) ** depth, 1e-12)
-        return cls(max(MIN_TREES, math.ceil(math.log(1 - recall, missed_by_tree))), depth, spill)
-
-    @property
-    def margin(self) -> float:
-        """How near to 0 a unit vector's projection on a standard normal direction must be to spill."""
-        return NormalDist().inv_cdf((1 + self.spill) / 2)
-
-    def directions(self, dimensions: int) -> np.ndarray:
-        """The random directions from which each node picks its own by a hash."""
-        return np.random.default_rng(self.seed).standard_normal((DIRECTIONS, dimensions))
-
-    def leaves(self, units: np.ndarray, directions: np.ndarray, tree: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a row of ``units`` and a leaf of one tree that it reaches, ordered by row and leaf."""
-        rows, nodes, margin = np.arange(len(units)), np.full(len(units), self.trees + tree), self.margin
-        for _ in range(self.depth):
+        """A forest with forks of about ``fork_size`` that finds a pair at the threshold with chance ``recall``."""
+        shrink, stay = (1 + spill) / 2, 1 - chance_of_parting(threshold, spill)
+
+        def depth(size: float, wanted: int) -> int:
+            return max(MIN_DEPTH, math.ceil(math.log(wanted / max(size, 1), shrink)))
+
+        def attempts(chance: float) -> int:
+            return math.ceil(math.log(1 - recall, max(1 - chance, 1e-12)))
+
+        trunk_depth = depth(n_vectors, fork_size)
+        crown_depth = depth(n_vectors * shrink**trunk_depth, LEAF_SIZE)
+        trunks, crowns = attempts(recall * stay**trunk_depth), attempts(stay**crown_depth)
+        return cls(trunks, trunk_depth, crowns, crown_depth, spill)
+
+    def for_vectors(self, units: np.ndarray) -> "Routing":
+        """The ways of some unit vectors through the forest."""
+        return Routing(self, units, np.random.default_rng(self.seed).standard_normal((DIRECTIONS, units.shape[1])))
+
+
+@dataclass(frozen=True)
+class Routing:
+    """Unit vectors, and the random ``directions`` from which each node of the forest picks its own by a hash."""
+
+    forest: Forest
+    units: np.ndarray
+    directions: np.ndarray
+
+    def _descend(self, rows: np.ndarray, nodes: np.ndarray, levels: int) -> Visits:
+        margin = _margin(self.forest.spill)
+        for _ in range(levels):
             mixed = nodes.astype(np.uint64) * _HASH_MULTIPLIER
-            picks = ((mixed ^ (mixed >> 32)) * _HASH_MULTIPLIER >> 32) % len(directions)
-            projections = np.einsum("ij,ij->i", units[rows], directions[picks])
+            picks = ((mixed ^ (mixed >> 32)) * _HASH_MULTIPLIER >> 32) % len(self.directions)
+            projections = np.einsum("ij,ij->i", self.units[rows], self.directions[picks])
             going, side = np.nonzero(np.column_stack([projections <= margin, projections > -margin]))
             rows, nodes = rows[going], 2 * nodes[going] + side
         return rows, nodes
 
-    def first_meetings(
-        self, units: np.ndarray, left: np.ndarray, right: np.ndarray, leaf: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Those pairs of rows that share no leaf with a lower number, so that one leaf alone counts each link."""
-        involved = np.flatnonzero(np.bincount(np.concatenate([left, right])))
-        directions = self.directions(units.shape[1])
-        n_leaves = 2 * self.trees << self.depth
-        for tree in range((leaf >> self.depth) - self.trees + 1):
+    def forks(self, trunk: int, rows: np.ndarray | None = None) -> Visits:
+        """The forks of a trunk that some rows reach; by default all rows."""
+        rows = np.arange(len(self.units)) if rows is None else rows
+        return self._descend(rows, np.full(len(rows), self.forest.trunks + trunk), self.forest.trunk_depth)
+
+    def leaves(self, crown: int, rows: np.ndarray, forks: np.ndarray) -> Visits:
+        """The leaves of one crown that rows reach from their forks."""
+        return self._descend(rows, forks * self.forest.crowns + crown, self.forest.crown_depth)
+
+    def leaves_of_fork(self, fork: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Every leaf with its rows, in all crowns of a fork that all the vectors have reached."""
+        for crown in range(self.forest.crowns):
+            rows, leaves = self.leaves(crown, np.arange(len(self.units)), np.full(len(self.units), fork))
+            order = np.argsort(leaves, kind="stable")
+            numbers, starts = np.unique(leaves[order], return_index=True)
+            yield from zip(numbers.tolist(), np.split(rows[order], starts[1:]))
+
+    def first_meetings(self, left: np.ndarray, right: np.ndarray, leaf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those pairs of rows that share no leaf numbered below their ``leaf``, so that each link is counted once."""
+        forest = self.forest
+        last_root = (leaf.max() >> forest.crown_depth) // forest.crowns >> forest.trunk_depth
+        for trunk in range(last_root - forest.trunks + 1):
             if not len(left):
                 break
-            rows, leaves = self.leaves(units[involved], directions, tree)
-            rows, leaves = involved[rows[leaves < leaf]], leaves[leaves < leaf]
-            counts = np.bincount(rows, minlength=len(units))
-            firsts, met = np.cumsum(counts) - counts, np.zeros(len(left), bool)
-            visits = rows * n_leaves + leaves
-            for number in range(counts.max()):
-                open_pairs = np.flatnonzero(~met & (counts[left] > number))
-                wanted = right[open_pairs] * n_leaves + leaves[firsts[left[open_pairs]] + number]
-                met[open_pairs] = visits[np.searchsorted(visits[:-1], wanted)] == wanted
-            left, right = left[~met], right[~met]
+            forks = self.forks(trunk, np.flatnonzero(np.bincount(np.concatenate([left, right]))))
+            for crown in range(forest.crowns):
+                apart = ~_share_a_lower_leaf(left, right, leaf, *self.leaves(crown, *forks))
+                left, right, leaf = left[apart], right[apart], leaf[apart]
         return left, right
+
+
+def _share_a_lower_leaf(
+    left: np.ndarray, right: np.ndarray, limit: np.ndarray, rows: np.ndarray, leaves: np.ndarray
+) -> np.ndarray:
+    """For each pair, whether the right row visits any of the left row's leaves that lie below the pair's limit."""
+    counts, spacing = np.bincount(rows), leaves.max() + 1
+    firsts, visits, shared = np.cumsum(counts) - counts, rows * spacing + leaves, np.zeros(len(left), bool)
+    for number in range(counts.max()):
+        pairs = np.flatnonzero(~shared & (counts[left] > number))
+        candidates = leaves[firsts[left[pairs]] + number]
+        wanted = right[pairs] * spacing + candidates
+        shared[pairs] = (candidates < limit[pairs]) & (visits[np.searchsorted(visits[:-1], wanted)] == wanted)
+    return shared

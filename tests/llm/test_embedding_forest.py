@@ -1,4 +1,5 @@
 import math
+from itertools import product
 
 import numpy as np
 import pytest
@@ -35,17 +36,17 @@ def test_the_stored_embeddings_match_their_sql(spark, data_dir):
 
 @pytest.mark.parametrize("n_vectors", [10**3, 10**6, 10**9])
 def test_a_forest_for_any_size_brings_pairs_at_the_threshold_together(n_vectors):
-    forest, met = Forest.sized_for(n_vectors, 0.9), set()
-    for tree in range(forest.trees):
-        left, right = (set(zip(*forest.leaves(side, forest.directions(64), tree))) for side in pairs_at(0.9, 400, 0))
+    forest, met = Forest.sized_for(n_vectors, 16_384, 0.9), set()
+    sides = [forest.for_vectors(side) for side in pairs_at(0.9, 400, 0)]
+    for trunk, crown in product(range(forest.trunks), range(forest.crowns)):
+        left, right = (set(zip(*side.leaves(crown, *side.forks(trunk)))) for side in sides)
         met |= {row for row, _ in left & right}
     assert len(met) / 400 > 0.97
 
 
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     vectors = np.vstack([*pairs_at(0.9001, 1000, 1), *pairs_at(0.8999, 1000, 2)])
-    forest = Forest.sized_for(len(vectors), 0.9, leaf_size=200)
-    found = near_duplicate_vectors(embeddings(spark, vectors), forest=forest)
+    found = near_duplicate_vectors(embeddings(spark, vectors))
     links = [row["n_links"] for row in records(found, "vec_id")]
     assert set(links[:2000]) <= {0, 1} and sum(links[:2000]) > 0.98 * 2000
     assert not any(links[2000:])
@@ -57,24 +58,24 @@ def test_a_crowded_cluster_counts_each_link_once_across_trees_and_tiles(spark, w
     vectors = np.vstack([cluster, draw.normal(size=(100, 16)), cluster[:5], np.tile(cluster[7], (40, 1))])
     linked = (units(vectors) @ units(vectors).T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
     components = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
-    found = near_duplicate_vectors(embeddings(spark, vectors), forest=Forest(12, 2, spill=0.3), block_size=64)
+    found = near_duplicate_vectors(embeddings(spark, vectors), forest=Forest(8, 1, 3, 2, spill=0.3), fork_size=32)
     assert tuples(found, "vec_id", "n_links", "component_id", "kept") == [
         (row, linked[row].sum(), component, component == row) for row, component in components.items()
     ]
 
 
 def test_a_large_group_of_near_copies_is_not_tiled_against_itself(spark, monkeypatch):
-    draw, tiled_rows, leaf_tiles = np.random.default_rng(4), [], embedding_forest.leaf_tiles
+    draw, tiled_rows, fork_tiles = np.random.default_rng(4), [], embedding_forest.fork_tiles
 
     def counting(*arguments):
-        tiled_rows.append(leaf_tiles(*arguments).count())
-        return leaf_tiles(*arguments)
+        tiled_rows.append(fork_tiles(*arguments).count())
+        return fork_tiles(*arguments)
 
-    monkeypatch.setattr(embedding_forest, "leaf_tiles", counting)
+    monkeypatch.setattr(embedding_forest, "fork_tiles", counting)
     vectors = np.vstack([draw.normal(size=32) + 0.03 * draw.normal(size=(4000, 32)), draw.normal(size=(300, 32))])
-    found = near_duplicate_vectors(embeddings(spark, vectors), forest=Forest(4, 3, spill=0.0), block_size=100)
+    found = near_duplicate_vectors(embeddings(spark, vectors), forest=Forest(4, 3, 2, 1, spill=0.0), fork_size=50)
     assert tuples(found.groupBy("n_links").count(), "n_links", "count") == [(0, 300), (3999, 4000)]
-    # Each tree places the group once, and its leaf's one block of other vectors beside each of the group's blocks.
+    # Each trunk places the group once, and its fork's one block of other vectors beside each of the group's blocks.
     assert tiled_rows[0] <= 4 * 2 * len(vectors)
 
 
