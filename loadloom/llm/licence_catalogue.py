@@ -1,7 +1,7 @@
 """The licence texts and notices that a scan knows unless it is given others."""
 
 from functools import reduce
-from itertools import product
+from itertools import chain, product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +69,17 @@ GNU_HEADER = """This {work} is free software: you can redistribute it and/or mod
 as published by the Free Software Foundation, either version {version} of the License, or (at your option) any
 later version."""
 
+# The long licences are known by the SHA-256 of the canonical form of their published text.
+LONG_TEXT_DIGESTS = {
+    "Apache-2.0": "f213b407df637bc294997de205aecfc82e06a5e4ef6d75893ec348ca26dd13c2",
+    "CC0-1.0": "888ab175b43ed137ae3c3f8f32a1f0e1677fe31f7a9f09890c39b11b1934ad6c",
+    "GPL-2.0": "900758e41e829e2d70e5d6efd9883ea34bd2f990abef5f05b12ece4bafa17d2b",
+    "GPL-3.0": "819b06c3996f37850917e7a4bd9811c4ff2e4e1b9fa0722a8cfb495eab6588cf",
+    "LGPL-2.1": "b62d04c0ab535d82cb96aefa3f4237155d798a1f839aca5ae98ba49f03f3bc7b",
+    "LGPL-3.0": "cb8c0f424bdd5c42a0b18285893829d988e9fb9a00d0cd604a59ebe8da7eeb45",
+    "MPL-2.0": "2dca1486b3652fa5c4043c17f6755fcb372a3ea6a1721c5c6dcf83806278116b",
+}
+
 # The parts from which one-sentence notices are put together.
 NOTICE_SUBJECTS = ("", *(f"This {work} is" for work in ("work", "software", "project", "file", "document")))
 NOTICE_VERBS = ("licensed", "released", "distributed", "available")
@@ -122,7 +133,7 @@ def _licences() -> list[tuple[str, str, list[str], list[str]]]:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """``licence``, ``terms`` and ``text``: each licence's texts under their usual headings, and its usual notices."""
+    """``licence``, ``terms``, and a ``text`` or ``digest`` for each of its usual forms: texts, headers and notices."""
 
     def each(*options: str) -> Column:
         return F.explode(F.lit(list(options)))
@@ -144,4 +155,6 @@ def known_licences(spark: SparkSession) -> DataFrame:
     ]
     reserved = licences.limit(1).select(*map(F.lit, ("All-Rights-Reserved", "restricted", RESERVED)))
     tables = (table.select("licence", "terms", text.alias("text")) for table, text in wordings)
-    return reduce(DataFrame.union, tables).union(reserved)
+    digest = F.create_map(*map(F.lit, chain(*LONG_TEXT_DIGESTS.items())))[F.col("licence")]
+    long_texts = licences.select("licence", "terms", digest.alias("digest")).dropna()
+    return reduce(DataFrame.union, tables).union(reserved).unionByName(long_texts, allowMissingColumns=True)

@@ -91,17 +91,18 @@ def _known_digests(catalogue: DataFrame) -> DataFrame:
     """Each catalogue text's digest as ``part``, and its licence as an ``entry`` that sorts by how restrictive it is."""
     position = F.array_position(F.lit(list(TERMS)), F.col("terms"))
     strictness = F.when(position > 0, position).otherwise(len(TERMS) + 1)
-    return (
-        catalogue.select("licence", "terms", canonical_text(whole_text()).alias("wording"))
-        .where(F.col("licence").isNotNull() & (F.col("wording") != ""))
-        .select(_digest(F.col("wording")).alias("part"), F.struct(strictness, "terms", "licence").alias("entry"))
-        .distinct()
-    )
+    no_value = F.lit(None).cast("string")
+    complete = catalogue.withColumns({name: no_value for name in ("text", "digest") if name not in catalogue.columns})
+    of_text = bind(canonical_text(whole_text()), lambda wording: F.when(wording != "", _digest(wording)))
+    entry = F.struct(strictness, "terms", "licence").alias("entry")
+    known = complete.dropna(subset="licence").select(F.coalesce("digest", of_text).alias("part"), entry)
+    return known.dropna(subset="part").distinct()
 
 
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """The licences that each document states, according to a ``catalogue`` of ``licence``, ``terms`` and ``text``.
 
+    In place of a text, the catalogue may give the ``digest`` that a scan of that text returns.
     Returns one row for each distinct ``doc_id`` and ``digest``, the SHA-256 of the canonical text, so repeated rows
     give one result. ``is_licence_text`` says whether the entire text is a known one. ``licences`` is then that
     licence, and otherwise the sorted list of all that its parts match. ``terms`` is the most restrictive of their

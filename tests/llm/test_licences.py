@@ -1,6 +1,9 @@
 """The copyright holders named here are made up for the tests."""
 
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from loadloom.llm import licence_catalogue as known
 from loadloom.llm import queries
@@ -9,6 +12,7 @@ from loadloom.sources.tables import from_records
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, stored_rows, with_clashing_columns
 from tests.support import records
 
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
 NOTICES = {
     "Released under the MIT License.": "MIT",
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
@@ -38,6 +42,14 @@ def test_layout_case_copyright_lines_and_spellings_do_not_matter_but_wording_doe
     assert findings(spark, texts) == [mit, mit, mit, (["BSD-2-Clause"], True, "permissive"), ([], False, None)]
 
 
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="this system has no copies of the long licences")
+def test_long_licences_are_known_by_their_digests_in_any_case_and_indentation(spark):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0"}
+    files |= {name: name for name in ("CC0-1.0", "LGPL-2.1", "MPL-2.0")}
+    texts = [textwrap.indent((SYSTEM_LICENCES / name).read_text().upper(), "// ") for name in files]
+    assert [found[:2] for found in findings(spark, texts)] == [([licence], True) for licence in files.values()]
+
+
 def test_notices_inside_a_work_are_found_and_the_strictest_terms_win(spark):
     header = textwrap.indent(known.MPL_HEADER, "# ")
     texts = [
