@@ -17,7 +17,7 @@ from loadloom.sources.scratch import materialize
 Arrays = Sequence[np.ndarray]
 
 # About this many partial sums at most are added up in one place.
-FAN_IN = 32
+FAN_IN = 16
 
 _SCHEMA = "arrays binary"
 

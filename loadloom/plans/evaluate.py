@@ -4,6 +4,7 @@ import logging
 import math
 import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 from itertools import batched
 from pathlib import PurePosixPath
@@ -37,6 +38,7 @@ DEFAULT_EXPERIMENT = "hourly-demand"
 # The test set is scanned once for this many models, which bounds what is sent to a task.
 MODELS_PER_SCAN = 64
 MAX_WARNINGS = 100
+REPORT_WRITERS = 8
 
 
 class Promotion(NamedTuple):
@@ -87,12 +89,16 @@ def report_on(spark: SparkSession, models: Sequence[NamedModel], test_set: str,
         evaluations = _errors(models, forecasts, test_set)
         # Per model, a plot has at most one row for each cell of its grid or each hour of the calendar.
         plots = {name: points.toArrow() for name, points in diagnostics.model_plots(forecasts).items()}
-    for number, evaluation in enumerate(evaluations):
+
+    def write(number: int, evaluation: Evaluation) -> None:
         for name, points in plots.items():
             own = points.filter(pc.field("model_no") == number).drop_columns("model_no")
             own = own.sort_by([(column, "ascending") for column in own.column_names])
             report_files.write_plot_data(spark, report_folder, evaluation.model_name, name, own)
         report_files.write_report(spark, report_folder, evaluation)
+
+    with ThreadPoolExecutor(REPORT_WRITERS) as pool:
+        list(pool.map(write, range(len(evaluations)), evaluations))
     return evaluations
 
 

@@ -27,7 +27,7 @@ def literal_path(location: str) -> str:
 
 def hadoop_path(spark: SparkSession, location: str):
     """The Hadoop file system and path object of a location."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
