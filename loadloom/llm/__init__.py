@@ -1,7 +1,8 @@
 """Preparing a text corpus for language-model training: measuring, filtering, de-duplicating and mixing it.
 
-Nothing else in the library imports this package. Unless a function says otherwise, a document table
-has an integer ``doc_id`` and a ``text``, a null text counts as an empty one, and other columns are ignored.
+Nothing else in the library imports this package. A document table has an integer ``doc_id`` and a ``text``.
+For every operator, a null text counts as an empty one, a text of any length is processed whole, and an empty table
+gives an empty result. Other columns, whatever their names, are ignored by reports and passed on by filters.
 """
 
 import sys

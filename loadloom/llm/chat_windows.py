@@ -144,7 +144,8 @@ def format_conversations(
     a window of its own, which is marked ``over_budget``. The system turn is a first turn with that role.
 
     A null text or role is empty. Turns without a number come last, and ties are ordered by role and text.
-    Repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation.
+    Repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation. Other columns are ignored;
+    no rows give no rows.
     """
     tokenizer = tokenizer or read_tokenizer()
 

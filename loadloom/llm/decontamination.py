@@ -91,7 +91,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, limits: Limits = L
     Returns ``doc_id``; ``n_words``; ``n_hit``, the words inside any passage; ``item_ids``, the distinct ids of the
     passages' items as sorted strings; and ``longest_match``, the most consecutive words that a passage shares with
     one item. Null texts have no words, on either side, and an item without words matches nothing. A null item id
-    reads as the empty string. Every document row gets a result, also a repeated one.
+    reads as the empty string. Every document row gets a result, also a repeated one or one without an id, and a word
+    in several passages counts once. Texts of any length are read whole. Other columns are ignored. An empty
+    benchmark hits nothing, and no documents give no rows.
     """
     first, *others = _automata(benchmark, limits)
     row_key = F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash")).alias("row_key")

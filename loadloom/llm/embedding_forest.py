@@ -208,7 +208,7 @@ def near_duplicate_vectors(
 
     Equal vectors, those of repeated rows too, are merged before the search and always link. A vector that is null,
     empty or zero, holds a null or non-finite component, or has a null id links with nothing; nor do vectors of
-    different lengths link.
+    different lengths link. A cosine right at the threshold links. Other columns are ignored; no rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")

@@ -104,7 +104,8 @@ def score_documents(
     attention model; and ``n_subwords``, by which to divide the score when texts of different length are compared.
 
     A null or empty text is just the end token. Repeated rows count in training as often as they occur, and each
-    gets its own result. Without training documents all subwords are about equally likely.
+    gets its own result. Without training documents all subwords are about equally likely. A text of any length
+    is covered by windows. Other columns are ignored; no rows give no rows.
     """
     held_out = F.coalesce(held_out, F.lit(False))
     lexicon = Lexicon.of(docs.where(~held_out), tokenizer or read_tokenizer(), common_words)

@@ -109,7 +109,8 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     :data:`TERMS`, unknown terms counting as the most restrictive of all, and null without a match.
 
     A null text, or one without words, matches nothing. Any change of wording makes a different text,
-    and a notice in the middle of a line is not found.
+    and a notice in the middle of a line is not found. Texts of any length are read whole, and a null id is an id
+    like any other. Other columns are ignored; no rows give no rows.
     """
     known = _known_digests(known_licences(docs.sparkSession) if catalogue is None else catalogue)
     parts = docs.select("doc_id", F.inline_outer(_digests_of_parts(whole_text())))

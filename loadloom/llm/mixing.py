@@ -197,7 +197,8 @@ class Mix:
         """Each row of :func:`document_sizes` with ``source_size``, ``target``, ``rate`` and ``copies``.
 
         A null or empty text has size 0 and, if its source is used at all, one copy. Rows with the same id and
-        size are rounded alike, and count as one document in how near the target is met.
+        size are rounded alike, and count as one document in how near the target is met. A null id is an id
+        like any other, a very long document is taken whole or not at all, and no rows give no rows.
         """
         rows = self._with_copies(sizes.select("doc_id", "source", _source_key(), "size"))
         return rows.select("doc_id", "source", "size", "source_size", "target", "rate", "copies")

@@ -57,7 +57,11 @@ def quality_score(model: AdditiveModel) -> Column:
 
 
 def score_quality(docs: DataFrame, model: AdditiveModel, threshold: float = THRESHOLD) -> DataFrame:
-    """``doc_id``, ``score`` and ``predicted`` for every row, repeats included. A score at the threshold predicts 1."""
+    """``doc_id``, ``score`` and ``predicted`` for every row, repeats and null ids included.
+
+    The whole text is scored, however long, and a null text as an empty one. A score right at the threshold
+    predicts 1. Other columns are ignored; no rows give no rows.
+    """
     scored = docs.select("doc_id", quality_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

@@ -136,7 +136,9 @@ def find_personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure()) -
     :data:`GENERALISED` or :data:`REMOVED` for a term. A term is marked wherever it occurs in a document that holds
     an entity it reveals, and never inside an identifier, so a document without identifiers has no spans; nor has a
     null or empty one. Repeated rows and rows without an id count as documents, and each gets its result.
-    An entity that is in every document carries no information, and nothing reveals it.
+    An entity that is in every document carries no information, and nothing reveals it. Spans that start
+    together are ordered by kind. Texts of any length are searched whole. Other columns are ignored;
+    no rows give no rows.
     """
     return _rows_with_spans(docs.select("doc_id", "text"), disclosure).select("row.doc_id", "spans")
 

@@ -162,7 +162,8 @@ def near_duplicate_groups(
 
     Only fingerprints are shuffled, and equal ones are merged before the search. Texts without words, null ones
     included, have fingerprint 0 and link like any other. A row with a null id links nothing: it gets the group
-    of an equal fingerprint if there is one, and otherwise null.
+    of an equal fingerprint if there is one, and otherwise null. A bit with tied votes is 0, every shingle of a long
+    text votes, and repeated rows each get a result. Other columns are ignored; no rows give no rows.
     """
     return link_fingerprints(docs.select("doc_id", fingerprint(shingle_words).alias("fingerprint")), max_distance)
 

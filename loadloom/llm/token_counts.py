@@ -150,6 +150,7 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer | None = None) -> DataFra
 
     A null or empty text has no tokens, and no begin or end marker is counted. The count is exact, except that
     a run of more than :data:`MAX_PRE_TOKEN_BYTES` without a single safe cut is also cut at multiples of that length.
+    Equally probable divisions go to the shorter last piece. Other columns are ignored; no rows give no rows.
     """
     return docs.select(
         "doc_id",

@@ -84,6 +84,19 @@ def test_null_and_wordless_sources_and_one_huge_document(spark):
     assert_standard_mix(rows)
 
 
+def test_newton_s_method_converges_for_sources_of_every_shape(spark):
+    draw, rows, targets = random.Random(1), [], {}
+    for source in map(str, range(300)):
+        sizes = [int(10 ** draw.uniform(0, draw.choice([0, 2, 7]))) for _ in range(draw.choice([1, 2, 30]))]
+        rows += [{"doc_id": len(rows) + at, "source": source, "size": size} for at, size in enumerate(sizes)]
+        targets[source] = sum(sizes) * draw.choice([1e-9, 0.01, 0.999999, 1.0, 1.000001, 1.5, 1.999999])
+    sizes = from_records(spark, rows, {"doc_id": "bigint", "source": "string", "size": "bigint"})
+    recipe = Recipe(budget=sum(targets.values()) / sum(row["size"] for row in rows))
+    groups = by_source(records(Mix.solve(sizes, weights(spark, targets), recipe).copies(sizes)))
+    expected_words = {source: sum(row["rate"] * row["size"] for row in own) for source, own in groups.items()}
+    assert expected_words == pytest.approx(targets, rel=1e-6)
+
+
 def test_applying_a_mix_repeats_whole_rows(spark):
     docs = with_clashing_columns(documents(spark, ["a b", "a b", "c d e f"], doc_id=[1, 1, 2], source=["x", "x", "y"]))
     mixed = Mix.solve(document_sizes(docs), weights(spark, {"x": 1.0, "y": None})).apply(docs)
