@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the data folder
 that holds the ``labels`` and ``benchmark`` tables. All stages but the last return the columns they were given.
-An empty table passes through as an empty table; each operator's docstring says what becomes of odd rows.
+Extra columns of any name pass through, texts of any length are processed whole, and an empty table stays empty.
 """
 
 import argparse
@@ -17,27 +17,42 @@ from loadloom.sources.tables import load_table, write_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. A null text is judged as an empty one."""
+    """Drop the documents that the quality classifier rejects.
+
+    A null text is judged as an empty one, repeated rows are judged alike, and a score of exactly one half stays.
+    """
     return quality.keep_good_documents(docs, queries.quality_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group. Texts without words are one group."""
+    """Keep the document with the smallest id of each SimHash group.
+
+    Null texts and others without words are one group. Of repeated rows one stays; rows without an id all do.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut benchmark passages out of the texts, and drop documents that consist mostly of them."""
+    """Cut benchmark passages out of the texts, and drop documents that consist mostly of them.
+
+    A document that loses exactly half its words stays. Null, empty and repeated rows without a passage are unchanged.
+    """
     return decontamination.remove_contamination(docs, load_table(spark, sf_dir, "benchmark"))
 
 
 def sanitise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask identifiers of people and the terms that reveal them. Every document stays."""
+    """Mask identifiers of people and the terms that reveal them.
+
+    Every row stays, repeated ones too. A null text stays null, and a text without identifiers is unchanged.
+    """
     return sanitisation.sanitise(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its target share; ``copy_no`` tells repeats apart."""
+    """Repeat or leave out documents so that each source has its target share; ``copy_no`` tells repeats apart.
+
+    Null is the last source, a text without words is taken once if its source is used, and repeated rows fare alike.
+    """
     return queries.standard_mix(mixing.document_sizes(docs)).apply(docs)
 
 
