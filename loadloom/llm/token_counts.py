@@ -8,6 +8,7 @@ nothing after it, so it is computed once per trie node, and the node that ends a
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,8 @@ from loadloom.llm.documents import valid_text
 from loadloom.llm.tokenizer import Tokenizer, read_tokenizer
 
 BYTES_PER_TRIE = 4 << 20
-MAX_PRE_TOKEN_BYTES = 1 << 15
+# Array operations do not pay for fewer branches than this, so the last ones are followed one by one.
+FEW_BRANCHES = 32
 BYTE_FALLBACK_PENALTY = 10.0
 _NO_PIECE, _START = 0, 1
 
@@ -66,6 +68,19 @@ class UnigramModel:
         advanced[live] = np.where(self.edges[found] == wanted, self.targets[found], _NO_PIECE)
         return advanced
 
+    @cached_property
+    def _as_plain_values(self) -> tuple[dict[int, int], list[float]]:
+        return dict(zip(self.edges.tolist(), self.targets.tolist())), self.scores.tolist()
+
+    def count_after(self, begun: list[tuple[int, float, int]], rest: bytes) -> int:
+        """The count at the end of a branch that spells ``rest``, from the columns of the trie node it starts at."""
+        steps, scores = self._as_plain_values
+        for byte in rest:
+            begun = [(after, score, count) for state, score, count in begun if (after := steps.get(256 * state + byte))]
+            state, score, count = max(begun, key=lambda piece: piece[1] + scores[piece[0]])
+            begun.insert(0, (_START, score + scores[state], count + 1))
+        return begun[0][2]
+
 
 def piece_scores(tokenizer: Tokenizer) -> dict[str, float]:
     """The log probability of each ordinary piece of a tokenizer.
@@ -89,9 +104,6 @@ def pre_tokens(texts: pa.Array, model: UnigramModel) -> tuple[pa.Array, np.ndarr
     is_cut[1:-1] = ~model.joins[(data[:-1].astype(np.uint16) << 8) | data[1:]]
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
-    for run in np.flatnonzero(np.diff(cuts) > MAX_PRE_TOKEN_BYTES):
-        is_cut[cuts[run] : cuts[run + 1] : MAX_PRE_TOKEN_BYTES] = True
-    cuts = np.flatnonzero(is_cut)
     return binary_array(data, cuts), np.searchsorted(cuts, text_offsets)
 
 
@@ -106,7 +118,7 @@ def terminal_counts(distinct: pa.Array, model: UnigramModel) -> np.ndarray:
     counts = np.zeros(len(distinct), np.int64)
     position, node = offsets[passing], np.zeros(len(passing), np.int64)
     states, scores_before, counts_before = np.full((1, 1), _START), np.zeros((1, 1)), np.zeros((1, 1), np.int64)
-    while len(passing):
+    while len(passing) >= FEW_BRANCHES:
         edge = 256 * node + data[position]
         is_new = np.concatenate([[True], edge[1:] != edge[:-1]])
         parent, byte = np.divmod(edge[is_new], 256)
@@ -125,6 +137,9 @@ def terminal_counts(distinct: pa.Array, model: UnigramModel) -> np.ndarray:
         ends = position + 1 == offsets[passing + 1]
         counts[passing[ends]] = count[node[ends]]
         passing, node, position = passing[~ends], node[~ends], position[~ends] + 1
+    for pre_token, at, start in zip(passing, node, position):
+        begun = list(zip(states[at].tolist(), scores_before[at].tolist(), counts_before[at].tolist()))
+        counts[pre_token] = model.count_after(begun, data[start : offsets[pre_token + 1]].tobytes())
     return counts
 
 
@@ -148,9 +163,9 @@ def token_count(text: Column, tokenizer: Tokenizer) -> Column:
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer | None = None) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row, repeated rows and null ids included. Nothing is shuffled.
 
-    A null or empty text has no tokens, and no begin or end marker is counted. The count is exact, except that
-    a run of more than :data:`MAX_PRE_TOKEN_BYTES` without a single safe cut is also cut at multiples of that length.
-    Equally probable divisions go to the shorter last piece. Other columns are ignored; no rows give no rows.
+    A null or empty text has no tokens, and no begin or end marker is counted. The count is exact, however long
+    a text or a pre-token is. Equally probable divisions go to the shorter last piece. Other columns are ignored;
+    no rows give no rows.
     """
     return docs.select(
         "doc_id",

@@ -1,4 +1,5 @@
 import math
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -31,12 +32,21 @@ def viterbi_count(text, scores):
 @given(
     st.dictionaries(st.text("abé ", min_size=1, max_size=4), st.integers(-6, -1).map(float), min_size=1),
     st.lists(st.text("abé ü", max_size=25), max_size=8),
+    st.sampled_from([1, 3, 1000]),
 )
-def test_sharing_prefixes_changes_no_count_even_where_scores_tie(scores, texts):
-    counts = count_pieces(pa.array(texts, pa.string()), UnigramModel.from_scores(scores))
+def test_sharing_prefixes_changes_no_count_even_where_scores_tie(scores, texts, few_branches):
+    with mock.patch("loadloom.llm.token_counts.FEW_BRANCHES", few_branches):
+        counts = count_pieces(pa.array(texts, pa.string()), UnigramModel.from_scores(scores))
     assert counts.tolist() == [viterbi_count(text, scores) for text in texts]
 
 
+def test_a_very_long_run_without_a_safe_cut_is_divided_as_a_whole():
+    model = UnigramModel.from_scores({"a": -2.0, "aaa": -1.0})
+    lengths = [*range(100), 300_000, 300_002]
+    counts = count_pieces(pa.array(["a" * length for length in lengths]), model)
+    assert counts.tolist() == [sum(divmod(length, 3)) for length in lengths]
+
+
 def test_the_most_probable_division_need_not_be_the_shortest():
     model = UnigramModel.from_scores({"a": -1.0, "b": -1.0, "ab": -5.0, "ba": -1.5})
     assert count_pieces(pa.array(["ab", "ba", "aba"]), model).tolist() == [2, 1, 2]
