@@ -4,14 +4,17 @@ Both sides are normalised to words: runs of letters, digits and non-ASCII charac
 passage counts once it reaches ``min_words`` consecutive words of an item, or ``min_coverage`` of all its words.
 
 The items become a suffix automaton that every task streams its documents through, so no text is shuffled.
-A benchmark of more than ``shard_bytes`` is divided, and the corpus is read once for each part.
+A benchmark of more than ``shard_bytes`` is divided among several automata. A Bloom filter of its windows then sets
+aside the documents that may hold a passage, and only those are read once for each part; the corpus is read twice.
 """
 
 import math
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -21,6 +24,7 @@ from loadloom.llm.batches import piecewise, share
 from loadloom.llm.documents import valid_text, whole_text, with_text
 from loadloom.llm.spans import covered_length
 from loadloom.llm.suffix_automaton import SuffixAutomaton
+from loadloom.llm.window_filter import WindowFilter
 from loadloom.operators.joins import lookup_join
 from loadloom.operators.projection import unused_name, with_column_once
 from loadloom.sources.scratch import materialize
@@ -63,18 +67,35 @@ def cut_passages(text: bytes, automaton: SuffixAutomaton) -> tuple[bytes, int, i
     return text, n_cut, len(words)
 
 
-def _automata(benchmark: DataFrame, limits: Limits) -> list[Broadcast]:
-    """One automaton for each part of the benchmark. Its size is measured first, and one part is built at a time."""
+def _index(benchmark: DataFrame, limits: Limits) -> tuple[list[Broadcast], WindowFilter]:
+    """One automaton for each part of the benchmark, and a filter of the shortest passages of all parts.
+
+    The benchmark's size is measured first, and one part is built at a time.
+    """
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
     items = materialize(benchmark.select(item_id, whole_text().alias("text")))
     size = items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id") + 1)).first()[0] or 1
-    shards, automata = math.ceil(size / limits.shard_bytes), []
+    shards, automata, windows = math.ceil(size / limits.shard_bytes), [], WindowFilter(size)
     for shard in range(shards):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).distinct().collect()
         worded = [(row.item_id, normal_words(row.text.encode())) for row in sorted(rows)]
-        automaton = SuffixAutomaton([(item, words, limits.words_needed(len(words))) for item, words in worded])
-        automata.append(share(benchmark.sparkSession, automaton))
-    return automata
+        limited = [(item, words, limits.words_needed(len(words))) for item, words in worded]
+        automata.append(share(benchmark.sparkSession, SuffixAutomaton(limited)))
+        by_limit = defaultdict(list)
+        for _, words, limit in limited:
+            by_limit[limit].append(words)
+        for limit, texts in by_limit.items():
+            windows.add(texts, limit)
+    return automata, windows
+
+
+def _may_hold_passage(docs: DataFrame, text: Column, windows: WindowFilter) -> Column:
+    shared = share(docs.sparkSession, windows)
+
+    def passes(texts: pa.Array) -> np.ndarray:
+        return shared.value.passes(list(map(normal_words, texts.to_pylist())))
+
+    return piecewise(text.cast("binary"), passes, "boolean")
 
 
 def _found(automaton: Broadcast) -> Column:
@@ -95,11 +116,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, limits: Limits = L
     in several passages counts once. Texts of any length are read whole. Other columns are ignored. An empty
     benchmark hits nothing, and no documents give no rows.
     """
-    first, *others = _automata(benchmark, limits)
+    (first, *others), windows = _index(benchmark, limits)
     row_key = F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash")).alias("row_key")
     results = with_column_once(docs.select("doc_id", row_key, "text"), "found", F.array(_found(first))).drop("text")
     if others:
-        keyed = docs.select(row_key, "text")
+        keyed = materialize(docs.select(row_key, "text").where(_may_hold_passage(docs, whole_text(), windows)))
         hits = (with_column_once(keyed, "found", _found(other)).where("size(found.spans) > 0") for other in others)
         further = reduce(DataFrame.union, (materialize(part.drop("text")) for part in hits))
         further = further.groupBy("row_key").agg(F.collect_set("found").alias("further"))
@@ -115,28 +136,22 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, limits: Limits = L
 
 
 def _after_cutting(automaton: Broadcast) -> Column:
+    """What :func:`cut_passages` gives for a row. The text is null if nothing was cut, and so is not sent back."""
+
     def cut(texts: pa.Array) -> list[tuple]:
-        return [cut_passages(text, automaton.value) for text in texts.to_pylist()]
+        outcomes = (cut_passages(text, automaton.value) for text in texts.to_pylist())
+        return [(text if n_cut else None, n_cut, n_left) for text, n_cut, n_left in outcomes]
 
     return piecewise(valid_text().cast("binary"), cut, "text string, n_cut bigint, n_left bigint")
 
 
-def remove_contamination(
-    docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits(), max_share: float = MAX_CONTAMINATED_SHARE
-) -> DataFrame:
-    """The documents with every passage cut out of their ``text``, and all their other columns.
-
-    A document that loses more than ``max_share`` of its words is dropped. Any row without a passage,
-    be it null, empty or repeated, stays exactly as it is. No passage is left in the result, also none
-    that a cut has brought about.
-    """
-    automata = _automata(benchmark, limits)
+def _without_passages(docs: DataFrame, automata: list[Broadcast], max_share: float) -> DataFrame:
     outcome, n_cut, n_left = (unused_name(name, docs) for name in ("outcome", "n_cut", "n_left"))
     cleaned, cut_so_far, settled, turn = docs.withColumn(n_cut, F.lit(0)), 0, 0, 0
     while settled < len(automata):
         cleaned = with_column_once(cleaned, outcome, _after_cutting(automata[turn % len(automata)]))
         counts = {n_cut: F.col(n_cut) + F.col(outcome)["n_cut"], n_left: F.col(outcome)["n_left"]}
-        cleaned = with_text(cleaned, F.col(outcome)["text"]).withColumns(counts).drop(outcome)
+        cleaned = with_text(cleaned, F.coalesce(F.col(outcome)["text"], "text")).withColumns(counts).drop(outcome)
         settled, turn = settled + 1, turn + 1
         if len(automata) > 1:
             # A cut can bring about a passage of another part, so all the others must look again.
@@ -144,3 +159,19 @@ def remove_contamination(
             if (cut_now := cleaned.agg(F.sum(n_cut)).first()[0] or 0) > cut_so_far:
                 cut_so_far, settled = cut_now, 1
     return cleaned.where(F.col(n_cut) <= max_share * (F.col(n_cut) + F.col(n_left))).drop(n_cut, n_left)
+
+
+def remove_contamination(
+    docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits(), max_share: float = MAX_CONTAMINATED_SHARE
+) -> DataFrame:
+    """The documents with every passage cut out of their ``text``, and all their other columns.
+
+    A document that loses more than ``max_share`` of its words is dropped. Any row without a passage,
+    be it null, empty or repeated, stays exactly as it is. No passage is left in the result, also none
+    that a cut has brought about.
+    """
+    automata, windows = _index(benchmark, limits)
+    if len(automata) == 1:
+        return _without_passages(docs, automata, max_share)
+    is_suspect = _may_hold_passage(docs, valid_text(), windows)
+    return docs.where(~is_suspect).union(_without_passages(docs.where(is_suspect), automata, max_share))

@@ -2,9 +2,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loadloom.llm import queries, queries_sql
+from loadloom.llm import decontamination, queries, queries_sql
 from loadloom.llm.decontamination import Limits, find_contamination, remove_contamination
 from loadloom.llm.suffix_automaton import SuffixAutomaton
+from loadloom.llm.window_filter import WindowFilter
+from loadloom.sources.scratch import materialize
 from loadloom.sources.tables import from_records
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, records, run_sql
@@ -35,6 +37,28 @@ def test_the_automaton_finds_what_a_search_for_every_window_finds(items, text):
     assert len(automaton.steps) <= 1 + 2 * sum(len(item) for item, _ in items)
 
 
+@given(
+    st.lists(st.tuples(st.text("abc", max_size=12), st.integers(1, 5)), max_size=6),
+    st.lists(st.text("abcd", max_size=12), max_size=5),
+)
+def test_the_filter_passes_the_texts_in_which_the_automaton_finds_a_passage(items, texts):
+    windows = WindowFilter(1 << 16)
+    for item, limit in items:
+        windows.add([list(map(str.encode, item))], limit)
+    automaton = SuffixAutomaton([(number, *item) for number, item in enumerate(items)])
+    passed = windows.passes([list(map(str.encode, text)) for text in texts])
+    assert passed.tolist() == [bool(automaton.match(text).spans) for text in texts]
+
+
+def test_an_overfull_filter_passes_more_texts_but_misses_none():
+    texts = [[b"%d" % number, b"and", b"%d" % word] for number in range(100) for word in range(200)]
+    for size, others_passing in ((60_000, 0), (1, 1)):
+        windows = WindowFilter(size)
+        windows.add(texts[::2], 3)
+        assert windows.passes(texts[::2]).all()
+        assert windows.passes(texts[1::2]).mean() == pytest.approx(others_passing, abs=0.01)
+
+
 def test_the_stored_documents_match_their_sql(spark, data_dir):
     expected = run_sql(data_dir, queries_sql.BENCHMARK_CONTAMINATION)
     assert_same_rows(queries.benchmark_contamination(spark, data_dir).toArrow(), expected)
@@ -69,6 +93,28 @@ def test_passages_are_cut_until_none_is_left(spark, limits):
     assert records(remove_contamination(docs, benchmark(spark), limits), "doc_id") == records(wanted, "doc_id")
 
 
+@pytest.mark.parametrize("search", [find_contamination, remove_contamination])
+def test_the_parts_of_a_large_benchmark_see_only_the_documents_that_may_hold_a_passage(spark, monkeypatch, search):
+    reads, stored_sizes = spark.sparkContext.accumulator(0), []
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    def store_and_note(table):
+        stored = materialize(table)
+        stored_sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(decontamination, "materialize", store_and_note)
+    docs = documents(spark, [f"{prose(20, 0)} red fox", *(prose(20, seed) for seed in range(99))])
+    found = search(docs.mapInArrow(counted, docs.schema), benchmark(spark), Limits(shard_bytes=40))
+    assert len(records(found)) == 100
+    assert reads.value == 200
+    assert max(stored_sizes) == len(ITEMS)
+
+
 def test_an_empty_benchmark_or_corpus(spark):
     assert records(find_contamination(documents(spark, ["red fox"]), benchmark(spark, [])))[0]["n_hit"] == 0
     assert find_contamination(documents(spark, []), benchmark(spark)).collect() == []
