@@ -110,14 +110,16 @@ def _in_segments(turns: DataFrame, budget: Budget) -> DataFrame:
 
     Each range also gets, as context, the system turn and the last turns of the range before it.
     """
+    # Inside a struct, a null id joins like any other.
+    keyed = turns.withColumn("key", F.struct("conv_id"))
     turn, first, width, last_segment = F.col("turn"), F.col("first"), F.col("width"), F.col("last_segment")
     n_segments = F.ceil(F.col("n_turns") / budget.segment_turns)
     long_ones = (
-        turns.groupBy("conv_id")
+        keyed.groupBy("key")
         .agg(F.count("*").alias("n_turns"), F.min(turn).alias("first"), F.max(turn).alias("last"))
         .withColumn("extent", F.try_subtract("last", first))
         .where((F.col("n_turns") > budget.segment_turns) & (F.col("extent") > 0))
-        .select("conv_id", "first", (F.floor(F.col("extent") / n_segments) + 1).alias("width"), "extent")
+        .select("key", "first", (F.floor(F.col("extent") / n_segments) + 1).alias("width"), "extent")
         .withColumn("last_segment", F.expr("extent div width"))
     )
     own = F.coalesce(F.expr("(turn - first) div width"), last_segment, F.lit(0))
@@ -127,7 +129,7 @@ def _in_segments(turns: DataFrame, budget: Budget) -> DataFrame:
         .otherwise(own)
     )
     return (
-        lookup_join(turns, long_ones, ["conv_id"], spread_by="turn", how="left")
+        lookup_join(keyed, long_ones, ["key"], spread_by="turn", how="left")
         .withColumn("segment", F.explode(F.sequence(own, furthest)))
         .select(*turns.columns, "segment", (F.col("segment") != own).alias("context"))
     )
