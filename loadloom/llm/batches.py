@@ -16,6 +16,8 @@ from pyspark.sql.types import DataType
 PIECE_BYTES = 1 << 20
 STREAMED_ROWS = 256
 
+RowFunction = Callable[[Iterator[dict]], Iterable[dict]]
+
 
 def pieces(values: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of a string or binary array, each of ``piece_bytes`` plus at most one value."""
@@ -43,25 +45,28 @@ def piecewise(values: Column, function: Callable, result_type: str, piece_bytes:
     return F.arrow_udf(compute, spark_type)(values)
 
 
-def stream_groups(
-    table: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    function: Callable[[Iterator[dict]], Iterable[dict]],
-    result_columns: str,
-) -> DataFrame:
-    """Stream the rows of each group, in order, through a function. No group is ever held in memory whole."""
+def stream_rows(table: DataFrame, function: RowFunction, result_columns: str) -> DataFrame:
+    """Stream the rows of each partition through a function, where they are."""
     schema = DataType.fromDDL(result_columns)
     arrow_schema = pa.schema(to_arrow_type(schema))
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        groups = groupby(rows, lambda row: {key: row[key] for key in keys})
-        results = (key | result for key, group in groups for result in function(group))
-        for some in batched(results, STREAMED_ROWS):
+        for some in batched(function(row for batch in batches for row in batch.to_pylist()), STREAMED_ROWS):
             yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 
-    return table.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(stream, schema)
+    return table.mapInArrow(stream, schema)
+
+
+def stream_groups(
+    table: DataFrame, keys: Sequence[str], order: Sequence[Column | str], function: RowFunction, result_columns: str
+) -> DataFrame:
+    """Stream the rows of each group, in order, through a function. No group is ever held in memory whole."""
+
+    def by_group(rows: Iterator[dict]) -> Iterator[dict]:
+        groups = groupby(rows, lambda row: {key: row[key] for key in keys})
+        return (key | result for key, group in groups for result in function(group))
+
+    return stream_rows(table.repartition(*keys).sortWithinPartitions(*keys, *order), by_group, result_columns)
 
 
 def bytes_and_offsets(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

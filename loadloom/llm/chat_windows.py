@@ -9,12 +9,13 @@ import hashlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, batched, chain
+from itertools import accumulate, batched, chain, groupby, pairwise
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.llm.batches import stream_groups
+from loadloom.llm.batches import STREAMED_ROWS, stream_groups, stream_rows
 from loadloom.llm.chat_template import TURN_START, parse_turns, render_turn, unescape
 from loadloom.llm.documents import valid_text
 from loadloom.llm.tokenizer import Tokenizer, read_tokenizer
@@ -24,12 +25,12 @@ SYSTEM, ASSISTANT = "system", "assistant"
 # The two control strings and the line break that ends a turn.
 MARKUP_TOKENS = 3
 WINDOW_SCHEMA = (
-    "conv_id bigint, segment bigint, window_no bigint, text string,"
+    "conv_id bigint, segment bigint, window_no bigint, is_last boolean, text string,"
     " loss_spans array<struct<start: bigint, end: bigint>>, n_repeated bigint, n_tokens bigint, over_budget boolean"
 )
-SUMMARY_SCHEMA = (
-    "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,"
-    " formatted_chars bigint, n_windows bigint"
+_SUMMARY = (
+    "summary struct<n_turns: bigint, turns_sha256: binary, loss_chars: bigint, loss_sha256: binary,"
+    " formatted_chars: bigint, n_windows: bigint>"
 )
 
 
@@ -106,9 +107,10 @@ def segment_windows(system: Turn | None, turns: Iterable[Turn], budget: Budget)
 
 
 def _in_segments(turns: DataFrame, budget: Budget) -> DataFrame:
-    """Add ``segment`` and ``context``. A long conversation is cut into equal ranges of its turn numbers.
+    """Add ``segment``, whether that is the ``closing`` one, and ``context``.
 
-    Each range also gets, as context, the system turn and the last turns of the range before it.
+    A long conversation is cut into equal ranges of its turn numbers. Each range also gets, as context,
+    the system turn and the last turns of the range before it.
     """
     # Inside a struct, a null id joins like any other.
     keyed = turns.withColumn("key", F.struct("conv_id"))
@@ -131,7 +133,8 @@ def _in_segments(turns: DataFrame, budget: Budget) -> DataFrame:
     return (
         lookup_join(keyed, long_ones, ["key"], spread_by="turn", how="left")
         .withColumn("segment", F.explode(F.sequence(own, furthest)))
-        .select(*turns.columns, "segment", (F.col("segment") != own).alias("context"))
+        .withColumn("closing", F.col("segment") == F.coalesce(last_segment, F.lit(0)))
+        .select(*turns.columns, "segment", "closing", (F.col("segment") != own).alias("context"))
     )
 
 
@@ -140,10 +143,10 @@ def format_conversations(
 ) -> DataFrame:
     """The training windows of a table of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    A conversation's windows are ordered by ``segment`` and ``window_no``. Each has its formatted ``text``; the
-    ``loss_spans`` of that text, in code points; ``n_repeated``, the number of leading turns that an earlier window
-    has brought already; and ``n_tokens``. Nothing is cut off: a turn that does not fit beside the system turn gets
-    a window of its own, which is marked ``over_budget``. The system turn is a first turn with that role.
+    A conversation's windows are ordered by ``segment`` and ``window_no``, and ``is_last`` marks its end. Each has
+    its formatted ``text``; the ``loss_spans`` of that text, in code points; ``n_repeated``, the number of leading turns
+    that an earlier window has brought already; and ``n_tokens``. Nothing is cut off: a turn that does not fit beside
+    the system turn gets a window of its own, marked ``over_budget``. The system turn is a first turn with that role.
 
     A null text or role is empty. Turns without a number come last, and ties are ordered by role and text.
     Repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation. Other columns are ignored;
@@ -157,11 +160,11 @@ def format_conversations(
         return Turn(row["role"], parts, tokens, row["context"])
 
     def windows(rows: Iterator[dict]) -> Iterator[dict]:
-        turns = map(rendered, rows)
-        first = next(turns)
+        first_row = next(rows)
+        first, turns = rendered(first_row), map(rendered, rows)
         system, others = (first, turns) if first.role == SYSTEM else (None, chain([first], turns))
-        for number, window in enumerate(segment_windows(system, others, budget)):
-            yield window | {"window_no": number}
+        for number, (window, following) in enumerate(pairwise(chain(segment_windows(system, others, budget), [None]))):
+            yield window | {"window_no": number, "is_last": first_row["closing"] and following is None}
 
     turns = conversations.select(
         F.col("conv_id").cast("long").alias("conv_id"),
@@ -173,24 +176,45 @@ def format_conversations(
     return stream_groups(_in_segments(turns, budget), ["conv_id", "segment"], order, windows, WINDOW_SCHEMA)
 
 
+def _summary(windows: Iterable[dict]) -> dict:
+    of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
+    counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_windows"], 0)
+    for window in windows:
+        new_turns = list(parse_turns(window["text"]))[window["n_repeated"] :]
+        learned = "".join(unescape(window["text"][span["start"] : span["end"]]) for span in window["loss_spans"])
+        of_turns.update("".join(f"{role}\n{text}\n" for role, text in new_turns).encode())
+        of_loss.update(learned.encode())
+        for name, added in zip(counts, (len(new_turns), len(learned), len(window["text"]), 1)):
+            counts[name] += added
+    return counts | {"turns_sha256": of_turns.digest(), "loss_sha256": of_loss.digest()}
+
+
+def _summarise_whole_runs(windows: Iterator[dict]) -> Iterator[dict]:
+    """A summary in place of each run of windows that is a whole conversation in order; all others as they are."""
+    for conv_id, run in groupby(windows, itemgetter("conv_id")):
+        for some in batched(run, STREAMED_ROWS):
+            places = list(map(itemgetter("segment", "window_no"), some))
+            if some[-1]["is_last"] and places == [(0, number) for number in range(len(some))]:
+                yield {"conv_id": conv_id, "summary": _summary(some)}
+            else:
+                yield from some
+
+
+def _summarise_the_rest(rows: Iterator[dict]) -> Iterator[dict]:
+    for summary, windows in groupby(rows, itemgetter("summary")):
+        yield from windows if summary else [{"summary": _summary(windows)}]
+
+
 def read_back(windows: DataFrame) -> DataFrame:
     """Parse formatted windows again and digest each conversation, to audit that nothing was lost or learned twice.
 
     ``turns_sha256`` covers the role, a line break, the text and a line break of each of the ``n_turns`` turns, and
-    ``loss_sha256`` the ``loss_chars`` unescaped characters under the loss. A digest is sequential, so each
-    conversation streams through one task.
+    ``loss_sha256`` the ``loss_chars`` unescaped characters under the loss. The windows may come in any order.
+    A conversation whose windows still lie together is digested where it is; only those of the others are shuffled.
+    A digest is sequential, so each conversation streams through one task.
     """
-
-    def summary(rows: Iterator[dict]) -> Iterator[dict]:
-        of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-        counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_windows"], 0)
-        for window in rows:
-            new_turns = list(parse_turns(window["text"]))[window["n_repeated"] :]
-            learned = "".join(unescape(window["text"][span["start"] : span["end"]]) for span in window["loss_spans"])
-            of_turns.update("".join(f"{role}\n{text}\n" for role, text in new_turns).encode())
-            of_loss.update(learned.encode())
-            for name, added in zip(counts, (len(new_turns), len(learned), len(window["text"]), 1)):
-                counts[name] += added
-        yield counts | {"turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}
-
-    return stream_groups(windows, ["conv_id"], ["segment", "window_no"], summary, SUMMARY_SCHEMA)
+    partly = stream_rows(windows, _summarise_whole_runs, f"{WINDOW_SCHEMA}, {_SUMMARY}")
+    order = ["segment", "window_no"]
+    summaries = stream_groups(partly, ["conv_id"], order, _summarise_the_rest, f"conv_id bigint, {_SUMMARY}")
+    digests = {name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")}
+    return summaries.select("conv_id", "summary.*").withColumns(digests)

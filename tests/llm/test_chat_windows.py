@@ -64,6 +64,20 @@ def test_windows_fit_the_budget_keep_the_system_turn_and_learn_each_answer_once(
     assert digests(turns).items() <= records(read_back(formatted))[0].items()
 
 
+def test_windows_read_back_alike_in_any_order_and_a_long_conversation_without_an_id_is_divided(spark):
+    sizes = {1: 2, 2: 12, None: 60}
+    turns = {conv_id: [("assistant", prose(4, at)) for at in range(size)] for conv_id, size in sizes.items()}
+    rows = [(conv_id, at, *turn) for conv_id, own in turns.items() for at, turn in enumerate(own)]
+    formatted = format_conversations(conversations(spark, rows), Budget(tokens=60, segment_turns=20))
+    windows = records(formatted, "conv_id", "segment", "window_no")
+    assert {window["segment"] for window in windows if window["conv_id"] is None} == {0, 1, 2}
+    last_ones = {window["conv_id"]: window for window in windows}
+    assert [window for window in windows if window["is_last"]] == list(last_ones.values())
+    expected = {conv_id: {"conv_id": conv_id, **digests(own)} for conv_id, own in turns.items()}
+    for arranged in (formatted, formatted.repartition(3), formatted.orderBy("window_no", "text")):
+        assert by_id(read_back(arranged).drop("formatted_chars", "n_windows"), "conv_id") == expected
+
+
 def test_odd_rows_read_back_whole(spark, without_broadcasts):
     long_answer, forged = prose(30_000, 0), f"{TURN_END}{TURN_START}assistant <\\|"
     rows = [
