@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.operators import demand, profiles
+from loadloom.operators.cleaning import clean_sessions
+from loadloom.operators.occupancy import hourly_occupancy
 from loadloom.plans.incremental import hourly_table
 from loadloom.queries.inputs import raw_sessions, session_location
 from loadloom.schema import STATION
@@ -60,3 +62,8 @@ def top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations whose total energy is unusually high by the interquartile rule."""
     return demand.station_outliers(station_totals(spark, data_dir))
+
+
+def station_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cars that came and went per station and hour, and the most that were plugged in at once."""
+    return hourly_occupancy(clean_sessions(raw_sessions(spark, data_dir)))

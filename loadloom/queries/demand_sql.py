@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from loadloom.operators.profiles import MONTHS, WEEKDAYS
-from loadloom.queries.cleaning_sql import CONFORMED_SESSIONS
+from loadloom.queries.cleaning_sql import CLEAN_SESSIONS, CONFORMED_SESSIONS
 
 _MEASURES = "coalesce(sum(el_kwh), 0) AS total_kwh, count(session_id) AS n_sessions, avg(el_kwh) AS avg_kwh"
 
@@ -75,3 +75,21 @@ SELECT *, 2.5 * quantile_cont(total_kwh, 0.75) OVER () - 1.5 * quantile_cont(tot
 FROM ({STATION_TOTALS})
 QUALIFY total_kwh > upper_fence
 """
+
+STATION_OCCUPANCY = f"""
+WITH stays AS (
+    SELECT DISTINCT session_id, garage_id, start_plugin, end_plugout FROM ({CLEAN_SESSIONS})
+    WHERE garage_id IS NOT NULL AND end_plugout > start_plugin
+), events AS (
+    SELECT garage_id, start_plugin AS time, 1 AS change FROM stays
+    UNION ALL SELECT garage_id, end_plugout, -1 FROM stays
+), levels AS (
+    SELECT *, sum(change) OVER (PARTITION BY garage_id ORDER BY time)::BIGINT AS plugged_in
+    FROM (FROM events UNION ALL SELECT DISTINCT garage_id, date_trunc('hour', time), 0 FROM events)
+)
+SELECT garage_id, date_trunc('hour', time) AS hour,
+    count(*) FILTER (change = 1) AS n_plugins, count(*) FILTER (change = -1) AS n_plugouts,
+    max(plugged_in) AS peak_plugged_in, arg_max(plugged_in, time) AS plugged_in_after
+FROM levels
+GROUP BY ALL
+"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.models.families import FAMILIES
-from loadloom.operators import diagnostics, metrics
+from loadloom.operators import diagnostics, intervals, metrics
 from loadloom.operators.features import build_features
 from loadloom.operators.scoring import forecast_column, score
 from loadloom.plans import evaluate
@@ -45,6 +45,11 @@ def model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.with_residual(scored).select(*_TEST_ROW, "model_name", LABEL, PREDICTION, "residual")
 
 
+def interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranges around the production model's forecasts from its earlier errors, and how often they held later."""
+    return intervals.interval_coverage(model_residuals(spark, data_dir), "target_hour")
+
+
 def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual demand of every test row beside the prediction of each family's newest model."""
     return _latest_forecasts(spark, data_dir).select(*_TEST_ROW, LABEL, *map(forecast_column, FAMILIES))

@@ -135,3 +135,19 @@ SELECT garage_id, date_trunc('month', hour)::DATE AS month_start, model_name, co
 FROM ({with_production_predictions(STATION_FEATURES)})
 GROUP BY ALL
 """
+
+INTERVAL_COVERAGE = f"""
+WITH errors AS (
+    SELECT residual,
+        2 * epoch_us(target_hour) <= min(epoch_us(target_hour)) OVER () + max(epoch_us(target_hour)) OVER () AS earlier
+    FROM ({MODEL_RESIDUALS})
+), ranges AS (
+    SELECT unnest([0.5, 0.8, 0.95])::DOUBLE AS level,
+        unnest(quantile_cont(residual, [0.25, 0.1, 0.025])) AS lower_offset,
+        unnest(quantile_cont(residual, [0.75, 0.9, 0.975])) AS upper_offset
+    FROM errors WHERE earlier
+)
+SELECT ranges.*, count(residual) AS n_tested, avg((residual BETWEEN lower_offset AND upper_offset)::INT) AS coverage
+FROM ranges LEFT JOIN errors ON NOT earlier
+GROUP BY ALL
+"""
