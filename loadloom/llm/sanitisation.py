@@ -2,8 +2,8 @@
 
 The protected entities are the identifiers found in the corpus. An entity ``e`` carries ``-log p(e)`` of
 information, and a term ``t`` discloses ``log(p(t, e) / (p(t) p(e)))`` of that (Sánchez and Batet, 2016). The
-probabilities are shares of all documents, ``p(t, e)`` being of those in which the term stands near the entity.
-A surname that is only ever seen beside one phone number discloses all of it; "call" discloses next to nothing.
+probabilities are shares of all documents, ``p(t, e)`` being of those that hold both, however far apart.
+A surname that is only ever seen with one phone number discloses all of it; "call" discloses next to nothing.
 
 Everything here is built-in functions. Of a document without identifiers, only the term counts are shuffled.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loadloom.functions.binding import bind
 from loadloom.llm.documents import valid_text, whole_text, with_text
 from loadloom.llm.identifiers import KINDS, identifier_spans, no_spans, span
-from loadloom.llm.spans import gaps_around, matches_of, replace_spans
+from loadloom.llm.spans import gaps_around, matches_of, replace_spans, running
 from loadloom.operators.joins import lookup_join, salted_join
 from loadloom.operators.projection import unused_name, with_column_once
 from loadloom.sources.scratch import materialize
@@ -29,9 +29,10 @@ GENERALISED, REMOVED = "generalised", "removed"
 class Disclosure:
     """When a term counts as giving an entity away.
 
-    It must stand within ``context_terms`` of the entity in at least ``min_texts`` different texts. One is enough by
-    default, as most people are named only once; two spares words that are merely rare. From a share ``generalise_from``
-    of the entity's information the term is replaced by its broad class, and from ``remove_from`` not even that is left.
+    Every text that holds both is evidence, and there must be ``min_texts`` different ones. One is enough by default,
+    as most people are named only once. But one text cannot tell a name from any other rare word in it, so then the
+    term must stand within ``context_terms`` of the entity. From a share ``generalise_from`` of the entity's
+    information the term is replaced by its broad class, and from ``remove_from`` not even that is left.
     """
 
     context_terms: int = 5
@@ -49,54 +50,115 @@ def _gaps() -> Column:
     return gaps_around(valid_text("row.text"), F.col("spans"))
 
 
+def _held_terms(holders: DataFrame, *columns: str) -> DataFrame:
+    """The ``columns`` of a row for each different ``term`` outside its identifiers."""
+    terms = _terms(F.array_join(_gaps()["value"], " "))
+    return holders.select(*columns, F.explode_outer(F.array_distinct(terms)).alias("term"))
+
+
 def _mentions(holders: DataFrame, context_terms: int) -> DataFrame:
     """For every identifier: its row, a hash of the row's text, its ``entity``, and the ``terms`` on either side."""
+    steps = F.slice(F.sequence(F.lit(-context_terms), F.lit(context_terms)), 1, 2 * context_terms)
+
+    def mentions_between(gaps: Column) -> Column:
+        terms_before = running(F.transform("spans", lambda _, at: F.size(gaps[at])), lambda size, before: size + before)
 
-    def mentions_between(terms: Column) -> Column:
-        def mention(identifier: Column, at: Column) -> Column:
-            before, after = F.slice(F.reverse(terms[at]), 1, context_terms), F.slice(terms[at + 1], 1, context_terms)
-            entity = F.unhex(F.md5(F.concat_ws(":", identifier["kind"], identifier["value"])))
-            return F.struct(entity.alias("entity"), F.array_union(before, after).alias("terms"))
+        def mentions_among(terms: Column) -> Column:
+            def mention(identifier: Column, at: Column) -> Column:
+                near = F.array_compact(F.transform(steps, lambda step: F.get(terms, (at + step).cast("int"))))
+                entity = F.unhex(F.md5(F.concat_ws(":", identifier["kind"], identifier["value"])))
+                return F.struct(entity.alias("entity"), F.array_distinct(near).alias("terms"))
 
-        return F.transform("spans", mention)
+            return F.zip_with("spans", terms_before, mention)
+
+        return bind(F.flatten(gaps), mentions_among)
 
     mentions = bind(F.transform(_gaps(), lambda gap: _terms(gap["value"])), mentions_between)
     return holders.select("row_no", "text_hash", F.inline_outer(mentions))
 
 
-def _disclosures(docs: DataFrame, mentions: DataFrame, min_texts: int) -> DataFrame:
-    """``entity``, ``term`` and the share of the entity's information that the term gives away as ``disclosed``.
+def _most_documents(texts: str, n_texts: int, share: float) -> Column:
+    """In how many documents a term can be and still disclose ``share`` of an entity that it meets in ``texts`` at most.
 
-    Copies of a text that holds the entity are no further evidence, and count once.
+    At best the entity is in just those texts, and the term in all their ``copies``. One more allows for rounding.
     """
+    return F.col(texts) * F.pow(n_texts / F.col(texts), 1 - share) + F.col("copies") + 1
+
+
+def _near_pairs(mentions: DataFrame, min_texts: int) -> DataFrame:
+    """In how many texts (``with_both``) and further ``copies`` of them a ``term`` stands near an ``entity``."""
     texts = F.count_distinct("text_hash")
-    together = materialize(
+    return (
         mentions.select("row_no", "text_hash", "entity", F.explode("terms").alias("term"))
         .distinct()
         .groupBy("entity", "term")
         .agg(texts.alias("with_both"), (F.count("*") - texts).alias("copies"))
         .where(F.col("with_both") >= min_texts)
     )
-    entities = mentions.groupBy("entity").agg(texts.alias("with_entity"))
+
+
+def _whole_text_pairs(held: DataFrame, terms: DataFrame, holdings: DataFrame, min_texts: int) -> DataFrame:
+    """The counts of :func:`_near_pairs` at any distance, for the ``terms`` within an entity's ``most_documents``."""
+    return (
+        lookup_join(held, terms.select("term", "with_term"), ["term"], spread_by="row_no")
+        .transform(lookup_join, holdings.drop("copies"), ["row_no"], spread_by="term")
+        .where(F.col("with_term") <= F.col("most_documents"))
+        .groupBy("entity", "with_entity", "term", "with_term")
+        .agg(F.count("*").alias("with_both"), F.sum("copies").alias("copies"))
+        .where(F.col("with_both") >= min_texts)
+    )
+
+
+def _revealing(docs: DataFrame, holders: DataFrame, mentions: DataFrame, disclosure: Disclosure) -> DataFrame:
+    """Each ``term`` that gives an ``entity`` away, and the share of the entity's information as ``disclosed``.
+
+    Copies of a text that holds the entity are no further evidence, and count once. Entities that are in exactly the
+    same texts meet the same terms in the same rows, so one of them stands for all where distance does not matter.
+    A pair that is also near comes twice; the larger share is that of the whole texts.
+    """
+    n_texts = docs.count() - mentions.agg(F.count_distinct("row_no") - F.count_distinct("text_hash")).first()[0]
+    share, several, copies = disclosure.generalise_from, max(2, disclosure.min_texts), F.sum("copies").alias("copies")
+    holdings = materialize(
+        mentions.groupBy("entity", "text_hash").agg(
+            F.min("row_no").alias("row_no"), (F.count_distinct("row_no") - 1).alias("copies")
+        )
+    )
+    text_set = F.struct(F.bit_xor("text_hash"), F.bit_xor(F.xxhash64("text_hash"))).alias("text_set")
+    entities = materialize(holdings.groupBy("entity").agg(F.count("*").alias("with_entity"), copies, text_set))
+    recurring = (
+        entities.where(F.col("with_entity") >= several)
+        .groupBy("text_set", "with_entity", "copies")
+        .agg(F.min("entity").alias("entity"))
+        .select("entity", "with_entity", _most_documents("with_entity", n_texts, share).alias("most_documents"))
+    )
+    holdings = materialize(lookup_join(holdings.drop("text_hash"), recurring, ["entity"], spread_by="row_no"))
+    searched = lookup_join(holders, holdings.select("row_no", "copies").distinct(), ["row_no"])
+    held = _held_terms(searched, "row_no", "copies")
+    repeated = materialize(
+        held.groupBy("term").agg(F.count("*").alias("texts"), copies).where(F.col("texts") >= several)
+    )
+    near = materialize(_near_pairs(mentions, disclosure.min_texts))
+
     terms = docs.select(F.explode_outer(F.array_distinct(_terms(whole_text()))).alias("term"))
     terms = terms.groupBy("term").agg(F.count("*").alias("with_term"))
-    counts = salted_join(together, entities, ["entity"], spread_by="term")
-    counts = salted_join(materialize(counts), terms, ["term"], spread_by="entity", how="left")
-    n_copies = mentions.agg(F.count_distinct("row_no") - texts).first()[0]
-    information = F.log((docs.count() - n_copies) / F.col("with_entity"))
+    wanted = near.select("term").union(repeated.select("term")).distinct()
     # A term that touches an identifier stands alone only once that is masked, so the corpus may not have counted it.
-    with_term = F.greatest(F.col("with_term") - F.col("copies"), "with_both")
-    shared = information + F.log(F.col("with_both") / with_term)
-    return counts.select("entity", "term", F.try_divide(shared, information).alias("disclosed"))
+    terms = materialize(wanted.join(terms, "term", "left").fillna(0, "with_term"))
+    rare_enough = repeated.join(terms, "term").where(F.col("with_term") <= _most_documents("texts", n_texts, share))
+
+    near = materialize(salted_join(near, entities.select("entity", "with_entity"), ["entity"], spread_by="term"))
+    counts = salted_join(near, terms, ["term"], spread_by="entity")
+    counts = counts.unionByName(_whole_text_pairs(held, rare_enough, holdings, several))
+    information = F.log(n_texts / F.col("with_entity"))
+    shared = information + F.log(F.col("with_both") / F.greatest(F.col("with_term") - F.col("copies"), "with_both"))
+    disclosures = counts.select("entity", "term", F.try_divide(shared, information).alias("disclosed"))
+    return disclosures.where(F.col("disclosed") >= share)
 
 
 def _term_spans(holders: DataFrame, mentions: DataFrame, revealing: DataFrame, remove_from: float) -> DataFrame:
     """``row_no`` and the ``term_spans`` of all occurrences of terms that reveal an entity which that row holds."""
-    held_terms = holders.select("row_no", F.explode_outer(_gaps()).alias("gap")).select(
-        "row_no", F.explode_outer(F.array_distinct(_terms(F.col("gap.value")))).alias("term")
-    )
     flagged = materialize(
-        lookup_join(held_terms, revealing.select("term").distinct(), ["term"], spread_by="row_no")
+        lookup_join(_held_terms(holders, "row_no"), revealing.select("term").distinct(), ["term"], spread_by="row_no")
         .distinct()
         .transform(lookup_join, revealing, ["term"], spread_by="row_no")
         .join(mentions, ["row_no", "entity"], "left_semi")
@@ -121,8 +183,7 @@ def _rows_with_spans(docs: DataFrame, disclosure: Disclosure) -> DataFrame:
     numbering = {"row_no": F.monotonically_increasing_id(), "text_hash": F.xxhash64("row.text")}
     holders = materialize(rows.where(F.size("spans") > 0).withColumns(numbering))
     mentions = materialize(_mentions(holders, disclosure.context_terms))
-    disclosures = _disclosures(docs, mentions, disclosure.min_texts)
-    revealing = materialize(disclosures.where(F.col("disclosed") >= disclosure.generalise_from))
+    revealing = materialize(_revealing(docs, holders, mentions, disclosure))
     term_spans = _term_spans(holders, mentions, revealing, disclosure.remove_from)
     all_spans = F.sort_array(F.concat("spans", F.coalesce("term_spans", no_spans())))
     marked = lookup_join(holders, term_spans, ["row_no"], how="left").select("row", all_spans)

@@ -42,7 +42,7 @@ def plain_term_spans(texts):
     """The spans of revealing terms by document, with the default thresholds, from dictionaries of counts."""
     term = re.compile(r"[^\W_]+")
     with_term = Counter(word for text in texts.values() for word in {word.lower() for word in term.findall(text)})
-    holders, together, outside = defaultdict(set), defaultdict(set), {}
+    holders, together, near, outside = defaultdict(set), defaultdict(set), set(), {}
     for doc_id, text in texts.items():
         spans, gaps, reach = plain_identifiers(text), [], 0
         for _, start, end in [*spans, (None, len(text), len(text))] if spans else []:
@@ -52,7 +52,9 @@ def plain_term_spans(texts):
         for at, (kind, start, end) in enumerate(spans):
             entity = kind, text[start:end].lower() if kind in ("email", "ip") else re.sub(r"\D", "", text[start:end])
             holders[entity].add(doc_id)
-            for match in gaps[at][-5:] + gaps[at + 1][:5]:
+            before = sum(map(len, gaps[: at + 1]))
+            near |= {(entity, match[0].lower()) for match in outside[doc_id][max(0, before - 5) : before + 5]}
+            for match in outside[doc_id]:
                 together[entity, match[0].lower()].add(doc_id)
 
     def copies(doc_ids):
@@ -60,6 +62,8 @@ def plain_term_spans(texts):
 
     worst, n_texts = defaultdict(float), len(texts) - copies(set().union(*holders.values()))
     for (entity, word), both in together.items():
+        if len(both) - copies(both) < 2 and (entity, word) not in near:
+            continue
         information = math.log(n_texts / (len(holders[entity]) - copies(holders[entity])))
         given_term = (len(both) - copies(both)) / (max(with_term[word], len(both)) - copies(both))
         disclosed = 1 + math.log(given_term) / information
@@ -104,13 +108,13 @@ def test_the_stored_documents_match_plain_counting_without_python(spark, data_di
 
 def test_terms_go_by_how_much_they_disclose_and_clean_documents_stay(spark, without_broadcasts):
     expected = {
-        "call Quillfeather of Brackwater on +1 202 555 0143": "call [REMOVED] of [NAME] on [PHONE]",
-        "😀 +1 (202) 555-0143﻿: call QUILLFEATHER, Brackwater": "😀 [PHONE]﻿: call [REMOVED], [NAME]",
-        f"+12025550143 {'on ' * 9}Brackwater": f"[PHONE] {'on ' * 9}[NAME]",
+        "call Quillfeather of Brackwater on +1 202 555 0143 Elm": "call [REMOVED] of [REMOVED] on [PHONE] [NAME]",
+        "😀 +1 (202) 555-0143﻿: call QUILLFEATHER, Brackwater Elm": "😀 [PHONE]﻿: call [REMOVED], [REMOVED] [NAME]",
+        f"+12025550143 {'on ' * 9}Brackwater": f"[PHONE] {'on ' * 9}[REMOVED]",
         "root@10.0.0.1 of Thistledown": "[EMAIL][IP] of [REMOVED]",
     }
     copied = ["invoice 4111-1111-1111-1111"] * 50
-    clean = [*ODD_TEXTS, "an invoice", "no invoice", *(f"call {prose(9, seed)} of on" for seed in range(400))]
+    clean = [*ODD_TEXTS, "an invoice", "no invoice", "Elm", *(f"call {prose(9, seed)} of on" for seed in range(400))]
     docs = with_clashing_columns(documents(spark, [*expected, *copied, *clean]))
     wanted = [*expected.values(), *["invoice [CARD]"] * 50, *clean]
     assert records(sanitise(docs), "doc_id") == records(with_clashing_columns(documents(spark, wanted)), "doc_id")
@@ -122,6 +126,44 @@ def test_asking_for_two_texts_spares_a_word_that_is_merely_rare(spark):
     assert [row["text"] for row in found[:2]] == ["[REMOVED] [EMAIL] oddity", "[EMAIL] [REMOVED]"]
 
 
+def test_a_name_goes_however_far_it_stands_from_the_address(spark):
+    body = "and so on " * 9
+    expected = {
+        f"Fennimore oddity {body}zq@example.org": f"[REMOVED] oddity {body}[EMAIL]",
+        f"zq@example.org {body}Fennimore": f"[EMAIL] {body}[REMOVED]",
+        "Larkspur +1 202 555 0143": "[REMOVED] [PHONE]",
+        **{f"Larkspur {body * times}+1 202 555 0143": f"[REMOVED] {body * times}[PHONE]" for times in range(1, 5)},
+    }
+    copied = [f"rarity {body}xy@example.org"] * 2
+    found = records(sanitise(documents(spark, [*expected, *copied, *[body] * 200])), "doc_id")
+    assert [row["text"] for row in found] == [*expected.values(), *[f"rarity {body}[EMAIL]"] * 2, *[body] * 200]
+
+
+def test_a_neighbouring_identifier_does_not_shield_a_name(spark):
+    docs = documents(spark, ["Fennimore desk@example.org +1 202 555 0143", "desk@example.org"])
+    assert records(sanitise(docs), "doc_id")[0]["text"] == "[REMOVED] [EMAIL] [PHONE]"
+
+
+def test_terms_of_every_frequency_match_plain_counting(spark, without_broadcasts):
+    draw, texts = random.Random(0), []
+    for _ in range(600):
+        person = int(draw.expovariate(0.08))
+        words = [f"w{int(draw.expovariate(0.02))}" for _ in range(25)] + [f"name{person}"] * (draw.random() < 0.8)
+        words += [f"p{person}@example.org", f"10.0.0.{person // 2 * 2 if person < 20 else person}"] * draw.randint(0, 2)
+        texts += [" ".join(draw.sample(words, len(words)))] * draw.choice([1, 1, 1, 4])
+    expected = plain_term_spans(dict(enumerate(texts)))
+    assert {span[0] for spans in expected.values() for span in spans} == {"generalised", "removed"}
+    for row in records(find_personal_data(documents(spark, texts))):
+        spans = [(span["kind"], span["start"], span["end"]) for span in row["spans"] if span["kind"] not in PLAIN_RULES]
+        assert spans == expected[row["doc_id"]]
+
+
+def test_two_editions_of_a_long_directory_lose_every_name(spark):
+    names, addresses = (" ".join(map(form.format, range(20_000))) for form in ("name{}", "user{}@example.org"))
+    found = records(sanitise(documents(spark, [f"{names} {addresses}", f"{addresses} {names}", "filler"])), "doc_id")
+    assert [Counter(row["text"].split()) for row in found[:2]] == [{"[REMOVED]": 20_000, "[EMAIL]": 20_000}] * 2
+
+
 def test_very_long_runs_and_very_many_matches(spark):
     addresses = [f"user{number}@example.org" for number in range(30_000)]
     texts = ["é ".join(addresses), "7" * 300_000, f"{'a' * 300_000} x@y{'.z' * 100_000}"]
