@@ -24,14 +24,15 @@ class Architecture:
     """The sizes of the network.
 
     A window has ``context`` subwords; in scoring, the first ``overlap`` of them are only there as history.
-    The ``embedded`` most frequent subwords have a vector of their own, and the rarer ones share one.
+    Every subword seen in training has a vector of its own, and the unseen ones share one. Where ``embedded`` is
+    given, that many of the most frequent subwords have their own instead.
     """
 
     context: int = 32
     overlap: int = 8
     width: int = 16
     classes: int = 32
-    embedded: int = 2048
+    embedded: int | None = None
     windows_per_batch: int = 64
 
     def __post_init__(self):
@@ -123,6 +124,8 @@ class AttentionModel:
     @classmethod
     def untrained(cls, subword_counts: np.ndarray, sizes: Architecture, seed: int) -> "AttentionModel":
         """A model that predicts close to the subwords' frequencies, whatever came before."""
+        if sizes.embedded is None:
+            sizes = replace(sizes, embedded=int(np.count_nonzero(subword_counts)))
         subwords = SubwordClasses.by_frequency(subword_counts, sizes.classes, sizes.embedded)
         size = sum(math.prod(shape) for shape in sizes.shapes().values())
         weights = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
@@ -148,12 +151,18 @@ class AttentionModel:
         for name in ("query", "key", "value"):
             getattr(self.sizes.named(rates), name)[:] /= self.sizes.width
         network, squares = Network(model), np.ones_like(model.weights)
+        embedding, embedding_squares = network.weights.embedding, self.sizes.named(squares).embedding
+        others = slice(embedding.size, None)
         for windows in cut_windows(ids, offsets, replace(self.sizes, overlap=0), np.random.default_rng(seed)):
             network.forward(windows)
-            gradient = network.backward(windows)
-            squares += np.square(gradient)
-            gradient /= np.sqrt(squares)
-            model.weights[:] -= rates * gradient
+            gradient = network.backward(windows)[others]
+            squares[others] += np.square(gradient)
+            model.weights[others] -= rates[others] * (gradient / np.sqrt(squares[others]))
+            # Only the vectors of a batch's own subwords have a gradient, so a step does not grow with the vocabulary.
+            rows = network.used_rows
+            gradient = network.gradient.embedding.take(rows, axis=0)
+            embedding_squares[rows] = summed = embedding_squares.take(rows, axis=0) + np.square(gradient)
+            embedding[rows] = embedding.take(rows, axis=0) - learning_rate * (gradient / np.sqrt(summed))
         return model
 
 
@@ -166,6 +175,7 @@ class Network:
         self.gradient = model.sizes.named(self.flat_gradient)
         self.cells = np.arange(self.weights.embedding.size).reshape(self.weights.embedding.shape)
         self.causal_mask = np.tri(model.sizes.context, dtype=model.weights.dtype)
+        self.used_rows = np.zeros(0, np.intp)
 
     def forward(self, windows: Windows) -> np.ndarray:
         """The probability of each target's class.
@@ -222,6 +232,9 @@ class Network:
         d_inputs += (d_queries @ (weights.key @ weights.query.T)).reshape(d_inputs.shape)
 
         gradient.position[:] = d_inputs.sum(axis=0)
-        gradient.embedding[:] = 0
+        gradient.embedding[self.used_rows] = 0
+        is_used = np.zeros(len(gradient.embedding), bool)
+        is_used[self.rows] = True
+        self.used_rows = np.flatnonzero(is_used)
         np.add.at(gradient.embedding.ravel(), self.cells.take(self.rows, axis=0).ravel(), d_inputs.ravel())
         return self.flat_gradient

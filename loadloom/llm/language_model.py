@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from loadloom.llm.attention import Architecture, AttentionModel
 from loadloom.llm.batches import bytes_and_offsets, pieces, piecewise
 from loadloom.llm.lexicon import COMMON_WORDS, SUBWORD_TYPE, Lexicon
-from loadloom.llm.subword_classes import SubwordClasses
+from loadloom.llm.subword_classes import DENSE_CELLS, SubwordClasses
 from loadloom.llm.tokenizer import Tokenizer, read_tokenizer
 
 # Copies are added as whole multiples of this, so that their mean does not depend on the order of addition.
@@ -57,12 +57,16 @@ def _average_of_shards(shards: DataFrame, model: AttentionModel, learning_rate:
 
 
 def _with_pair_counts(encoded: DataFrame, subwords: SubwordClasses) -> SubwordClasses:
-    """Count all neighbouring subwords. The table of their counts has a fixed size."""
+    """Count all neighbouring subwords. The table of their counts has an entry for each pair that occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(math.prod(subwords.shape), np.int64)
+        totals = np.zeros(min(math.prod(subwords.shape), DENSE_CELLS), np.int64)
         for ids, _ in (_unpack(piece) for batch in batches for piece in pieces(batch["subwords"], _COUNTED_BYTES)):
-            np.add.at(totals, subwords.cells(np.roll(ids, 1), ids), 1)
+            cells = subwords.cells(np.roll(ids, 1), ids)
+            is_early = cells < len(totals)
+            np.add.at(totals, cells[is_early], 1)
+            if not is_early.all():
+                yield pa.record_batch(list(np.unique(cells[~is_early], return_counts=True)), names=["cell", "count"])
         cells = np.flatnonzero(totals)
         yield pa.record_batch({"cell": cells, "count": totals[cells]})
 

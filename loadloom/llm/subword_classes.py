@@ -7,6 +7,36 @@ import numpy as np
 COUNT_SMOOTHING = 0.1
 # The members' overall shares weigh as much as this many observations after any one subword.
 PAIR_SMOOTHING = 8.0
+# The first cells, those after the most frequent subwords, are kept in a plain array. Only speed depends on how many.
+DENSE_CELLS = 1 << 22
+
+
+@dataclass(frozen=True)
+class SparseTable:
+    """Numbers by cell, zero where none is given: the first cells as ``head``, then sorted ``cells`` and ``values``."""
+
+    head: np.ndarray
+    cells: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, cells: np.ndarray, values: np.ndarray) -> "SparseTable":
+        """The table with ``values`` in different ``cells``, which may come in any order."""
+        head, is_early = np.zeros(DENSE_CELLS, np.float32), cells < DENSE_CELLS
+        head[cells[is_early]] = values[is_early]
+        later = np.flatnonzero(~is_early)
+        later = later[np.argsort(cells[later])]
+        return cls(head, cells[later], values[later].astype(np.float32))
+
+    def take(self, cells: np.ndarray) -> np.ndarray:
+        """The number in each of the cells."""
+        values, is_later = self.head.take(cells, mode="clip"), cells >= len(self.head)
+        values[is_later] = 0
+        if len(self.cells):
+            wanted = cells[is_later]
+            at = np.minimum(np.searchsorted(self.cells, wanted), len(self.cells) - 1)
+            values[is_later] = np.where(self.cells[at] == wanted, self.values[at], 0)
+        return values
 
 
 @dataclass(frozen=True)
@@ -14,7 +44,8 @@ class SubwordClasses:
     """For each subword: its smoothed ``frequency``, its class, its log share of that, and its row and column.
 
     Frequent subwords have a row and a column of their own. The others share the last row, and one column per class.
-    ``log_lift`` says how a column's share of its class changes after a subword of a given row.
+    After a subword of a given row, all shares of a class shrink by ``log_discount``, and those of the columns that
+    were seen there grow by ``log_lift``.
     """
 
     frequency: np.ndarray
@@ -23,7 +54,8 @@ class SubwordClasses:
     row_of: np.ndarray
     column_of: np.ndarray
     shape: tuple[int, int]
-    log_lift: np.ndarray | None = None
+    log_discount: np.ndarray | None = None
+    log_lift: SparseTable | None = None
 
     @classmethod
     def by_frequency(cls, counts: np.ndarray, n_classes: int, n_frequent: int) -> "SubwordClasses":
@@ -46,17 +78,19 @@ class SubwordClasses:
 
     def with_pair_counts(self, cells: np.ndarray, counts: np.ndarray) -> "SubwordClasses":
         """The same classes, divided by how often each member follows the subword before."""
-        pairs = np.zeros(self.shape)
-        pairs.flat[cells] = counts
-        share = np.bincount(self.column_of, np.exp(self.log_share))
-        log_lift = np.zeros(self.shape, np.float32)
-        for number in np.unique(self.class_of):
-            columns = np.unique(self.column_of[self.class_of == number])
-            of_class = pairs[:, columns].sum(axis=1, keepdims=True) + PAIR_SMOOTHING
-            log_lift[:, columns] = np.log((pairs[:, columns] / share[columns] + PAIR_SMOOTHING) / of_class)
-        return replace(self, log_lift=log_lift)
+        rows, columns = np.divmod(cells, self.shape[1])
+        share, class_of_column = np.bincount(self.column_of, np.exp(self.log_share)), np.zeros(self.shape[1], np.intp)
+        class_of_column[self.column_of] = self.class_of
+        of_class = np.zeros((self.shape[0], self.class_of.max() + 1))
+        np.add.at(of_class, (rows, class_of_column[columns]), counts)
+        log_discount = -np.log1p(of_class / PAIR_SMOOTHING).astype(np.float32)
+        log_lift = SparseTable.of(cells, np.log1p(counts / (share[columns] * PAIR_SMOOTHING)))
+        return replace(self, log_discount=log_discount, log_lift=log_lift)
 
     def log_shares(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """The log probability of each subword ``after``, given its class and the subword ``before``."""
         overall = self.log_share.take(after)
-        return overall if self.log_lift is None else overall + self.log_lift.take(self.cells(before, after))
+        if self.log_lift is None:
+            return overall
+        of_class = self.row_of.take(before) * self.log_discount.shape[1] + self.class_of.take(after)
+        return overall + self.log_discount.take(of_class) + self.log_lift.take(self.cells(before, after))

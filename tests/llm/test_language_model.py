@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from loadloom.llm import queries
 from loadloom.llm.attention import Architecture, AttentionModel, Network, cut_windows
-from loadloom.llm.language_model import Training, score_documents
+from loadloom.llm.language_model import Training, score_documents, train
+from loadloom.llm.lexicon import SUBWORD_TYPE
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, stored_rows, with_clashing_columns, words_of
 from tests.support import records
 
@@ -37,7 +38,7 @@ def next_subword(model, history):
     attention = np.exp(inputs @ weights.key @ (inputs[-1] @ weights.query))
     hidden = inputs[-1] + attention / attention.sum() @ inputs @ weights.value
     odds = np.exp(hidden @ weights.output + weights.bias)
-    shares = np.exp(model.subwords.log_shares(history[-1], np.arange(VOCABULARY)))
+    shares = np.exp(model.subwords.log_shares(history[-1], np.arange(len(model.subwords.class_of))))
     return (odds / odds.sum())[model.subwords.class_of] * shares
 
 
@@ -99,6 +100,19 @@ def test_attention_learns_what_the_previous_subword_cannot_tell():
     assert repeats > 0.2 and differs < 0.01
 
 
+def test_the_rarest_subwords_of_a_large_vocabulary_are_scored_by_their_order(spark):
+    common, rare = list(range(1, 3000)), list(range(3000, 6000))
+    texts = [common] * 4 + [rare] * 3
+    rows = [(at, packed([text])[0].astype(SUBWORD_TYPE).tobytes()) for at, text in enumerate(texts)]
+    counts = np.bincount(packed(texts)[0], minlength=6100)
+    model = train(spark.createDataFrame(rows, "doc_id bigint, subwords binary"), counts, Architecture(), Training())
+    in_order, backwards = model.log10_probabilities(*packed([rare, rare[::-1]])) / len(rare)
+    assert in_order > backwards + 1
+    assert len(set(model.subwords.row_of[counts > 0])) == 6000
+    for before in (1, 2999, 5998, 6050):
+        assert next_subword(model, [before]).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_word_statistics_of_the_stored_documents_match_plain_counting(spark, data_dir):
     texts = [(row["doc_id"], row["text"]) for row in stored_rows(data_dir, "documents")]
     rows = records(queries.language_model_scores(spark, data_dir))
