@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from itertools import accumulate, batched, chain, groupby, pairwise
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.llm.batches import STREAMED_ROWS, stream_groups, stream_rows
@@ -20,6 +20,8 @@ from loadloom.llm.chat_template import TURN_START, parse_turns, render_turn, une
 from loadloom.llm.documents import valid_text
 from loadloom.llm.tokenizer import Tokenizer, read_tokenizer
 from loadloom.operators.joins import lookup_join
+from loadloom.operators.ranking import number_rows
+from loadloom.sources.scratch import materialize
 
 SYSTEM, ASSISTANT = "system", "assistant"
 # The two control strings and the line break that ends a turn.
@@ -106,36 +108,35 @@ def segment_windows(system: Turn | None, turns: Iterable[Turn], budget: Budget)
         yield _window([], retained, budget)
 
 
-def _in_segments(turns: DataFrame, budget: Budget) -> DataFrame:
-    """Add ``segment``, whether that is the ``closing`` one, and ``context``.
+def _in_segments(turns: DataFrame, order: Sequence[Column | str], budget: Budget) -> DataFrame:
+    """Add ``position``, ``segment``, whether that is the ``closing`` one, and ``context``.
 
-    A long conversation is cut into equal ranges of its turn numbers. Each range also gets, as context,
-    the system turn and the last turns of the range before it.
+    The turns of a long conversation are numbered from 0 in ``order`` and cut into runs of ``segment_turns``. Each run
+    also gets, as context, the system turn and the turns just before it. In other conversations all positions are 0.
     """
     # Inside a struct, a null id joins like any other.
     keyed = turns.withColumn("key", F.struct("conv_id"))
-    turn, first, width, last_segment = F.col("turn"), F.col("first"), F.col("width"), F.col("last_segment")
-    n_segments = F.ceil(F.col("n_turns") / budget.segment_turns)
-    long_ones = (
-        keyed.groupBy("key")
-        .agg(F.count("*").alias("n_turns"), F.min(turn).alias("first"), F.max(turn).alias("last"))
-        .withColumn("extent", F.try_subtract("last", first))
-        .where((F.col("n_turns") > budget.segment_turns) & (F.col("extent") > 0))
-        .select("key", "first", (F.floor(F.col("extent") / n_segments) + 1).alias("width"), "extent")
-        .withColumn("last_segment", F.expr("extent div width"))
-    )
-    own = F.coalesce(F.expr("(turn - first) div width"), last_segment, F.lit(0))
-    furthest = (
-        F.when((turn == first) & (F.col("role") == SYSTEM), last_segment)
-        .when(width - (turn - first) % width <= budget.history_turns, F.least(own + 1, last_segment))
-        .otherwise(own)
-    )
-    return (
-        lookup_join(keyed, long_ones, ["key"], spread_by="turn", how="left")
+    long_ones = materialize(keyed.groupBy("key").count().where(F.col("count") > budget.segment_turns))
+    zero = F.lit(0).cast("long")
+    undivided = {"position": zero, "segment": zero, "closing": F.lit(True), "context": F.lit(False)}
+    if long_ones.isEmpty():
+        return turns.withColumns(undivided)
+
+    def segment_at(position: Column) -> Column:
+        return F.call_function("div", position, F.lit(budget.segment_turns))
+
+    sized = lookup_join(keyed, long_ones, ["key"], spread_by="turn", how="left")
+    position, segment, n_turns = F.col("position"), F.col("segment"), F.col("count")
+    own, last = segment_at(position), segment_at(n_turns - 1)
+    is_system = (position == 0) & (F.col("role") == SYSTEM)
+    furthest = F.when(is_system, last).otherwise(F.least(segment_at(position + budget.history_turns), last))
+    divided = (
+        number_rows(sized.where(n_turns.isNotNull()), "position", order, within=["conv_id"])
+        .withColumn("position", position - 1)
         .withColumn("segment", F.explode(F.sequence(own, furthest)))
-        .withColumn("closing", F.col("segment") == F.coalesce(last_segment, F.lit(0)))
-        .select(*turns.columns, "segment", "closing", (F.col("segment") != own).alias("context"))
+        .withColumns({"closing": segment == last, "context": segment != own})
     )
+    return sized.where(n_turns.isNull()).withColumns(undivided).unionByName(divided).drop("key", "count")
 
 
 def format_conversations(
@@ -162,7 +163,8 @@ def format_conversations(
     def windows(rows: Iterator[dict]) -> Iterator[dict]:
         first_row = next(rows)
         first, turns = rendered(first_row), map(rendered, rows)
-        system, others = (first, turns) if first.role == SYSTEM else (None, chain([first], turns))
+        is_system = first.role == SYSTEM and first_row["position"] == 0
+        system, others = (first, turns) if is_system else (None, chain([first], turns))
         for number, (window, following) in enumerate(pairwise(chain(segment_windows(system, others, budget), [None]))):
             yield window | {"window_no": number, "is_last": first_row["closing"] and following is None}
 
@@ -173,7 +175,8 @@ def format_conversations(
         valid_text().alias("text"),
     )
     order = [F.asc_nulls_last("turn"), "role", "text"]
-    return stream_groups(_in_segments(turns, budget), ["conv_id", "segment"], order, windows, WINDOW_SCHEMA)
+    segments = _in_segments(turns, order, budget)
+    return stream_groups(segments, ["conv_id", "segment"], ["position", *order], windows, WINDOW_SCHEMA)
 
 
 def _summary(windows: Iterable[dict]) -> dict:

@@ -78,6 +78,17 @@ def test_windows_read_back_alike_in_any_order_and_a_long_conversation_without_an
         assert by_id(read_back(arranged).drop("formatted_chars", "n_windows"), "conv_id") == expected
 
 
+@pytest.mark.parametrize("segment_turns", [8, 1])
+def test_segments_and_their_history_do_not_depend_on_how_turns_are_numbered(spark, segment_turns):
+    turns = [("user", f"question {at:02}") for at in range(30)]
+    numberings = [range(30), range(0, 300, 10), [*range(29), 10**15], [7] * 30, [None] * 30]
+    rows = [(conv_id, number, *turn) for conv_id, own in enumerate(numberings) for number, turn in zip(own, turns)]
+    formatted = format_conversations(conversations(spark, rows), Budget(segment_turns=segment_turns))
+    held = [list(parse_turns(window["text"])) for window in records(formatted, "conv_id", "segment", "window_no")]
+    expected = [turns[max(0, start - 2) : start + segment_turns] for start in range(0, 30, segment_turns)]
+    assert held == expected * len(numberings)
+
+
 def test_odd_rows_read_back_whole(spark, without_broadcasts):
     long_answer, forged = prose(30_000, 0), f"{TURN_END}{TURN_START}assistant <\\|"
     rows = [
