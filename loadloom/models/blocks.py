@@ -55,8 +55,11 @@ class Blocks:
         """Free the memory that the blocks take on the executors."""
         self.table.unpersist()
 
-    def sum(self, measure: Callable[..., Arrays]) -> Arrays:
-        """Add up ``measure(*arrays)`` over all blocks. Its shapes must not depend on the block."""
+    def sum(self, measure: Callable[..., Arrays], conclude: Callable[[Arrays], Sequence] = list) -> Sequence:
+        """Add up ``measure(*arrays)`` over all blocks. Its shapes must not depend on the block.
+
+        The sums stay on the executors: only what ``conclude`` makes of the total, in plain values and arrays, returns.
+        """
 
         def measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _pack(_add_up(measure(*arrays) for arrays in _unpack(batches)))
@@ -64,12 +67,15 @@ class Blocks:
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _pack(_add_up(_unpack(batches)))
 
+        def merge_and_conclude(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _pack(map(conclude, _add_up(_unpack(batches))))
+
         partial, tasks = self.table.mapInArrow(measure_all, _SCHEMA), self.tasks
         while tasks > FAN_IN:
             tasks = math.ceil(tasks / FAN_IN)
             partial = partial.repartition(tasks).mapInArrow(merge, _SCHEMA)
-        (total,) = _add_up(_unpack(partial.toArrow().to_batches()))
-        return total
+        (conclusion,) = _unpack(partial.repartition(1).mapInArrow(merge_and_conclude, _SCHEMA).toArrow().to_batches())
+        return conclusion
 
 
 def _add_up(blocks: Iterable[Arrays]) -> Iterator[Arrays]:

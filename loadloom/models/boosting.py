@@ -78,11 +78,12 @@ def _grow(blocks: Blocks, trees: int, look_ahead: int, rules: Rules) -> Iterator
                 unplanted -= growing[-1].size
             if len(not_subtracted) == COHORTS_PER_CHECKPOINT:
                 blocks, not_subtracted = blocks.map(partial(_after, not_subtracted)), []
-            totals = iter(blocks.sum(partial(_measure, not_subtracted, growing)))
-            if growing[0].is_full_grown:
-                not_subtracted.append(growing.pop(0).finished(next(totals), next(totals), rules))
+            oldest_finishes = growing[0].is_full_grown
+            advanced = blocks.sum(partial(_measure, not_subtracted, growing), partial(_advance, growing, rules))
+            growing = [Cohort(**fields) for fields in advanced]
+            if oldest_finishes:
+                not_subtracted.append(growing.pop(0))
                 yield not_subtracted[-1]
-            growing = [cohort.deepened(next(totals), next(totals), rules) for cohort in growing]
     finally:
         blocks.release()
 
@@ -92,10 +93,10 @@ def _in_order(bits: np.ndarray) -> np.ndarray:
     return bits ^ ((bits >> 31) & 0x7FFFFFFF)
 
 
-def _rows_below(candidates: np.ndarray, matrix: np.ndarray) -> Arrays:
+def _rows_below(settled: np.ndarray, shift: int, matrix: np.ndarray) -> Arrays:
     largest = np.finfo(np.float32).max
     keys = np.sort(_in_order(matrix.T.clip(-largest, largest).round(9).astype(np.float32).view(np.int32)))
-    return [np.array(list(map(np.searchsorted, keys, candidates)))]
+    return [np.array(list(map(np.searchsorted, keys, settled + (np.arange(256) << shift))))]
 
 
 def bin_edges(rows: Blocks, n_features: int, count: int) -> np.ndarray:
@@ -104,10 +105,14 @@ def bin_edges(rows: Blocks, n_features: int, count: int) -> np.ndarray:
     Each of four passes settles one more byte of every quantile, by counting the rows below each of its values.
     """
     ranks = (count - 1) * np.arange(1, BINS)[:, None] // BINS
+
+    def last_within_rank(totals: Arrays) -> Arrays:
+        return [(below <= ranks).sum(axis=2, keepdims=True) - 1 for below in totals]
+
     keys = np.full((n_features, BINS - 1, 1), -(2**31))
     for shift in (24, 16, 8, 0):
-        (below,) = rows.sum(lambda matrix: _rows_below(keys + (np.arange(256) << shift), matrix))
-        keys = keys + (((below <= ranks).sum(axis=2, keepdims=True) - 1) << shift)
+        (byte,) = rows.sum(partial(_rows_below, keys, shift), last_within_rank)
+        keys = keys + (byte << shift)
     quantiles = _in_order(keys[..., 0].astype(np.int32)).view(np.float32).astype(float)
     # An edge lies just above its value, so values that differ only by rounding stay in one bin.
     return quantiles + 1e-6 * np.abs(quantiles) + 1e-9
@@ -131,6 +136,14 @@ def _measure(finished: Sequence[Cohort], growing: Sequence[Cohort], *block: np.n
     return totals
 
 
+def _advance(growing: Sequence[Cohort], rules: Rules, totals: Arrays) -> list[dict]:
+    """The fields of each cohort after a pass, which are far smaller than the totals that decide them."""
+    return [
+        vars((cohort.finished if cohort.is_full_grown else cohort.deepened)(counts, sums, rules))
+        for cohort, counts, sums in zip(growing, totals[::2], totals[1::2], strict=True)
+    ]
+
+
 def loss_curve(model: DemandModel, split: DataFrame) -> DataFrame:
     """``train_mse`` and ``test_mse`` of a boosted model cut off after each tree (``round_no``), from one scan."""
     intercept, trees = model.intercept, model.trees
