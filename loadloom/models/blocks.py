@@ -19,6 +19,9 @@ Arrays = Sequence[np.ndarray]
 # About this many partial sums at most are added up in one place.
 FAN_IN = 16
 
+# A block has about this many rows, so that what it costs whatever its size hardly counts.
+BLOCK_ROWS = 60_000
+
 _SCHEMA = "arrays binary"
 
 
@@ -30,26 +33,29 @@ class Blocks:
     tasks: int
 
     @classmethod
-    def of(cls, rows: DataFrame, tasks: int) -> "Blocks":
-        """One block, which is a single matrix, for each Arrow batch of a numeric table."""
+    def of(
+        cls, rows: DataFrame, tasks: int, convert: Callable[[np.ndarray], Arrays] = lambda matrix: [matrix]
+    ) -> "Blocks":
+        """A numeric table cut into matrices of about :data:`BLOCK_ROWS`, each of which ``convert`` makes a block."""
 
         def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _pack([as_matrix(batch.columns)] for batch in batches)
+            return _pack(convert(as_matrix(table.columns)) for table in _gather(batches))
 
         return cls(rows.mapInArrow(to_blocks, _SCHEMA), tasks)
 
-    def map(self, change: Callable[..., Arrays]) -> "Blocks":
-        """Replace each block by ``change(*arrays)`` and release the old ones.
+    def stored(self) -> "Blocks":
+        """The same blocks checkpointed, so that they survive any loss, and read from the executors' memory."""
+        return Blocks(materialize(self.table).persist(), self.tasks)
 
-        The result is checkpointed, so that it survives any loss, and read from the executors' memory.
-        """
+    def map(self, change: Callable[..., Arrays]) -> "Blocks":
+        """Replace each block by ``change(*arrays)``, :meth:`stored`, and release the old ones."""
 
         def change_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _pack(change(*arrays) for arrays in _unpack(batches))
 
-        changed = materialize(self.table.mapInArrow(change_all, _SCHEMA))
+        changed = Blocks(self.table.mapInArrow(change_all, _SCHEMA), self.tasks).stored()
         self.release()
-        return Blocks(changed.persist(), self.tasks)
+        return changed
 
     def release(self) -> None:
         """Free the memory that the blocks take on the executors."""
@@ -78,6 +84,18 @@ class Blocks:
         return conclusion
 
 
+def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    waiting, rows = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        rows += len(batch)
+        if rows >= BLOCK_ROWS:
+            yield pa.Table.from_batches(waiting)
+            waiting, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(waiting)
+
+
 def _add_up(blocks: Iterable[Arrays]) -> Iterator[Arrays]:
     """The sum of the blocks, unless there are none."""
     total = None

@@ -57,13 +57,13 @@ def fit(
     data = TrainingSet.prepare(train, features)
     count, mean, spread = data.rows.agg(F.count("*"), F.avg(LABEL), F.max(LABEL) - F.min(LABEL)).first()
     rules = Rules(learning_rate, min_leaf_rows, unit=math.ulp(4 * count * (spread or 1.0)))
-    rows = Blocks.of(data.rows, data.tasks)
-    edges = bin_edges(rows, len(features), count)
+    data = data.in_few_tasks(count)
+    edges = bin_edges(data, len(features), count)
 
     def to_bins(matrix: np.ndarray) -> Arrays:
         return np.array(list(map(np.searchsorted, edges, matrix.T)), np.uint8), rules.rounded(matrix[:, -1] - mean)
 
-    cohorts = _grow(rows.map(to_bins), trees, look_ahead, rules)
+    cohorts = _grow(Blocks.of(data.rows, data.tasks, to_bins).stored(), trees, look_ahead, rules)
     fitted = [cohort.tree(number, edges) for cohort in cohorts for number in range(cohort.size)]
     return DemandModel(mean, trees=fitted, features=tuple(features))
 
@@ -93,13 +93,17 @@ def _in_order(bits: np.ndarray) -> np.ndarray:
     return bits ^ ((bits >> 31) & 0x7FFFFFFF)
 
 
-def _rows_below(settled: np.ndarray, shift: int, matrix: np.ndarray) -> Arrays:
+def _sorted_keys(matrix: np.ndarray) -> Arrays:
     largest = np.finfo(np.float32).max
-    keys = np.sort(_in_order(matrix.T.clip(-largest, largest).round(9).astype(np.float32).view(np.int32)))
+    singles = matrix.T[:-1].clip(-largest, largest).round(9).astype(np.float32, order="C")
+    return [np.sort(_in_order(singles.view(np.int32)))]
+
+
+def _rows_below(settled: np.ndarray, shift: int, keys: np.ndarray) -> Arrays:
     return [np.array(list(map(np.searchsorted, keys, settled + (np.arange(256) << shift))))]
 
 
-def bin_edges(rows: Blocks, n_features: int, count: int) -> np.ndarray:
+def bin_edges(data: TrainingSet, n_features: int, count: int) -> np.ndarray:
     """The upper edges of each feature's bins: its quantiles over the whole table, exact in single precision.
 
     Each of four passes settles one more byte of every quantile, by counting the rows below each of its values.
@@ -110,9 +114,13 @@ def bin_edges(rows: Blocks, n_features: int, count: int) -> np.ndarray:
         return [(below <= ranks).sum(axis=2, keepdims=True) - 1 for below in totals]
 
     keys = np.full((n_features, BINS - 1, 1), -(2**31))
-    for shift in (24, 16, 8, 0):
-        (byte,) = rows.sum(partial(_rows_below, keys, shift), last_within_rank)
-        keys = keys + (byte << shift)
+    blocks = Blocks.of(data.rows, data.tasks, _sorted_keys).stored()
+    try:
+        for shift in (24, 16, 8, 0):
+            (byte,) = blocks.sum(partial(_rows_below, keys, shift), last_within_rank)
+            keys = keys + (byte << shift)
+    finally:
+        blocks.release()
     quantiles = _in_order(keys[..., 0].astype(np.int32)).view(np.float32).astype(float)
     # An edge lies just above its value, so values that differ only by rounding stay in one bin.
     return quantiles + 1e-6 * np.abs(quantiles) + 1e-9
@@ -120,7 +128,7 @@ def bin_edges(rows: Blocks, n_features: int, count: int) -> np.ndarray:
 
 def _after(finished: Sequence[Cohort], bins: np.ndarray, residuals: np.ndarray) -> Arrays:
     """A block with the cohorts' predictions taken off its residuals."""
-    return bins, residuals - sum(cohort.values.take(cohort.nodes_of(bins)).sum(axis=0) for cohort in finished)
+    return bins, residuals - sum(cohort.predictions(cohort.nodes_of(bins)) for cohort in finished)
 
 
 def _measure(finished: Sequence[Cohort], growing: Sequence[Cohort], *block: np.ndarray) -> Arrays:
@@ -132,7 +140,7 @@ def _measure(finished: Sequence[Cohort], growing: Sequence[Cohort], *block: np.n
             totals += cohort.leaf_totals(nodes, residuals)
         else:
             totals += cohort.histograms(nodes, bins, residuals)
-        residuals = residuals - cohort.values.take(nodes).sum(axis=0)
+        residuals = residuals - cohort.predictions(nodes)
     return totals
 
 

@@ -62,25 +62,40 @@ class Cohort:
         return len(self.levels) == MAX_DEPTH
 
     def nodes_of(self, bins: np.ndarray) -> np.ndarray:
-        """The deepest node of each row, with one line per tree. Bare roots are all alike, and get one line."""
-        cells, rows = bins.ravel(), np.arange(bins.shape[1])
-        if not self.levels:
-            return np.zeros((1, len(rows)), np.intp)
-        nodes = np.arange(self.size)[:, None]
-        for feature, cut in self.levels:
-            nodes = 2 * nodes + (cells.take((feature * len(rows)).take(nodes) + rows) > cut.take(nodes))
+        """Each row's deepest node, counted within its tree, with one line per tree. Bare roots share one line.
+
+        Comparing a whole line of bytes for every node is far quicker than looking up each row's own feature.
+        """
+        nodes = np.zeros((self.size if self.levels else 1, bins.shape[1]), np.uint8)
+        for depth, (feature, cut) in enumerate(self.levels):
+            width, goes_right = 2**depth, np.zeros(nodes.shape, bool)
+            for node in range(width):
+                goes_right |= (nodes == node) & (bins[feature[node::width]] > cut[node::width, None])
+            nodes += nodes + goes_right.view(np.uint8)
         return nodes
 
+    def predictions(self, nodes: np.ndarray) -> np.ndarray:
+        """What the trees together predict for rows in these nodes."""
+        return sum(map(np.take, self.values.reshape(self.size, -1), nodes))
+
     def histograms(self, nodes: np.ndarray, bins: np.ndarray, residuals: np.ndarray) -> list[np.ndarray]:
-        """Row counts and residual sums by node, feature and bin."""
-        first_cells, weights = nodes * BINS, np.tile(residuals, len(nodes))
-        n_nodes = len(nodes) << len(self.levels)
-        counts, sums = np.empty((2, n_nodes, len(bins), BINS))
-        for feature, own_bins in enumerate(bins):
-            cells = (first_cells + own_bins).ravel()
-            counts[:, feature] = np.bincount(cells, minlength=n_nodes * BINS).reshape(n_nodes, BINS)
-            sums[:, feature] = np.bincount(cells, weights, n_nodes * BINS).reshape(n_nodes, BINS)
-        return [counts, sums]
+        """Row counts and residual sums by node, feature and bin.
+
+        One complex addition both counts a row and adds its residual. Given rows enough to fill it, two trees
+        share one histogram by pair of nodes, whose margins are their own.
+        """
+        width, weights = 2 ** len(self.levels), residuals + 1j
+        together = 2 if len(residuals) >= 2 * width**2 * BINS else 1
+        totals = np.empty((len(nodes), width, len(bins), BINS), complex)
+        for first in range(0, len(nodes), together):
+            trees = slice(first, first + together)
+            shape = (width,) * len(nodes[trees])
+            first_cells = np.ravel_multi_index(nodes[trees], shape).astype(np.uint32) * BINS
+            for feature, own_bins in enumerate(bins):
+                cells = np.zeros((*shape, BINS), complex)
+                np.add.at(cells.reshape(-1), first_cells + own_bins, weights)
+                totals[trees, :, feature] = cells if len(shape) == 1 else (cells.sum(axis=1), cells.sum(axis=0))
+        return [part.reshape(-1, len(bins), BINS).copy() for part in (totals.imag, totals.real)]
 
     def deepened(self, counts: np.ndarray, sums: np.ndarray, rules: Rules) -> "Cohort":
         """Add a level, splitting each node where its :meth:`histograms` show the largest fall in squared error.
@@ -106,12 +121,13 @@ class Cohort:
         )
         return Cohort(self.size, rules.node_values(child_sums, child_rows), (*self.levels, (feature, cut)))
 
-    def leaf_totals(self, leaves: np.ndarray, residuals: np.ndarray) -> list[np.ndarray]:
+    def leaf_totals(self, nodes: np.ndarray, residuals: np.ndarray) -> list[np.ndarray]:
         """For a full-grown cohort: the rows that each two leaves have in common, and each leaf's residual sum."""
         length = self.size * LEAVES
+        leaves = nodes + np.arange(0, length, LEAVES)[:, None]
         shared = [
-            np.bincount((own % LEAVES * length + leaves[number:]).ravel(), minlength=LEAVES * length)
-            for number, own in enumerate(leaves)
+            np.bincount((own.astype(np.intp) * length + leaves[number:]).ravel(), minlength=LEAVES * length)
+            for number, own in enumerate(nodes)
         ]
         sums = np.bincount(leaves.ravel(), np.tile(residuals, self.size), length)
         return [np.reshape(shared, (length, length)), sums]

@@ -44,3 +44,9 @@ class TrainingSet:
         values = [f"double({quoted(name)}) AS {quoted(name)}" for name in (*features, LABEL)]
         dealt = train.withColumn("_lot", lot).selectExpr("_lot", *values).repartition(tasks, "_lot")
         return cls(materialize(dealt.sortWithinPartitions("_lot").drop("_lot")), tasks)
+
+    def in_few_tasks(self, count: int) -> "TrainingSet":
+        """The same ``count`` rows in as few tasks as keep all cores busy, for passes whose work per row is small."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        tasks = min(self.tasks, cores * math.ceil(count / (cores * MAX_TASK_ROWS)))
+        return TrainingSet(self.rows.coalesce(tasks), tasks)

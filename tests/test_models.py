@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from loadloom.errors import IncompleteDataError, NotEnoughHistoryError, SchemaError
 from loadloom.models import blocks, boosting, families, least_squares, mllib, studies
+from loadloom.models.cohort import BINS, Cohort
 from loadloom.models.model import DemandModel
+from loadloom.models.training_set import TrainingSet
 from loadloom.models.tree import sum_of_trees
 from loadloom.operators import forecast, metrics
 from loadloom.operators.demand import hourly_demand
@@ -180,6 +182,31 @@ def test_sums_over_many_tasks_are_merged_in_stages(spark, monkeypatch):
     assert (count, list(total)) == (70, [2 * sum(range(30, 100))])
 
 
+def test_small_batches_are_gathered_into_large_blocks(spark):
+    table = blocks.Blocks.of(spark.range(130_000, numPartitions=1), tasks=1)
+    assert table.sum(lambda matrix: [1, len(matrix), matrix.sum()]) == [3, 130_000, sum(range(130_000))]
+
+
+def test_light_passes_take_one_task_per_core_until_tasks_would_grow_too_large(spark):
+    cores = spark.sparkContext.defaultParallelism
+    data = TrainingSet(spark.range(1000, numPartitions=5 * cores), 5 * cores)
+    for count, tasks in {1000: cores, cores * 2_500_000: 3 * cores}.items():
+        few = data.in_few_tasks(count)
+        assert (few.tasks, few.rows.rdd.getNumPartitions(), few.rows.count()) == (tasks, tasks, 1000)
+
+
+@pytest.mark.parametrize("count", [100, 5000])
+def test_trees_get_their_own_histograms_whether_or_not_they_share_one(count):
+    random = np.random.default_rng(0)
+    bins, residuals = random.integers(BINS, size=(4, count), dtype=np.uint8), random.integers(-9, 9, count) / 4
+    cohort = Cohort(3, np.zeros(6), ((np.array([2, 0, 1]), np.array([10, 30, 50], np.uint8)),))
+    counts, sums = cohort.histograms(cohort.nodes_of(bins), bins, residuals)
+    sides = [(bins[feature] > cut) == right for feature, cut in zip(*cohort.levels[0]) for right in (False, True)]
+    for node, inside in enumerate(sides):
+        assert np.array_equal(counts[node], [np.bincount(own[inside], minlength=BINS) for own in bins])
+        assert np.array_equal(sums[node], [np.bincount(own[inside], residuals[inside], BINS) for own in bins])
+
+
 def test_the_loss_curve_follows_the_model_tree_by_tree(spark):
     rows = random_rows(300).assign(side=["train"] * 200 + ["test"] * 100)
     model = boosting.fit(spark.createDataFrame(rows[:200]), XYZ, trees=6, learning_rate=0.05)
