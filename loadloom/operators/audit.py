@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.numbers import nan_to_null
-from loadloom.operators import cleaning
+from loadloom.operators import cleaning, repeats
 from loadloom.schema import quoted
 
 
@@ -63,8 +63,10 @@ def repair_audit(sessions: DataFrame) -> DataFrame:
         "n_duration_replaced": found["duration"],
         "n_start_hour_wrong": found["start_hour"],
     }
-    per_distinct_row = cleaned.groupBy(*(quoted(name) for name in cleaned.columns if name != "_defects")).agg(
-        *(F.count_if(condition).alias(name) for name, condition in conditions.items())
+    per_distinct_row = repeats.per_distinct_row(
+        cleaned,
+        cleaned.drop("_defects").columns,
+        *(F.count_if(condition).alias(name) for name, condition in conditions.items()),
     )
     totals = {name: F.coalesce(F.sum(name), F.lit(0)) for name in conditions}
     totals["n_repeats"] = totals["n_rows"] - F.count("*")
