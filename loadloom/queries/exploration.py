@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loadloom.operators import cleaning, distributions
 from loadloom.operators.demand import hourly_demand
+from loadloom.operators.repeats import distinct_rows
 from loadloom.queries.inputs import raw_sessions
 
 SIZE_BINS = {"el_kwh": 50, "duration_hours": 50}
@@ -82,4 +83,4 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _cleaned(spark, data_dir).distinct()
+    return distinct_rows(_cleaned(spark, data_dir))

@@ -5,7 +5,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from loadloom.operators import audit, repeats
+from loadloom.operators import audit, distributions, repeats
+from loadloom.queries import exploration
 from tests.support import physical_plan, random_sessions, session_table, tuples
 
 SESSIONS = random_sessions(800)
@@ -52,3 +53,25 @@ def test_the_audit_holds_no_table_of_sessions_in_the_tasks_that_read_them(twice)
     report = audit.repair_audit(twice)
     assert "Aggregate" not in physical_plan(report).rpartition("Exchange")[2]
     assert tuples(report, "n_rows", "n_repeats") == [(2 * len(SESSIONS), len(SESSIONS))]
+
+
+@pytest.fixture
+def rows_given_to(spark, tmp_path, twice, monkeypatch):
+    """Run a query on every session twice, and return the first table that it hands to an operator."""
+
+    def run(operator, query):
+        original, tables = getattr(distributions, operator), []
+
+        def watched(table, *arguments, **options):
+            tables.append(table)
+            return original(table, *arguments, **options)
+
+        monkeypatch.setattr(distributions, operator, watched)
+        query(spark, str(tmp_path))
+        return tables[0]
+
+    return run
+
+
+def test_approximate_box_plots_drop_repeats_in_small_tasks(rows_given_to):
+    assert_each_once_in_small_tasks(rows_given_to("box_stats", exploration.approx_box_stats))
