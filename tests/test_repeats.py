@@ -75,3 +75,7 @@ def rows_given_to(spark, tmp_path, twice, monkeypatch):
 
 def test_approximate_box_plots_drop_repeats_in_small_tasks(rows_given_to):
     assert_each_once_in_small_tasks(rows_given_to("box_stats", exploration.approx_box_stats))
+
+
+def test_exact_box_plots_drop_repeats_in_small_tasks(rows_given_to):
+    assert_each_once_in_small_tasks(rows_given_to("box_stats", exploration.box_stats))
