@@ -79,3 +79,7 @@ def test_approximate_box_plots_drop_repeats_in_small_tasks(rows_given_to):
 
 def test_exact_box_plots_drop_repeats_in_small_tasks(rows_given_to):
     assert_each_once_in_small_tasks(rows_given_to("box_stats", exploration.box_stats))
+
+
+def test_skewness_measures_drop_repeats_in_small_tasks(rows_given_to):
+    assert_each_once_in_small_tasks(rows_given_to("log_skewness", exploration.log_energy_skew))
