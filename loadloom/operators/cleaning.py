@@ -11,6 +11,7 @@ from loadloom.errors import SchemaError
 from loadloom.functions.clock import add_hours, floor_to_hour, hours_between
 from loadloom.functions.numbers import nan_to_null
 from loadloom.operators.quantiles import approximate_quantiles, exact_quantiles
+from loadloom.operators.repeats import distinct_rows
 from loadloom.schema import REQUIRED_SESSION_TYPES, quoted, require_columns
 
 # The upper edges of the duration bands, in hours. An edge belongs to the band below it.
@@ -133,7 +134,7 @@ def clean_sessions(raw: DataFrame, approximate: bool = False) -> DataFrame:
 
 def processed_sessions(raw: DataFrame) -> DataFrame:
     """Cleaned sessions without exact repeats, including rows that only a repair made equal."""
-    return clean_sessions(raw).distinct()
+    return distinct_rows(clean_sessions(raw))
 
 
 def with_notes_digested(cleaned: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from loadloom.operators import audit, distributions, repeats
+from loadloom.operators import audit, cleaning, distributions, repeats
 from loadloom.queries import exploration
 from tests.support import physical_plan, random_sessions, session_table, tuples
 
@@ -83,3 +83,7 @@ def test_exact_box_plots_drop_repeats_in_small_tasks(rows_given_to):
 
 def test_skewness_measures_drop_repeats_in_small_tasks(rows_given_to):
     assert_each_once_in_small_tasks(rows_given_to("log_skewness", exploration.log_energy_skew))
+
+
+def test_processed_sessions_drop_repeats_in_small_tasks(twice):
+    assert_each_once_in_small_tasks(cleaning.processed_sessions(twice))
