@@ -87,3 +87,7 @@ def test_skewness_measures_drop_repeats_in_small_tasks(rows_given_to):
 
 def test_processed_sessions_drop_repeats_in_small_tasks(twice):
     assert_each_once_in_small_tasks(cleaning.processed_sessions(twice))
+
+
+def test_category_counts_drop_repeats_in_small_tasks(rows_given_to):
+    assert_each_once_in_small_tasks(rows_given_to("category_counts", exploration.category_counts))
