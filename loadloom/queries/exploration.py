@@ -38,7 +38,7 @@ def session_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = _cleaned(spark, data_dir)
     with_long = cleaned.withColumn("long_duration_hours", F.when(duration > cleaning.LONG_SESSION_HOURS, duration))
     bins = distributions.choose_bins(with_long, HISTOGRAM_BINS | LONG_DURATION_BINS)
-    usual = distributions.histograms(cleaned.distinct(), list(HISTOGRAM_BINS), bins)
+    usual = distributions.histograms(distinct_rows(cleaned), list(HISTOGRAM_BINS), bins)
     return usual.unionByName(distributions.histograms(with_long, list(LONG_DURATION_BINS), bins))
 
 
@@ -61,7 +61,7 @@ def bivariate_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts behind the scatter plots of :data:`SCATTER_PAIRS`."""
     cleaned = _cleaned(spark, data_dir)
     bins = distributions.choose_bins(cleaned, SIZE_BINS)
-    binned = distributions.bin_columns(cleaned.distinct(), list(SIZE_BINS), bins)
+    binned = distributions.bin_columns(distinct_rows(cleaned), list(SIZE_BINS), bins)
     counts = distributions.joint_counts(binned, SCATTER_PAIRS, "string")
     return counts.withColumnsRenamed({"x": "x_value", "y": "y_bin"})
 
@@ -70,7 +70,7 @@ def pairwise_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts behind a pair plot of the numeric session columns."""
     cleaned = _cleaned(spark, data_dir)
     bins = distributions.choose_bins(cleaned, PAIR_PLOT_BINS)
-    return distributions.pairwise_density(cleaned.distinct(), list(PAIR_PLOT_BINS), bins)
+    return distributions.pairwise_density(distinct_rows(cleaned), list(PAIR_PLOT_BINS), bins)
 
 
 def log_energy_skew(spark: SparkSession, data_dir: str) -> DataFrame:

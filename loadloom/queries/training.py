@@ -8,6 +8,7 @@ from loadloom.models import boosting, families, least_squares, studies
 from loadloom.operators import features, splits
 from loadloom.operators.cleaning import clean_sessions, with_notes_digested
 from loadloom.operators.demand import hourly_demand
+from loadloom.operators.repeats import distinct_rows
 from loadloom.plans import score, train
 from loadloom.queries.inputs import raw_sessions, session_location, stored_features
 from loadloom.schema import LABEL, PREDICTION, STATION
@@ -76,7 +77,7 @@ def holdout_week_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaky_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The misleadingly small errors of models that see the same hour's session count and mean energy."""
-    sessions = with_notes_digested(clean_sessions(raw_sessions(spark, data_dir))).distinct()
+    sessions = distinct_rows(with_notes_digested(clean_sessions(raw_sessions(spark, data_dir))))
     table = materialize(features.same_hour_features(hourly_demand(sessions)))
     errors = studies.compare_families(table, ["lr", "dt", "xgb"], ["tail"], features.SAME_HOUR_FEATURES)
     return errors.drop("split", "mse")

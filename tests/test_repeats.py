@@ -91,3 +91,15 @@ def test_processed_sessions_drop_repeats_in_small_tasks(twice):
 
 def test_category_counts_drop_repeats_in_small_tasks(rows_given_to):
     assert_each_once_in_small_tasks(rows_given_to("category_counts", exploration.category_counts))
+
+
+@pytest.mark.parametrize(
+    ("operator", "query"),
+    [
+        ("histograms", exploration.session_histograms),
+        ("bin_columns", exploration.bivariate_density),
+        ("pairwise_density", exploration.pairwise_density),
+    ],
+)
+def test_histograms_and_densities_drop_repeats_in_small_tasks(rows_given_to, operator, query):
+    assert_each_once_in_small_tasks(rows_given_to(operator, query))
