@@ -64,6 +64,23 @@ def test_the_batch_job_scores_every_sound_file_and_fails_on_or_lists_the_others(
     assert tolerant.rows_written == tolerant.rows.count() == 10
 
 
+def test_each_sound_file_gets_one_file_of_predictions_which_its_totals_do_not_reopen(spark, inbox, layout, monkeypatch):
+    file_outcomes, opened = score.file_outcomes, []
+
+    def watched(scored, *arguments):
+        opened.extend(scored.inputFiles())
+        return file_outcomes(scored, *arguments)
+
+    monkeypatch.setattr(score, "file_outcomes", watched)
+    add_bad_files(spark, inbox)
+    done = score.score_uploads(spark, str(inbox), layout.registry, layout.models, layout.published, skip_bad_files=True)
+    assert outcomes(done.files) == sorted(SCORED + REJECTED)
+    assert len(done.rows.inputFiles()) == len(SCORED)
+    assert set(opened).isdisjoint(done.rows.inputFiles())
+    for key, *_ in SCORED:
+        assert tuples(score.read_predictions(spark, layout.published, key), "row_no", PREDICTION) == [(1, 3), (2, 7)]
+
+
 def test_further_columns_of_any_name_and_type_are_kept(spark, inbox, layout):
     features, noon = pq.read_table(inbox / "a.parquet")[:1], datetime(2024, 3, 31, 2, 30)
     extras = {
