@@ -2,12 +2,13 @@
 
 Spark looks for repeats before it shuffles, so each task would hold a hash table of all the rows that it reads, many
 times their size on disk, and save next to nothing. Here rows are first dealt out by their content to tasks of a
-fixed size. Only rows with very many copies, which would crowd one task, are still thinned before the shuffle.
+bounded size. Only rows with very many copies, which would crowd one task, are still thinned before the shuffle.
 """
 
 import math
 from collections.abc import Sequence
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +16,15 @@ from loadloom.schema import quoted
 
 ROWS_PER_TASK = 250_000
 
+# A task takes up to this many times its usual rows where that spares the reading tasks from holding all of theirs.
+_MAX_STRETCH = 16
+
 # The sample that finds rows with very many copies has this many rows for each task.
 _SAMPLED_PER_TASK = 40
 
 
 def distinct_rows(table: DataFrame) -> DataFrame:
-    """The rows of ``table.distinct()``, in tasks whose memory does not grow with the table."""
+    """The rows of ``table.distinct()``, in tasks whose memory is bounded however large the table."""
     return per_distinct_row(table, table.columns)
 
 
@@ -28,7 +32,7 @@ def per_distinct_row(table: DataFrame, columns: Sequence[str], *aggregates: Colu
     """Each combination of values in ``columns`` once, with the aggregates of all rows that have it."""
     hashable = [quoted(name) for name, sql_type in table.dtypes if name in columns and "map<" not in sql_type]
     rows, count = table.withColumn("_row_hash", F.xxhash64(*hashable)), table.count()
-    tasks = max(table.sparkSession.sparkContext.defaultParallelism, math.ceil(count / ROWS_PER_TASK))
+    tasks = _task_count(table.sparkSession.sparkContext, count)
 
     def grouped(some: DataFrame) -> DataFrame:
         groups = some.groupBy("_row_hash", *map(quoted, columns))
@@ -39,6 +43,17 @@ def per_distinct_row(table: DataFrame, columns: Sequence[str], *aggregates: Colu
     return grouped(rows.where(~is_crowded).repartition(tasks, "_row_hash")).union(grouped(rows.where(is_crowded)))
 
 
+def _task_count(context: SparkContext, rows: int) -> int:
+    """How many tasks to deal the rows out to.
+
+    Up to a threshold of tasks, Spark streams each row straight to a shuffle file. Beyond it, every reading task holds
+    its whole input split in memory to sort it, which is the lesser cost only for the very largest tables.
+    """
+    needed = math.ceil(rows / ROWS_PER_TASK)
+    streamed = int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return max(context.defaultParallelism, streamed if streamed < needed <= streamed * _MAX_STRETCH else needed)
+
+
 def _crowded_hashes(rows: DataFrame) -> list[int]:
     """The hashes whose rows would fill half a task, so two per task at most. They decide only a row's route."""
     sampled = rows.sample(_SAMPLED_PER_TASK / ROWS_PER_TASK, seed=0).groupBy("_row_hash").count()

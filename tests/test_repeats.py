@@ -1,6 +1,7 @@
 """Repeats are found exactly, in tasks of a bounded size."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,3 +104,28 @@ def test_category_counts_drop_repeats_in_small_tasks(rows_given_to):
 )
 def test_histograms_and_densities_drop_repeats_in_small_tasks(rows_given_to, operator, query):
     assert_each_once_in_small_tasks(rows_given_to(operator, query))
+
+
+@pytest.fixture
+def many_sessions(tmp_path, twice):
+    """Grow the session table until its rows would fill 240 tasks, and return how many of them are distinct."""
+    copies = twice.withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.lit(14))))
+    shifted = copies.withColumn("session_id", F.expr("session_id + copy_no * 1000000")).drop("copy_no")
+    shifted.write.parquet(str(tmp_path / "charge_sessions.parquet"), mode="append")
+    return 15 * len(SESSIONS)
+
+
+def assert_dealt_out_without_sorting(table):
+    """With over 200 tasks to deal to, a reading task would hold and sort all of its rows."""
+    assert set(re.findall(r"hashpartitioning\(_row_hash#\w+, (\d+)\)", physical_plan(table))) == {"200"}
+
+
+def test_category_counts_of_many_sessions_hold_no_split_in_memory(rows_given_to, many_sessions):
+    rows = rows_given_to("category_counts", exploration.category_counts)
+    assert_dealt_out_without_sorting(rows)
+    assert rows.count() == many_sessions
+
+
+def test_tasks_stretch_only_up_to_a_bound(spark):
+    sizes = (20_000, 20_001, 320_000, 320_001)
+    assert [repeats._task_count(spark.sparkContext, rows) for rows in sizes] == [200, 200, 200, 3201]
