@@ -122,7 +122,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     result = job(build_session(f"loadloom {job.__name__}"), **options)
 
-    for part in result if isinstance(result, tuple) else [result]:
+    for part in result if isinstance(result, tuple | score.ScoredUploads) else [result]:
         if isinstance(part, StreamingQuery):
             part.awaitTermination()
         elif isinstance(part, DataFrame):

@@ -12,6 +12,7 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from loadloom.schema import quoted
 from loadloom.sources.files import arrow_uri
@@ -25,7 +26,18 @@ _WRITER_SETTINGS = {
 
 
 def write_folders(table: DataFrame, location: str, column: str) -> DataFrame:
-    """Overwrite a location with one folder per value of a column, and return the other columns as they read back.
+    """:func:`fill_folders`, and return the other columns as they read back."""
+    fill_folders(table, location, column)
+    return read_folders(table.sparkSession, location, table.drop(column).schema)
+
+
+def read_folders(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The rows of all folders at a location. Spark lists every folder at once, even if no row is ever asked for."""
+    return spark.read.schema(schema).parquet(location, recursiveFileLookup=True)
+
+
+def fill_folders(table: DataFrame, location: str, column: str) -> None:
+    """Overwrite a location with one folder per value of a column.
 
     The values must be plain folder names. Spark's writer spends far longer on opening a small file than on its
     rows, so tasks write the files with Arrow wherever Arrow can reach the location.
@@ -43,7 +55,6 @@ def write_folders(table: DataFrame, location: str, column: str) -> DataFrame:
         _write_in_tasks(table, column, *folder)
     else:
         overwrite(table)
-    return table.sparkSession.read.schema(table.drop(column).schema).parquet(location, recursiveFileLookup=True)
 
 
 def _arrow_folder(spark: SparkSession, location: str) -> tuple[FileSystem, str] | None:

@@ -81,6 +81,22 @@ def test_each_sound_file_gets_one_file_of_predictions_which_its_totals_do_not_re
         assert tuples(score.read_predictions(spark, layout.published, key), "row_no", PREDICTION) == [(1, 3), (2, 7)]
 
 
+def test_prediction_folders_are_listed_only_once_their_rows_are_asked_for(spark, inbox, layout, monkeypatch):
+    read_parquet, opened = type(spark.read).parquet, []
+
+    def watched(reader, *paths, **options):
+        opened.extend(paths)
+        return read_parquet(reader, *paths, **options)
+
+    monkeypatch.setattr(type(spark.read), "parquet", watched)
+    done = score.score_uploads(spark, str(inbox), layout.registry, layout.models, layout.published)
+    assert outcomes(done.files) == sorted(SCORED)
+    assert done.location not in opened
+    rows, _, location, rows_written = done
+    assert rows.count() == done.rows.count() == rows_written == 10
+    assert opened.count(location) == 1
+
+
 def test_further_columns_of_any_name_and_type_are_kept(spark, inbox, layout):
     features, noon = pq.read_table(inbox / "a.parquet")[:1], datetime(2024, 3, 31, 2, 30)
     extras = {
