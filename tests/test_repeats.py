@@ -129,3 +129,9 @@ def test_category_counts_of_many_sessions_hold_no_split_in_memory(rows_given_to,
 def test_tasks_stretch_only_up_to_a_bound(spark):
     sizes = (20_000, 20_001, 320_000, 320_001)
     assert [repeats._task_count(spark.sparkContext, rows) for rows in sizes] == [200, 200, 200, 3201]
+
+
+def test_box_plots_of_many_sessions_hold_no_split_in_memory(rows_given_to, many_sessions):
+    rows = rows_given_to("box_stats", exploration.box_stats)
+    assert_dealt_out_without_sorting(rows)
+    assert rows.count() == many_sessions
