@@ -135,3 +135,9 @@ def test_box_plots_of_many_sessions_hold_no_split_in_memory(rows_given_to, many_
     rows = rows_given_to("box_stats", exploration.box_stats)
     assert_dealt_out_without_sorting(rows)
     assert rows.count() == many_sessions
+
+
+def test_skewness_of_many_sessions_holds_no_split_in_memory(rows_given_to, many_sessions):
+    rows = rows_given_to("log_skewness", exploration.log_energy_skew)
+    assert_dealt_out_without_sorting(rows)
+    assert rows.count() == many_sessions
